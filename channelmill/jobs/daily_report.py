@@ -40,8 +40,8 @@ class DailyReport:
     ) -> None:
         """Replace the days from `start` to `end` whole. No other day's files are touched."""
         first, last = (resolve_date(hits.sparkSession, day) for day in (start, end))
-        self._table.recover()
-        self._table.replace(days_between(first, last), self._compute(hits, registry, first, last))
+        fresh = self._compute(hits, registry, first, last)
+        self._table.update(days_between(first, last), lambda _: fresh)
 
     def read(self) -> DataFrame:
         """The stored report."""

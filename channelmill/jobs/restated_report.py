@@ -43,8 +43,7 @@ class RestatedReport:
 
         versions = _as_versions(updates.where(is_readable()), "update", "update_id")
         weeks = self._table.partitions_of(versions)
-        self._table.recover()
-        self._table.replace(weeks, _newest(self._table.read(weeks).unionByName(versions)))
+        self._table.update(weeks, lambda stored: _newest(stored.unionByName(versions)))
 
     def read(self) -> DataFrame:
         """The current report, each row with the delivery that it came from."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.dates import micros_between, microseconds, whole_periods
-from channelmill.operators.metrics import money_sum
+from channelmill.operators.metrics import money_sum, purchase_amount
 from channelmill.skew.windows import latest, previous, row_number, running_sum, sliced_window
 
 VISIT_GAP = timedelta(minutes=30)
@@ -59,7 +59,7 @@ def visit_pieces(unique_hits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
             first_hit["channel_group"].alias("channel_group"),
             F.count("*").alias("hit_count"),
             F.count_if("is_purchase").alias("transactions"),
-            money_sum(F.when(F.col("is_purchase"), F.col("amount"))).alias("revenue"),
+            money_sum(purchase_amount()).alias("revenue"),
         )
         .drop("slot")
     )

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,7 +19,7 @@ class PartitionedTable:
     """A table at `path`, partitioned by a non-null date or bucket number in `column`.
 
     Plain Parquet cannot swap several partitions at once. So the new rows are first saved whole
-    under `_pending`, and a replacement that was cut off is finished from there by `recover`.
+    under `_pending`, and an update that was cut off is finished from there by the next one.
     One job at a time may write to the table.
     """
 
@@ -28,7 +28,7 @@ class PartitionedTable:
     schema: str
     column: str
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no others are even listed."""
         stored = {entry.name for entry in files.list_folder(self.spark, self.path)}
         if partitions is None:
@@ -48,31 +48,38 @@ class PartitionedTable:
         """Replace the whole table."""
         self._write(rows, "static")
 
-    def recover(self) -> int | None:
-        """Finish a replacement that was cut off. Returns the `batch_id` of the last one."""
-        plan = files.read_text(self.spark, self._pending("plan"))
-        if not plan:
-            return None
-        if files.read_text(self.spark, self._pending("done")) != plan:
-            self._apply(plan)
-        return json.loads(plan)["batch_id"]
-
-    def replace(
-        self, partitions: Iterable[Partition], rows: DataFrame, batch_id: int | None = None
+    def update(
+        self,
+        partitions: Collection[Partition],
+        change: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
     ) -> None:
-        """Make `rows` the whole content of these partitions, and leave all others untouched.
+        """Replace these partitions whole by `change` of their rows. No others are touched.
 
-        Call `recover` first. The rows may then be derived from the table itself.
+        A stream passes its `batch_id`, so that a batch replayed after a restart counts once.
         """
-        self._conform(rows).write.parquet(self._pending("rows"), mode="overwrite")
-        partitions, filled = set(partitions), set(self.partitions_of(self._pending_rows()))
-        if not filled <= partitions:
-            raise ValueError(f"rows lie outside the partitions to replace: {filled - partitions}")
-        emptied = sorted(map(self._folder_name, partitions - filled))
+        last_batch_id = self._recover()
+        if batch_id is not None and batch_id == last_batch_id:
+            return
+        changed = self._conform(change(self.read(partitions)))
+        changed.write.parquet(self._pending("rows"), mode="overwrite")
+        filled = set(self.partitions_of(self._pending_rows()))
+        if strays := filled.difference(partitions):
+            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
+        emptied = sorted(map(self._folder_name, set(partitions) - filled))
         plan = json.dumps({"id": uuid.uuid4().hex, "batch_id": batch_id, "emptied": emptied})
         files.write_text(self.spark, self._pending("plan"), plan)
         self._apply(plan)
 
+    def _recover(self) -> int | None:
+        """Finish the last update if it was cut off, and return its `batch_id`."""
+        plan = files.read_text(self.spark, self._pending("plan"))
+        if not plan:
+            return None
+        if files.read_text(self.spark, self._pending("done")) != plan:
+            self._apply(plan)
+        return json.loads(plan)["batch_id"]
+
     def _apply(self, plan: str) -> None:
         self._write(self._pending_rows(), "dynamic")
         for name in json.loads(plan)["emptied"]:
