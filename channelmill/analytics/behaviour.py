@@ -64,7 +64,7 @@ def _stages_reached(hits: DataFrame) -> DataFrame:
         .when(name == "begin_checkout", _CHECKOUT)
     )
     stages = F.explode(F.array(named_stage, F.when(F.col("is_purchase"), _PURCHASE)))
-    steps = hits.select(*SESSION_KEY, "event_ts", stages.alias("stage")).dropna().distinct()
+    steps = hits.select(*SESSION_KEY, "event_ts", stages.alias("stage")).dropna()
     neighbours = {
         "last_view": latest(F.when(stage == _VIEW, moment)),
         "next_checkout": upcoming(F.when(stage == _CHECKOUT, moment)),
@@ -72,7 +72,7 @@ def _stages_reached(hits: DataFrame) -> DataFrame:
     carted = (stage == _CART) & F.col("last_view").isNotNull()
     first_checkout = F.min(F.when(carted, F.col("next_checkout")))
     return (
-        sliced_window(steps, SESSION_KEY, ["event_ts", "stage"], neighbours)
+        sliced_window(steps, SESSION_KEY, ["event_ts", "stage"], neighbours, distinct=True)
         .groupBy(*SESSION_KEY)
         .agg(
             F.bool_or(stage == _VIEW).alias("viewed"),

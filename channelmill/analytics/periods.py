@@ -1,36 +1,46 @@
 """Exact distinct counts at several grains, since daily counts cannot be added up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.dates import month_start, week_start
 from channelmill.functions.text import ALL
-from channelmill.operators.metrics import UNIT_TYPES, metric_units, total_units
+from channelmill.operators.metrics import UNIT_TYPES, metric_units, money_sum, total_units
 from channelmill.operators.traffic import dimension
 
-_METRICS = ("sessions", "visitors", "transactions", "revenue")
+_COUNTS = ("sessions", "visitors", "transactions")
+_REPORT_ROW = "struct<grain: string, period_start: date, channel_group: string>"
 
 
 def recount_by_period(hits: DataFrame) -> DataFrame:
     """Sessions, visitors and purchases per property by day, week and month.
 
     Each period has a row per channel and one, `(all)`, for all channels together. A session or
-    visitor counts once in every row that it touches.
+    visitor counts once in every row that it touches: on the first day that it shows up there.
+    Such first showings do add up, so only daily totals are ever multiplied out to the six rows.
     """
-    keys = ["property_id", "event_date", dimension("channel_group")]
-    daily = metric_units(hits, keys, _METRICS).distinct()
-    # A unit now has at most one row per day and channel. With those rows brought together, the
-    # sixfold expansion and the removal of its repeats need no shuffle.
-    together = daily.repartition("property_id", *UNIT_TYPES)
-    periods = F.create_map(
-        *(F.lit("day"), F.col("event_date")),
-        *(F.lit("week"), week_start("event_date")),
-        *(F.lit("month"), month_start("event_date")),
-    )
-    expanded = together.select(
-        "property_id",
-        F.explode(periods).alias("grain", "period_start"),
-        F.explode(F.array("channel_group", F.lit(ALL))).alias("channel_group"),
-        *UNIT_TYPES,
+    day, channel = F.col("event_date"), F.col("channel_group")
+    starts = {"day": day, "week": week_start(day), "month": month_start(day)}
+    # A unit has at most one row per day and channel, which bounds these windows.
+    unit = (*UNIT_TYPES, "property_id")
+    levels = {
+        "channel": (channel, Window.partitionBy(*unit, channel).orderBy(day)),
+        "overall": (F.lit(ALL), Window.partitionBy(*unit).orderBy(day, channel)),
+    }
+    is_first, report_rows = {}, []
+    for grain, start in starts.items():
+        for level, (label, history) in levels.items():
+            flag = f"first_in_{grain}_{level}"
+            is_first[flag] = F.coalesce(F.lag(day).over(history) < start, F.lit(True))
+            row = F.struct(F.lit(grain), start, label).cast(_REPORT_ROW)
+            report_rows.append(F.when(F.col(flag), row))
+
+    metrics = (*_COUNTS, "revenue")
+    daily = metric_units(hits, ["property_id", day, dimension("channel_group")], metrics)
+    flagged = daily.distinct().repartition(*unit).withColumns(is_first)
+    return (
+        total_units(flagged, metrics)
+        .select("property_id", *metrics, F.inline(F.array_compact(F.array(*report_rows))))
+        .groupBy("property_id", "grain", "period_start", "channel_group")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), money_sum("revenue").alias("revenue"))
     )
-    return total_units(expanded.distinct(), _METRICS)

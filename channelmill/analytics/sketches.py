@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.channels import channel_group
@@ -37,23 +37,16 @@ def daily_visitor_sketches(hits: DataFrame) -> DataFrame:
 
 def rolling_reach(sketches: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Estimated visitors over the last days, per channel and for `(all)`, from the summaries."""
-    age = F.col("age")
-    handed_on = sketches.select(
-        "event_date",
-        "visitors",
-        F.explode(F.array("channel_group", F.lit(ALL))).alias("channel_group"),
-        F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age"),
-    )
-    reach = {span: F.hll_union_agg(F.when(age < span, F.col("visitors"))) for span in spans}
-    return (
-        handed_on.groupBy(F.date_add("event_date", age).alias("event_date"), "channel_group")
-        .agg(
-            F.bool_or(age == 0).alias("has_traffic"),
-            *(F.hll_sketch_estimate(reach[span]).alias(f"visitors_{span}d") for span in spans),
-        )
-        .where("has_traffic")
-        .drop("has_traffic")
+    overall = sketches.groupBy("event_date", F.lit(ALL).alias("channel_group")).agg(
+        F.hll_union_agg("visitors").alias("visitors")
     )
+    by_day = Window.partitionBy("channel_group").orderBy(F.unix_date("event_date"))
+
+    def reach(days: int) -> Column:
+        visitors = F.hll_union_agg("visitors").over(by_day.rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(visitors).alias(f"visitors_{days}d")
+
+    return sketches.unionByName(overall).select("event_date", "channel_group", *map(reach, spans))
 
 
 def order_value_quantiles(hits: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -45,7 +45,8 @@ def compact_date(day: ColumnOrName) -> Column:
 def parse_date(raw_date: ColumnOrName) -> Column:
     """The date that eight digits name, if it is a real one from 1900 on, else null."""
     raw_date = as_column(raw_date)
-    well_formed = raw_date.rlike(r"\A\d{8}\z") & (raw_date >= "1900")
+    # Eight bytes can only make a number this large if all of them are digits.
+    well_formed = (F.octet_length(raw_date) == 8) & (raw_date.try_cast("int") >= 1900_01_01)
     return F.when(well_formed, dash_date(raw_date).try_cast("date"))
 
 

@@ -17,7 +17,7 @@ MATCH_MODES = ("equals", "any", "all")
 def fill_not_set(value: ColumnOrName) -> Column:
     """Replace null and empty text with `(not set)`. Nothing is trimmed."""
     value = as_column(value)
-    return F.when(value != "", value).otherwise(NOT_SET)
+    return F.coalesce(F.when(value != "", value), F.lit(NOT_SET))
 
 
 def match_terms(value: ColumnOrName, terms: Iterable[str | None], mode: str) -> Column:
@@ -31,9 +31,10 @@ def match_terms(value: ColumnOrName, terms: Iterable[str | None], mode: str) ->
     needles = [F.lower(F.lit(term)) for term in terms if term]
     if not needles:
         return F.lit(False)
-    if mode == "equals":
-        return text.isin(needles)
-    return reduce(operator.and_ if mode == "all" else operator.or_, map(text.contains, needles))
+    # Separate tests rather than IN: seeing `text` twice makes Spark compute it once per row and
+    # share it with every later rule.
+    tests = [text == needle if mode == "equals" else text.contains(needle) for needle in needles]
+    return reduce(operator.and_ if mode == "all" else operator.or_, tests)
 
 
 def spelling_key(value: ColumnOrName) -> Column:

@@ -24,7 +24,7 @@ from channelmill.sources.tables import read_input
 
 log = logging.getLogger(__name__)
 
-REGISTRY_ORDER = ("list_pos", "property_id")
+FILE_ORDER = ("list_pos", "property_id", "row_order")
 
 
 class InputUnavailable(RuntimeError):
@@ -37,31 +37,24 @@ def export_report(
     output: str,
     order_by: Sequence[str] = (),
     rules: Sequence[Rule] = DEFAULT_RULES,
-) -> None:
-    """Replace `output` with the channel report of some decoded rows.
+) -> DataFrame:
+    """Replace `output` with the channel report of some decoded rows, and return that report.
 
     Without `order_by` the output is a folder of unordered part files and needs no shuffle.
-    With it, it is one file, in registry order and then by these columns.
+    With it, it is one file, in registry order and then by these columns; the returned report
+    then sorts into that order by `FILE_ORDER`.
     """
     if order_by:
-        report = listed_report(report_rows, registry, order_by, rules)
-        report = report.orderBy(*REGISTRY_ORDER, "row_order")
+        rows = report_rows.withColumn("row_order", F.struct(*order_by))
+        report = channel_report(rows, registry, rules, keep=["property_id", "row_order"])
+        # Staged, because a sort reads its input twice: first for the borders of its ranges.
+        report = stage(label_properties(report, registry, ["list_pos"]), "channel-report")
+        write_report_csv(export_columns(report.orderBy(*FILE_ORDER)), output, single_file=True)
     else:
         report = channel_report(report_rows, registry, rules)
-    write_report_csv(export_columns(report), output, single_file=bool(order_by))
+        write_report_csv(export_columns(report), output)
     log.info("wrote the channel report to %s", output)
-
-
-def listed_report(
-    report_rows: DataFrame,
-    registry: DataFrame,
-    order_by: Sequence[str],
-    rules: Sequence[Rule] = DEFAULT_RULES,
-) -> DataFrame:
-    """The channel report with the columns that order it: `REGISTRY_ORDER` and `row_order`."""
-    rows = report_rows.withColumn("row_order", F.struct(*order_by))
-    report = channel_report(rows, registry, rules, keep=["property_id", "row_order"])
-    return label_properties(report, registry, ["list_pos"])
+    return report
 
 
 def export_from_pages(

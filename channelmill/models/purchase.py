@@ -42,9 +42,8 @@ def score_sessions(hits: DataFrame, score_from: date) -> DataFrame:
     else:
         # With one outcome or none there is nothing to fit; use Laplace's rule of succession.
         probability = F.lit(((buying or 0) + 1) / ((total or 0) + 2))
-    return scored.select(
-        *SESSION_KEY, "channel_group", "purchased", probability.alias("purchase_probability")
-    )
+    session = ("property_id", "session_id", "channel_group", "purchased")
+    return scored.select(*session, probability.alias("purchase_probability"))
 
 
 def _describe_sessions(hits: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from channelmill.functions.channels import channel_group
 from channelmill.functions.text import fill_not_set
 from channelmill.operators.metrics import MONEY
 
-SESSION_KEY = ("property_id", "session_id")
+# The id comes first because a sort is quickest when its first key tells most rows apart.
+SESSION_KEY = ("session_id", "property_id")
 
 _FILLED = ("source_medium", "campaign")
 
@@ -21,28 +22,24 @@ def session_starts(hits: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     here, so this takes a single aggregation. Ask only for the details that you need, since they
     travel through its shuffle.
     """
-    first_hit = F.struct(
-        F.col("event_ts").alias("started_at"),
-        "hit_id",
-        "visitor_id",
-        F.col("event_date").alias("session_date"),
-        *(fill_not_set(name).alias(name) if name in _FILLED else name for name in details),
-        channel_group("source_medium").alias("channel_group"),
-    )
+    carried = dict.fromkeys(("visitor_id", "event_date", "source_medium", *details))
     return (
         _in_sessions(hits)
-        .select(*SESSION_KEY, "event_ts", first_hit.alias("first_hit"))
         .groupBy(*SESSION_KEY)
-        .agg(F.min("first_hit").alias("first_hit"), F.max("event_ts").alias("ended_at"))
+        .agg(
+            F.min(F.struct("event_ts", "hit_id", *carried)).alias("first_hit"),
+            F.max("event_ts").alias("ended_at"),
+        )
         .select("*", "first_hit.*")
         .select(
-            *SESSION_KEY,
+            "property_id",
+            "session_id",
             "visitor_id",
-            "session_date",
-            "started_at",
+            F.col("event_date").alias("session_date"),
+            F.col("event_ts").alias("started_at"),
             "ended_at",
-            *details,
-            "channel_group",
+            *(fill_not_set(name).alias(name) if name in _FILLED else name for name in details),
+            channel_group("source_medium").alias("channel_group"),
         )
     )
 
@@ -64,12 +61,16 @@ def session_table(hits: DataFrame, details: Sequence[str] = ("device", *_FILLED)
         .groupBy(*key)
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("revenue"))
     )
+    starts = session_starts(hits, details)
     return (
-        session_starts(hits, details)
-        .join(sizes, key, "left")
+        starts.join(sizes, key, "left")
         .join(purchases, key, "left")
-        .withColumn("transactions", F.zeroifnull("transactions"))
-        .withColumn("revenue", F.zeroifnull("revenue").cast(MONEY))
+        .select(
+            *starts.columns,
+            "hit_count",
+            F.zeroifnull("transactions").alias("transactions"),
+            F.zeroifnull("revenue").cast(MONEY).alias("revenue"),
+        )
     )
 
 

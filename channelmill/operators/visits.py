@@ -18,11 +18,11 @@ def assign_visits(hits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
     A pause longer than `gap` begins a new visit. A hit without a visitor belongs to none.
     """
-    unique = hits.select("hit_id", *VISITOR_KEY, "event_ts").distinct()
+    timed = hits.select("hit_id", *VISITOR_KEY, "event_ts")
     pause = micros_between("previous_ts", "event_ts")
     opens_visit = F.coalesce(pause > microseconds(gap), F.lit(True))
     walked = sliced_window(
-        unique.where(F.col("visitor_id").isNotNull()),
+        timed.where(F.col("visitor_id").isNotNull()),
         VISITOR_KEY,
         ["event_ts", "hit_id"],
         {"previous_ts": previous("event_ts"), "place": row_number()},
@@ -30,6 +30,7 @@ def assign_visits(hits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
             "visit_no": running_sum(opens_visit.cast("int")),
             "opener": latest(F.when(opens_visit, F.struct("hit_id", "place"))),
         },
+        distinct=True,
     )
     hit = ("hit_id", "property_id", "visitor_id")
     assigned = walked.select(
@@ -38,7 +39,7 @@ def assign_visits(hits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         F.col("opener.hit_id").alias("visit_hit_id"),
         (F.col("place") - F.col("opener.place") + 1).alias("hit_no"),
     )
-    anonymous = unique.where(F.col("visitor_id").isNull()).select(*hit)
+    anonymous = timed.where(F.col("visitor_id").isNull()).select(*hit).distinct()
     return assigned.unionByName(anonymous, allowMissingColumns=True)
 
 

@@ -71,14 +71,11 @@ def export_ordered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report rows as one ordered CSV file, and list its records; 0 is the header."""
     rows, registry = read_tables(spark, data_dir, "report_rows", "registry")
     output = f"{scratch_path(spark, 'dashboard')}/channel_report.csv"
-    dashboard.export_report(rows, registry, output, order_by=["row_id"])
-
-    order = [*dashboard.REGISTRY_ORDER, "row_order"]
+    report = dashboard.export_report(rows, registry, output, order_by=["row_id"])
+    numbered = sliced_window(report, [], dashboard.FILE_ORDER, {"record_no": row_number()})
     record = csv_record(*map(F.col, HEADINGS)).alias("record_text")
-    records = dashboard.listed_report(rows, registry, ["row_id"]).select(*order, record)
-    numbered = sliced_window(stage(records, "records"), [], order, {"record_no": row_number()})
     header = spark.range(1).select("id", csv_record(*map(F.lit, HEADINGS.values())))
-    return numbered.select("record_no", "record_text").union(header)
+    return numbered.select("record_no", record).union(header)
 
 
 EXPORT_ORDERED_CSV_SQL = rf"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import ColumnOrName
+from channelmill.skew.sizes import fits_broadcast, fits_one_task
 
 LOOKUP_COPIES = 32
 GROUP_SALTS = 1024
@@ -14,12 +15,6 @@ _SALT = "_salt"
 _GROUP = "_group"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a much smaller table, such as the registry, to rows that crowd on a few keys.
 
@@ -45,6 +40,11 @@ def with_group_totals(
     A total is a pair such as `(F.sum, "revenue")`. The function is applied twice, to salted
     parts of the group and then to their results, so it must be one like sum, min or max.
     """
+    if fits_one_task(rows):
+        group = Window.partitionBy(*keys)
+        return rows.withColumns(
+            {name: combine(value).over(group) for name, (combine, value) in totals.items()}
+        )
     part = [_GROUP, _SALT]
     salted = rows.withColumns({_GROUP: F.struct(*keys), _SALT: _salt_of(rows, GROUP_SALTS)})
     parts = salted.groupBy(*part).agg(

@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import ColumnOrName, as_column
+from channelmill.skew.sizes import fits_one_task
 
 # Bounds both broadcasts: there are at most this many cut points, and twice as many summaries.
 MAX_CUTS = 65_535
 CUTS_PER_SHUFFLE_PARTITION = 8
 
+# Only one row in this many is a candidate for a cut, which makes the draw little more than a scan.
+_MIN_SLICE_ROWS = 32
+
 _GROUP = "_group"
+_POSITION = "_position"
 _CUTS = "_cuts"
 _IS_CUT = "_is_cut"
 _SLICE = "_slice"
@@ -32,8 +37,8 @@ class Running:
     backward: bool = False
     includes_own_row: bool = True
 
-    def within_slice(self, window: WindowSpec, order: Sequence[Column]) -> Column:
-        """The result if the slice were the whole group."""
+    def within(self, window: WindowSpec, order: Sequence[Column]) -> Column:
+        """The result over the window's own rows."""
         return self._walk(self.value, window, order, self.includes_own_row)
 
     def summary(self, position: Column) -> Column:
@@ -50,7 +55,7 @@ class Running:
     def combined(self, within_slice: Column, carried: Column) -> Column:
         """The result over the whole group."""
         if self.adds:
-            return F.zeroifnull(within_slice) + F.zeroifnull(carried)
+            return within_slice + F.zeroifnull(carried)
         return F.coalesce(within_slice, carried)
 
     def _walk(
@@ -58,7 +63,9 @@ class Running:
     ) -> Column:
         ordered = window.orderBy(*(key.desc() if self.backward else key for key in order))
         frame = ordered.rowsBetween(Window.unboundedPreceding, 0 if includes_own_row else -1)
-        return (F.sum(value) if self.adds else F.last(value, ignorenulls=True)).over(frame)
+        if self.adds:
+            return F.zeroifnull(F.sum(value).over(frame))
+        return F.last(value, ignorenulls=True).over(frame)
 
 
 def running_sum(value: ColumnOrName) -> Running:
@@ -96,64 +103,75 @@ def sliced_window(
     partition_by: Sequence[str],
     order_by: Sequence[ColumnOrName],
     *steps: Mapping[str, Running],
+    distinct: bool = False,
 ) -> DataFrame:
     """Add running columns per group, with one shuffle of `rows` however many steps there are.
 
     Each step maps new column names to calculations and may use the columns of earlier steps.
     An empty `partition_by` makes the table one group. `order_by` ascends with nulls first and
-    must tell a group's rows apart; negate a number to descend. `rows` is read more than once,
-    so it must be deterministic, and is best staged if it is costly.
+    must tell a group's rows apart; negate a number to descend.
+
+    `rows` is read more than once, so it must be deterministic, and is best staged if it is
+    costly. Pass `distinct` rather than removing copies beforehand: the further readings then
+    shuffle the large groups only.
     """
     order = [as_column(key) for key in order_by]
-    position = F.struct(*(key.alias(f"key_{n}") for n, key in enumerate(order)))
-    sliced = _assign_slices(rows, partition_by, position)
+    if fits_one_task(rows):
+        whole_group = Window.partitionBy(_group_of(partition_by))
+        rows = rows.distinct() if distinct else rows
+        for step in steps:
+            rows = rows.withColumns({name: r.within(whole_group, order) for name, r in step.items()})
+        return rows
+
+    sliced = _assign_slices(rows, partition_by, order)
+    sliced = sliced.distinct() if distinct else sliced
     for step in steps:
-        sliced = _add_columns(sliced, partition_by, order, position, step)
+        sliced = _add_columns(sliced, partition_by, order, step)
     return sliced.drop(_IS_CUT, _SLICE)
 
 
-def _assign_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Number each row's slice by how many of its group's cut points lie at or before it."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut_count = min(CUTS_PER_SHUFFLE_PARTITION * partitions, MAX_CUTS)
-    cuts = _draw_cuts(rows, keys, position, cut_count)
+    cut_count = min(CUTS_PER_SHUFFLE_PARTITION * partitions - 1, MAX_CUTS)
+    rows = rows.withColumn(_POSITION, _position_of(order))
+    cuts = _draw_cuts(rows, keys, cut_count)
     if keys:
         rows = rows.join(F.broadcast(cuts), _group_of(keys) == F.col(_GROUP), "left").drop(_GROUP)
     else:
         rows = rows.withColumn(_CUTS, cuts.select(_CUTS).scalar())
 
+    # A binary search that settles one bit of the slice number at a time.
     rows = rows.withColumns({_IS_CUT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0)})
+    found, position = F.col(_SLICE), F.col(_POSITION)
     for bit in reversed(range(cut_count.bit_length())):
-        further = F.col(_SLICE) + 2**bit
-        reached = F.get(_CUTS, further - 1) <= position
-        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return rows.drop(_CUTS)
+        reached = F.get(_CUTS, found + (2**bit - 1)) <= position
+        rows = rows.withColumn(_SLICE, F.when(reached, found + 2**bit).otherwise(found))
+    return rows.drop(_CUTS, _POSITION)
 
 
-def _draw_cuts(rows: DataFrame, keys: Sequence[str], position: Column, count: int) -> DataFrame:
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Draw up to `count` rows by hash, so that a group gets cuts in proportion to its size.
 
     A group drawn only once is no larger than a usual slice and stays whole.
     """
-    row = F.struct(_group_of(keys).alias(_GROUP), position.alias("position"))
+    row = F.struct(_group_of(keys).alias(_GROUP), _POSITION)
     return (
         rows.select(F.xxhash64(row).alias("draw"), row.alias("row"))
+        .where(F.hash("draw") % _MIN_SLICE_ROWS == 0)
         .groupBy(F.pmod("draw", F.lit(count)))
         .agg(F.min(F.struct("draw", "row"))["row"].alias("row"))
         .select("row.*")
         .groupBy(_GROUP)
-        .agg(F.sort_array(F.collect_list("position")).alias(_CUTS))
+        .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS))
         .where(F.size(_CUTS) > 1)
     )
 
 
 def _add_columns(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    position: Column,
-    step: Mapping[str, Running],
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], step: Mapping[str, Running]
 ) -> DataFrame:
+    position = _position_of(order)
     summaries = (
         sliced.where(_IS_CUT)
         .groupBy(_group_of(keys).alias(_GROUP), _SLICE)
@@ -171,7 +189,7 @@ def _add_columns(
     one_slice = Window.partitionBy(*keys, _SLICE, _IS_CUT)
     same_slice = (_group_of(keys) == F.col(_GROUP)) & (F.col(_SLICE) == F.col("_into_slice"))
     return (
-        sliced.withColumns({name: r.within_slice(one_slice, order) for name, r in step.items()})
+        sliced.withColumns({name: r.within(one_slice, order) for name, r in step.items()})
         .join(F.broadcast(carries), same_slice, "left")
         .withColumns({name: r.combined(F.col(name), F.col(f"_{name}")) for name, r in step.items()})
         .drop(*carries.columns)
@@ -181,3 +199,8 @@ def _add_columns(
 def _group_of(keys: Sequence[str]) -> Column:
     """The keys as one struct, in which nulls equal each other."""
     return F.struct(*keys) if keys else F.lit(0)
+
+
+def _position_of(order: Sequence[Column]) -> Column:
+    """The order's keys as one struct, which compares as the rows sort."""
+    return F.struct(*(key.alias(f"key_{n}") for n, key in enumerate(order)))

@@ -23,3 +23,12 @@ def read_report_pages(spark: SparkSession, path: str) -> DataFrame:
     identified = F.least(*(F.col(name).isNotNull() for name in _REQUIRED))
     complaint = f"a saved page lacks one of {', '.join(_REQUIRED)}"
     return pages.where(F.when(identified, True).otherwise(F.raise_error(complaint)))
+
+
+def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan saved responses as raw lines, each with its file and an id unique within the scan."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
+    )

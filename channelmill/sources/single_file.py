@@ -43,17 +43,19 @@ def _assemble_on_mount(
     """On a mounted file system, each task copies one part to its own byte range of the file."""
     folder, target = (Path(files.locate(spark, p)[1].toUri().getPath()) for p in (workshop, path))
     whole = folder / "whole"
-    offsets = accumulate((part.size for part in parts), initial=whole.write_bytes(head.encode()))
+    head_size = whole.write_bytes(head.encode())
+    names = [part.name for part in parts]
+    offsets = list(accumulate((part.size for part in parts), initial=head_size))
 
     def copy(part: Row) -> None:
-        with open(folder / part.name, "rb") as source, open(whole, "r+b") as sink:
-            sink.seek(part.offset)
+        with open(folder / names[part.id], "rb") as source, open(whole, "r+b") as sink:
+            sink.seek(offsets[part.id])
             shutil.copyfileobj(source, sink)
             sink.flush()
             os.fsync(sink.fileno())
 
-    places = [(part.name, offset) for part, offset in zip(parts, offsets)]
-    spark.createDataFrame(places, "name string, offset bigint").foreach(copy)
+    if parts:
+        spark.range(len(parts), numPartitions=len(parts)).foreach(copy)
     whole.replace(target)
 
 

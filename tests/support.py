@@ -1,12 +1,15 @@
 """Building small tables, and comparing results with plain Python values or with DuckDB."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +28,40 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | Sequence]) ->
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[dict | Sequence]]) -> str:
+    """Fill a folder with all input tables, empty where no rows are given."""
+    for table, schema in schemas.BY_TABLE.items():
+        pq.write_table(arrow_table(schema, tables.get(table, ())), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Sequence) -> list:
+    """Apply a Column function to text values, and return the results in their order."""
+    texts = frame(spark, "place int, text string", enumerate(values))
+    return [result for _, result in rows_of(texts.select("place", function("text")))]
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it, with nothing cut short."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     if columns:
