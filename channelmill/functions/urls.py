@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from channelmill.functions.columns import ColumnOrName
 
 # What a decoder writes in place of bytes that are not UTF-8, and its own percent escape.
-_REPLACEMENT = "�"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _ESCAPED_REPLACEMENT = "%EF%BF%BD"
 
 

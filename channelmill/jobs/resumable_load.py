@@ -1,7 +1,7 @@
 """Load an extraction's rows in several goes, as the retries of failed requests come in.
 
 Each load adds one partition to `<path>/rows` and then notes in `<path>/stops` where and why each
-property stopped. A load only ever writes its own partitions, so it can be repeated at will.
+property stopped. A load only ever writes its own partitions, so the latest can be repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,8 @@ def load_stops(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _store(extraction: Extraction, path: str, load_no: int) -> None:
+    if files.exists(extraction.pages.sparkSession, f"{path}/rows/load_no={load_no + 1}"):
+        raise ValueError(f"load {load_no + 1} already builds on load {load_no} at {path}")
     rows = keep_active_rows(extraction.rows()).select(*_POSITION, *DIMENSIONS, *METRICS)
     rows.write.parquet(f"{path}/rows/load_no={load_no}", mode="overwrite")
     extraction.status().write.parquet(f"{path}/stops/load_no={load_no}", mode="overwrite")

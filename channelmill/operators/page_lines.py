@@ -15,9 +15,9 @@ CORRUPT = "corrupt"
 # Spark reads any JSON value into a string field, so text members are read as variants and their
 # types are checked afterwards.
 _ENVELOPE = f"""
-    page struct<property_id: variant, page_offset: bigint, error: string,
-                rows: {page_rows_type("variant")}>,
-    seal bigint, unparsed string
+    items array<struct<property_id: variant, page_offset: bigint, error: string,
+                       rows: {page_rows_type("variant")}>>,
+    unparsed string
 """
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
@@ -33,16 +33,18 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
     `page_offset` and, if it has rows, rows of the declared shape. Unknown members are ignored.
     """
     text = F.col("line_text")
-    # The parser stops after the first value and would overlook trailing text. So the line goes
-    # into an envelope whose last member can only be reached if the line ends where it should.
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"page":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    # The parser stops after the first value and would overlook trailing text. So the line is put
+    # in a list between two seals, which it cannot forge since they hold its own hash.
+    digest = F.xxhash64(text)
+    seal = F.format_string('{"page_offset":%s}', digest)
+    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
     parsed = lines.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
 
-    page = F.col("parsed.page")
+    before, page, after = (F.get("parsed.items", place) for place in range(3))
     well_formed = (
         F.col("parsed.unparsed").isNull()
-        & (F.col("parsed.seal") == seal)
+        & (before["page_offset"] == digest)
+        & (after["page_offset"] == digest)
         & (F.schema_of_variant(page["property_id"]) == "STRING")
         & page["page_offset"].isNotNull()
         & _none_of(page["rows"], _has_mistyped_cell)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from channelmill.analytics import rule_audits
 from channelmill.functions.text import fill_not_set
 from channelmill.operators.rule_sets import apply_rule_sets, classify_sources, load_rule_sets
+from channelmill.operators.source_recovery import recover_sources
 from channelmill.plans import sql_parts as sql
 from channelmill.plans.inputs import read_facts, read_tables
 from channelmill.sources.tables import read_table
@@ -97,3 +98,36 @@ SELECT rule_set, facts.channel_group AS old_channel, draft_channels.channel_grou
 FROM facts JOIN draft_channels USING (source_medium)
 GROUP BY ALL
 """
+
+
+def recover_missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources for the landings in the Not Set channel, rebuilt from address and referrer."""
+    return recover_sources(read_table(spark, data_dir, "hits"))
+
+
+def _tag_sql(name: str) -> str:
+    value = f"[tag FOR tag IN tags IF starts_with(tag, '{name}=')][1][{len(name) + 2}:]"
+    return f"""CASE WHEN regexp_full_match({value}, '([^%]|%[0-9A-Fa-f]{{2}})+')
+        THEN try(url_decode(replace({value}, '+', ' '))) END"""
+
+
+RECOVER_MISSING_SOURCES_SQL = f"""
+WITH {sql.UNIQUE_HITS},
+landings AS (
+    SELECT hit_id, split_part(page_url, '#', 1) AS address,
+        if(contains(address, '?'), split(address[strpos(address, '?') + 1:], '&'), []) AS tags,
+        lower(regexp_extract(page_url, '://([^/:?#]*)', 1)) AS host,
+        lower(regexp_extract(referrer, '://([^/:?#]*)', 1)) AS came_from
+    FROM unique_hits WHERE page_url IS NOT NULL AND channel_group = 'Not Set'),
+tagged AS (
+    SELECT *, {_tag_sql("utm_source")} AS source, {_tag_sql("utm_medium")} AS medium,
+        {_tag_sql("utm_campaign")} AS campaign
+    FROM landings),
+recovered AS (
+    SELECT hit_id, CASE WHEN source IS NOT NULL THEN source || ' / ' || coalesce(medium, '(none)')
+            WHEN came_from NOT IN ('', host) THEN came_from || ' / referral'
+            ELSE '(direct) / (none)' END AS source_medium,
+        coalesce(campaign, '(not set)') AS campaign
+    FROM tagged)
+SELECT *, {sql.channel_of()} AS channel_group FROM recovered
+"""

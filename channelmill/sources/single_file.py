@@ -7,6 +7,7 @@ import uuid
 from itertools import accumulate
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from channelmill.sources import files
@@ -22,6 +23,9 @@ def write_single_file(lines: DataFrame, path: str, first_line: str, line_end: st
     """
     spark = lines.sparkSession
     file_system, target = files.locate(spark, path)
+    is_mounted = target.toUri().getScheme() == "file"
+    if not (is_mounted or file_system.hasPathCapability(target, "fs.capability.paths.concat")):
+        raise ValueError(f"{path} is on storage that cannot join files; export to a folder instead")
     workshop = f"{target.toString()}.{uuid.uuid4().hex}.tmp"
     try:
         lines.write.option("maxRecordsPerFile", 0).text(workshop, "none", line_end)
@@ -31,13 +35,15 @@ def write_single_file(lines: DataFrame, path: str, first_line: str, line_end: st
             if entry.size and (match := _PART_NAME.match(entry.name))
         }
         parts = [entry for _, entry in sorted(numbered.items())]
-        assemble = _assemble_on_mount if target.toUri().getScheme() == "file" else _concatenate
-        assemble(spark, workshop, first_line + line_end, parts, path)
+        if is_mounted:
+            assemble_on_mount(spark, workshop, first_line + line_end, parts, path)
+        else:
+            concatenate(spark, file_system, workshop, first_line + line_end, parts, path)
     finally:
         file_system.delete(files.locate(spark, workshop)[1], True)
 
 
-def _assemble_on_mount(
+def assemble_on_mount(
     spark: SparkSession, workshop: str, head: str, parts: list[files.Entry], path: str
 ) -> None:
     """On a mounted file system, each task copies one part to its own byte range of the file."""
@@ -59,22 +65,25 @@ def _assemble_on_mount(
     whole.replace(target)
 
 
-def _concatenate(
-    spark: SparkSession, workshop: str, head: str, parts: list[files.Entry], path: str
+def concatenate(
+    spark: SparkSession,
+    file_system: JavaObject,
+    workshop: str,
+    head: str,
+    parts: list[files.Entry],
+    path: str,
 ) -> None:
     """Elsewhere the file system joins the parts itself; HDFS does so without moving any data."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     new_array = spark.sparkContext._gateway.new_array
-    file_system, whole = files.locate(spark, f"{workshop}/whole")
-    if not file_system.hasPathCapability(whole, "fs.capability.paths.concat"):
-        raise ValueError(f"{path} is on storage that cannot join files; export to a folder instead")
-    files.write_text(spark, whole.toString(), head)
-    if parts:
-        sources = new_array(hadoop.Path, len(parts))
-        for n, part in enumerate(parts):
-            sources[n] = hadoop.Path(whole.getParent(), part.name)
-        file_system.concat(whole, sources)
+    whole, target = (files.locate(spark, p)[1] for p in (f"{workshop}/whole", path))
+    file_system.create(whole).close()
+    files.write_text(spark, f"{workshop}/head", head)
+    sources = new_array(hadoop.Path, 1 + len(parts))
+    for n, name in enumerate(["head", *(part.name for part in parts)]):
+        sources[n] = hadoop.Path(whole.getParent(), name)
+    file_system.concat(whole, sources)
     overwrite = new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(whole.toUri(), file_system.getConf())
-    context.rename(whole, files.locate(spark, path)[1], overwrite)
+    context.rename(whole, target, overwrite)

@@ -16,12 +16,12 @@ SOURCES = [
     *("(Direct) / (None)", "Insider / InSite", "insider / whatsapp", "Insider / e-mail"),
     *("pushnews / firebase", "firebase / cpc", "whatsapp / paid", "Search / CPC", "search / cpc"),
     *("unpaid / organic", "search / organic", "blog / referral", "blog / post", "ÉMAIL / ação"),
-    *("émail / AÇÃO", 'a,"b" / c\\', "two\r\nlines", "x" * 1500 + " / cpc", "\U0001f381", "￮"),
+    *("émail / AÇÃO", 'a,"b" / c\\', "two\r\nlines", "x" * 1500 + " / cpc", "\U0001f381", "\N{HALFWIDTH WHITE CIRCLE}"),
 ]
 CAMPAIGNS = [
     *(None, "", "(not set)", "(organic)", "(other)", "(all)", "Big Sale", "big_sale", "big-\tsale"),
     *(" BIG  SALE ", "big sale", "_", "- -", "line\nfeed", "cr\r", '"', '""', "#1", "ção"),
-    *("\U0001f381", "￮"),
+    *("\U0001f381", "\N{HALFWIDTH WHITE CIRCLE}"),
 ]
 COUNTS = [
     *("0", "0", "1", "3", "12", "40", "75", "-2", "+7", " 5\t", "007", "999999999", "1000000000"),
@@ -36,6 +36,11 @@ BAD_DATES = [
     *(None, "", "(other)", "20250230", "18991231", "19000101", "99991231", "2025-01-15", "202501"),
     *("2025011512", " 2025011", "+2025011", "20241231", "20250701"),
 ]
+SITES = [None, "", "/?", "https://Shop.Example:443/?", "https://shop.example#?", "app://blog?"]
+TAGS = [
+    *("utm_source=a+b", "utm_source=", "utm_source=%E9", "utm_source=%", "UTM_SOURCE=x", "x=1#y"),
+    *("utm_medium=CPC", "utm_medium=%zz", "utm_campaign=promo%C3%A7%C3%A3o%26?=", "utm_source"),
+]
 REGISTRY = [
     ("p1", "Site", "Site", 2),
     ("p2", "App", "App", 1),
@@ -92,6 +97,7 @@ def _hits(random: Random) -> list[dict]:
         visitor = random.choice([7, random.randrange(-5, 120), random.randrange(-5, 120)])
         delay = random.choice([0, 0, -1, 86_400 * 10**6, 86_400 * 10**6 - 1, 10**12])
         amount = random.choice(["0.00", "-12.50", "19.90", "250.00", "99999999.99", None])
+        site = random.choice(SITES)
         hits.append(
             {
                 "hit_id": hit_id,
@@ -109,6 +115,8 @@ def _hits(random: Random) -> list[dict]:
                 "account_id": random.randrange(400) if random.random() < 0.15 else None,
                 "transaction_id": random.choice([None, "", " ", "t", f"T{random.randrange(30)}"]),
                 "device": random.choice([None, "", "mobile", "desktop"]),
+                "page_url": site and site + "&".join(random.choices(TAGS, k=3)),
+                "referrer": random.choice(SITES),
             }
         )
     return _with_copies(random, hits)
