@@ -6,12 +6,13 @@ the last. A huge property is thus fetched by many tasks at once, at the price of
 past its end, which the service answers with empty pages.
 """
 
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from itertools import count
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,14 +22,17 @@ from channelmill.functions.dates import REPORT_START, TODAY, DateLike, resolve_d
 from channelmill.operators.extraction import REQUEST_FAILED, Extraction
 from channelmill.operators.pages import page_row_count
 from channelmill.operators.traffic import PAGE_SIZE
-from channelmill.session import ship_package
 from channelmill.skew.joins import join_lookup
+from channelmill.sources import report_service
 from channelmill.sources.page_files import read_report_pages, write_report_pages
-from channelmill.sources.report_service import PageRequest, ReportService
+from channelmill.sources.report_service import PageRequest, ReportService, as_page_row, with_retries
 from channelmill.sources.schemas import REPORT_PAGES
-from channelmill.sources.scratch import scratch_path, stage
+from channelmill.sources.scratch import scratch_path
 from channelmill.sources.tables import replace_table
 
+# Tasks carry this one module with them, so the executors need not have the package installed.
+cloudpickle.register_pickle_by_value(report_service)
+
 
 @dataclass(frozen=True)
 class Fetcher:
@@ -73,31 +77,22 @@ class Fetcher:
         write_report_pages(self._pages(starts, last_id + 1), path, mode="append")
 
     def _pages(self, starts: DataFrame, first_request_id: int) -> DataFrame:
+        """Fetch from each property's `next_offset`, and drop what lies past its last page."""
         spark = starts.sparkSession
-        ship_package(spark.sparkContext)
-        ask = self._asker(resolve_date(spark, self.start), resolve_date(spark, self.end))
+        ask = self._task(resolve_date(spark, self.start), resolve_date(spark, self.end))
         folder = scratch_path(spark, "fetched")
-        is_last = F.col("error").isNotNull() | (page_row_count() < self.page_size)
-        wave, width = 0, 1
-        while not wave or not starts.isEmpty():
-            last = F.col("next_offset") + (width - 1) * self.page_size
-            offsets = F.explode(F.sequence("next_offset", last, F.lit(self.page_size)))
-            requests = starts.select("property_id", offsets.alias("page_offset"))
-            answers = requests.repartition(self.parallel_requests).mapInArrow(ask, REPORT_PAGES)
-            progress = (
-                replace_table(answers, f"{folder}/pages/wave={wave}")
-                .groupBy("property_id")
-                .agg(
-                    F.min(F.when(is_last, F.col("page_offset"))).alias("last_offset"),
-                    (F.max("page_offset") + self.page_size).alias("next_offset"),
-                )
-            )
-            progress = replace_table(progress, f"{folder}/progress/wave={wave}")
+        for wave in count():
+            requests = self._requests(starts, pages_each=2**wave)
+            # Stored at once, so that no later step asks the service again.
+            answers = replace_table(requests.mapInArrow(ask, REPORT_PAGES), f"{folder}/pages/{wave}")
+            progress = replace_table(self._progress(answers), f"{folder}/progress/{wave}")
             starts = progress.where(F.col("last_offset").isNull())
-            wave, width = wave + 1, 2 * width
+            if starts.isEmpty():
+                break
 
-        ends = spark.read.parquet(f"{folder}/progress").select("property_id", "last_offset").dropna()
-        pages = spark.read.parquet(f"{folder}/pages").drop("wave")
+        all_waves = spark.read.option("recursiveFileLookup", True)
+        pages = all_waves.parquet(f"{folder}/pages")
+        ends = all_waves.parquet(f"{folder}/progress").select("property_id", "last_offset").dropna()
         return (
             join_lookup(pages, ends, "property_id")
             .where(F.col("page_offset") <= F.col("last_offset"))
@@ -105,30 +100,32 @@ class Fetcher:
             .select(*pages.columns)
         )
 
-    def _asker(self, start: date, end: date) -> Callable:
-        """The task that turns requests into pages, holding one page in memory at a time."""
+    def _requests(self, starts: DataFrame, pages_each: int) -> DataFrame:
+        last = F.col("next_offset") + (pages_each - 1) * self.page_size
+        offsets = F.explode(F.sequence("next_offset", last, F.lit(self.page_size)))
+        requests = starts.select("property_id", offsets.alias("page_offset"))
+        return requests.repartition(self.parallel_requests)
+
+    def _progress(self, pages: DataFrame) -> DataFrame:
+        is_last = F.col("error").isNotNull() | (page_row_count() < self.page_size)
+        return pages.groupBy("property_id").agg(
+            F.min(F.when(is_last, F.col("page_offset"))).alias("last_offset"),
+            (F.max("page_offset") + self.page_size).alias("next_offset"),
+        )
+
+    def _task(self, start: date, end: date) -> Callable:
+        """What turns requests into pages on the executors, one page in memory at a time."""
         schema = to_arrow_schema(StructType.fromDDL(REPORT_PAGES))
+        service, limit = with_retries(self.service, self.attempts, self.pause_seconds), self.page_size
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for page in batch.to_pylist():
-                    request = PageRequest(
-                        page["property_id"], start, end, page["page_offset"], self.page_size
-                    )
-                    page |= self._answer(request)
-                    page |= {"page_limit": self.page_size, "fetched_at": datetime.now(UTC)}
-                    yield pa.RecordBatch.from_pylist([page], schema)
+            for page in (request for batch in batches for request in batch.to_pylist()):
+                request = PageRequest(page["property_id"], start, end, page["page_offset"], limit)
+                try:
+                    page["rows"] = [as_page_row(*values) for values in service(request)]
+                except Exception as error:
+                    page["error"] = f"{type(error).__name__}: {error}"
+                page |= {"page_limit": limit, "fetched_at": datetime.now(UTC)}
+                yield pa.RecordBatch.from_pylist([page], schema)
 
         return ask
-
-    def _answer(self, request: PageRequest) -> dict:
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-            try:
-                rows = self.service(request)
-            except Exception as error:
-                failure = {"error": f"{type(error).__name__}: {error}"}
-            else:
-                return {"rows": [tuple([(v,) for v in cells] for cells in row) for row in rows]}
-        return failure

@@ -57,18 +57,18 @@ def suggest_channels(sources: DataFrame) -> DataFrame:
         )
 
     indexer = StringIndexer(inputCol="hand_label", outputCol="label").fit(training)
-    model = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True),
-            LogisticRegression(
-                regParam=1 / (PRIOR_VARIANCE * training.count()), standardization=False, tol=1e-3
-            ),
-            IndexToString(inputCol="prediction", outputCol="predicted_channel", labels=indexer.labels),
-        ]
-    ).fit(indexer.transform(training))
+    hasher = HashingTF(numFeatures=FEATURE_SLOTS, binary=True, inputCol="terms", outputCol="words")
+    regression = LogisticRegression(
+        featuresCol="words",
+        regParam=1 / (PRIOR_VARIANCE * training.count()),
+        standardization=False,
+        tol=1e-2,
+    )
+    namer = IndexToString(inputCol="prediction", outputCol="channel", labels=indexer.labels)
+    model = Pipeline(stages=[hasher, regression, namer]).fit(indexer.transform(training))
     return model.transform(worded).select(
         *sources.columns,
-        "predicted_channel",
+        F.col("channel").alias("predicted_channel"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 

@@ -39,8 +39,10 @@ def forecast_sessions(
     last_week = history.where(day > end - timedelta(days=7)).select(
         *SERIES, F.weekday(day).alias("weekday"), sessions.alias("baseline_sessions")
     )
+    # Seven rows per channel, however many properties there are.
+    scales = F.broadcast(_weekday_scales(history, start, end, weight))
     return (
-        coming.join(_weekday_scales(history, start, end, weight), ["channel_group", "weekday"])
+        coming.join(scales, ["channel_group", "weekday"])
         .join(last_week, [*SERIES, "weekday"], "left")
         .join(daily.where(day > end), [*SERIES, "day"], "left")
         .select(
@@ -78,8 +80,9 @@ def _weekday_scales(history: DataFrame, start: date, end: date, weight: Column)
         .groupBy("channel_group", F.weekday("day").alias("weekday"))
         .agg(usual.alias("usual"), F.sum(weight).alias("weight"))
     )
-    weighted_usual = F.sum(F.col("usual") * F.col("weight")).over(Window.partitionBy("channel_group"))
-    return weekdays.select("channel_group", "weekday", (F.col("usual") / weighted_usual).alias("scale"))
+    channel = Window.partitionBy("channel_group")
+    scale = F.col("usual") / F.sum(F.col("usual") * F.col("weight")).over(channel)
+    return weekdays.select("channel_group", "weekday", scale.alias("scale"))
 
 
 def _each_day(first: date, last: date) -> Column:

@@ -16,7 +16,7 @@ FEATURES = ("property_id", "channel_group", "source", "device", "signed_in", "wa
 FEATURE_SLOTS = 2**16
 # The variance of the Gaussian prior on each weight. It holds rare sources and small properties
 # close to the average until they have the sessions to prove otherwise.
-PRIOR_VARIANCE = 0.05
+PRIOR_VARIANCE = 0.5
 
 
 def score_sessions(hits: DataFrame, score_from: date) -> DataFrame:
@@ -35,7 +35,10 @@ def score_sessions(hits: DataFrame, score_from: date) -> DataFrame:
     if total and 0 < buying < total:
         hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=FEATURE_SLOTS)
         regression = LogisticRegression(
-            weightCol="count", regParam=1 / (PRIOR_VARIANCE * total), standardization=False, tol=1e-4
+            weightCol="count",
+            regParam=1 / (PRIOR_VARIANCE * total),
+            standardization=False,
+            tol=1e-3,
         )
         scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(scored)
         probability = vector_to_array("probability")[1]

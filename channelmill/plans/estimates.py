@@ -49,14 +49,12 @@ def predict_session_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the period's last two weeks from the days before, and log how far off that was."""
+    """Forecast the period's last two weeks from the days before, and report the errors."""
     daily = forecast.daily_sessions(session_starts(read_table(spark, data_dir, "hits")))
     predicted = forecast.forecast_sessions(stage(daily, "daily"), FIRST_DAY, date(2025, 6, 16))
     stored = replace_table(predicted, scratch_path(spark, "forecast"))
-    log.info(
-        "of %d sessions, the forecast misses by %.1f and the repeated last week by %d",
-        *forecast.forecast_errors(stored).first(),
-    )
+    errors = replace_table(forecast.forecast_errors(stored), scratch_path(spark, "forecast-errors"))
+    log.info("of %d sessions, the forecast misses %.1f and the baseline %d", *errors.first())
     return stored.drop("baseline_sessions")
 
 

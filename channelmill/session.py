@@ -1,12 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-import tempfile
-import zipfile
 from collections.abc import Mapping
-from functools import cache
-from pathlib import Path
 
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
 # No result depends on these, apart from the day that "today" names.
@@ -30,14 +25,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
-
-
-@cache
-def ship_package(context: SparkContext) -> None:
-    """Send this package to the executors, for tasks that import it where it is not installed."""
-    package = Path(__file__).parent
-    archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), "channelmill-tasks.zip")
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for module in package.rglob("*.py"):
-            bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    context.addPyFile(str(archive))

@@ -1,6 +1,7 @@
 """The remote reporting service, as far as the fetch job needs it: one page per call."""
 
 import json
+import time
 import urllib.request
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -59,5 +60,27 @@ class HttpReportService:
         return [(_values(row, "dimensionValues"), _values(row, "metricValues")) for row in rows]
 
 
+def with_retries(service: ReportService, attempts: int, pause_seconds: float) -> ReportService:
+    """The service, asked again after a failure with a pause that doubles each time."""
+
+    def ask(request: PageRequest) -> Sequence[tuple[Cells, Cells]]:
+        for retry in range(attempts - 1):
+            try:
+                return service(request)
+            except Exception:
+                time.sleep(pause_seconds * 2**retry)
+        return service(request)
+
+    return ask
+
+
+def as_page_row(dimensions: Cells, metrics: Cells) -> dict:
+    """A row of the service's answer in the nested form that pages are saved in."""
+    return {
+        "dimension_values": [{"value": value} for value in dimensions],
+        "metric_values": [{"value": value} for value in metrics],
+    }
+
+
 def _values(row: dict, member: str) -> Cells:
     return [cell.get("value") for cell in row.get(member) or []]

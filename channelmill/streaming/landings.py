@@ -1,7 +1,10 @@
 """Purchases matched to their session's landing, as both stream in."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,22 +42,18 @@ def match_landings(hits: DataFrame, within: timedelta = PURCHASE_WINDOW) -> Data
     """
     in_sessions = hits.where(F.col("session_id").isNotNull())
     slot = whole_periods(F.unix_micros("event_ts"), within)
+    hit = ("hit_id", *SESSION_KEY, "event_ts")
+    starts = in_sessions.where(F.col("event_name") == "session_start")
     landings = (
-        in_sessions.where(F.col("event_name") == "session_start")
-        .select("hit_id", *SESSION_KEY, "event_ts", "page_url", dimension("channel_group"))
-        .dropDuplicates(["hit_id"])
+        _without_copies(starts.select(*hit, "page_url", dimension("channel_group")))
         .withColumn("slot", slot)
         .withColumnsRenamed({"hit_id": "landing_hit_id", "event_ts": "landed_at"})
     )
-    purchases = (
-        in_sessions.where("is_purchase")
-        .select("hit_id", *SESSION_KEY, "event_ts", "amount")
-        .dropDuplicates(["hit_id"])
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    )
+    purchases = _without_copies(in_sessions.where("is_purchase").select(*hit, "amount"))
     elapsed = micros_between("landed_at", "event_ts")
     return (
-        purchases.join(landings, [*SESSION_KEY, "slot"])
+        purchases.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .join(landings, [*SESSION_KEY, "slot"])
         .where(elapsed.between(0, microseconds(within)))
         .select(
             F.col("hit_id").alias("purchase_hit_id"),
@@ -66,3 +65,17 @@ def match_landings(hits: DataFrame, within: timedelta = PURCHASE_WINDOW) -> Data
             whole_periods(elapsed, timedelta(seconds=1)).alias("seconds_to_purchase"),
         )
     )
+
+
+def _without_copies(hits: DataFrame) -> DataFrame:
+    """Keep each hit once.
+
+    On a stream `dropDuplicates` combines nothing before its shuffle, and no aggregation may
+    precede the join. So each task thins out its own copies first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["hit_id"], return_index=True)[1])
+
+    return hits.mapInArrow(thin_out, hits.schema).dropDuplicates(["hit_id"])
