@@ -24,7 +24,8 @@ def last_non_direct(hits: DataFrame, look_back: timedelta = timedelta(days=90))
     is a touch itself, or has none before it, keeps its own channel.
     """
     is_touch = ~F.col("own_channel").isin(*UNMARKETED_CHANNELS)
-    touch = F.struct("event_ts", "hit_id", "own_channel", fill_not_set("campaign").alias("campaign"))
+    campaign = fill_not_set("campaign").alias("campaign")
+    touch = F.struct("event_ts", "hit_id", "own_channel", campaign)
     events = hits.withColumn("own_channel", channel_group("source_medium")).withColumn(
         "touch", F.when(is_touch, touch)
     )

@@ -27,7 +27,7 @@ def funnel(hits: DataFrame) -> DataFrame:
 
 
 def cohort_retention(sessions: DataFrame) -> DataFrame:
-    """For the visitors that each channel first brought in each week: who returns, and spends what."""
+    """Weekly cohorts by first channel: how many return in later weeks, and what they spend."""
     arrival = F.struct("session_date", "started_at", "session_id", "property_id", "channel_group")
     # One row per visitor and week keeps the window small even for a visitor with most sessions.
     weeks = (

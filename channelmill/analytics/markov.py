@@ -56,7 +56,9 @@ def removal_attribution(sessions: DataFrame) -> DataFrame:
     return sessions.sparkSession.createDataFrame(pa.table(result))
 
 
-def removal_effects(starts: np.ndarray, transitions: np.ndarray, purchases: np.ndarray) -> np.ndarray:
+def removal_effects(
+    starts: np.ndarray, transitions: np.ndarray, purchases: np.ndarray
+) -> np.ndarray:
     """Each channel's removal effect, from counts of first visits, moves and purchases.
 
     Removing a channel loses exactly the purchases of walks that pass through it. That is the

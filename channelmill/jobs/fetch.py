@@ -82,9 +82,9 @@ class Fetcher:
         ask = self._task(resolve_date(spark, self.start), resolve_date(spark, self.end))
         folder = scratch_path(spark, "fetched")
         for wave in count():
-            requests = self._requests(starts, pages_each=2**wave)
+            answers = self._requests(starts, pages_each=2**wave).mapInArrow(ask, REPORT_PAGES)
             # Stored at once, so that no later step asks the service again.
-            answers = replace_table(requests.mapInArrow(ask, REPORT_PAGES), f"{folder}/pages/{wave}")
+            answers = replace_table(answers, f"{folder}/pages/{wave}")
             progress = replace_table(self._progress(answers), f"{folder}/progress/{wave}")
             starts = progress.where(F.col("last_offset").isNull())
             if starts.isEmpty():
@@ -116,7 +116,8 @@ class Fetcher:
     def _task(self, start: date, end: date) -> Callable:
         """What turns requests into pages on the executors, one page in memory at a time."""
         schema = to_arrow_schema(StructType.fromDDL(REPORT_PAGES))
-        service, limit = with_retries(self.service, self.attempts, self.pause_seconds), self.page_size
+        service = with_retries(self.service, self.attempts, self.pause_seconds)
+        limit = self.page_size
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for page in (request for batch in batches for request in batch.to_pylist()):

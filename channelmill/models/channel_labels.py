@@ -27,16 +27,13 @@ def labelled_sources(labels: DataFrame, report_rows: DataFrame, test_from: datet
     )
     seen = report_rows.select("source_medium").distinct()
     is_old = F.col("verdict.labeled_at") < test_from
+    split = F.when(is_old, "train").when(~is_old, "test").otherwise("unlabeled")
     return (
         judged.unionByName(seen, allowMissingColumns=True)
         .where(F.col("source_medium") != "")
         .groupBy(F.lower("source_medium").alias("source_key"))
         .agg(F.max("verdict").alias("verdict"))
-        .select(
-            "source_key",
-            "verdict.hand_label",
-            F.when(is_old, "train").when(~is_old, "test").otherwise("unlabeled").alias("data_split"),
-        )
+        .select("source_key", "verdict.hand_label", split.alias("data_split"))
     )
 
 

@@ -14,7 +14,8 @@ _DRAFT_CHANNELS = f"""sources AS (
     SELECT DISTINCT {sql.filled("source_medium")} AS source_medium FROM report_rows),
 drafts AS (
     SELECT rule_set, list({{'id': rule_id, 'mode': match_mode, 'channel': channel,
-        'terms': [lower(term) FOR term IN terms IF term <> '']}} ORDER BY priority, rule_id) AS rules
+        'terms': [lower(term) FOR term IN terms IF term <> '']}}
+        ORDER BY priority, rule_id) AS rules
     FROM channel_rules GROUP BY ALL),
 draft_channels AS (
     SELECT draft.rule_set, source_medium, winner.id AS rule_id,

@@ -66,8 +66,8 @@ def rule_of(source: str = "source_medium") -> str:
 
 def channel_of(source: str = "source_medium") -> str:
     """The channel under the standard rules."""
-    labels = "'Not Set', 'Direct', 'Organic', 'CRM', 'Others', 'Paid', 'Organic', 'Referral', 'Blog'"
-    return f"coalesce([{labels}][{rule_of(source)}], 'Others')"
+    labels = "Not Set,Direct,Organic,CRM,Others,Paid,Organic,Referral,Blog".split(",")
+    return f"coalesce({labels}[{rule_of(source)}], 'Others')"
 
 
 def ratio_of(dividend: str, divisor: str) -> str:

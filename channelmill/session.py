@@ -20,7 +20,12 @@ SETTINGS = {
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or reuse the running one. Leave `master` out under spark-submit."""
+    """Start a session, or return the running one as it is.
+
+    Leave `master` out under spark-submit.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("channelmill")
     if master:
         builder = builder.master(master)

@@ -117,10 +117,10 @@ def sliced_window(
     """
     order = [as_column(key) for key in order_by]
     if fits_one_task(rows):
-        whole_group = Window.partitionBy(_group_of(partition_by))
+        group = Window.partitionBy(_group_of(partition_by))
         rows = rows.distinct() if distinct else rows
         for step in steps:
-            rows = rows.withColumns({name: r.within(whole_group, order) for name, r in step.items()})
+            rows = rows.withColumns({name: r.within(group, order) for name, r in step.items()})
         return rows
 
     sliced = _assign_slices(rows, partition_by, order)

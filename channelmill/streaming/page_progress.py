@@ -31,14 +31,14 @@ class PageProgressStream(StreamingJob):
 
     def start(self, pages: DataFrame) -> StreamingQuery:
         """Follow a stream of report pages."""
-        succeeded = F.col("error").isNull()
+        successful_id = F.when(F.col("error").isNull(), F.col("request_id"))
         tallies = (
             pages.withColumn("bucket", F.pmod(F.hash("property_id"), F.lit(_BUCKETS)))
             .groupBy(*_PAGE)
             .agg(
                 F.count("*").alias("requests"),
                 F.count("error").alias("failed_requests"),
-                F.min_by(page_row_count(), F.when(succeeded, F.col("request_id"))).alias("row_count"),
+                F.min_by(page_row_count(), successful_id).alias("row_count"),
                 F.max("fetched_at").alias("last_fetched_at"),
             )
         )

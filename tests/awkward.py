@@ -11,17 +11,20 @@ from random import Random
 
 from tests.builders import cells
 
+# These two sort one way by UTF-8 bytes and the other by UTF-16 units.
+_LATE_LETTERS = ("\N{WRAPPED PRESENT}", "\N{HALFWIDTH WHITE CIRCLE}")
+
 SOURCES = [
     *(None, "", " ", "(not set)", "(NOT SET)", "None", "(all)", "(direct) / (none)"),
     *("(Direct) / (None)", "Insider / InSite", "insider / whatsapp", "Insider / e-mail"),
     *("pushnews / firebase", "firebase / cpc", "whatsapp / paid", "Search / CPC", "search / cpc"),
     *("unpaid / organic", "search / organic", "blog / referral", "blog / post", "ÉMAIL / ação"),
-    *("émail / AÇÃO", 'a,"b" / c\\', "two\r\nlines", "x" * 1500 + " / cpc", "\U0001f381", "\N{HALFWIDTH WHITE CIRCLE}"),
+    *("émail / AÇÃO", 'a,"b" / c\\', "two\r\nlines", "x" * 1500 + " / cpc", *_LATE_LETTERS),
 ]
 CAMPAIGNS = [
     *(None, "", "(not set)", "(organic)", "(other)", "(all)", "Big Sale", "big_sale", "big-\tsale"),
     *(" BIG  SALE ", "big sale", "_", "- -", "line\nfeed", "cr\r", '"', '""', "#1", "ção"),
-    *("\U0001f381", "\N{HALFWIDTH WHITE CIRCLE}"),
+    *_LATE_LETTERS,
 ]
 COUNTS = [
     *("0", "0", "1", "3", "12", "40", "75", "-2", "+7", " 5\t", "007", "999999999", "1000000000"),
@@ -95,6 +98,7 @@ def _hits(random: Random) -> list[dict]:
             microseconds=random.choice([0, 0, 0, 1]),
         )
         visitor = random.choice([7, random.randrange(-5, 120), random.randrange(-5, 120)])
+        session = random.choice([1, random.randrange(-9, 90), random.randrange(-9, 90)])
         delay = random.choice([0, 0, -1, 86_400 * 10**6, 86_400 * 10**6 - 1, 10**12])
         amount = random.choice(["0.00", "-12.50", "19.90", "250.00", "99999999.99", None])
         site = random.choice(SITES)
@@ -103,9 +107,9 @@ def _hits(random: Random) -> list[dict]:
                 "hit_id": hit_id,
                 "property_id": random.choice(PROPERTIES),
                 "event_date": (moment - timedelta(hours=3)).date(),
-                "source_medium": random.choice([random.choice(SOURCES), random.choice(SOURCES[:9])]),
+                "source_medium": random.choice(random.choice([SOURCES, SOURCES[:9]])),
                 "campaign": random.choice(CAMPAIGNS),
-                "session_id": _or_null(random, random.choice([1, *random.sample(range(-9, 90), 2)])),
+                "session_id": _or_null(random, session),
                 "is_purchase": random.random() < 0.12,
                 "amount": amount and Decimal(amount),
                 "event_name": random.choice(EVENTS),
@@ -169,13 +173,14 @@ def _pages(random: Random) -> list[dict]:
                 length = size + random.choices([0, -1, 1], [1, trouble / 2, trouble])[0]
                 rows = [_page_row(random, trouble) for _ in range(length)]
                 shift = random.choice([-1, 1]) if random.random() < trouble / 4 else 0
+                error = random.choice(["", "a\nb"]) if random.random() < 2 * trouble else None
                 pages.append(
                     {
                         "property_id": property_id,
                         "page_offset": number * limit + shift,
                         "page_limit": limit,
                         "fetched_at": _EVENINGS[-1] + timedelta(seconds=random.random() * 99),
-                        "error": random.choice(["", "a\nb"]) if random.random() < 2 * trouble else None,
+                        "error": error,
                         "rows": rows or random.choice([[], None]),
                     }
                 )

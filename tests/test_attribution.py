@@ -47,8 +47,8 @@ def chain_by_hand(paths):
                 chance[state] = onward / moves[state].total()
         return chance["Start"]
 
-    whole = purchase_chance(None)
-    effects = {channel: 1 - purchase_chance(channel) / whole for channel in moves.keys() - {"Start"}}
+    whole, channels = purchase_chance(None), moves.keys() - {"Start"}
+    effects = {channel: 1 - purchase_chance(channel) / whole for channel in channels}
     scale = float(sum(revenue for *_, revenue in paths)) / sum(effects.values())
     return [(channel, effect, effect * scale) for channel, effect in effects.items()]
 

@@ -4,7 +4,6 @@ from datetime import date, timedelta
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from channelmill.models import channel_labels, forecast, lift, purchase
 from channelmill.plans import estimates
