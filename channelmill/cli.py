@@ -152,11 +152,12 @@ def _merge_updates(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow a folder of Parquet files with a streaming job."""
-    job, table, needs_registry = _STREAMS[args.job]
+    job_class, table, needs_registry = _STREAMS[args.job]
     inputs = [stream_input(spark, args.input, table, args.files_per_batch)]
     if needs_registry:
         inputs.append(_registry(spark, args))
-    job(spark, args.output, args.interval).start(*inputs).awaitTermination()
+    job = job_class(spark, args.output, args.interval, args.state_partitions)
+    job.start(*inputs).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -245,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=_STREAMS)
     option("--interval", help='such as "1 minute"; without it the job ends once it has caught up')
     option("--files-per-batch", type=int)
+    option("--state-partitions", type=int, help="cannot be changed after the first start")
 
     option = command("query", _query)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from channelmill.operators.page_lines import BLANK, CORRUPT, OK, parse_page_lines
 from channelmill.operators.pages import count_active, page_row_count
+from channelmill.operators.traffic import PAGE_SIZE
 from channelmill.sources.outlets import QUARANTINE, read_outlet, write_outlets
 from channelmill.sources.schemas import PAGE_LINES, page_rows_type
 
@@ -32,9 +33,14 @@ def ingest_lines(lines: DataFrame, path: str) -> None:
     write_outlets(parsed, outlet, path)
 
 
-def ingested_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages of the successful and the failed requests, with their nested rows."""
-    return read_outlet(spark, path, "pages", _PAGES)
+def ingested_pages(spark: SparkSession, path: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The pages of the successful and the failed requests, ready for an `Extraction`.
+
+    The lines do not say how many rows were asked for, so `page_size` does. A quarantined line
+    shows up as a missing page.
+    """
+    pages = read_outlet(spark, path, "pages", _PAGES).withColumnRenamed("line_id", "request_id")
+    return pages.withColumn("page_limit", F.lit(page_size).cast("bigint"))
 
 
 def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Strict parsing of saved responses, one JSON object per line."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +10,16 @@ FAILED = "failed"
 BLANK = "blank"
 CORRUPT = "corrupt"
 
-# Spark reads any JSON value into a string field, so text members are read as variants and their
-# types are checked afterwards.
-_ENVELOPE = f"""
-    items array<struct<property_id: variant, page_offset: bigint, error: string,
-                       rows: {page_rows_type("variant")}>>,
-    unparsed string
-"""
+# Spark reads any JSON value into a string field. Where the type matters, it is read as a variant.
+_PAGE = f"property_id: variant, page_offset: bigint, error: string, rows: {page_rows_type()}"
+_ENVELOPE = f"items array<struct<{_PAGE}>>, unparsed string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# A member that may be named "value", even through escapes, and holds neither text nor null.
+_SUSPECT_CELL = r'(?:value|\\u00\w++)"\s*+:\s*+[^"n]'
 
 
 def parse_page_lines(lines: DataFrame) -> DataFrame:
@@ -47,7 +43,7 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
         & (after["page_offset"] == digest)
         & (F.schema_of_variant(page["property_id"]) == "STRING")
         & page["page_offset"].isNotNull()
-        & _none_of(page["rows"], _has_mistyped_cell)
+        & ~_has_mistyped_cell(text)
     )
     status = (
         F.when(text.isNull() | (F.trim(text) == ""), BLANK)
@@ -59,18 +55,20 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         "status",
         kept["property_id"].cast("string").alias("property_id"),
-        kept["page_offset"].alias("page_offset"),
-        kept["error"].alias("error"),
-        kept["rows"].cast(page_rows_type()).alias("rows"),
+        *(kept[name].alias(name) for name in ("page_offset", "error", "rows")),
     )
 
 
-def _has_mistyped_cell(row: Column) -> Column:
+def _has_mistyped_cell(text: Column) -> Column:
+    """Checking each cell's type takes a second parse, which only a suspect line is put through."""
+
     def mistyped(cell: Column) -> Column:
         return ~F.schema_of_variant(cell["value"]).isin("STRING", "VOID")
 
-    return F.exists(row["dimension_values"], mistyped) | F.exists(row["metric_values"], mistyped)
-
+    def any_mistyped(row: Column) -> Column:
+        in_dimensions = F.exists(row["dimension_values"], mistyped)
+        return in_dimensions | F.exists(row["metric_values"], mistyped)
 
-def _none_of(items: Column, test: Callable[[Column], Column]) -> Column:
-    return ~F.coalesce(F.exists(items, test), F.lit(False))
+    suspect = F.when(text.rlike(_SUSPECT_CELL), text)
+    rows = F.from_json(suspect, f"rows {page_rows_type('variant')}")["rows"]
+    return F.exists(rows, any_mistyped).eqNullSafe(True)

@@ -1,19 +1,30 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these, apart from the day that "today" names.
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every Column slows the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to the cluster's own settings. No result depends on them, apart from the day that
+# "today" names.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Parquet statistics skip row groups on timestamp filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every Column slows the building of large plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets a task write accepted and quarantined rows side by side without sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The streams never forget what they have counted, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -29,4 +40,21 @@ def build_session(
     builder = SparkSession.builder.appName("channelmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(overrides or {})}).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

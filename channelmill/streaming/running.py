@@ -11,19 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from channelmill.session import settings
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob:
     """A job whose output lies under `path`.
 
     With an `interval` such as `"1 minute"` it runs until stopped. Without one it works off the
-    input that is there, and ends.
+    input that is there, and ends. Spark fixes the number of `state_partitions` at the first start
+    and never coalesces them, so choose it for the job; it defaults to the session's.
     """
 
-    def __init__(self, spark: SparkSession, path: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.result_path = f"{path}/result"
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._partitions = str(state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS))
 
     def _append(self, rows: DataFrame) -> StreamingQuery:
         """Append to the result through Spark's file sink, which commits each batch once."""
@@ -47,7 +59,8 @@ class StreamingJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         checkpointed = writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        return checkpointed.trigger(**self._trigger).start()
+        with settings(self.spark, {_SHUFFLE_PARTITIONS: self._partitions}):
+            return checkpointed.trigger(**self._trigger).start()
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from channelmill.session import settings
 from channelmill.sources import schemas
 
+# Makes every table count as too large to broadcast or to sort in one task.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def arrow_table(schema: str, rows: Iterable[dict | Sequence]) -> pa.Table:
     """A table from tuples, or from dicts that may leave out null columns."""
@@ -41,19 +45,6 @@ def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Seq
     return [result for _, result in rows_of(texts.select("place", function("text")))]
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def physical_plan(rows: DataFrame) -> str:
     """The plan as `explain` prints it, with nothing cut short."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

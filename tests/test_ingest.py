@@ -5,7 +5,9 @@ import json
 import pytest
 
 from channelmill.jobs import ingest
+from channelmill.operators.extraction import Extraction
 from channelmill.operators.page_lines import parse_page_lines
+from channelmill.operators.properties import registry_of
 from channelmill.plans.loads import ingest_page_lines
 from channelmill.sources import schemas
 from channelmill.sources.page_files import read_page_lines
@@ -22,6 +24,7 @@ STATUSES = {
         [
             HEAD + "}",
             HEAD + ',"rows":null,"error":null}',
+            HEAD + ',"value":1,"rows":[null,{"metric_values":[null,{},{"value":null}]}]}',
             HEAD + ',"rows":[null,{},{"metric_values":[null,{},{"value":null}]}]}',
             HEAD + ',"unparsed":"x","items":[{"deep":{}}]}',
             ' { "page_offset" : -3 , "property_\\u0069d" : "" }\t',
@@ -41,6 +44,7 @@ STATUSES = {
             *(HEAD + ',"rows":""}', HEAD + ',"rows":{}}', HEAD + ',"rows":[1]}'),
             HEAD + ',"rows":[{"metric_values":["1"]}]}',
             HEAD + ',"rows":[{"metric_values":[{"value":1}]}]}',
+            HEAD + ',"rows":[{"metric_values":[{"v\\u0061lue" : true}]}]}',
             HEAD + ',"rows":[null,{"dimension_values":[null,{"value":{}}]}]}',
         ],
         "corrupt",
@@ -94,8 +98,8 @@ def test_pages_keep_their_rows_and_corrupt_lines_their_text(spark, tmp_path):
     (tmp_path / "run.jsonl").write_text("\n".join([good, "", HEAD, HEAD + ',"error":"503"}']))
     path = str(tmp_path / "ingested")
     ingest.ingest_lines(read_page_lines(spark, str(tmp_path / "run.jsonl")), path)
-    assert rows_of(ingest.ingested_pages(spark, path), "error", "rows") == [
-        (None, rows),
-        ("503", None),
-    ]
+    pages = ingest.ingested_pages(spark, path, page_size=2)
+    assert rows_of(pages, "error", "rows") == [(None, rows), ("503", None)]
+    status = Extraction.of(pages, registry_of(spark, {"Site": "p1"})).status()
+    assert rows_of(status) == [("p1", "missing_page", 2, 2, 1)]
     assert rows_of(ingest.quarantined_lines(spark, path)) == [(2, "run.jsonl", HEAD)]

@@ -1,20 +1,38 @@
-"""Every named query that SQL can state gives the same columns and rows as its SQL."""
+"""Every named query that SQL can state gives the same columns and rows as its SQL.
+
+Each runs on the sample tables, and on the awkward ones with the plans meant for large data. At
+these sizes a query spends its time on planning, in one thread, so several run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from channelmill.plans.catalog import named_queries, sql_of
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATED = {name: query for name, query in named_queries().items() if sql_of(query)}
 
-each_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The running comparison of each selected test."""
+    cautious = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        cautious.conf.set(key, value)
+    setups = {"sample": (spark, sample_dir), "awkward": (cautious, awkward_dir)}
+
+    def compare(name, tables):
+        session, data_dir = setups[tables]
+        assert_matches_sql(STATED[name](session, data_dir), sql_of(STATED[name]), data_dir)
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir)
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_result_equals_its_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()

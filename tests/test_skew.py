@@ -6,10 +6,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from channelmill.session import settings
 from channelmill.skew import windows
 from channelmill.skew.components import connected_components
 from channelmill.skew.joins import join_lookup, with_group_totals
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 SCHEMA = "key string, tie string, id int, value bigint"
 
