@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("channelmill").setLevel(logging.INFO)
     try:
         return args.run(build_session(args.master), args) or 0
-    except (dashboard.InputUnavailable, ValueError, PySparkException, Py4JJavaError) as error:
+    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", args.command, error)
         return EXIT_FAILED
 
@@ -65,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _fetch(spark: SparkSession, args: Arguments) -> None:
     """Fetch every property's report from the service, and save the pages as JSON Lines."""
     token = Path(args.token_file).read_text if args.token_file else None
+    if token and not token().strip():
+        raise ValueError(f"{args.token_file} holds no token")
     service = HttpReportService(args.url, token)
     fetcher = Fetcher(service, args.start, args.end, args.page_size, args.parallel_requests)
     fetch = fetcher.fetch_remaining if args.remaining else fetcher.fetch

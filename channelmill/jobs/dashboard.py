@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 FILE_ORDER = ("list_pos", "property_id", "row_order")
 
 
-class InputUnavailable(RuntimeError):
+class InputUnavailable(OSError):
     """A run could not open its input, and has left the previous output as it was."""
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.functions.channels import channel_group
+from channelmill.functions.channels import DEFAULT_RULES, Rule, channel_group
 from channelmill.functions.text import fill_not_set
 from channelmill.operators.metrics import MONEY
 
@@ -15,7 +15,9 @@ SESSION_KEY = ("session_id", "property_id")
 _FILLED = ("source_medium", "campaign")
 
 
-def session_starts(hits: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+def session_starts(
+    hits: DataFrame, details: Sequence[str] = (), rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """Each session's times, and the visitor, day, channel and `details` of its first hit.
 
     The first hit is the earliest, then the one with the lowest id. Repeated hits change nothing
@@ -39,12 +41,16 @@ def session_starts(hits: DataFrame, details: Sequence[str] = ()) -> DataFrame:
             F.col("event_ts").alias("started_at"),
             "ended_at",
             *(fill_not_set(name).alias(name) if name in _FILLED else name for name in details),
-            channel_group("source_medium").alias("channel_group"),
+            channel_group("source_medium", rules).alias("channel_group"),
         )
     )
 
 
-def session_table(hits: DataFrame, details: Sequence[str] = ("device", *_FILLED)) -> DataFrame:
+def session_table(
+    hits: DataFrame,
+    details: Sequence[str] = ("device", "source_medium", "campaign"),
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> DataFrame:
     """`session_starts` with each session's `hit_count`, `transactions` and `revenue`.
 
     The counts need distinct hits, so they are taken apart from the wide text columns. All three
@@ -61,7 +67,7 @@ def session_table(hits: DataFrame, details: Sequence[str] = ("device", *_FILLED)
         .groupBy(*key)
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("revenue"))
     )
-    starts = session_starts(hits, details)
+    starts = session_starts(hits, details, rules)
     return (
         starts.join(sizes, key, "left")
         .join(purchases, key, "left")

@@ -19,8 +19,9 @@ from channelmill.functions.dates import (
 )
 from channelmill.operators.metrics import DEFAULT_METRICS, metric_units, total_units
 from channelmill.operators.properties import select_properties
-from channelmill.skew.windows import row_number, sliced_window
+from channelmill.skew.windows import leading_slices, row_number, sliced_window
 from channelmill.sources.schemas import DIMENSIONS
+from channelmill.sources.scratch import stage
 
 PAGE_SIZE = 100_000
 DEFAULT_DIMENSIONS = ("event_date", "source_medium", "campaign")
@@ -105,11 +106,12 @@ def report_page(
     """The rows at places `offset` to `offset + limit - 1`, each with its place as `row_pos`.
 
     `order_by` ascends, nulls first, and must be a total order; negate a number to descend.
-    The ranking is parallel, so a deep offset costs no more than the first page.
+    Only about `offset + limit` rows are sorted, and those in parallel.
     """
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
-    ranked = sliced_window(report, [], order_by, {"place": row_number()})
+    leading = stage(leading_slices(report, order_by, offset + limit), "leading-rows")
+    ranked = sliced_window(leading, [], order_by, {"place": row_number()})
     page = ranked.where(F.col("place").between(offset + 1, offset + limit))
     return page.select((F.col("place") - 1).alias("row_pos"), *report.columns)
 

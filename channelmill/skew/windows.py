@@ -130,6 +130,17 @@ def sliced_window(
     return sliced.drop(_IS_CUT, _SLICE)
 
 
+def leading_slices(rows: DataFrame, order_by: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The table's first `count` rows and the rest of their last slice, found without a sort."""
+    if fits_one_task(rows):
+        return rows
+    sliced = _assign_slices(rows, [], [as_column(key) for key in order_by])
+    rows_before = F.sum("count").over(Window.orderBy(_SLICE)) - F.col("count")
+    sizes = sliced.groupBy(_SLICE).count().withColumn("rows_before", rows_before)
+    last_needed = sizes.where(F.col("rows_before") < count).agg(F.max(_SLICE)).first()[0]
+    return sliced.where(F.col(_SLICE) <= last_needed).drop(_IS_CUT, _SLICE)
+
+
 def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Number each row's slice by how many of its group's cut points lie at or before it."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -147,7 +158,9 @@ def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     for bit in reversed(range(cut_count.bit_length())):
         reached = F.get(_CUTS, found + (2**bit - 1)) <= position
         rows = rows.withColumn(_SLICE, F.when(reached, found + 2**bit).otherwise(found))
-    return rows.drop(_CUTS, _POSITION)
+    # Behind a generator the search cannot be inlined into a filter, where it would triple in size
+    # with every bit.
+    return rows.drop(_CUTS, _POSITION).withColumn(_SLICE, F.explode(F.array(found)))
 
 
 def _draw_cuts(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

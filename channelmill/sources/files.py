@@ -1,10 +1,14 @@
 """Listings and small marker files, on any file system that Spark can reach."""
 
+import re
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: part files, partition folders and its own bookkeeping.
+_OUTPUT_ENTRY = re.compile(r"part-|\w+=|_temporary|_pending|\.spark-staging")
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -34,6 +38,15 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return [Entry(s.getPath().getName(), s.getLen()) for s in file_system.listStatus(location)]
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier output, since overwriting wipes it."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for entry in list_folder(spark, path):
+        if not _OUTPUT_ENTRY.match(entry.name):
+            raise ValueError(f"will not replace {path}: no job wrote {entry.name} there")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmill.sources import schemas
+from channelmill.sources import files, schemas
 
 _REQUIRED = ("request_id", "property_id", "page_offset", "page_limit")
 
 
 def write_report_pages(pages: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Save pages to a folder of JSON Lines files."""
+    if mode == "overwrite":
+        files.check_replaceable(pages.sparkSession, path)
     pages.write.json(path, mode=mode, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 

@@ -46,6 +46,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        files.check_replaceable(self.spark, self.path)
         self._write(rows, "static")
 
     def update(

@@ -54,9 +54,7 @@ def write_report_csv(table: DataFrame, path: str, single_file: bool = False) ->
         write_single_file(records, path, header_row.first()[0], RECORD_END)
         return
 
-    opens_file = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
-    headed = records.select(F.concat_ws(RECORD_END, F.when(opens_file, header), "record"))
-    _write_one_file_per_partition(headed, path)
+    _write_one_file_per_partition(_head_each_partition(records, header), path)
     if not any(e.size for e in files.list_folder(spark, path) if e.name.startswith("part-")):
         _write_one_file_per_partition(header_row, path)
 
@@ -86,5 +84,14 @@ def _csv_field(value: Column) -> Column:
     return F.when(needs_quotes, quoted).otherwise(text)
 
 
+def _head_each_partition(records: DataFrame, header: Column) -> DataFrame:
+    # The generator makes the tasks do the numbering. Spark would number a table that it holds in
+    # memory while planning, before it is split into partitions.
+    in_tasks = records.select(F.explode(F.array("record")).alias("record"))
+    is_first = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
+    return in_tasks.select(F.concat_ws(RECORD_END, F.when(is_first, header), "record"))
+
+
 def _write_one_file_per_partition(lines: DataFrame, path: str) -> None:
+    files.check_replaceable(lines.sparkSession, path)
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=RECORD_END)

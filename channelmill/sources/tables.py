@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmill.sources import schemas
+from channelmill.sources import files, schemas
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -32,5 +32,6 @@ def stream_input(
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the table at `path`, and return the stored table."""
+    files.check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -72,6 +72,8 @@ def test_fetch_then_export_tells_a_partial_report_from_a_whole_one(spark, run, t
     (tmp_path / "p2.json").write_text(answer)
     assert run(f"{fetch} --remaining") == 0 and run(f"{export} --use-retries") == 0
     assert len(records(tmp_path / "out")) == 2
+
+    assert run(f"{fetch} --token-file @absent") == EXIT_FAILED
     assert read_report_pages(spark, str(tmp_path / "pages")).count() == 3
 
 
