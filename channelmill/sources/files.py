@@ -1,6 +1,8 @@
-"""Listings and small marker files, on any file system that Spark can reach."""
+"""Listings, renames and small marker files, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +40,19 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return [Entry(s.getPath().getName(), s.getLen()) for s in file_system.listStatus(location)]
 
 
+def rename_all(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
+    """Rename files within a folder, several at a time."""
+    file_system, parent = locate(spark, folder)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+
+    def rename(old: str, new: str) -> None:
+        if not file_system.rename(child(parent, old), child(parent, new)):
+            raise OSError(f"cannot rename {old} to {new} in {folder}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, new_names.keys(), new_names.values()))
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier output, since overwriting wipes it."""
     if exists(spark, f"{path}/_SUCCESS"):

@@ -52,11 +52,8 @@ def write_report_csv(table: DataFrame, path: str, single_file: bool = False) ->
     records = table.toDF(*fields).select(csv_record(*map(F.col, fields)).alias("record"))
     if single_file:
         write_single_file(records, path, header_row.first()[0], RECORD_END)
-        return
-
-    _write_one_file_per_partition(_head_each_partition(records, header), path)
-    if not any(e.size for e in files.list_folder(spark, path) if e.name.startswith("part-")):
-        _write_one_file_per_partition(header_row, path)
+    elif not _write_folder(_head_each_partition(records, header), path):
+        _write_folder(header_row, path)
 
 
 def read_report_csv(
@@ -92,6 +89,11 @@ def _head_each_partition(records: DataFrame, header: Column) -> DataFrame:
     return in_tasks.select(F.concat_ws(RECORD_END, F.when(is_first, header), "record"))
 
 
-def _write_one_file_per_partition(lines: DataFrame, path: str) -> None:
-    files.check_replaceable(lines.sparkSession, path)
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=RECORD_END)
+def _write_folder(lines: DataFrame, path: str) -> int:
+    """Write each partition as one `.csv` file, and return the number of bytes in all of them."""
+    spark = lines.sparkSession
+    files.check_replaceable(spark, path)
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, "none", RECORD_END)
+    parts = [entry for entry in files.list_folder(spark, path) if entry.name.endswith(".txt")]
+    files.rename_all(spark, path, {p.name: p.name.removesuffix(".txt") + ".csv" for p in parts})
+    return sum(part.size for part in parts)

@@ -81,7 +81,7 @@ def test_a_run_that_cannot_read_its_events_leaves_the_last_export(spark, tmp_pat
     with pytest.raises(Exception, match="part-damaged"):
         dashboard.export_from_hits(spark, str(hits), registry, str(output))
 
-    assert [record for part in output.glob("part-*") for record in records(part)] == [
+    assert [record for part in output.glob("*.csv") for record in records(part)] == [
         "App,2025-03-05,search / cpc,(not set),1,1,12345678.90,Paid"
     ]
 
