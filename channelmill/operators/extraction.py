@@ -63,10 +63,11 @@ class Extraction:
     def rows(self) -> DataFrame:
         """The decoded rows read before each property's end, active or not."""
         pages = _without_superseded(self.pages, self.summaries, self.use_retries)
-        rows = flatten_pages(pages)
         ends = self._ends.select("property_id", "last_offset", "last_page_rows")
-        read = join_lookup(rows, ends, "property_id").where(_before_end())
-        return decode_rows(read.select(*rows.columns))
+        offset, last = F.col("page_offset"), F.col("last_offset")
+        cut_short = F.when(offset == last, F.slice("rows", 1, F.col("last_page_rows")))
+        read = join_lookup(pages, ends, "property_id").where(offset <= last)
+        return decode_rows(flatten_pages(read.withColumn("rows", F.coalesce(cut_short, "rows"))))
 
     @cached_property
     def _ends(self) -> DataFrame:
@@ -113,16 +114,21 @@ def stop_at_failure(rows: DataFrame, pages: DataFrame) -> DataFrame:
             F.min_by("readable_rows", "page_offset").alias("last_page_rows"),
         )
     )
-    bounded = join_lookup(rows, stage(ends, "failures"), "property_id", "left")
-    return bounded.where(F.col("last_offset").isNull() | _before_end()).select(*rows.columns)
+    offset, last = F.col("page_offset"), F.col("last_offset")
+    before_bad_row = (offset == last) & (F.col("row_index") < F.col("last_page_rows"))
+    return (
+        join_lookup(rows, stage(ends, "failures"), "property_id", "left")
+        .where(last.isNull() | (offset < last) | before_bad_row)
+        .select(*rows.columns)
+    )
 
 
 def _find_ends(summaries: DataFrame, starts: DataFrame) -> DataFrame:
     # A start acts as a full page without rows that sorts first and expects its successor at the
     # start offset. A property without pages then needs no case of its own.
-    steps = summaries.withColumn(
-        "next_offset", F.col("page_offset") + F.col("page_limit")
-    ).unionByName(starts.withColumn("next_offset", F.col("start_offset")), allowMissingColumns=True)
+    openings = starts.withColumn("next_offset", F.col("start_offset"))
+    pages = summaries.withColumn("next_offset", F.col("page_offset") + F.col("page_limit"))
+    steps = pages.unionByName(openings, allowMissingColumns=True)
     walk = {
         "rows_read": running_sum("readable_rows"),
         "active_so_far": running_sum("active_rows"),
@@ -162,7 +168,11 @@ def _precedence(use_retries: bool) -> Column:
 
 
 def _without_superseded(pages: DataFrame, requests: DataFrame, use_retries: bool) -> DataFrame:
-    """Drop the requests that do not count. They are few, so they make the smaller lookup."""
+    """Drop the requests that do not count.
+
+    They are far fewer than those that do, so Spark can mostly broadcast them and leave the pages
+    where they are. Otherwise the join is on a unique key, which cannot be hot.
+    """
     page = ["property_id", "page_offset"]
     ranked = requests.select(*page, "request_id", _precedence(use_retries).alias("precedence"))
     superseded = (
@@ -170,9 +180,4 @@ def _without_superseded(pages: DataFrame, requests: DataFrame, use_retries: bool
         .where(F.col("precedence") != F.col("counted"))
         .select("request_id")
     )
-    return join_lookup(pages, stage(superseded, "superseded"), "request_id", "left_anti")
-
-
-def _before_end() -> Column:
-    offset, last = F.col("page_offset"), F.col("last_offset")
-    return (offset < last) | ((offset == last) & (F.col("row_index") < F.col("last_page_rows")))
+    return pages.join(stage(superseded, "superseded"), "request_id", "left_anti")

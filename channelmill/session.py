@@ -20,7 +20,9 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a task write accepted and quarantined rows side by side without sorting them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The streams never forget what they have counted, so their state belongs on disk.
+    # Sketches start small, so a task can hold many before it has to sort its input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # The streams remember all that they have counted, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -28,9 +28,17 @@ class VisitStream(StreamingJob):
     pieces and merged with the stored visits of just those weeks that they could extend.
     """
 
-    def start(self, hits: DataFrame) -> StreamingQuery:
-        """Follow a stream of hits. Those without a visitor are left out."""
-        details = ("event_ts", dimension("channel_group"), "is_purchase", purchase_amount())
+    def start(self, hits: DataFrame, remember_for: str | None = None) -> StreamingQuery:
+        """Follow a stream of hits. Those without a visitor are left out.
+
+        To know a redelivery, the stream remembers every hit. Where files land in order of receipt,
+        `remember_for`, such as `"3 days"`, bounds that state: a hit whose `received_ts` lies
+        further back is taken for a copy. Events that are late by `event_ts` still count.
+        """
+        details = ["event_ts", dimension("channel_group"), "is_purchase", purchase_amount()]
+        if remember_for:
+            hits = hits.withWatermark("received_ts", remember_for)
+            details.append("received_ts")
         known = hits.where(F.col("visitor_id").isNotNull()).select("hit_id", *VISITOR_KEY, *details)
         return self._on_each_batch(first_arrivals(known), self._apply)
 
