@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.channels import channel_group
+from channelmill.functions.columns import compute_once
 from channelmill.functions.dates import micros_between, microseconds, month_start, whole_periods
 from channelmill.functions.text import fill_not_set
 from channelmill.operators.journeys import JOURNEY_KEY, journey_steps
@@ -26,9 +27,8 @@ def last_non_direct(hits: DataFrame, look_back: timedelta = timedelta(days=90))
     is_touch = ~F.col("own_channel").isin(*UNMARKETED_CHANNELS)
     campaign = fill_not_set("campaign").alias("campaign")
     touch = F.struct("event_ts", "hit_id", "own_channel", campaign)
-    events = hits.withColumn("own_channel", channel_group("source_medium")).withColumn(
-        "touch", F.when(is_touch, touch)
-    )
+    classified = compute_once(hits, "own_channel", channel_group("source_medium"))
+    events = classified.withColumn("touch", F.when(is_touch, touch))
     moment = ["visitor_id", "event_ts", "hit_id"]
     purchases = events.where("is_purchase").select(*moment, "amount", "own_channel", "touch")
     purchases = stage(purchases.distinct(), "purchases")

@@ -1,6 +1,6 @@
 """What the channel rules miss, where their order matters, and what a change would move.
 
-Facts are summed per source first, so rules are tested once per distinct value.
+Facts are summed per source first, so the rules are tested on far fewer rows.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.channels import DEFAULT_RULES, Rule, winning_rule
+from channelmill.functions.columns import compute_once
 from channelmill.operators.facts import fact_sums
 from channelmill.operators.rule_sets import RuleSets, apply_rule_sets
 from channelmill.sources.schemas import METRICS
@@ -17,13 +18,16 @@ from channelmill.sources.schemas import METRICS
 def unclassified(facts: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The sources that no rule matches, ignoring case, with the traffic at stake."""
     return (
-        facts.where(winning_rule("source_medium", rules).isNull())
+        facts.groupBy("source_medium", "property_id")
+        .agg(F.min("report_date").alias("first"), F.max("report_date").alias("last"), *fact_sums())
+        .transform(compute_once, "rule", winning_rule("source_medium", rules))
+        .where(F.col("rule").isNull())
         .groupBy(F.lower("source_medium").alias("source_key"))
         .agg(
             F.count_distinct("source_medium").alias("spellings"),
             F.count_distinct("property_id").alias("property_count"),
-            F.min("report_date").alias("first_date"),
-            F.max("report_date").alias("last_date"),
+            F.min("first").alias("first_date"),
+            F.max("last").alias("last_date"),
             *fact_sums(),
         )
     )

@@ -1,6 +1,6 @@
-"""Helpers for arguments that may be a Column or a column's name."""
+"""General helpers for building Columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The Column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` for a costly value that later filters use.
+
+    Spark copies a plain column's expression into every filter, and shares no work between the
+    copies. It moves nothing past the one-row generator added here, which costs next to nothing.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

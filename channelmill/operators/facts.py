@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.channels import DEFAULT_RULES, Rule, channel_group
+from channelmill.functions.columns import compute_once
 from channelmill.functions.dates import parse_date
 from channelmill.functions.numbers import has_activity, parse_amount, parse_count
 from channelmill.functions.text import fill_not_set
@@ -26,9 +27,8 @@ def check_rows(report_rows: DataFrame, registry: DataFrame) -> DataFrame:
     )
     labels = registry.select("property_id", "point_of_sale", "platform")
     labelled = join_lookup(report_rows, labels, "property_id", "left")
-    # Behind a one-row generator each text is parsed once. Plain columns would be inlined into
-    # every test that follows.
-    return labelled.select("*", F.inline(F.array(parsed))).withColumn("reason", _reject_reason())
+    checked = compute_once(labelled, "parsed", parsed).select("*", "parsed.*")
+    return checked.drop("parsed").withColumn("reason", _reject_reason())
 
 
 def fact_columns(rules: Sequence[Rule] = DEFAULT_RULES) -> list[Column]:

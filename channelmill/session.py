@@ -18,8 +18,6 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Parquet statistics skip row groups on timestamp filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets a task write accepted and quarantined rows side by side without sorting them.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches start small, so a task can hold many before it has to sort its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # The streams remember all that they have counted, so their state belongs on disk.

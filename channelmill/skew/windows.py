@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from channelmill.functions.columns import ColumnOrName, as_column
+from channelmill.functions.columns import ColumnOrName, as_column, compute_once
 from channelmill.skew.sizes import fits_one_task
 
 # Bounds both broadcasts: there are at most this many cut points, and twice as many summaries.
@@ -158,9 +158,7 @@ def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     for bit in reversed(range(cut_count.bit_length())):
         reached = F.get(_CUTS, found + (2**bit - 1)) <= position
         rows = rows.withColumn(_SLICE, F.when(reached, found + 2**bit).otherwise(found))
-    # Behind a generator the search cannot be inlined into a filter, where it would triple in size
-    # with every bit.
-    return rows.drop(_CUTS, _POSITION).withColumn(_SLICE, F.explode(F.array(found)))
+    return compute_once(rows.drop(_CUTS, _POSITION), _SLICE, found)
 
 
 def _draw_cuts(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmill.session import settings
 from channelmill.sources import files
 
 QUARANTINE = "quarantine"
@@ -12,7 +13,9 @@ def write_outlets(rows: DataFrame, outlet: Column, path: str) -> None:
     """Replace `path` with one table per value of `outlet`, at `path/outlet=<value>`."""
     files.check_replaceable(rows.sparkSession, path)
     writer = rows.withColumn("outlet", outlet).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="outlet")
+    # With a file open per outlet, a task need not sort its rows by outlet first.
+    with settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        writer.parquet(path, mode="overwrite", partitionBy="outlet")
 
 
 def read_outlet(spark: SparkSession, path: str, outlet: str, schema: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from channelmill.sources import files
@@ -47,7 +47,11 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         files.check_replaceable(self.spark, self.path)
-        self._write(rows, "static")
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A repeated call adds them again."""
+        self._writer(rows).save(self.path, mode="append")
 
     def update(
         self,
@@ -82,18 +86,18 @@ class PartitionedTable:
         return json.loads(plan)["batch_id"]
 
     def _apply(self, plan: str) -> None:
-        self._write(self._pending_rows(), "dynamic")
+        writer = self._writer(self._pending_rows())
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for name in json.loads(plan)["emptied"]:
             if files.exists(self.spark, f"{self.path}/{name}"):
                 nothing = self._no_rows().drop(self.column)
                 nothing.write.parquet(f"{self.path}/{name}", mode="overwrite")
         files.write_text(self.spark, self._pending("done"), plan)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = self._conform(rows).hint("rebalance", self.column)
-        writer = balanced.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.column)
+        return balanced.write.format("parquet").partitionBy(self.column)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))

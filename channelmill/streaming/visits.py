@@ -12,9 +12,10 @@ from channelmill.operators.metrics import MONEY, purchase_amount
 from channelmill.operators.traffic import dimension
 from channelmill.operators.visits import VISIT_GAP, VISITOR_KEY, merge_pieces, visit_pieces
 from channelmill.sources.partitioned import PartitionedTable
-from channelmill.streaming.running import StreamingJob, first_arrivals
+from channelmill.streaming.running import StreamingJob
 
-_SCHEMA = f"""
+_SEEN = "hit_id bigint, batch_id bigint, received_week date"
+_VISITS = f"""
     property_id string, visitor_id bigint, started_at timestamp, ended_at timestamp,
     channel_group string, hit_count bigint, transactions bigint, revenue {MONEY},
     first_hit_id bigint, last_open_week date, start_week date
@@ -26,29 +27,35 @@ class VisitStream(StreamingJob):
 
     Visits are stored by the week in which they start. A batch's new hits are summed up into
     pieces and merged with the stored visits of just those weeks that they could extend.
-    """
 
-    def start(self, hits: DataFrame, remember_for: str | None = None) -> StreamingQuery:
-        """Follow a stream of hits. Those without a visitor are left out.
+    Knowing a redelivery takes the id of every hit so far, which is too much for stream state. So
+    the ids lie in `<path>/seen`, by the week of receipt that a copy shares with its original.
+    """
 
-        To know a redelivery, the stream remembers every hit. Where files land in order of receipt,
-        `remember_for`, such as `"3 days"`, bounds that state: a hit whose `received_ts` lies
-        further back is taken for a copy. Events that are late by `event_ts` still count.
-        """
-        details = ["event_ts", dimension("channel_group"), "is_purchase", purchase_amount()]
-        if remember_for:
-            hits = hits.withWatermark("received_ts", remember_for)
-            details.append("received_ts")
-        known = hits.where(F.col("visitor_id").isNotNull()).select("hit_id", *VISITOR_KEY, *details)
-        return self._on_each_batch(first_arrivals(known), self._apply)
+    def start(self, hits: DataFrame) -> StreamingQuery:
+        """Follow a stream of hits. Those without a visitor are left out."""
+        known = hits.where(F.col("visitor_id").isNotNull()).select(
+            "hit_id",
+            *VISITOR_KEY,
+            "event_ts",
+            dimension("channel_group"),
+            "is_purchase",
+            purchase_amount(),
+            _utc_week("received_ts").alias("received_week"),
+        )
+        return self._on_each_batch(known, self._apply)
 
     def read(self) -> DataFrame:
         """The visits so far."""
-        return self._table.read().drop("first_hit_id", "last_open_week", "start_week")
+        return self._visits.read().drop("first_hit_id", "last_open_week", "start_week")
+
+    def _apply(self, hits: DataFrame, batch_id: int) -> None:
+        # A replayed batch must not take its own ids, noted before the stop, for earlier ones.
+        seen = self._seen.read(self._seen.partitions_of(hits)).where(F.col("batch_id") < batch_id)
+        unique = hits.distinct()
+        pieces = visit_pieces(unique.join(seen, "hit_id", "left_anti"))
 
-    def _apply(self, new_hits: DataFrame, batch_id: int) -> None:
         def merge(stored: DataFrame) -> DataFrame:
-            pieces = visit_pieces(new_hits)
             return merge_pieces(pieces.unionByName(stored.select(*pieces.columns))).withColumns(
                 {
                     "start_week": _utc_week("started_at"),
@@ -56,23 +63,28 @@ class VisitStream(StreamingJob):
                 }
             )
 
-        self._table.update(self._weeks_in_reach(new_hits), merge, batch_id)
+        self._seen.append(unique.withColumn("batch_id", F.lit(batch_id)))
+        self._visits.update(self._weeks_in_reach(hits), merge, batch_id)
 
-    def _weeks_in_reach(self, new_hits: DataFrame) -> set[date]:
+    def _weeks_in_reach(self, hits: DataFrame) -> set[date]:
         """The hits' own weeks, and those in which a stored visit starts that they may join."""
         near = F.explode(F.array(_utc_week("event_ts"), _utc_week("event_ts", VISIT_GAP)))
-        weeks = self._table.partitions_of(new_hits.select(near.alias("start_week")))
+        weeks = self._visits.partitions_of(hits.select(near.alias("start_week")))
         spanned = F.sequence("start_week", "last_open_week")
-        reaching_in = self._table.read().where(
+        reaching_in = self._visits.read().where(
             (F.col("last_open_week") >= weeks[0])
             & (F.col("last_open_week") > F.col("start_week"))
             & F.arrays_overlap(spanned, F.lit(weeks))
         )
-        return {*weeks, *self._table.partitions_of(reaching_in)}
+        return {*weeks, *self._visits.partitions_of(reaching_in)}
+
+    @cached_property
+    def _visits(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.result_path, _VISITS, "start_week")
 
     @cached_property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.result_path, _SCHEMA, "start_week")
+    def _seen(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/seen", _SEEN, "received_week")
 
 
 def _utc_week(moment: str, later_by: timedelta = timedelta()) -> Column:
