@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Parquet statistics skip row groups on timestamp filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a task write accepted and quarantined rows side by side without sorting them. Set for
+    # the whole session, because a write fails if this changes while it is under way.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches start small, so a task can hold many before it has to sort its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # The streams remember all that they have counted, so their state belongs on disk.
@@ -49,7 +52,7 @@ def build_session(
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
+    """Change session settings for the length of a block. Other threads see the change too."""
     before = {key: spark.conf.get(key) for key in changes}
     try:
         for key, value in changes.items():

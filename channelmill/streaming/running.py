@@ -35,7 +35,7 @@ class StreamingJob:
         self.path = path
         self.result_path = f"{path}/result"
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._partitions = str(state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS))
+        self._settings = {_SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
 
     def _append(self, rows: DataFrame) -> StreamingQuery:
         """Append to the result through Spark's file sink, which commits each batch once."""
@@ -59,7 +59,8 @@ class StreamingJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         checkpointed = writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        with settings(self.spark, {_SHUFFLE_PARTITIONS: self._partitions}):
+        # A query takes its own copy of the settings as it starts.
+        with settings(self.spark, self._settings):
             return checkpointed.trigger(**self._trigger).start()
 
 
