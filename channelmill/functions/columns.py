@@ -1,5 +1,8 @@
 """General helpers for building Columns."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +21,13 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     copies. It moves nothing past the one-row generator added here, which costs next to nothing.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once a row, even where `body` uses it in a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def json_literal(value: object, data_type: str) -> Column:
+    """A nested constant from lists and dicts. It is one node of the plan, however large."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelmill.session import settings
 from channelmill.sources import files
-from channelmill.sources.tables import replace_table
+
+Stager = Callable[[DataFrame, str], DataFrame]
+
+# Nothing reads a staged result's shuffles again, so their disk space can be freed at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -16,7 +23,18 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     Use it for a result that several branches of a plan need. It also cuts the lineage and
     tells the planner the result's true size.
     """
-    return replace_table(rows, scratch_path(rows.sparkSession, name))
+    return _store(rows, scratch_path(rows.sparkSession, name))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stager]:
+    """Yield a function like `stage`, whose tables are removed when the block ends."""
+    folder = scratch_path(spark, "workspace")
+    try:
+        yield lambda rows, name: _store(rows, f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -24,6 +42,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_run_folder(spark, _shared_folder(spark))}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
