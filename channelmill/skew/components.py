@@ -1,79 +1,63 @@
-"""Connected components by randomized contraction.
+"""Connected components by contraction.
 
-The method is that of Bögeholz et al., "In-database connected component analysis" (2020). In each
-pass every node takes the name of its neighbour with the lowest hash, which is expected to remove
-at least a quarter of the nodes whatever the graph's shape. So even a long chain takes only
-logarithmically many passes, each cheaper than the last.
+In each pass every node takes the name of its lowest neighbour. Nodes are first compared by value,
+which folds a star around its lowest node at once. As soon as that fails to halve the edges they are
+compared by a fresh hash, as in Bögeholz et al., "In-database connected component analysis" (2020),
+which is expected to remove a quarter of the nodes whatever the graph's shape. So even a long chain
+takes only logarithmically many passes, each cheaper than the last.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.sources.scratch import stage
-
-SMALL_GRAPH_EDGES = 100_000
+from channelmill.sources.scratch import Stager, stage, workspace
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between bigints `a` and `b`, give each linked `node` its `component`.
 
-    A component is named after one of its nodes. Once no more than `small_graph` edges are left,
-    one task finishes them. Every pass is staged: an executor's loss costs one pass at most, and
-    joins between stored tables let adaptive execution split a hub's partition.
+    A component is named after one of its nodes. Every pass is staged: an executor's loss costs
+    one pass at most, and joins between stored tables let adaptive execution split a hub's
+    partition.
     """
-    renamings = []
-    edges = _stage_edges(edges)
-    while edges.count() > small_graph:
-        renaming = stage(_lowest_neighbours(edges, seed=len(renamings)), "renaming")
-        renamings.append(renaming)
-        for end in ("a", "b"):
-            edges = edges.join(renaming.toDF(end, "name"), end).withColumn(end, F.col("name"))
-            edges = edges.drop("name")
-        edges = _stage_edges(edges)
+    with workspace(edges.sparkSession) as keep:
+        renamings, by_hash = [], False
+        edges, count = _keep_edges(edges, keep)
+        while count or not renamings:
+            seed = len(renamings) if by_hash else None
+            renamings.append(keep(_lowest_neighbours(edges, seed), "renaming"))
+            edges, left = _keep_edges(_renamed(edges, renamings[-1]), keep)
+            by_hash, count = by_hash or 2 * left > count, left
+
+        components = renamings.pop().toDF("node", "component")
+        for renaming in reversed(renamings):
+            named = renaming.join(components.toDF("name", "component"), "name", "left")
+            components = named.select("node", F.coalesce("component", "name").alias("component"))
+        return stage(components, "components")
+
+
+def _keep_edges(edges: DataFrame, keep: Stager) -> tuple[DataFrame, int]:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    kept = keep(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), "edges")
+    return kept, kept.count()
 
-    components = stage(_finish(edges), "components")
-    for renaming in reversed(renamings):
-        named = renaming.join(components.toDF("name", "component"), "name", "left")
-        component = F.coalesce("component", "name").alias("component")
-        components = stage(named.select("node", component), "components")
-    return components
 
+def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = edges.join(renaming.toDF(end, "name"), end).withColumn(end, F.col("name"))
+        edges = edges.drop("name")
+    return edges
 
-def _stage_edges(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return stage(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), "edges")
 
+def _lowest_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each node's new name: the lowest among itself and its neighbours, by hash if seeded."""
+
+    def rank(node: str) -> Column:
+        return F.col(node) if seed is None else F.xxhash64(F.lit(seed), node)
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's new name: the node with the lowest hash among itself and its neighbours."""
-    a_first = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
-    lower = F.when(a_first, F.col("a")).otherwise(F.col("b"))
+    lower = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("name"))
         .groupBy("node")
-        .agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
+        .agg(F.min_by("name", rank("name")).alias("name"))
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-        yield pa.record_batch(columns, ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")

@@ -124,14 +124,13 @@ def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("small_graph", [0, 60, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, as_if_large, small_graph):
+def test_components_of_a_chain_a_star_and_a_ring(spark, as_if_large):
     chain = [(n, n + 1) for n in range(-40, 60)]
     star = [(n, 1000) for n in range(1001, 1200)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (2002, 2002)]
     edges = frame(spark, "a bigint, b bigint", [*chain, *star, *ring, (3000, 3000), (3001, None)])
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(edges, small_graph)):
+    for node, component in rows_of(connected_components(edges)):
         members[component].append(node)
     expected = [range(-40, 61), range(1000, 1200), range(2000, 2003)]
     assert sorted(members.values()) == list(map(list, expected))
