@@ -30,6 +30,17 @@ def columns_with(rows: DataFrame, results: Mapping[str, Column]) -> list[Column]
     return list((own | {name: value.alias(name) for name, value in results.items()}).values())
 
 
+def wrapped(rows: DataFrame, *beside: ColumnOrName) -> DataFrame:
+    """Each row as one struct, `row`, so that no working column can clash with the caller's."""
+    return rows.select(*beside, F.struct("*").alias("row"))
+
+
+def unwrapped(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The wrapped rows' own columns and the results, which replace columns of the same name."""
+    own = {name.lower(): rows["row"][name].alias(name) for name in rows.select("row.*").columns}
+    return rows.select(*(own | {name: c.alias(name) for name, c in results.items()}).values())
+
+
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Leave out rows without an id; of rows that share one, keep that with the greatest content.
 
