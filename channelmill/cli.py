@@ -22,9 +22,11 @@ from channelmill.operators.rule_sets import load_rule_sets
 from channelmill.operators.traffic import PAGE_SIZE
 from channelmill.plans.catalog import named_queries
 from channelmill.session import build_session
+from channelmill.sources.outputs import refuse_overlap
 from channelmill.sources.page_files import read_page_lines, read_report_pages
 from channelmill.sources.report_service import HttpReportService
-from channelmill.sources.tables import read_input, replace_table, stream_input
+from channelmill.sources.schemas import BY_TABLE
+from channelmill.sources.tables import read_input, replace_table, stream_input, table_path
 from channelmill.streaming.channel_report import ChannelReportStream
 from channelmill.streaming.daily_traffic import DailyTrafficStream
 from channelmill.streaming.landings import LandingPurchaseStream
@@ -51,18 +53,21 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, `EXIT_FAILED`, or `EXIT_PARTIAL` for an incomplete export."""
+    """Run one command. Returns 0, `EXIT_FAILED`, or `EXIT_PARTIAL` for an incomplete result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("channelmill").setLevel(logging.INFO)
     try:
-        return args.run(build_session(args.master), args) or 0
+        spark = build_session(args.master)
+        if args.output:
+            refuse_overlap(spark, args.output, _inputs(args))
+        return args.run(spark, args) or 0
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", args.command, error)
         return EXIT_FAILED
 
 
-def _fetch(spark: SparkSession, args: Arguments) -> None:
+def _fetch(spark: SparkSession, args: Arguments) -> int:
     """Fetch every property's report from the service, and save the pages as JSON Lines."""
     token = Path(args.token_file).read_text if args.token_file else None
     if token and not token().strip():
@@ -70,7 +75,7 @@ def _fetch(spark: SparkSession, args: Arguments) -> None:
     service = HttpReportService(args.url, token)
     fetcher = Fetcher(service, args.start, args.end, args.page_size, args.parallel_requests)
     fetch = fetcher.fetch_remaining if args.remaining else fetcher.fetch
-    fetch(_registry(spark, args), args.output)
+    return EXIT_PARTIAL if fetch(_registry(spark, args), args.output) else 0
 
 
 def _export_pages(spark: SparkSession, args: Arguments) -> int:
@@ -171,6 +176,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
+def _inputs(args: Arguments) -> list[str]:
+    if args.command == "query":
+        return [table_path(args.data_dir, table) for table in BY_TABLE]
+    given = vars(args)
+    paths = given.get("input"), given.get("registry"), *(given.get("rules") or [])[:1]
+    return [path for path in paths if path]
+
+
 def _registry(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.registry:
         return read_input(spark, args.registry, "registry")

@@ -13,18 +13,16 @@ from channelmill.functions.channels import DEFAULT_RULES, Rule
 from channelmill.functions.dates import REPORT_START, TODAY, DateLike
 from channelmill.operators.extraction import COMPLETE, Extraction
 from channelmill.operators.pages import audit_summaries
-from channelmill.operators.properties import label_properties
 from channelmill.operators.report_rows import channel_report
 from channelmill.operators.traffic import daily_report_rows, known_at
 from channelmill.sources.page_files import read_report_pages
 from channelmill.sources.report_csv import export_columns, write_report_csv
 from channelmill.sources.schemas import DIMENSIONS
-from channelmill.sources.scratch import stage
-from channelmill.sources.tables import read_input
+from channelmill.sources.tables import read_input, replace_table
 
 log = logging.getLogger(__name__)
 
-FILE_ORDER = ("list_pos", "property_id", "row_order")
+_FILE_ORDER = ("list_pos", "property_id", "row_order")
 
 
 class InputUnavailable(OSError):
@@ -37,24 +35,29 @@ def export_report(
     output: str,
     order_by: Sequence[str] = (),
     rules: Sequence[Rule] = DEFAULT_RULES,
-) -> DataFrame:
-    """Replace `output` with the channel report of some decoded rows, and return that report.
+) -> None:
+    """Replace `output` with the channel report of some decoded rows.
 
     Without `order_by` the output is a folder of unordered part files and needs no shuffle.
-    With it, it is one file, in registry order and then by these columns; the returned report
-    then sorts into that order by `FILE_ORDER`.
+    With it, it is one file that holds the `ordered_report`.
     """
     if order_by:
-        rows = report_rows.withColumn("row_order", F.struct(*order_by))
-        report = channel_report(rows, registry, rules, keep=["property_id", "row_order"])
-        # Staged, because a sort reads its input twice: first for the borders of its ranges.
-        report = stage(label_properties(report, registry, ["list_pos"]), "channel-report")
-        write_report_csv(export_columns(report.orderBy(*FILE_ORDER)), output, single_file=True)
+        report = ordered_report(report_rows, registry, order_by, rules)
     else:
-        report = channel_report(report_rows, registry, rules)
-        write_report_csv(export_columns(report), output)
+        report = export_columns(channel_report(report_rows, registry, rules))
+    write_report_csv(report, output, single_file=bool(order_by))
     log.info("wrote the channel report to %s", output)
-    return report
+
+
+def ordered_report(
+    report_rows: DataFrame,
+    registry: DataFrame,
+    order_by: Sequence[str],
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> DataFrame:
+    """The channel report under its headings, in registry order and then by these columns."""
+    rows = report_rows.withColumn("row_order", F.struct(*order_by))
+    return export_columns(channel_report(rows, registry, rules, _FILE_ORDER).orderBy(*_FILE_ORDER))
 
 
 def export_from_pages(
@@ -98,12 +101,11 @@ def export_from_hits(
 ) -> None:
     """Export straight from raw events.
 
-    Each run recomputes the whole range, so a scheduled run picks up late events by itself. The
-    events are read to the end before the previous output is touched.
+    Each run recomputes the whole range, so a scheduled run picks up late events by itself.
     """
     with _opening(hits_path):
         hits = read_input(spark, hits_path, "hits")
-    report_rows = stage(daily_report_rows(known_at(hits, as_of), registry, start, end), "report")
+    report_rows = daily_report_rows(known_at(hits, as_of), registry, start, end)
     export_report(report_rows, registry, output, DIMENSIONS if single_file else (), rules)
 
 
@@ -117,9 +119,8 @@ def _opening(path: str) -> Iterator[None]:
 
 
 def _write_audit(extraction: Extraction, path: str) -> dict[str, int]:
-    status = extraction.status()
-    audit_summaries(extraction.summaries).write.parquet(f"{path}/pages", mode="overwrite")
-    status.write.parquet(f"{path}/properties", mode="overwrite")
+    replace_table(audit_summaries(extraction.summaries), f"{path}/pages")
+    status = replace_table(extraction.status(), f"{path}/properties")
     statuses = dict(status.groupBy("status").count().collect())
     level = logging.INFO if set(statuses) <= {COMPLETE} else logging.WARNING
     log.log(level, "properties by extraction status: %s; details in %s", statuses, path)

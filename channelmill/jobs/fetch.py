@@ -24,7 +24,11 @@ from channelmill.operators.pages import page_row_count
 from channelmill.operators.traffic import PAGE_SIZE
 from channelmill.skew.joins import join_lookup
 from channelmill.sources import report_service
-from channelmill.sources.page_files import read_report_pages, write_report_pages
+from channelmill.sources.page_files import (
+    append_report_pages,
+    read_report_pages,
+    write_report_pages,
+)
 from channelmill.sources.report_service import PageRequest, ReportService, as_page_row, with_retries
 from channelmill.sources.schemas import REPORT_PAGES
 from channelmill.sources.scratch import scratch_path
@@ -54,18 +58,24 @@ class Fetcher:
         if min(self.page_size, self.parallel_requests, self.attempts) < 1:
             raise ValueError("page_size, parallel_requests and attempts must be positive")
 
-    def fetch(self, registry: DataFrame, path: str) -> None:
+    def fetch(self, registry: DataFrame, path: str) -> int:
         """Replace `path` with each property's pages up to its first short or failed one.
 
-        A failure ends only its own property, and is saved as a page with an `error`.
+        A failure ends only its own property, and is saved as a page with an `error`. Returns how
+        many properties ended so. If every request failed, `path` stays as it was and a
+        ConnectionError is raised.
         """
         starts = registry.select("property_id", F.lit(0).cast("bigint").alias("next_offset"))
-        write_report_pages(self._pages(starts, first_request_id=0), path)
+        pages = self._pages(starts, first_request_id=0)
+        failures = _count_failures(pages)
+        write_report_pages(pages, path)
+        return failures
 
-    def fetch_remaining(self, registry: DataFrame, path: str) -> None:
+    def fetch_remaining(self, registry: DataFrame, path: str) -> int:
         """Go on from each failed request among the pages at `path`, and add the new pages there.
 
-        Use the first fetch's dates, so that the offsets still mean the same rows.
+        Use the first fetch's dates, so that the offsets still mean the same rows. Failures are
+        reported as by `fetch`.
         """
         extraction = Extraction.of(read_report_pages(registry.sparkSession, path), registry, True)
         starts = (
@@ -74,7 +84,10 @@ class Fetcher:
             .select("property_id", F.col("stop_offset").alias("next_offset"))
         )
         last_id = extraction.summaries.agg(F.max("request_id")).first()[0] or 0
-        write_report_pages(self._pages(starts, last_id + 1), path, mode="append")
+        pages = self._pages(starts, last_id + 1)
+        failures = _count_failures(pages)
+        append_report_pages(pages, path)
+        return failures
 
     def _pages(self, starts: DataFrame, first_request_id: int) -> DataFrame:
         """Fetch from each property's `next_offset`, and drop what lies past its last page."""
@@ -130,3 +143,10 @@ class Fetcher:
                 yield pa.RecordBatch.from_pylist([page], schema)
 
         return ask
+
+
+def _count_failures(pages: DataFrame) -> int:
+    requests, failures, example = pages.agg(F.count("*"), F.count("error"), F.min("error")).first()
+    if failures == requests > 0:
+        raise ConnectionError(f"all {requests} requests failed, such as with {example}")
+    return failures

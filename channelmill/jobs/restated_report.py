@@ -7,6 +7,7 @@ from channelmill.operators.report_rows import keep_active_rows
 from channelmill.operators.restatements import IDENTITY, is_readable, newest_versions, report_week
 from channelmill.sources.partitioned import PartitionedTable
 from channelmill.sources.schemas import METRICS
+from channelmill.sources.tables import replace_table
 
 _SCHEMA = f"""
     origin string, origin_id bigint, {", ".join(f"{name} string" for name in IDENTITY + METRICS)},
@@ -39,7 +40,7 @@ class RestatedReport:
         be run again.
         """
         unreadable = updates.where(~is_readable()).distinct()
-        unreadable.write.parquet(f"{self._quarantine}/load={load}", mode="overwrite")
+        replace_table(unreadable, f"{self._quarantine}/load={load}")
 
         versions = _as_versions(updates.where(is_readable()), "update", "update_id")
         weeks = self._table.partitions_of(versions)

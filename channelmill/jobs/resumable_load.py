@@ -10,6 +10,7 @@ from channelmill.operators.extraction import Extraction
 from channelmill.operators.report_rows import keep_active_rows
 from channelmill.sources import files
 from channelmill.sources.schemas import DIMENSIONS, METRICS
+from channelmill.sources.tables import replace_table
 
 _POSITION = ("property_id", "page_offset", "row_index")
 
@@ -42,5 +43,5 @@ def _store(extraction: Extraction, path: str, load_no: int) -> None:
     if files.exists(extraction.pages.sparkSession, f"{path}/rows/load_no={load_no + 1}"):
         raise ValueError(f"load {load_no + 1} already builds on load {load_no} at {path}")
     rows = keep_active_rows(extraction.rows()).select(*_POSITION, *DIMENSIONS, *METRICS)
-    rows.write.parquet(f"{path}/rows/load_no={load_no}", mode="overwrite")
-    extraction.status().write.parquet(f"{path}/stops/load_no={load_no}", mode="overwrite")
+    replace_table(rows, f"{path}/rows/load_no={load_no}")
+    replace_table(extraction.status(), f"{path}/stops/load_no={load_no}")

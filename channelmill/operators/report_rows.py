@@ -48,10 +48,11 @@ def channel_report(
 
     Metrics are passed on exactly as they came and nothing is regrouped, so rows that differed
     only in how a missing value was written stay apart. Source/medium keeps its spelling next to
-    the channel, to show what a channel is made of. `keep` names further columns to put first.
-    The rows may be a stream.
+    the channel, to show what a channel is made of. `keep` names further columns, of the rows or the
+    registry, to put first. The rows may be a stream.
     """
-    return label_properties(keep_active_rows(report_rows), registry).select(
+    labels = ["point_of_sale", *(name for name in keep if name not in report_rows.columns)]
+    return label_properties(keep_active_rows(report_rows), registry, labels).select(
         *keep,
         "point_of_sale",
         dash_date("raw_date").alias("report_date"),

@@ -12,9 +12,8 @@ from channelmill.operators.metrics import MONEY, money_sum
 from channelmill.operators.report_rows import channel_report
 from channelmill.plans import sql_parts as sql
 from channelmill.plans.inputs import FIRST_DAY, LAST_DAY, read_tables
-from channelmill.skew.windows import row_number, sliced_window
 from channelmill.sources.page_files import write_report_pages
-from channelmill.sources.report_csv import HEADINGS, csv_record, read_report_csv
+from channelmill.sources.report_csv import read_report_csv, write_ordered_csv
 from channelmill.sources.scratch import scratch_path
 from channelmill.sources.tables import read_table, table_path
 
@@ -71,11 +70,7 @@ def export_ordered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report rows as one ordered CSV file, and list its records; 0 is the header."""
     rows, registry = read_tables(spark, data_dir, "report_rows", "registry")
     output = f"{scratch_path(spark, 'dashboard')}/channel_report.csv"
-    report = dashboard.export_report(rows, registry, output, order_by=["row_id"])
-    numbered = sliced_window(report, [], dashboard.FILE_ORDER, {"record_no": row_number()})
-    record = csv_record(*map(F.col, HEADINGS)).alias("record_text")
-    header = spark.range(1).select("id", csv_record(*map(F.lit, HEADINGS.values())))
-    return numbered.select("record_no", record).union(header)
+    return write_ordered_csv(dashboard.ordered_report(rows, registry, ["row_id"]), output)
 
 
 EXPORT_ORDERED_CSV_SQL = rf"""

@@ -1,16 +1,13 @@
 """Listings, renames and small marker files, on any file system that Spark can reach."""
 
-import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# What Spark leaves in an output folder: part files, partition folders and its own bookkeeping.
-_OUTPUT_ENTRY = re.compile(r"part-|\w+=|_temporary|_pending|\.spark-staging")
-
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -40,26 +37,28 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return [Entry(s.getPath().getName(), s.getLen()) for s in file_system.listStatus(location)]
 
 
-def rename_all(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
-    """Rename files within a folder, several at a time."""
-    file_system, parent = locate(spark, folder)
-    child = spark._jvm.org.apache.hadoop.fs.Path
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not yet taken."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
 
-    def rename(old: str, new: str) -> None:
-        if not file_system.rename(child(parent, old), child(parent, new)):
-            raise OSError(f"cannot rename {old} to {new} in {folder}")
 
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move each source to its target, several at a time."""
     with ThreadPoolExecutor() as pool:
-        list(pool.map(rename, new_names.keys(), new_names.values()))
+        list(pool.map(partial(move, spark), targets.keys(), targets.values()))
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier output, since overwriting wipes it."""
-    if exists(spark, f"{path}/_SUCCESS"):
-        return
-    for entry in list_folder(spark, path):
-        if not _OUTPUT_ENTRY.match(entry.name):
-            raise ValueError(f"will not replace {path}: no job wrote {entry.name} there")
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file in the place of another in one rename."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = locate(spark, target)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())
+    context.rename(locate(spark, source)[1], location, overwrite)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -79,11 +78,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it is absent."""
+    return read_head(spark, path, 2**31 - 1).decode() if exists(spark, path) else None
+
+
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """A file's first bytes."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()

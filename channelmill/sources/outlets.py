@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmill.sources import files
+from channelmill.sources.outputs import replacing
 
 QUARANTINE = "quarantine"
 
 
 def write_outlets(rows: DataFrame, outlet: Column, path: str) -> None:
     """Replace `path` with one table per value of `outlet`, at `path/outlet=<value>`."""
-    files.check_replaceable(rows.sparkSession, path)
-    writer = rows.withColumn("outlet", outlet).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="outlet")
+    with replacing(rows.sparkSession, path, f"outlets of {', '.join(rows.columns)}") as draft:
+        rows.withColumn("outlet", outlet).write.parquet(draft, partitionBy="outlet")
 
 
 def read_outlet(spark: SparkSession, path: str, outlet: str, schema: str) -> DataFrame:

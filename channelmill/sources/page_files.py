@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmill.sources import files, schemas
+from channelmill.sources import schemas
+from channelmill.sources.outputs import replacing
 
 _REQUIRED = ("request_id", "property_id", "page_offset", "page_limit")
 
 
-def write_report_pages(pages: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Save pages to a folder of JSON Lines files."""
-    if mode == "overwrite":
-        files.check_replaceable(pages.sparkSession, path)
-    pages.write.json(path, mode=mode, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+def write_report_pages(pages: DataFrame, path: str) -> None:
+    """Save pages to a folder of JSON Lines files, in place of those saved there before."""
+    with replacing(pages.sparkSession, path, "report pages") as draft:
+        append_report_pages(pages, draft)
+
+
+def append_report_pages(pages: DataFrame, path: str) -> None:
+    """Add pages to a folder of JSON Lines files."""
+    pages.write.json(path, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
 def read_report_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from channelmill.sources import files
+from channelmill.sources.outputs import claim, replacing
 
 Partition = date | int
 
@@ -46,12 +47,8 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        files.check_replaceable(self.spark, self.path)
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A repeated call adds them again."""
-        self._writer(rows).save(self.path, mode="append")
+        with replacing(self.spark, self.path, self._kind()) as draft:
+            self._writer(rows).save(draft)
 
     def update(
         self,
@@ -61,8 +58,9 @@ class PartitionedTable:
     ) -> None:
         """Replace these partitions whole by `change` of their rows. No others are touched.
 
-        A stream passes its `batch_id`, so that a batch replayed after a restart counts once.
+        A change that must not be applied twice passes a `batch_id`, which a rerun repeats.
         """
+        claim(self.spark, self.path, self._kind())
         last_batch_id = self._recover()
         if batch_id is not None and batch_id == last_batch_id:
             return
@@ -94,6 +92,9 @@ class PartitionedTable:
                 nothing.write.parquet(f"{self.path}/{name}", mode="overwrite")
         files.write_text(self.spark, self._pending("done"), plan)
 
+    def _kind(self) -> str:
+        return f"table by {self.column} of {', '.join(StructType.fromDDL(self.schema).names)}"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = self._conform(rows).hint("rebalance", self.column)

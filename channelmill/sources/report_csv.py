@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.sources import files
-from channelmill.sources.single_file import write_single_file
+from channelmill.sources.outputs import replacing
+from channelmill.sources.single_file import row_in_partition, write_parts, write_single_file
 
 # The report's columns in the dashboard's order, and the headings that it knows them by.
 HEADINGS = {
@@ -25,9 +26,6 @@ HEADINGS = {
 }
 RECORD_END = "\r\n"
 
-# monotonically_increasing_id keeps a row's number within its partition in this many low bits.
-_ROW_NUMBER_BITS = 33
-
 
 def export_columns(report: DataFrame) -> DataFrame:
     """The channel report's eight columns, in order, under the dashboard's headings."""
@@ -43,17 +41,23 @@ def write_report_csv(table: DataFrame, path: str, single_file: bool = False) ->
     """Replace the output at `path` with the table, headed by its column names even if empty.
 
     By default `path` is a folder of part files, each a complete CSV. With `single_file` it is
-    one file that keeps the table's order, and the old file stays until the new one is whole.
+    one file that keeps the table's order. The old output stays until the new one is whole.
     """
-    spark = table.sparkSession
-    header = csv_record(*map(F.lit, table.columns))
-    header_row = spark.range(1, numPartitions=1).select(header)
-    fields = [f"field_{n}" for n in range(len(table.columns))]
-    records = table.toDF(*fields).select(csv_record(*map(F.col, fields)).alias("record"))
     if single_file:
-        write_single_file(records, path, header_row.first()[0], RECORD_END)
-    elif not _write_folder(_head_each_partition(records, header), path):
-        _write_folder(header_row, path)
+        write_ordered_csv(table, path)
+        return
+    spark, header = table.sparkSession, csv_record(*map(F.lit, table.columns))
+    with replacing(spark, path, f"CSV of {', '.join(table.columns)}", extension="csv") as draft:
+        write_parts(_head_each_partition(_records(table), header), draft, RECORD_END)
+        if not any(entry.size for entry in files.list_folder(spark, draft)):
+            write_parts(spark.range(1, numPartitions=1).select(header), draft, RECORD_END)
+
+
+def write_ordered_csv(table: DataFrame, path: str) -> DataFrame:
+    """Write the table as one file, and return its `record_no` and `record_text`; 0 is the header."""
+    header = table.sparkSession.range(1).select(csv_record(*map(F.lit, table.columns))).first()[0]
+    written = write_single_file(_records(table), path, header, RECORD_END)
+    return written.toDF("record_no", "record_text")
 
 
 def read_report_csv(
@@ -74,6 +78,11 @@ def read_report_csv(
     )
 
 
+def _records(table: DataFrame) -> DataFrame:
+    fields = [f"field_{n}" for n in range(len(table.columns))]
+    return table.toDF(*fields).select(csv_record(*map(F.col, fields)).alias("record"))
+
+
 def _csv_field(value: Column) -> Column:
     text = F.coalesce(value.cast("string"), F.lit(""))
     needs_quotes = F.greatest(*(text.contains(mark) for mark in ',"\r\n'))
@@ -85,15 +94,5 @@ def _head_each_partition(records: DataFrame, header: Column) -> DataFrame:
     # The generator makes the tasks do the numbering. Spark would number a table that it holds in
     # memory while planning, before it is split into partitions.
     in_tasks = records.select(F.explode(F.array("record")).alias("record"))
-    is_first = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
+    is_first = row_in_partition() == 0
     return in_tasks.select(F.concat_ws(RECORD_END, F.when(is_first, header), "record"))
-
-
-def _write_folder(lines: DataFrame, path: str) -> int:
-    """Write each partition as one `.csv` file, and return the number of bytes in all of them."""
-    spark = lines.sparkSession
-    files.check_replaceable(spark, path)
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, "none", RECORD_END)
-    parts = [entry for entry in files.list_folder(spark, path) if entry.name.endswith(".txt")]
-    files.rename_all(spark, path, {p.name: p.name.removesuffix(".txt") + ".csv" for p in parts})
-    return sum(part.size for part in parts)

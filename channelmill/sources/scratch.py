@@ -26,6 +26,14 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, name))
 
 
+def stage_in_order(rows: DataFrame) -> DataFrame:
+    """Like `stage`, but as a checkpoint, which keeps the partitions and the order within them."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Stager]:
     """Yield a function like `stage`, whose tables are removed when the block ends."""

@@ -3,44 +3,70 @@
 import os
 import re
 import shutil
-import uuid
 from itertools import accumulate
 from pathlib import Path
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from channelmill.functions.columns import json_literal
 from channelmill.sources import files
+from channelmill.sources.outputs import draft_beside
+from channelmill.sources.scratch import stage_in_order
 
 _PART_NAME = re.compile(r"part-(\d+)-")
 
+# monotonically_increasing_id keeps a row's number within its partition in this many low bits.
+_ROW_NUMBER_BITS = 33
 
-def write_single_file(lines: DataFrame, path: str, first_line: str, line_end: str) -> None:
+
+def write_single_file(lines: DataFrame, path: str, first_line: str, line_end: str) -> DataFrame:
     """Write `first_line` and then a one-column table, in its order, as the file at `path`.
 
-    Tasks write their partitions side by side in a working folder next to the target. The parts
-    are then joined there, and the finished file takes the target's place in one rename.
+    The lines are computed once. Tasks write their partitions side by side in a working folder next
+    to the target, and each part must have the size of its lines. The parts are then joined, and
+    the finished file takes the target's place in one rename. Only a file that begins with the same
+    line is replaced. Returns the file's lines, numbered from 0.
     """
-    spark = lines.sparkSession
+    spark, head = lines.sparkSession, first_line + line_end
     file_system, target = files.locate(spark, path)
     is_mounted = target.toUri().getScheme() == "file"
     if not (is_mounted or file_system.hasPathCapability(target, "fs.capability.paths.concat")):
         raise ValueError(f"{path} is on storage that cannot join files; export to a folder instead")
-    workshop = f"{target.toString()}.{uuid.uuid4().hex}.tmp"
-    try:
-        lines.write.option("maxRecordsPerFile", 0).text(workshop, "none", line_end)
-        numbered = {
-            int(match[1]): entry
-            for entry in files.list_folder(spark, workshop)
-            if entry.size and (match := _PART_NAME.match(entry.name))
-        }
-        parts = [entry for _, entry in sorted(numbered.items())]
+    if file_system.exists(target) and not _begins_with(spark, path, head.encode()):
+        raise ValueError(f"will not replace {path}: it is no earlier export")
+
+    lines = stage_in_order(lines.toDF("line"))
+    size = F.sum(F.octet_length("line") + len(line_end.encode()))
+    by_part = lines.withColumn("part", F.spark_partition_id())
+    tallies = sorted(by_part.groupBy("part").agg(F.count("*"), size).collect())
+    with draft_beside(spark, path) as workshop:
+        write_parts(lines, workshop, line_end)
+        parts = _parts_in(spark, workshop)
+        if [part.size for part in parts] != [size for _, _, size in tallies]:
+            raise OSError(f"parts of {path} were lost; can every executor reach its folder?")
         if is_mounted:
-            assemble_on_mount(spark, workshop, first_line + line_end, parts, path)
+            assemble_on_mount(spark, workshop, head, parts, path)
         else:
-            concatenate(spark, file_system, workshop, first_line + line_end, parts, path)
-    finally:
-        file_system.delete(files.locate(spark, workshop)[1], True)
+            concatenate(spark, file_system, workshop, head, parts, path)
+
+    counts = {part: count for part, count, _ in tallies}
+    firsts = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=1)
+    number = json_literal(list(firsts), "array<bigint>")[F.col("part")] + row_in_partition()
+    numbered = by_part.select(number.alias("line_no"), "line")
+    return numbered.union(spark.range(1).select("id", F.lit(first_line)))
+
+
+def write_parts(lines: DataFrame, folder: str, line_end: str) -> None:
+    """Add each partition to the folder as one text file, without marking the folder as done."""
+    options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    lines.write.mode("append").options(**options).text(folder, "none", line_end)
+
+
+def row_in_partition() -> Column:
+    """Each row's place in its partition, from 0."""
+    return F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS
 
 
 def assemble_on_mount(
@@ -76,14 +102,25 @@ def concatenate(
     """Elsewhere the file system joins the parts itself; HDFS does so without moving any data."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     new_array = spark.sparkContext._gateway.new_array
-    whole, target = (files.locate(spark, p)[1] for p in (f"{workshop}/whole", path))
+    whole = files.locate(spark, f"{workshop}/whole")[1]
     file_system.create(whole).close()
     files.write_text(spark, f"{workshop}/head", head)
     sources = new_array(hadoop.Path, 1 + len(parts))
     for n, name in enumerate(["head", *(part.name for part in parts)]):
         sources[n] = hadoop.Path(whole.getParent(), name)
     file_system.concat(whole, sources)
-    overwrite = new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(whole.toUri(), file_system.getConf())
-    context.rename(whole, target, overwrite)
+    files.replace_file(spark, f"{workshop}/whole", path)
+
+
+def _begins_with(spark: SparkSession, path: str, head: bytes) -> bool:
+    file_system, location = files.locate(spark, path)
+    return file_system.isFile(location) and files.read_head(spark, path, len(head)) in (head, b"")
+
+
+def _parts_in(spark: SparkSession, folder: str) -> list[files.Entry]:
+    numbered = {
+        int(match[1]): entry
+        for entry in files.list_folder(spark, folder)
+        if entry.size and (match := _PART_NAME.match(entry.name))
+    }
+    return [entry for _, entry in sorted(numbered.items())]

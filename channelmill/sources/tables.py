@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmill.sources import files, schemas
+from channelmill.sources import schemas
+from channelmill.sources.outputs import replacing
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -31,7 +32,7 @@ def stream_input(
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the table at `path`, and return the stored table."""
-    files.check_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+    """Write `rows` as the table at `path`, in place of one with these columns, and return it."""
+    with replacing(rows.sparkSession, path, f"table of {', '.join(rows.columns)}") as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

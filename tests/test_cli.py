@@ -66,7 +66,7 @@ def test_fetch_then_export_tells_a_partial_report_from_a_whole_one(spark, run, t
     export = "export-pages --input @pages --registry @registry.parquet --output @out --single-file"
 
     (tmp_path / "p1.json").write_text(answer)
-    assert run(fetch) == 0 and run(export) == EXIT_PARTIAL
+    assert run(fetch) == EXIT_PARTIAL and run(export) == EXIT_PARTIAL
     assert records(tmp_path / "out") == ["Site,2025-01-15,a / cpc,(not set),2,1,9.9,Paid"]
 
     (tmp_path / "p2.json").write_text(answer)
@@ -77,6 +77,41 @@ def test_fetch_then_export_tells_a_partial_report_from_a_whole_one(spark, run, t
     assert read_report_pages(spark, str(tmp_path / "pages")).count() == 3
 
 
+def test_a_fetch_that_wholly_fails_keeps_the_saved_pages(spark, run, tmp_path):
+    saved = str(tmp_path / "pages")
+    write_report_pages(frame(spark, schemas.REPORT_PAGES, [page(1, 0, [ROW])]), saved)
+    assert run("fetch --url file://@{property_id} --property A p1 --output @pages") == EXIT_FAILED
+    assert rows_of(read_report_pages(spark, saved), "rows") == [([ROW],)]
+
+
+def contents(path):
+    return {file: file.read_bytes() for file in (path, *path.rglob("*")) if file.is_file()}
+
+
+@pytest.mark.parametrize(
+    "command", ["export-rows --property Site p1", "load-facts --property Site p1", "ingest-lines"]
+)
+def test_damaged_input_leaves_the_earlier_output_unchanged(spark, run, tmp_path, command):
+    writer = frame(spark, schemas.REPORT_ROWS, [report_row(1)]).write
+    writer.save(str(tmp_path / "in"), "json" if command == "ingest-lines" else "parquet")
+    assert run(f"{command} --input @in --output @out") == 0
+    before = contents(tmp_path / "out")
+    # Made up for the test: neither Parquet nor gzip.
+    (tmp_path / "in" / "damaged.gz").write_text("damaged on purpose")
+    assert run(f"{command} --input @in --output @out") == EXIT_FAILED
+    assert contents(tmp_path / "out") == before and not list(tmp_path.glob(".draft*"))
+
+
+@pytest.mark.parametrize("output", ["in", "in/out", ".", "foreign", "registry.parquet"])
+@pytest.mark.parametrize("command", ["export-hits", "export-hits --single-file", "daily-report"])
+def test_an_input_or_a_foreign_table_is_refused_as_output(spark, run, tmp_path, command, output):
+    for table in ("in", "foreign"):
+        frame(spark, schemas.HITS, [hit(1)]).write.parquet(str(tmp_path / table))
+    before = contents(tmp_path)
+    assert run(f"{command} --input @in --property Site p1 --output @{output}") == EXIT_FAILED
+    assert contents(tmp_path) == before
+
+
 def test_loading_commands(spark, run, tmp_path):
     pages = frame(spark, schemas.REPORT_PAGES, [page(1, 0, [ROW])])
     write_report_pages(pages, str(tmp_path / "pages"))

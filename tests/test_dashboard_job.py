@@ -63,7 +63,7 @@ def test_pages_become_one_file_in_registry_order_with_an_audit(spark, tmp_path,
 def test_a_corrupt_line_fails_before_the_output_is_touched(spark, tmp_path, registry, line):
     saved, output = tmp_path / "pages.jsonl", tmp_path / "report"
     saved.write_text(line)
-    output.mkdir()
+    dashboard.export_report(frame(spark, schemas.REPORT_ROWS, []), registry, str(output))
     (output / "part-0").write_text("previous")
     with pytest.raises(Exception, match="pages.jsonl|a saved page lacks"):
         dashboard.export_from_pages(spark, str(saved), registry, str(output))
