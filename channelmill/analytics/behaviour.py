@@ -8,6 +8,7 @@ from channelmill.functions.numbers import ratio
 from channelmill.operators.metrics import money_sum
 from channelmill.operators.sessions import SESSION_KEY, session_starts
 from channelmill.skew.windows import latest, sliced_window, upcoming
+from channelmill.sources.scratch import stage
 
 _VIEW, _CART, _CHECKOUT, _PURCHASE = range(4)
 _STAGES = ("viewed", "carted", "checked_out", "purchased")
@@ -57,7 +58,7 @@ def cohort_retention(sessions: DataFrame) -> DataFrame:
 
 def _stages_reached(hits: DataFrame) -> DataFrame:
     """Seen from a cart event, the funnel needs a view before it and the next checkout after it."""
-    name, stage, moment = F.col("event_name"), F.col("stage"), F.col("event_ts")
+    name, step, moment = F.col("event_name"), F.col("stage"), F.col("event_ts")
     named_stage = (
         F.when(name == "view_item", _VIEW)
         .when(name == "add_to_cart", _CART)
@@ -65,19 +66,20 @@ def _stages_reached(hits: DataFrame) -> DataFrame:
     )
     stages = F.explode(F.array(named_stage, F.when(F.col("is_purchase"), _PURCHASE)))
     steps = hits.select(*SESSION_KEY, "event_ts", stages.alias("stage")).dropna()
+    steps = stage(steps.distinct(), "funnel-steps")
     neighbours = {
-        "last_view": latest(F.when(stage == _VIEW, moment)),
-        "next_checkout": upcoming(F.when(stage == _CHECKOUT, moment)),
+        "last_view": latest(F.when(step == _VIEW, moment)),
+        "next_checkout": upcoming(F.when(step == _CHECKOUT, moment)),
     }
-    carted = (stage == _CART) & F.col("last_view").isNotNull()
+    carted = (step == _CART) & F.col("last_view").isNotNull()
     first_checkout = F.min(F.when(carted, F.col("next_checkout")))
     return (
-        sliced_window(steps, SESSION_KEY, ["event_ts", "stage"], neighbours, distinct=True)
+        sliced_window(steps, SESSION_KEY, ["event_ts", "stage"], neighbours)
         .groupBy(*SESSION_KEY)
         .agg(
-            F.bool_or(stage == _VIEW).alias("viewed"),
+            F.bool_or(step == _VIEW).alias("viewed"),
             F.bool_or(carted).alias("carted"),
             first_checkout.isNotNull().alias("checked_out"),
-            (first_checkout <= F.max(F.when(stage == _PURCHASE, moment))).alias("purchased"),
+            (first_checkout <= F.max(F.when(step == _PURCHASE, moment))).alias("purchased"),
         )
     )

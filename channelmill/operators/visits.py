@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.dates import micros_between, microseconds, whole_periods
 from channelmill.operators.metrics import money_sum, purchase_amount
-from channelmill.skew.windows import latest, previous, row_number, running_sum, sliced_window
+from channelmill.skew.windows import row_number, sliced_window
+from channelmill.sources.scratch import stage
 
 VISIT_GAP = timedelta(minutes=30)
 VISITOR_KEY = ("visitor_id", "property_id")
@@ -17,30 +18,46 @@ def assign_visits(hits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """For each distinct hit: its visit's number and first hit, and its own number in the visit.
 
     A pause longer than `gap` begins a new visit. A hit without a visitor belongs to none.
+
+    Such a pause cannot lie within a time slot of length `gap`. So hits are only numbered within
+    their slot, and the borders are found on one summary a slot, of which the calendar bounds the
+    number however many hits a visitor has.
     """
-    timed = hits.select("hit_id", *VISITOR_KEY, "event_ts")
-    pause = micros_between("previous_ts", "event_ts")
-    opens_visit = F.coalesce(pause > microseconds(gap), F.lit(True))
-    walked = sliced_window(
-        timed.where(F.col("visitor_id").isNotNull()),
-        VISITOR_KEY,
-        ["event_ts", "hit_id"],
-        {"previous_ts": previous("event_ts"), "place": row_number()},
-        {
-            "visit_no": running_sum(opens_visit.cast("int")),
-            "opener": latest(F.when(opens_visit, F.struct("hit_id", "place"))),
-        },
-        distinct=True,
+    # An anonymous hit gets a slot of its own, which spreads those evenly.
+    is_known = F.col("visitor_id").isNotNull()
+    slot = F.coalesce(F.when(is_known, whole_periods(F.unix_micros("event_ts"), gap)), "hit_id")
+    timed = hits.select("hit_id", *VISITOR_KEY, "event_ts", slot.alias("slot")).distinct()
+    timed, slot_key = stage(timed, "timed-hits"), [*VISITOR_KEY, "slot"]
+
+    in_order = Window.partitionBy(*VISITOR_KEY).orderBy("slot")
+    pause = micros_between(F.lag("ended_at").over(in_order), "first.event_ts")
+    opener = F.when(F.col("opens_visit"), F.struct("hits_before", "first.hit_id"))
+    slots = (
+        timed.where(is_known)
+        .groupBy(*slot_key)
+        .agg(
+            F.min(F.struct("event_ts", "hit_id")).alias("first"),
+            F.max("event_ts").alias("ended_at"),
+            F.count("*").alias("hits"),
+        )
+        .withColumn("opens_visit", F.coalesce(pause > microseconds(gap), F.lit(True)))
+        .withColumn("hits_before", F.sum("hits").over(in_order) - F.col("hits"))
+        .select(
+            *slot_key,
+            "hits_before",
+            F.count_if("opens_visit").over(in_order).alias("visit_no"),
+            F.max(opener).over(in_order).alias("opener"),
+        )
     )
-    hit = ("hit_id", "property_id", "visitor_id")
-    assigned = walked.select(
-        *hit,
+    numbered = sliced_window(timed, slot_key, ["event_ts", "hit_id"], {"place": row_number()})
+    return numbered.join(slots, slot_key, "left").select(
+        "hit_id",
+        "property_id",
+        "visitor_id",
         "visit_no",
         F.col("opener.hit_id").alias("visit_hit_id"),
-        (F.col("place") - F.col("opener.place") + 1).alias("hit_no"),
+        (F.col("hits_before") - F.col("opener.hits_before") + F.col("place")).alias("hit_no"),
     )
-    anonymous = timed.where(F.col("visitor_id").isNull()).select(*hit).distinct()
-    return assigned.unionByName(anonymous, allowMissingColumns=True)
 
 
 def visit_pieces(unique_hits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:

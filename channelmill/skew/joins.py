@@ -1,33 +1,65 @@
 """Joins that never send all rows of one key to the same task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import ColumnOrName
-from channelmill.skew.sizes import fits_broadcast, fits_one_task
+from channelmill.skew.sizes import fits_broadcast, fits_one_task, shuffle_width
 
-LOOKUP_COPIES = 32
-GROUP_SALTS = 1024
+# A key with fewer rows than this is never worth splitting.
+_MIN_PART_ROWS = 1000
 
 _SALT = "_salt"
 _GROUP = "_group"
+_PARTS = ("_left_part", "_right_part")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join a much smaller table, such as the registry, to rows that crowd on a few keys.
 
-    A lookup that fits is broadcast and `rows` is not shuffled. A larger one is copied under
-    several salts, so each key's rows spread over as many tasks. No later step can reuse that
-    partitioning, which leaves adaptive execution free to split the hot partitions further.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    A lookup that fits is broadcast and `rows` is not shuffled. A larger one is copied under a
+    salt for every third shuffle partition, so even a key with a third of the rows spreads evenly.
+    No later step can reuse that partitioning, which leaves adaptive execution free to split the
+    hot partitions further. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    salted = rows.withColumn(_SALT, _salt_of(rows, LOOKUP_COPIES))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
-    return salted.join(copies, [key, _SALT], how).drop(_SALT)
+        return rows.join(F.broadcast(lookup), keys, how)
+    salts = math.ceil(shuffle_width(rows) / 3)
+    salted = rows.withColumn(_SALT, _salt_of(rows, salts))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two large tables, of which either may crowd on a few keys.
+
+    Each side of a hot key is cut into parts, and every part meets every part of the other side.
+    Other keys are not copied. A side has at most four hot keys per shuffle partition, which bounds
+    the broadcast.
+    """
+    hot_keys = []
+    for side, name in zip((left, right), _PARTS):
+        part_rows = max(side.count() / (4 * shuffle_width(side)), _MIN_PART_ROWS)
+        parts = side.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias(name))
+        hot_keys.append(parts.where(F.col(name) > 1))
+    grid = F.broadcast(hot_keys[0].join(hot_keys[1], list(keys), "full"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.join(grid, list(keys), "left")
+            .fillna(1, _PARTS)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    joined = dealt(left, *_PARTS).join(dealt(right, *reversed(_PARTS)), [*keys, *_PARTS])
+    return joined.drop(*_PARTS)
 
 
 def with_group_totals(
@@ -45,8 +77,8 @@ def with_group_totals(
         return rows.withColumns(
             {name: combine(value).over(group) for name, (combine, value) in totals.items()}
         )
-    part = [_GROUP, _SALT]
-    salted = rows.withColumns({_GROUP: F.struct(*keys), _SALT: _salt_of(rows, GROUP_SALTS)})
+    part, salts = [_GROUP, _SALT], 4 * shuffle_width(rows)
+    salted = rows.withColumns({_GROUP: F.struct(*keys), _SALT: _salt_of(rows, salts)})
     parts = salted.groupBy(*part).agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )

@@ -20,6 +20,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= min(ONE_TASK_BYTES, _broadcast_limit(rows))
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

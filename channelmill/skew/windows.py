@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import ColumnOrName, as_column, compute_once
-from channelmill.skew.sizes import fits_one_task
+from channelmill.skew.sizes import fits_one_task, shuffle_width
 
 # Bounds both broadcasts: there are at most this many cut points, and twice as many summaries.
 MAX_CUTS = 65_535
@@ -103,7 +103,6 @@ def sliced_window(
     partition_by: Sequence[str],
     order_by: Sequence[ColumnOrName],
     *steps: Mapping[str, Running],
-    distinct: bool = False,
 ) -> DataFrame:
     """Add running columns per group, with one shuffle of `rows` however many steps there are.
 
@@ -112,19 +111,16 @@ def sliced_window(
     must tell a group's rows apart; negate a number to descend.
 
     `rows` is read more than once, so it must be deterministic, and is best staged if it is
-    costly. Pass `distinct` rather than removing copies beforehand: the further readings then
-    shuffle the large groups only.
+    costly.
     """
     order = [as_column(key) for key in order_by]
     if fits_one_task(rows):
         group = Window.partitionBy(_group_of(partition_by))
-        rows = rows.distinct() if distinct else rows
         for step in steps:
             rows = rows.withColumns({name: r.within(group, order) for name, r in step.items()})
         return rows
 
     sliced = _assign_slices(rows, partition_by, order)
-    sliced = sliced.distinct() if distinct else sliced
     for step in steps:
         sliced = _add_columns(sliced, partition_by, order, step)
     return sliced.drop(_IS_CUT, _SLICE)
@@ -143,8 +139,7 @@ def leading_slices(rows: DataFrame, order_by: Sequence[ColumnOrName], count: int
 
 def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Number each row's slice by how many of its group's cut points lie at or before it."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut_count = min(CUTS_PER_SHUFFLE_PARTITION * partitions - 1, MAX_CUTS)
+    cut_count = min(CUTS_PER_SHUFFLE_PARTITION * shuffle_width(rows) - 1, MAX_CUTS)
     rows = rows.withColumn(_POSITION, _position_of(order))
     cuts = _draw_cuts(rows, keys, cut_count)
     if keys:

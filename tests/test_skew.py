@@ -75,7 +75,7 @@ def test_running_columns_equal_a_walk_by_hand(spark, either_size, keys):
     second_step = {"sum_of_latest": windows.running_sum("latest")}
     with_copies = frame(spark, SCHEMA, rows + rows[:500] + rows[:1] * 500)
     walked = windows.sliced_window(
-        with_copies, keys, ["tie", "id"], first_step, second_step, distinct=True
+        with_copies.distinct(), keys, ["tie", "id"], first_step, second_step
     )
     assert_same_rows(rows_of(walked), walk_by_hand(rows, bool(keys)))
 
