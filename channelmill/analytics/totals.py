@@ -13,17 +13,17 @@ from channelmill.functions.channels import crm_tool
 from channelmill.functions.dates import month_start, week_start
 from channelmill.functions.numbers import ratio
 from channelmill.functions.text import ALL
-from channelmill.operators.facts import REVENUE_TOTAL, fact_sums
+from channelmill.operators.facts import REVENUE_TOTAL, fact_sums, summed_facts
 from channelmill.operators.traffic import filter_date_range
 from channelmill.skew.joins import with_group_totals
 from channelmill.sources.schemas import METRICS
 
 
-def daily_totals(facts: DataFrame) -> DataFrame:
+def daily_totals(report_rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Totals, conversion rate and order value per property, day and channel."""
     return (
-        facts.groupBy("property_id", "point_of_sale", "report_date", "channel_group")
-        .agg(*fact_sums())
+        summed_facts(report_rows, registry, "report_date", "channel_group")
+        .select("property_id", "point_of_sale", "report_date", "channel_group", *METRICS)
         .withColumn("conversion_rate", ratio("transactions", "sessions"))
         .withColumn("order_value", ratio("revenue", "transactions"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.functions.channels import DEFAULT_RULES, Rule
-from channelmill.operators.facts import REVENUE, check_rows, fact_columns
+from channelmill.operators.facts import LABELS, REVENUE, check_rows, fact_columns
 from channelmill.sources.outlets import QUARANTINE, read_outlet, write_outlets
 from channelmill.sources.schemas import REPORT_ROWS
 
@@ -24,6 +24,7 @@ def load_facts(
     rejected = F.col("reason").isNotNull()
     routed = check_rows(report_rows, registry).select(
         "row_id",
+        *LABELS,
         *fact_columns(rules),
         "reason",
         F.when(rejected, F.struct(*report_rows.columns)).alias("raw"),

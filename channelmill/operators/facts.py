@@ -10,35 +10,31 @@ from channelmill.functions.columns import compute_once
 from channelmill.functions.dates import parse_date
 from channelmill.functions.numbers import has_activity, parse_amount, parse_count
 from channelmill.functions.text import fill_not_set
+from channelmill.operators.properties import label_properties
 from channelmill.skew.joins import join_lookup
 
 METRIC_LIMIT = 1_000_000_000
+LABELS = ("point_of_sale", "platform")
 REVENUE = "decimal(18,6)"
 REVENUE_TOTAL = "decimal(28,6)"
 
 
 def check_rows(report_rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add registry labels, the parsed values, and `reason`: why the row is no fact, or null."""
-    parsed = F.struct(
-        parse_date("raw_date").alias("report_date"),
-        parse_count("sessions").alias("sessions_value"),
-        parse_count("transactions").alias("transactions_value"),
-        parse_amount("revenue").alias("revenue_value"),
-    )
-    labels = registry.select("property_id", "point_of_sale", "platform")
+    labels = registry.select("property_id", *LABELS)
     labelled = join_lookup(report_rows, labels, "property_id", "left")
-    checked = compute_once(labelled, "parsed", parsed).select("*", "parsed.*")
-    return checked.drop("parsed").withColumn("reason", _reject_reason())
+    unregistered = F.when(F.col("point_of_sale").isNull(), "unregistered_property")
+    return _parse(labelled).withColumn("reason", F.coalesce(unregistered, _reject_reason()))
 
 
 def fact_columns(rules: Sequence[Rule] = DEFAULT_RULES) -> list[Column]:
-    """The columns of a fact, computed from a checked row."""
+    """The columns of a fact but for its labels, computed from a checked row."""
     # Rounding the text rather than the double keeps halves exact. Text far below the last
     # decimal is not cast at all, since its exponent may lie beyond what a decimal can hold.
     negligible = F.abs("revenue_value") < 1e-7
     revenue = F.when(negligible, "0").otherwise(F.col("revenue")).try_cast(REVENUE)
     return [
-        *map(F.col, ("property_id", "point_of_sale", "platform", "report_date")),
+        *map(F.col, ("property_id", "report_date")),
         fill_not_set("source_medium").alias("source_medium"),
         fill_not_set("campaign").alias("campaign"),
         channel_group("source_medium", rules).alias("channel_group"),
@@ -52,8 +48,20 @@ def channel_facts(
     report_rows: DataFrame, registry: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
 ) -> DataFrame:
     """One typed, classified fact per row that passes every check. Nothing is merged."""
-    sound = check_rows(report_rows, registry).where(F.col("reason").isNull())
-    return sound.select(*fact_columns(rules))
+    return label_properties(unlabelled_facts(report_rows, rules), registry, LABELS)
+
+
+def unlabelled_facts(report_rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """The facts of all properties, registered or not."""
+    return _parse(report_rows).where(_reject_reason().isNull()).select(*fact_columns(rules))
+
+
+def summed_facts(
+    report_rows: DataFrame, registry: DataFrame, *keys: str, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
+    """The facts added up per property and `keys`. Only the sums meet the registry."""
+    sums = unlabelled_facts(report_rows, rules).groupBy("property_id", *keys).agg(*fact_sums())
+    return label_properties(sums, registry, LABELS)
 
 
 def fact_sums(*metrics: str) -> list[Column]:
@@ -64,14 +72,23 @@ def fact_sums(*metrics: str) -> list[Column]:
     ]
 
 
+def _parse(rows: DataFrame) -> DataFrame:
+    parsed = F.struct(
+        parse_date("raw_date").alias("report_date"),
+        parse_count("sessions").alias("sessions_value"),
+        parse_count("transactions").alias("transactions_value"),
+        parse_amount("revenue").alias("revenue_value"),
+    )
+    return compute_once(rows, "parsed", parsed).select("*", "parsed.*").drop("parsed")
+
+
 def _reject_reason() -> Column:
     active = has_activity("sessions_value", "revenue_value")
     metrics = ("sessions_value", "transactions_value", "revenue_value")
     # Spark sorts NaN above every number, so it fails this test as infinity does.
     in_range = (F.least(*metrics) > -METRIC_LIMIT) & (F.greatest(*metrics) < METRIC_LIMIT)
     return (
-        F.when(F.col("point_of_sale").isNull(), "unregistered_property")
-        .when(active.isNull(), "unreadable")
+        F.when(active.isNull(), "unreadable")
         .when(~active, "idle")
         .when(F.col("report_date").isNull(), "bad_date")
         .when(F.col("transactions_value").isNull(), "bad_transactions")

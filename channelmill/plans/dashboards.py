@@ -1,17 +1,19 @@
 """The dashboard's totals and series."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.analytics import totals
 from channelmill.plans import sql_parts as sql
-from channelmill.plans.inputs import FIRST_DAY, LAST_DAY, read_facts
+from channelmill.plans.inputs import FIRST_DAY, LAST_DAY, read_facts, read_tables
 
 _MONTH = sql.start_of("month", "report_date")
 
 
 def channel_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main series: totals and rates per property, day and channel."""
-    return totals.daily_totals(read_facts(spark, data_dir))
+    return totals.daily_totals(*read_tables(spark, data_dir, "report_rows", "registry"))
 
 
 CHANNEL_DAILY_TOTALS_SQL = f"""
@@ -100,9 +102,11 @@ WINDOW all_channels AS (PARTITION BY property_id, month_start)
 """
 
 
-def channel_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_running_totals(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """Gap-free daily series with trailing seven-day and month-to-date totals."""
-    return totals.running_totals(read_facts(spark, data_dir), FIRST_DAY, LAST_DAY)
+    return totals.running_totals(read_facts(spark, data_dir), start, end)
 
 
 CHANNEL_RUNNING_TOTALS_SQL = f"""
