@@ -23,11 +23,6 @@ DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches start small, so a task can hold many before it has to sort its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
-    # The streams remember all that they have counted, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -53,11 +48,14 @@ def build_session(
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. Other threads see the change too."""
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     try:
         for key, value in changes.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,0 +1,76 @@
+"""A table that a stream keeps by appending each batch's changes, and that is resolved on reading."""
+
+import json
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from channelmill.sources import files
+
+# So many segments of one level are merged into one of the next.
+FAN_IN = 8
+
+
+class _Segment(NamedTuple):
+    name: str
+    last_batch_id: int
+    level: int
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """Parquet segments under `path`, of which the file `_live` lists those that count.
+
+    `resolve` turns changes into current rows of the same `schema`, and must accept its own results
+    among the changes. Segments are merged by level, so a row is rewritten only logarithmically
+    often and a reader opens logarithmically many. Replacing `_live` commits a batch at once.
+    Merged segments stay for readers that have them open; unlisted ones may be expired at any time
+    when no batch is running.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    resolve: Callable[[DataFrame], DataFrame] = lambda changes: changes
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._conform(self.resolve(self._scan(self._live())))
+
+    def changes_before(self, batch_id: int) -> DataFrame:
+        """The unresolved changes of earlier batches, the same when a batch is replayed."""
+        return self._scan([s for s in self._live() if s.last_batch_id < batch_id])
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, unless they were added before the job last stopped."""
+        live = self._live()
+        if live and live[-1].last_batch_id > batch_id:
+            raise ValueError(f"{self.path} is ahead of the stream's checkpoint")
+        if live and live[-1].last_batch_id == batch_id:
+            return
+        while len(live) >= FAN_IN and live[-FAN_IN].level == live[-1].level:
+            merged = self.resolve(self._scan(live[-FAN_IN:]))
+            live[-FAN_IN:] = [self._write(merged, live[-1].last_batch_id, live[-1].level + 1)]
+        live.append(self._write(changes, batch_id, level=0))
+        files.write_text(self.spark, f"{self.path}/_next", json.dumps(live))
+        files.replace_file(self.spark, f"{self.path}/_next", f"{self.path}/_live")
+
+    def _live(self) -> list[_Segment]:
+        listed = files.read_text(self.spark, f"{self.path}/_live") or "[]"
+        return [_Segment(*segment) for segment in json.loads(listed)]
+
+    def _scan(self, segments: list[_Segment]) -> DataFrame:
+        folders = (f"{self.path}/{segment.name}" for segment in segments)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, last_batch_id: int, level: int) -> _Segment:
+        name = f"batch-{last_batch_id}-level-{level}-{uuid.uuid4().hex[:8]}"
+        self._conform(rows).write.parquet(f"{self.path}/{name}")
+        return _Segment(name, last_batch_id, level)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))

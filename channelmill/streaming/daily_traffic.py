@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelmill.functions.dates import REPORT_START, DateLike, resolve_date, week_start
+from channelmill.functions.dates import REPORT_START, DateLike, resolve_date
 from channelmill.operators.metrics import MONEY, metric_units, money_sum, total_units
-from channelmill.operators.properties import label_properties
+from channelmill.operators.properties import label_properties, select_properties
 from channelmill.operators.traffic import dimension
-from channelmill.sources.partitioned import PartitionedTable
+from channelmill.sources.change_log import ChangeLog
 from channelmill.streaming.running import StreamingJob, first_arrivals
 
-_KEY = ("property_id", "event_date", "channel_group", "week")
 _SCHEMA = f"""
     property_id string, point_of_sale string, event_date date, channel_group string,
-    sessions bigint, transactions bigint, revenue {MONEY}, week date
+    sessions bigint, transactions bigint, revenue {MONEY}, batch_id bigint
 """
 
 
 class DailyTrafficStream(StreamingJob):
     """Exact sessions, transactions and revenue, however late or often an event is delivered.
 
-    The stream remembers the sessions and purchases that it has counted, not the events. Each
-    batch adds those that are new to the stored rows of the days that they fall on.
+    The stream remembers the registered properties' sessions and purchases, not the events. Each
+    batch appends what the new ones add to the days that they fall on.
     """
 
     def start(
@@ -33,33 +32,27 @@ class DailyTrafficStream(StreamingJob):
         """Follow a stream of hits, reporting on the registered properties from `first_day` on."""
 
         def apply(units: DataFrame, batch_id: int) -> None:
-            gains = total_units(units).withColumn("week", week_start("event_date"))
-            self._table.update(
-                self._table.partitions_of(gains),
-                lambda stored: label_properties(_add(stored, gains), registry),
-                batch_id,
-            )
+            gains = label_properties(total_units(units), registry)
+            self._traffic.append(gains.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
         reported = hits.where(F.col("event_date") >= resolve_date(self.spark, first_day))
         units = metric_units(reported, ["property_id", "event_date", dimension("channel_group")])
-        return self._on_each_batch(first_arrivals(units), apply)
+        return self._on_each_batch(first_arrivals(select_properties(units, registry)), apply)
 
     def read(self) -> DataFrame:
         """The traffic so far."""
-        return self._table.read().drop("week")
+        return self._traffic.read().drop("batch_id")
 
     @cached_property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.result_path, _SCHEMA, "week")
+    def _traffic(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.result_path, _SCHEMA, _add_up)
 
 
-def _add(stored: DataFrame, gains: DataFrame) -> DataFrame:
-    return (
-        gains.unionByName(stored.drop("point_of_sale"))
-        .groupBy(*_KEY)
-        .agg(
-            F.sum("sessions").alias("sessions"),
-            F.sum("transactions").alias("transactions"),
-            money_sum("revenue").alias("revenue"),
-        )
+def _add_up(gains: DataFrame) -> DataFrame:
+    return gains.groupBy("property_id", "event_date", "channel_group").agg(
+        F.max_by("point_of_sale", "batch_id").alias("point_of_sale"),
+        F.sum("sessions").alias("sessions"),
+        F.sum("transactions").alias("transactions"),
+        money_sum("revenue").alias("revenue"),
+        F.max("batch_id").alias("batch_id"),
     )

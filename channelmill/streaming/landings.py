@@ -1,81 +1,110 @@
 """Purchases matched to their session's landing, as both stream in."""
 
-from collections.abc import Iterator
 from datetime import timedelta
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelmill.functions.dates import micros_between, microseconds, whole_periods
+from channelmill.functions.dates import microseconds, whole_periods
 from channelmill.operators.sessions import SESSION_KEY
 from channelmill.operators.traffic import dimension
-from channelmill.streaming.running import StreamingJob
+from channelmill.skew.joins import join_spread
+from channelmill.sources.change_log import ChangeLog
+from channelmill.sources.scratch import workspace
+from channelmill.streaming.running import StreamingJob, within_range_of
 
 PURCHASE_WINDOW = timedelta(hours=2)
 
-_SCHEMA = """
+_STEPS = """
+    hit_id bigint, session_id bigint, property_id string, event_micros bigint, is_landing boolean,
+    is_purchase boolean, page_url string, channel_group string, amount decimal(18,2)
+"""
+_MATCHES = """
     purchase_hit_id bigint, landing_hit_id bigint, property_id string, page_url string,
     channel_group string, amount decimal(18,2), seconds_to_purchase bigint
 """
 
 
 class LandingPurchaseStream(StreamingJob):
-    """Shows which landing pages sell and how fast. Either hit may arrive first."""
+    """Shows which landing pages sell and how fast. Either hit may arrive first.
+
+    Landings and purchases lie in `<path>/steps`, not in stream state. A batch fetches the stored
+    ones of its own sessions and times, and appends the matches in which a new hit takes part.
+    """
 
     def start(self, hits: DataFrame, within: timedelta = PURCHASE_WINDOW) -> StreamingQuery:
         """Follow a stream of hits."""
-        return self._append(match_landings(hits, within))
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            stored = self._steps.changes_before(batch_id)
+            stored = within_range_of(batch, "event_micros", stored, microseconds(within))
+            stored = stored.join(batch.select(*SESSION_KEY).distinct(), [*SESSION_KEY], "left_semi")
+            both = batch.withColumn("is_new", F.lit(True))
+            both = both.unionByName(stored.withColumn("is_new", F.lit(False)))
+            with workspace(batch.sparkSession) as keep:
+                steps = both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+                steps = keep(steps, "steps")
+                self._matches.append(new_matches(steps, within), batch_id)
+                self._steps.append(steps.where("is_new"), batch_id)
+
+        return self._on_each_batch(landings_and_purchases(hits), apply)
 
     def read(self) -> DataFrame:
         """The matches so far."""
-        return self.spark.read.schema(_SCHEMA).parquet(self.result_path)
+        return self._matches.read()
+
+    @cached_property
+    def _steps(self) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.path}/steps", _STEPS)
+
+    @cached_property
+    def _matches(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.result_path, _MATCHES)
+
+
+def landings_and_purchases(hits: DataFrame) -> DataFrame:
+    """The hits of sessions that are a landing, a purchase or both, with what a match needs."""
+    is_landing = F.col("event_name") == "session_start"
+    return hits.where(F.col("session_id").isNotNull() & (is_landing | F.col("is_purchase"))).select(
+        "hit_id",
+        *SESSION_KEY,
+        F.unix_micros("event_ts").alias("event_micros"),
+        is_landing.alias("is_landing"),
+        "is_purchase",
+        "page_url",
+        dimension("channel_group"),
+        "amount",
+    )
 
 
-def match_landings(hits: DataFrame, within: timedelta = PURCHASE_WINDOW) -> DataFrame:
-    """One row per purchase and landing of its session at most `within` before it.
+def new_matches(steps: DataFrame, within: timedelta = PURCHASE_WINDOW) -> DataFrame:
+    """Each purchase with each landing of its session at most `within` before, if either `is_new`.
 
-    The hits may be a stream or a table. Time is cut into slots of length `within` that are part
-    of the join key, so a purchase only meets the landings of its own slot and the one before.
+    Time is cut into slots of length `within` that are part of the join key, so a purchase only
+    meets the landings of its own slot and the one before. A crowded slot is split over many tasks.
     """
-    in_sessions = hits.where(F.col("session_id").isNotNull())
-    slot = whole_periods(F.unix_micros("event_ts"), within)
-    hit = ("hit_id", *SESSION_KEY, "event_ts")
-    starts = in_sessions.where(F.col("event_name") == "session_start")
-    landings = (
-        _without_copies(starts.select(*hit, "page_url", dimension("channel_group")))
-        .withColumn("slot", slot)
-        .withColumnsRenamed({"hit_id": "landing_hit_id", "event_ts": "landed_at"})
+    slot = whole_periods(F.col("event_micros"), within)
+    purchases = steps.where("is_purchase").select(
+        *SESSION_KEY, slot.alias("slot"), "hit_id", "event_micros", "amount", "is_new"
+    )
+    landing = F.struct("hit_id", "event_micros", "page_url", "channel_group", "is_new")
+    landings = steps.where("is_landing").select(
+        *SESSION_KEY, F.explode(F.array(slot, slot + 1)).alias("slot"), landing.alias("landing")
     )
-    purchases = _without_copies(in_sessions.where("is_purchase").select(*hit, "amount"))
-    elapsed = micros_between("landed_at", "event_ts")
+    elapsed = F.col("event_micros") - F.col("landing.event_micros")
     return (
-        purchases.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .join(landings, [*SESSION_KEY, "slot"])
+        join_spread(purchases, landings, [*SESSION_KEY, "slot"])
         .where(elapsed.between(0, microseconds(within)))
+        .where(F.col("is_new") | F.col("landing.is_new"))
         .select(
             F.col("hit_id").alias("purchase_hit_id"),
-            "landing_hit_id",
+            F.col("landing.hit_id").alias("landing_hit_id"),
             "property_id",
-            "page_url",
-            "channel_group",
+            "landing.page_url",
+            "landing.channel_group",
             "amount",
             whole_periods(elapsed, timedelta(seconds=1)).alias("seconds_to_purchase"),
         )
     )
-
-
-def _without_copies(hits: DataFrame) -> DataFrame:
-    """Keep each hit once.
-
-    On a stream `dropDuplicates` combines nothing before its shuffle, and no aggregation may
-    precede the join. So each task thins out its own copies first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["hit_id"], return_index=True)[1])
-
-    return hits.mapInArrow(thin_out, hits.schema).dropDuplicates(["hit_id"])

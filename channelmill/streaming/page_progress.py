@@ -7,71 +7,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelmill.operators.pages import page_row_count
-from channelmill.sources.partitioned import PartitionedTable
+from channelmill.sources.change_log import ChangeLog
 from channelmill.streaming.running import StreamingJob
 
-_BUCKETS = 16
-_PAGE = ("bucket", "property_id", "page_offset")
-_PAGES = """
-    bucket int, property_id string, page_offset bigint, requests bigint, failed_requests bigint,
-    row_count bigint, last_fetched_at timestamp
-"""
-_PROGRESS = """
-    bucket int, property_id string, requests bigint, failed_requests bigint, pages_received bigint,
-    pages_pending bigint, rows_received bigint, last_fetched_at timestamp
+_TALLIES = """
+    property_id string, page_offset bigint, requests bigint, failed_requests bigint,
+    successful_id bigint, row_count bigint, last_fetched_at timestamp
 """
 
 
 class PageProgressStream(StreamingJob):
     """Per property: its requests and failures, the rows received, and the pages still pending.
 
-    The stream's state is one small tally per page. Changed tallies are upserted into
-    `<path>/pages`, and the properties in the same buckets are summed up again from there.
+    Each batch appends one small tally per page. Tallies combine in any order, so the stream keeps
+    no state.
     """
 
     def start(self, pages: DataFrame) -> StreamingQuery:
         """Follow a stream of report pages."""
-        successful_id = F.when(F.col("error").isNull(), F.col("request_id"))
-        tallies = (
-            pages.withColumn("bucket", F.pmod(F.hash("property_id"), F.lit(_BUCKETS)))
-            .groupBy(*_PAGE)
-            .agg(
-                F.count("*").alias("requests"),
-                F.count("error").alias("failed_requests"),
-                F.min_by(page_row_count(), successful_id).alias("row_count"),
-                F.max("fetched_at").alias("last_fetched_at"),
-            )
+        tallies = pages.select(
+            "property_id",
+            "page_offset",
+            F.lit(1).alias("requests"),
+            F.col("error").isNotNull().cast("int").alias("failed_requests"),
+            F.when(F.col("error").isNull(), F.col("request_id")).alias("successful_id"),
+            page_row_count().alias("row_count"),
+            F.col("fetched_at").alias("last_fetched_at"),
+        )
+        return self._on_each_batch(
+            tallies, lambda batch, batch_id: self._tallies.append(_combine(batch), batch_id)
         )
-        return self._on_each_batch(tallies, self._apply)
 
     def read(self) -> DataFrame:
         """The progress so far."""
-        return self._progress.read().drop("bucket")
-
-    def _apply(self, tallies: DataFrame, batch_id: int) -> None:
-        buckets = self._pages.partitions_of(tallies)
-        self._pages.update(
-            buckets,
-            lambda stored: stored.join(tallies, list(_PAGE), "left_anti").unionByName(tallies),
-            batch_id,
+        by_property = self._tallies.read().groupBy("property_id")
+        return by_property.agg(
+            F.sum("requests").alias("requests"),
+            F.sum("failed_requests").alias("failed_requests"),
+            F.count("successful_id").alias("pages_received"),
+            F.count_if(F.col("successful_id").isNull()).alias("pages_pending"),
+            F.zeroifnull(F.sum("row_count")).alias("rows_received"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
         )
-        self._progress.update(buckets, lambda _: _sum_up(self._pages.read(buckets)), batch_id)
-
-    @cached_property
-    def _pages(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/pages", _PAGES, "bucket")
 
     @cached_property
-    def _progress(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.result_path, _PROGRESS, "bucket")
+    def _tallies(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.result_path, _TALLIES, _combine)
 
 
-def _sum_up(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("bucket", "property_id").agg(
+def _combine(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("property_id", "page_offset").agg(
         F.sum("requests").alias("requests"),
         F.sum("failed_requests").alias("failed_requests"),
-        F.count("row_count").alias("pages_received"),
-        F.count_if(F.col("row_count").isNull()).alias("pages_pending"),
-        F.zeroifnull(F.sum("row_count")).alias("rows_received"),
+        F.min_by("row_count", "successful_id").alias("row_count"),
+        F.min("successful_id").alias("successful_id"),
         F.max("last_fetched_at").alias("last_fetched_at"),
     )

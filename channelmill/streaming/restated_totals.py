@@ -6,58 +6,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelmill.functions.dates import week_start
-from channelmill.operators.facts import REVENUE_TOTAL, channel_facts, fact_sums
-from channelmill.operators.restatements import is_readable, newest_versions, report_week
-from channelmill.sources.partitioned import PartitionedTable
-from channelmill.sources.schemas import REPORT_UPDATES
-from channelmill.streaming.running import StreamingJob
+from channelmill.operators.facts import REVENUE_TOTAL, fact_sums, unlabelled_facts
+from channelmill.operators.properties import select_properties
+from channelmill.operators.restatements import IDENTITY, is_readable, newest_versions, report_week
+from channelmill.sources.change_log import ChangeLog
+from channelmill.sources.schemas import METRICS, REPORT_UPDATES
+from channelmill.streaming.running import StreamingJob, within_range_of
 
+_KEY = ("property_id", "report_date", "channel_group")
 _VERSIONS = f"{REPORT_UPDATES}, report_week date"
 _TOTALS = f"""
     property_id string, report_date date, channel_group string, row_count bigint, sessions bigint,
-    transactions bigint, revenue {REVENUE_TOTAL}, report_week date
+    transactions bigint, revenue {REVENUE_TOTAL}
 """
 
 
 class RestatedTotalsStream(StreamingJob):
     """Totals over the current version of each row, whatever order the versions arrive in.
 
-    The current versions lie in `<path>/versions`. A batch is merged into the weeks that it
-    touches, and their totals are computed afresh, which also removes groups that fell idle.
+    The versions lie in `<path>/versions`. A batch looks up the rows that it restates, takes their
+    old figures out of the totals and puts the current ones in. A group that is left without rows
+    disappears.
     """
 
     def start(self, updates: DataFrame, registry: DataFrame) -> StreamingQuery:
         """Follow a stream of report updates."""
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            weeks = self._versions.partitions_of(batch)
-            self._versions.update(
-                weeks,
-                lambda old: newest_versions(old.unionByName(batch), "extracted_at", "update_id"),
-                batch_id,
-            )
-            facts = channel_facts(self._versions.read(weeks), registry)
-            self._totals.update(weeks, lambda _: _sum_up(facts), batch_id)
-
-        return self._on_each_batch(updates.where(is_readable()).select("*", report_week()), apply)
+        readable = select_properties(updates.where(is_readable()), registry)
+        return self._on_each_batch(readable.select("*", report_week()), self._apply)
 
     def read(self) -> DataFrame:
         """The totals so far."""
-        return self._totals.read().drop("report_week")
+        return self._totals.read()
+
+    def _apply(self, updates: DataFrame, batch_id: int) -> None:
+        stored = within_range_of(updates, "report_week", self._versions.changes_before(batch_id))
+        restated = updates.select(F.struct(*IDENTITY).alias("identity")).distinct()
+        old = _newest(stored.join(restated, F.struct(*IDENTITY) == F.col("identity"), "left_semi"))
+        current = _newest(old.unionByName(updates))
+        self._totals.append(_add_up(_signed(current, 1).union(_signed(old, -1))), batch_id)
+        self._versions.append(_newest(updates), batch_id)
 
     @cached_property
-    def _versions(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/versions", _VERSIONS, "report_week")
+    def _versions(self) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.path}/versions", _VERSIONS, _newest)
 
     @cached_property
-    def _totals(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.result_path, _TOTALS, "report_week")
+    def _totals(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.result_path, _TOTALS, _add_up)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return newest_versions(versions, "extracted_at", "update_id")
+
+
+def _signed(versions: DataFrame, sign: int) -> DataFrame:
+    figures = ((F.col(name) * sign).alias(name) for name in METRICS)
+    return unlabelled_facts(versions).select(*_KEY, F.lit(sign).alias("row_count"), *figures)
 
 
-def _sum_up(facts: DataFrame) -> DataFrame:
-    return (
-        facts.groupBy("property_id", "report_date", "channel_group")
-        .agg(F.count("*").alias("row_count"), *fact_sums())
-        .withColumn("report_week", week_start("report_date"))
-    )
+def _add_up(differences: DataFrame) -> DataFrame:
+    """The sums, without those that cancel out altogether."""
+    figures = ("row_count", *METRICS)
+    sums = differences.groupBy(*_KEY).agg(*fact_sums(*figures))
+    return sums.where(F.greatest(*(F.col(name) != 0 for name in figures)))

@@ -1,7 +1,8 @@
 """What all streaming jobs share: their output folder, their trigger and the removal of copies.
 
 A job keeps its result in `<path>/result` and its progress in `<path>/checkpoint`. Started again
-with the same path, it goes on where it stopped.
+with the same path, it goes on where it stopped. A batch writes only its own changes; read the
+result through the job's `read`, which resolves them.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,15 @@ from channelmill.session import settings
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The streams remember all that they have counted, so their state belongs on disk. A session's own
+# choice goes first.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob:
     """A job whose output lies under `path`.
@@ -59,11 +69,18 @@ class StreamingJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         checkpointed = writer.option("checkpointLocation", f"{self.path}/checkpoint")
+        state = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
         # A query takes its own copy of the settings as it starts.
-        with settings(self.spark, self._settings):
+        with settings(self.spark, state | self._settings):
             return checkpointed.trigger(**self._trigger).start()
 
 
+def within_range_of(batch: DataFrame, column: str, stored: DataFrame, margin: int = 0) -> DataFrame:
+    """The stored rows within the batch's range of a number or date. Other files are skipped."""
+    low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()
+    return stored.where(F.col(column).between(low, high))
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch where it first appears. Needs update mode.
 

@@ -1,35 +1,33 @@
 """Visits formed from the event stream, and merged when a late event closes a gap."""
 
-from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelmill.functions.dates import microseconds, week_start, whole_periods
 from channelmill.operators.metrics import MONEY, purchase_amount
 from channelmill.operators.traffic import dimension
-from channelmill.operators.visits import VISIT_GAP, VISITOR_KEY, merge_pieces, visit_pieces
-from channelmill.sources.partitioned import PartitionedTable
-from channelmill.streaming.running import StreamingJob
+from channelmill.operators.visits import VISITOR_KEY, merge_pieces, visit_pieces
+from channelmill.sources.change_log import ChangeLog
+from channelmill.streaming.running import StreamingJob, within_range_of
 
-_SEEN = "hit_id bigint, batch_id bigint, received_week date"
+_SEEN = "hit_id bigint, received_micros bigint"
 _VISITS = f"""
     property_id string, visitor_id bigint, started_at timestamp, ended_at timestamp,
     channel_group string, hit_count bigint, transactions bigint, revenue {MONEY},
-    first_hit_id bigint, last_open_week date, start_week date
+    first_hit_id bigint
 """
 
 
 class VisitStream(StreamingJob):
     """One row per visit, open ones included, current after every batch.
 
-    Visits are stored by the week in which they start. A batch's new hits are summed up into
-    pieces and merged with the stored visits of just those weeks that they could extend.
+    A batch sums its new hits up into pieces of visits and appends them. Pieces merge in any order,
+    so a batch never reads the stored visits.
 
     Knowing a redelivery takes the id of every hit so far, which is too much for stream state. So
-    the ids lie in `<path>/seen`, by the week of receipt that a copy shares with its original.
+    the ids lie in `<path>/seen`, with the time of receipt that a copy shares with its original.
     """
 
     def start(self, hits: DataFrame) -> StreamingQuery:
@@ -41,52 +39,24 @@ class VisitStream(StreamingJob):
             dimension("channel_group"),
             "is_purchase",
             purchase_amount(),
-            _utc_week("received_ts").alias("received_week"),
+            F.unix_micros("received_ts").alias("received_micros"),
         )
         return self._on_each_batch(known, self._apply)
 
     def read(self) -> DataFrame:
         """The visits so far."""
-        return self._visits.read().drop("first_hit_id", "last_open_week", "start_week")
+        return self._visits.read().drop("first_hit_id")
 
     def _apply(self, hits: DataFrame, batch_id: int) -> None:
-        # A replayed batch must not take its own ids, noted before the stop, for earlier ones.
-        seen = self._seen.read(self._seen.partitions_of(hits)).where(F.col("batch_id") < batch_id)
+        seen = within_range_of(hits, "received_micros", self._seen.changes_before(batch_id))
         unique = hits.distinct()
-        pieces = visit_pieces(unique.join(seen, "hit_id", "left_anti"))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return merge_pieces(pieces.unionByName(stored.select(*pieces.columns))).withColumns(
-                {
-                    "start_week": _utc_week("started_at"),
-                    "last_open_week": _utc_week("ended_at", VISIT_GAP),
-                }
-            )
-
-        self._seen.append(unique.withColumn("batch_id", F.lit(batch_id)))
-        self._visits.update(self._weeks_in_reach(hits), merge, batch_id)
-
-    def _weeks_in_reach(self, hits: DataFrame) -> set[date]:
-        """The hits' own weeks, and those in which a stored visit starts that they may join."""
-        near = F.explode(F.array(_utc_week("event_ts"), _utc_week("event_ts", VISIT_GAP)))
-        weeks = self._visits.partitions_of(hits.select(near.alias("start_week")))
-        spanned = F.sequence("start_week", "last_open_week")
-        reaching_in = self._visits.read().where(
-            (F.col("last_open_week") >= weeks[0])
-            & (F.col("last_open_week") > F.col("start_week"))
-            & F.arrays_overlap(spanned, F.lit(weeks))
-        )
-        return {*weeks, *self._visits.partitions_of(reaching_in)}
+        self._visits.append(visit_pieces(unique.join(seen, "hit_id", "left_anti")), batch_id)
+        self._seen.append(unique, batch_id)
 
     @cached_property
-    def _visits(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.result_path, _VISITS, "start_week")
+    def _visits(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.result_path, _VISITS, merge_pieces)
 
     @cached_property
-    def _seen(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/seen", _SEEN, "received_week")
-
-
-def _utc_week(moment: str, later_by: timedelta = timedelta()) -> Column:
-    days = whole_periods(F.unix_micros(moment) + microseconds(later_by), timedelta(days=1))
-    return week_start(F.date_from_unix_date(days))
+    def _seen(self) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.path}/seen", _SEEN)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from channelmill.jobs.daily_report import DailyReport
 from channelmill.jobs.restated_report import RestatedReport
-from channelmill.sources import files, schemas
+from channelmill.sources import change_log, files, schemas
 from channelmill.sources.partitioned import PartitionedTable
-from channelmill.sources.scratch import stage
+from channelmill.sources.scratch import stage, workspace
 from tests.builders import REGISTRY, hit, report_row, update
 from tests.support import frame, rows_of
 
@@ -43,6 +43,27 @@ def test_staged_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged.inputFiles())
 
 
+def test_a_workspace_takes_its_tables_along(spark):
+    with workspace(spark) as keep:
+        [file] = keep(spark.range(5, numPartitions=1), "numbers").inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
+def test_a_change_log_merges_its_segments_and_ignores_replays(spark, tmp_path, monkeypatch):
+    def add_up(changes):
+        return changes.groupBy("bucket").agg(F.sum("total").alias("total")).coalesce(1)
+
+    monkeypatch.setattr(change_log, "FAN_IN", 2)
+    log = change_log.ChangeLog(spark, str(tmp_path), COUNTERS, add_up)
+    for batch_id in (0, 1, 2, 2, 5, 6, 6):
+        log.append(frame(spark, COUNTERS, [(1, 10**batch_id)]).coalesce(1), batch_id)
+    assert rows_of(log.read()) == [(1, 1_100_111)]
+    assert rows_of(log.changes_before(6)) == [(1, 100_111)]
+    with pytest.raises(ValueError, match="ahead of the stream"):
+        log.append(log.read(), 0)
+
+
 def test_a_replayed_batch_counts_once(counters):
     for batch_id in (0, 0, 1):
         counters.update([1, 2], add_one, batch_id)
