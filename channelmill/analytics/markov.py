@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from channelmill.operators.journeys import journey_steps
 
-MAX_CHANNELS = 200
-
 
 def removal_attribution(sessions: DataFrame) -> DataFrame:
     """Share out all revenue by how far the chance of a purchase falls without each channel.
 
-    Both results are null if no journey converts.
+    Both results are null if no journey converts. The rule list bounds the number of channels, and
+    so what is collected.
     """
     moves = (
         journey_steps(sessions)
@@ -27,11 +26,9 @@ def removal_attribution(sessions: DataFrame) -> DataFrame:
             F.count_if("converts").alias("purchases"),
             F.sum("revenue").alias("revenue"),
         )
-        .take((MAX_CHANNELS + 1) ** 2)
+        .collect()
     )
     channels = sorted({name for move in moves for name in move[:2] if name is not None})
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"the chain is meant for channels, of which {MAX_CHANNELS} are allowed")
 
     state = {channel: n for n, channel in enumerate(channels)}
     starts, purchases = np.zeros((2, len(channels)))

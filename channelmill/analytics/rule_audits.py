@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from channelmill.functions.channels import DEFAULT_RULES, Rule, winning_rule
 from channelmill.functions.columns import compute_once
 from channelmill.operators.facts import fact_sums
-from channelmill.operators.rule_sets import RuleSets, apply_rule_sets
+from channelmill.operators.rule_sets import apply_rule_sets
 from channelmill.sources.schemas import METRICS
 
 
@@ -48,11 +48,11 @@ def overlaps(facts: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFra
     )
 
 
-def change_impact(facts: DataFrame, rule_sets: RuleSets) -> DataFrame:
+def change_impact(facts: DataFrame, channel_rules: DataFrame) -> DataFrame:
     """The traffic that each draft rule set would move from one channel to another, or leave."""
     sources = _source_totals(facts, "source_medium", "channel_group")
     return (
-        apply_rule_sets(sources.withColumnRenamed("channel_group", "old_channel"), rule_sets)
+        apply_rule_sets(sources.withColumnRenamed("channel_group", "old_channel"), channel_rules)
         .withColumnRenamed("channel_group", "new_channel")
         .withColumn("changed", F.col("old_channel") != F.col("new_channel"))
         .groupBy("rule_set", "old_channel", "new_channel", "changed")

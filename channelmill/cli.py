@@ -1,6 +1,7 @@
 """Marketing-channel reporting on site and app traffic."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -18,7 +19,7 @@ from channelmill.jobs.fetch import Fetcher
 from channelmill.jobs.restated_report import RestatedReport
 from channelmill.operators.extraction import COMPLETE
 from channelmill.operators.properties import registry_of
-from channelmill.operators.rule_sets import load_rule_sets
+from channelmill.operators.rule_sets import load_rule_set
 from channelmill.operators.traffic import PAGE_SIZE
 from channelmill.plans.catalog import named_queries
 from channelmill.session import build_session
@@ -169,7 +170,13 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of tables, and show or store its result."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    query, days = named_queries()[args.name], {"start": args.start, "end": args.end}
+    options = {name: resolve_date(spark, day) for name, day in days.items() if day}
+    if args.errors_path:
+        options["errors_path"] = args.errors_path
+    if unknown := options.keys() - inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    result = query(spark, args.data_dir, **options)
     if args.output:
         replace_table(result, args.output)
     else:
@@ -196,10 +203,7 @@ def _rules(spark: SparkSession, args: Arguments) -> Sequence[Rule]:
     if not args.rules:
         return DEFAULT_RULES
     path, name = args.rules
-    rule_sets = load_rule_sets(read_input(spark, path, "channel_rules"))
-    if name not in rule_sets:
-        raise ValueError(f"{path} has no rule set {name!r}, only {sorted(rule_sets)}")
-    return rule_sets[name]
+    return load_rule_set(read_input(spark, path, "channel_rules"), name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -267,4 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     option("data_dir", help="folder that holds <table>.parquet for each input")
     option("--output", help="store the result here as Parquet")
+    option("--start", help="first day, for a query that covers a period")
+    option("--end", help="last day, or today")
+    option("--errors-path", help="where a forecast stores its errors")
     return parser

@@ -1,12 +1,12 @@
 """Ordered rules that assign a marketing channel to a source/medium."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from channelmill.functions.columns import ColumnOrName
+from channelmill.functions.columns import ColumnOrName, json_literal, let
 from channelmill.functions.text import NOT_SET, fill_not_set, match_terms
 
 
@@ -40,6 +40,11 @@ DEFAULT_RULES = (
 )
 DEFAULT_CHANNEL = "Others"
 
+# A list of up to so many rules becomes generated code. A longer one would take longer to compile
+# than to run, and is evaluated as data.
+_COMPILED_RULES = 50
+_RULE_LIST = "array<struct<number: bigint, mode: string, terms: array<string>, channel: string>>"
+
 
 def channel_group(
     source_medium: ColumnOrName,
@@ -47,12 +52,12 @@ def channel_group(
     default: str = DEFAULT_CHANNEL,
 ) -> Column:
     """The channel of the first matching rule. Null and empty are read as `(not set)`."""
-    return _first_match(source_medium, rules, lambda rule: rule.channel).otherwise(default)
+    return _first_match(source_medium, rules, "channel", default)
 
 
 def winning_rule(source_medium: ColumnOrName, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
     """The number of the first matching rule, or null if none matches."""
-    return _first_match(source_medium, rules, lambda rule: rule.number)
+    return _first_match(source_medium, rules, "number")
 
 
 def crm_tool(source_medium: ColumnOrName) -> Column:
@@ -62,11 +67,37 @@ def crm_tool(source_medium: ColumnOrName) -> Column:
     )
 
 
+def usable_terms(terms: ColumnOrName) -> Column:
+    """A rule's terms in lower case, without the null and empty ones."""
+    return F.transform(F.filter(terms, lambda term: term != ""), lambda term: F.lower(term))
+
+
+def first_matching(source_medium: ColumnOrName, rules: ColumnOrName) -> Column:
+    """The first match in an array of rules, each a struct with a `mode` and usable `terms`."""
+
+    def matches(text: Column, rule: Column) -> Column:
+        mode, terms = rule["mode"], rule["terms"]
+        return (F.size(terms) > 0) & (
+            F.when(mode == "equals", F.array_contains(terms, text))
+            .when(mode == "any", F.exists(terms, lambda term: text.contains(term)))
+            .when(mode == "all", F.forall(terms, lambda term: text.contains(term)))
+        )
+
+    return let(
+        F.lower(fill_not_set(source_medium)),
+        lambda text: F.get(F.filter(rules, lambda rule: matches(text, rule)), 0),
+    )
+
+
 def _first_match(
-    source_medium: ColumnOrName, rules: Sequence[Rule], outcome: Callable[[Rule], int | str]
+    source_medium: ColumnOrName, rules: Sequence[Rule], field: str, default: str | None = None
 ) -> Column:
+    if len(rules) > _COMPILED_RULES:
+        listed = [asdict(r) | {"terms": [term.lower() for term in r.terms if term]} for r in rules]
+        winner = first_matching(source_medium, json_literal(listed, _RULE_LIST))
+        return F.coalesce(winner[field], F.lit(default))
     filled = fill_not_set(source_medium)
     choice = F.when(F.lit(False), None)
     for rule in rules:
-        choice = choice.when(rule.matches(filled), outcome(rule))
-    return choice
+        choice = choice.when(rule.matches(filled), getattr(rule, field))
+    return choice.otherwise(default)

@@ -1,94 +1,151 @@
-"""How much revenue CRM campaigns add to what similar visitors spend anyway.
+"""How much revenue CRM campaigns add to what comparable visitors spend anyway.
 
-The estimate is by coarsened exact matching (Iacus, King and Porro, 2012). A *case* is a visitor's
-first session in a calendar month. It is *exposed* if that session came through CRM, and its
-outcome is the visitor's revenue, on any channel, over the following days. Exposed cases are
-compared with the others of the same stratum: same month, property, device and login state, and a
-like record of earlier sessions and purchases. Nothing after a case's start affects its stratum.
+Both estimates compare *exposed* cases with the *controls* of the same stratum. `holdout_lift` uses
+the visitors that tested sends held out at random. `crm_lift` covers every campaign from the events
+alone, by coarsened exact matching (Iacus, King and Porro, 2012); it is observational, so intent that
+leaves no trace in the events can still bias it.
 
-This is observational. Intent that leaves no trace in the events can still bias it, which only a
-randomized holdout rules out.
+A visitor may make many cases, which are not independent. So the intervals come from the spread
+between random groups of visitors, not between cases.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.dates import month_start
+from channelmill.functions.dates import (
+    DateLike,
+    micros_between,
+    microseconds,
+    month_start,
+    resolve_date,
+)
 from channelmill.functions.numbers import ratio
 from channelmill.functions.text import ALL
 from channelmill.operators.sessions import session_table
-from channelmill.operators.traffic import filter_date_range
+from channelmill.skew.joins import join_spread
 from channelmill.sources.scratch import stage
 
-_Z_95 = 1.96
+_GROUPS = 100
+# Student's t for a two-sided 95% interval, with one degree of freedom fewer than there are groups.
+_T_95 = 1.984
 
 
 def crm_lift(
-    hits: DataFrame, start: date, end: date, outcome_days: int = 14, history_days: int = 56
+    hits: DataFrame,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+    outcome_days: int = 14,
+    history_days: int = 56,
 ) -> DataFrame:
     """The added revenue per CRM campaign and in total, with a 95% confidence interval.
 
-    It covers the cases from `start` whose outcome period is over by `end`. Exposed cases without
-    a comparable one count in `exposed_cases` only; without any, the estimates are null.
+    A case is a day on which a visitor has sessions, from `start` to `end` or else on any day. It is
+    exposed if any of them came through CRM, and is shared among the campaigns of those sessions.
+    Its outcome is the visitor's revenue on any channel over `outcome_days`, cut short by their next
+    exposure or the end of the data, so no purchase is credited twice.
+
+    Its controls have no exposure in the `outcome_days` before, nor over a period of the same
+    length. They share its month, property, device, login state and number of sessions, and have a
+    like record before. Exposed cases without a control count in `exposed_cases` only; without any,
+    the estimates are null.
     """
-    cases = _cases(hits, outcome_days, history_days)
-    cases = filter_date_range(cases, start, end - timedelta(days=outcome_days - 1), "day")
-    outcome = F.col("outcome").cast("double")
-    cells = stage(
-        cases.groupBy("stratum", "campaign").agg(
-            F.count("*").alias("cases"),
-            F.sum("outcome").cast("double").alias("total"),
-            F.sum(outcome * outcome).alias("squares"),
-        ),
-        "lift-cells",
+    spark, visitor_day = hits.sparkSession, ["visitor_id", "day"]
+    signed = hits.withColumn("signed_in", F.col("account_id").isNotNull())
+    sessions = session_table(signed, ["device", "signed_in", "campaign"]).drop("hit_count")
+    sessions = sessions.where(F.col("visitor_id").isNotNull())
+    sessions = stage(sessions.withColumnRenamed("session_date", "day"), "sessions")
+    days = _visitor_days(sessions, outcome_days, history_days)
+    if start:
+        days = days.where(F.col("day") >= resolve_date(spark, start))
+    if end:
+        days = days.where(F.col("day") <= resolve_date(spark, end))
+    days = stage(days, "visitor-days")
+
+    exposures = sessions.where(_is_crm()).groupBy(*visitor_day, "campaign").count()
+    exposed = days.join(exposures, visitor_day).withColumns(
+        {"share": F.col("count") / F.col("exposures"), "period": F.col("clear_days")}
     )
-    sums = ("cases", "total", "squares")
-    controls = cells.where(F.col("campaign").isNull()).select(
-        "stratum", *(F.col(name).alias(f"control_{name}") for name in sums)
+    periods = F.explode(F.sequence(F.lit(1), "clear_days"))
+    controls = days.where("is_untouched").withColumn("period", periods)
+    cases = exposed.unionByName(controls.withColumn("share", F.lit(1.0)), allowMissingColumns=True)
+    in_period = F.filter("ahead", lambda later: F.datediff(later["day"], "day") < F.col("period"))
+    outcome = F.aggregate(in_period, F.lit(0.0), lambda total, later: total + later["revenue"])
+    cases = cases.withColumns({"stratum": F.struct("stratum", "period"), "outcome": outcome})
+    return _estimate(cases)
+
+
+def holdout_lift(
+    assignments: DataFrame, hits: DataFrame, within: timedelta = timedelta(days=14)
+) -> DataFrame:
+    """The revenue that each tested campaign added over its holdout, and the total, as `crm_lift`.
+
+    A case is a matched visitor in a send, on the side of their first entry there. Its outcome is
+    their revenue from the send until `within` later, and its stratum is the send and the segment,
+    within which the holdout was drawn.
+    """
+    entry = ["visitor_id", "campaign", "assigned_at"]
+    first = F.min_by(F.struct("segment", "is_holdout"), "assignment_id").alias("first")
+    audience = assignments.where(F.col("visitor_id").isNotNull()).groupBy(*entry).agg(first)
+    audience = stage(audience.select(*entry, "first.*"), "audience")
+    purchases = hits.where("is_purchase").select("hit_id", "visitor_id", "event_ts", "amount")
+    purchases = stage(purchases.dropna().distinct(), "purchases")
+    spent = (
+        join_spread(audience.select(*entry), purchases, ["visitor_id"])
+        .where(micros_between("assigned_at", "event_ts").between(0, microseconds(within) - 1))
+        .groupBy(*entry)
+        .agg(F.sum("amount").cast("double").alias("outcome"))
     )
-    exposed = (
-        cells.where(F.col("campaign").isNotNull())
-        .groupingSets([["stratum", "campaign"], ["stratum"]], "stratum", "campaign")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+    cases = audience.join(spent, entry, "left").select(
+        "visitor_id",
+        F.struct("campaign", "assigned_at", "segment").alias("stratum"),
+        F.when(~F.col("is_holdout"), F.col("campaign")).alias("campaign"),
+        F.lit(1.0).alias("share"),
+        F.zeroifnull("outcome").alias("outcome"),
     )
-    return _estimate(exposed.join(controls, "stratum", "left"))
+    return _estimate(cases)
 
 
-def _cases(hits: DataFrame, outcome_days: int, history_days: int) -> DataFrame:
-    """Each case's day, stratum, outcome and, if it is exposed, campaign."""
-    signed = hits.withColumn("signed_in", F.col("account_id").isNotNull())
+def _is_crm() -> Column:
+    return F.col("channel_group") == "CRM"
+
+
+def _visitor_days(sessions: DataFrame, outcome_days: int, history_days: int) -> DataFrame:
+    """Each case's stratum, the revenue `ahead`, and the `clear_days` until the next exposure."""
     context = ("property_id", "device", "signed_in")
-    opening = F.struct("started_at", "session_id", *context, "channel_group", "campaign")
     # With one row per visitor and day, the calendar bounds the windows below.
-    days = (
-        session_table(signed, ["device", "signed_in", "campaign"])
-        .where(F.col("visitor_id").isNotNull())
-        .groupBy("visitor_id", F.col("session_date").alias("day"))
-        .agg(
-            F.min(opening).alias("opening"),
-            F.count("*").alias("sessions"),
-            F.sum("transactions").alias("transactions"),
-            F.sum("revenue").alias("revenue"),
-        )
+    days = sessions.groupBy("visitor_id", "day").agg(
+        F.min(F.struct("started_at", "session_id", *context)).alias("opening"),
+        F.count("*").alias("sessions"),
+        F.count_if(_is_crm()).alias("exposures"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("revenue").cast("double").alias("revenue"),
     )
-    by_day = Window.partitionBy("visitor_id").orderBy(F.unix_date("day"))
+    visitor = Window.partitionBy("visitor_id")
+    by_day = visitor.orderBy(F.unix_date("day"))
+    later = visitor.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     before = by_day.rangeBetween(-history_days, -1)
-    month = month_start("day")
     stratum = F.struct(
-        month.alias("month"),
+        month_start("day").alias("month"),
         *(F.col("opening")[name].alias(name) for name in context),
+        F.least("sessions", F.lit(3)).alias("sessions_that_day"),
         *(_magnitude(F.sum(n).over(before)).alias(n) for n in ("sessions", "transactions")),
     )
-    is_exposed = F.col("opening.channel_group") == "CRM"
+    next_exposure = F.min(F.when(F.col("exposures") > 0, F.col("day"))).over(later)
+    past_the_data = F.lit(sessions.agg(F.max("day") + 1).first()[0])
+    clear_until = F.least(F.col("day") + outcome_days, next_exposure, past_the_data)
+    recent_exposures = F.sum("exposures").over(by_day.rangeBetween(1 - outcome_days, 0))
+    ahead = F.collect_list(F.struct("day", "revenue"))
     return days.select(
+        "visitor_id",
         "day",
+        "exposures",
         stratum.alias("stratum"),
-        F.when(is_exposed, F.col("opening.campaign")).alias("campaign"),
-        F.sum("revenue").over(by_day.rangeBetween(0, outcome_days - 1)).alias("outcome"),
-        (~F.lag(month).over(by_day).eqNullSafe(month)).alias("opens_month"),
-    ).where("opens_month")
+        (recent_exposures == 0).alias("is_untouched"),
+        F.datediff(clear_until, "day").alias("clear_days"),
+        ahead.over(by_day.rangeBetween(0, outcome_days - 1)).alias("ahead"),
+    )
 
 
 def _magnitude(count: Column) -> Column:
@@ -96,36 +153,62 @@ def _magnitude(count: Column) -> Column:
     return F.floor(F.log2(F.zeroifnull(count) + 1.5))
 
 
-def _estimate(strata: DataFrame) -> DataFrame:
-    cases, control_cases = F.col("cases"), F.col("control_cases")
-    matched = control_cases.isNotNull()
-    control_weight = cases / control_cases
-    variance = _variance_of_total("") + control_weight**2 * _variance_of_total("control_")
-    totals = strata.groupBy("campaign").agg(
-        F.sum(cases).alias("exposed_cases"),
-        F.sum(F.when(matched, cases).otherwise(0)).alias("matched_cases"),
-        F.sum(F.when(matched, F.col("total"))).alias("observed_revenue"),
-        F.sum(control_weight * F.col("control_total")).alias("expected_revenue"),
-        F.sqrt(F.sum(variance)).alias("standard_error"),
+def _estimate(cases: DataFrame) -> DataFrame:
+    """From each case's `visitor_id`, `stratum`, `share`, `outcome` and, if exposed, `campaign`."""
+    group = F.pmod(F.xxhash64("visitor_id"), F.lit(_GROUPS)).alias("group")
+    sums = F.sum("share").alias("cases"), F.sum(F.col("share") * F.col("outcome")).alias("total")
+    cells = stage(cases.groupBy("stratum", "campaign", group).agg(*sums), "lift-cells")
+    controls = cells.where(F.col("campaign").isNull()).drop("campaign")
+    baselines = controls.groupBy("stratum").agg(
+        F.sum("cases").alias("controls"), (F.sum("total") / F.sum("cases")).alias("baseline")
     )
-    added = F.col("observed_revenue") - F.col("expected_revenue")
-    margin = _Z_95 * F.col("standard_error")
-    return totals.select(
-        F.col("campaign").isNull().alias("is_total"),
-        F.coalesce("campaign", F.lit(ALL)).alias("campaign"),
-        "exposed_cases",
-        "matched_cases",
-        "observed_revenue",
-        "expected_revenue",
-        added.alias("added_revenue"),
-        (added - margin).alias("added_revenue_low"),
-        (added + margin).alias("added_revenue_high"),
-        ratio(added, "expected_revenue").alias("relative_lift"),
+    # From here on, a null campaign stands for all of them.
+    exposed = (
+        cells.where(F.col("campaign").isNotNull())
+        .withColumn("campaign", F.explode(F.array("campaign", F.lit(None))))
+        .join(baselines, "stratum", "left")
     )
+    count, matched = F.col("cases"), F.col("baseline").isNotNull()
+    own_parts = exposed.select(
+        "campaign",
+        "group",
+        count.alias("exposed_cases"),
+        F.when(matched, count).otherwise(0).alias("matched_cases"),
+        F.when(matched, F.col("total")).alias("observed_revenue"),
+        (count * F.col("baseline")).alias("expected_revenue"),
+    )
+    pull = F.col("standing_for") / F.col("controls") * (F.col("total") - count * F.col("baseline"))
+    control_parts = (
+        exposed.groupBy("stratum", "campaign", "controls", "baseline")
+        .agg(F.sum("cases").alias("standing_for"))
+        .join(controls, "stratum")
+        .select("campaign", "group", pull.alias("pull_on_baselines"))
+    )
+    return _with_intervals(own_parts.unionByName(control_parts, allowMissingColumns=True))
 
 
-def _variance_of_total(side: str) -> Column:
-    """A cell's sample variance times its size. A lone outcome's square is a cautious stand-in."""
-    cases, total, squares = (F.col(side + name) for name in ("cases", "total", "squares"))
-    spread = F.greatest(cases * squares - total * total, F.lit(0.0))
-    return F.when(cases > 1, spread / (cases - 1)).otherwise(squares)
+def _with_intervals(parts: DataFrame) -> DataFrame:
+    """Sum the parts up per campaign, and take the error from each group's influence on the sum."""
+    figures = ("exposed_cases", "matched_cases", "observed_revenue", "expected_revenue")
+    sums = [F.sum(name).alias(name) for name in figures]
+    added = F.col("observed_revenue") - F.col("expected_revenue")
+    campaign = Window.partitionBy("campaign")
+    per_case = ratio(F.sum(added).over(campaign), F.sum("matched_cases").over(campaign))
+    influence = F.zeroifnull(added) - F.zeroifnull("pull") - F.col("matched_cases") * per_case
+    margin = _T_95 * F.sqrt(F.sum(F.col("influence") ** 2) * _GROUPS / (_GROUPS - 1))
+    return (
+        parts.groupBy("campaign", "group")
+        .agg(*sums, F.sum("pull_on_baselines").alias("pull"))
+        .withColumn("influence", influence)
+        .groupBy("campaign")
+        .agg(*sums, margin.alias("margin"))
+        .select(
+            F.col("campaign").isNull().alias("is_total"),
+            F.coalesce("campaign", F.lit(ALL)).alias("campaign"),
+            *figures,
+            added.alias("added_revenue"),
+            (added - F.col("margin")).alias("added_revenue_low"),
+            (added + F.col("margin")).alias("added_revenue_high"),
+            ratio(added, "expected_revenue").alias("relative_lift"),
+        )
+    )

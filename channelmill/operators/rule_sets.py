@@ -1,16 +1,24 @@
 """Classifying source/medium values, by the standard rules or by rule sets kept in a table."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.functions.channels import DEFAULT_RULES, Rule, channel_group, winning_rule
+from channelmill.functions.channels import (
+    DEFAULT_CHANNEL,
+    DEFAULT_RULES,
+    Rule,
+    channel_group,
+    first_matching,
+    usable_terms,
+    winning_rule,
+)
 from channelmill.functions.text import MATCH_MODES, fill_not_set
+from channelmill.sources.scratch import stage
 
-MAX_RULES = 10_000
-
-RuleSets = Mapping[str, Sequence[Rule]]
+BYTES_PER_PASS = 8 << 20
 
 
 def classify_sources(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -24,32 +32,45 @@ def classify_sources(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     )
 
 
-def load_rule_sets(channel_rules: DataFrame) -> dict[str, list[Rule]]:
-    """Read a rules table into ordered rule lists, which any job takes in place of the standard.
+def load_rule_set(channel_rules: DataFrame, name: str) -> list[Rule]:
+    """One rule set as an ordered list, which any job takes in place of the standard rules.
 
-    Rules are configuration that becomes part of the plan, so an oversized table is refused.
     A rule with an unknown match mode is switched off.
     """
-    stored = channel_rules.orderBy("priority", "rule_id").take(MAX_RULES + 1)
-    if len(stored) > MAX_RULES:
-        raise ValueError(f"a rules table may hold at most {MAX_RULES} rules")
-    rule_sets = {row.rule_set: [] for row in stored}
-    for row in stored:
-        if row.match_mode in MATCH_MODES:
-            rule = Rule(row.rule_id, row.match_mode, tuple(row.terms or ()), row.channel)
-            rule_sets[row.rule_set].append(rule)
-    return rule_sets
-
-
-def apply_rule_sets(sources: DataFrame, rule_sets: RuleSets) -> DataFrame:
-    """Repeat each row once per rule set, with the `rule_id` and `channel_group` that it gives."""
-    verdicts = [
-        F.struct(
-            F.lit(name),
-            winning_rule("source_medium", rules).cast("bigint"),
-            channel_group("source_medium", rules),
-        )
-        for name, rules in rule_sets.items()
+    stored = channel_rules.where(F.col("rule_set") == name).orderBy("priority", "rule_id").collect()
+    if not stored:
+        raise ValueError(f"there is no rule set {name!r}")
+    return [
+        Rule(row.rule_id, row.match_mode, tuple(row.terms or ()), row.channel)
+        for row in stored
+        if row.match_mode in MATCH_MODES
     ]
-    shape = "array<struct<rule_set: string, rule_id: bigint, channel_group: string>>"
-    return sources.select("*", F.inline(F.array(*verdicts).cast(shape)))
+
+
+def apply_rule_sets(
+    sources: DataFrame, channel_rules: DataFrame, bytes_per_pass: int = BYTES_PER_PASS
+) -> DataFrame:
+    """Repeat each row once per rule set, with the `rule_id` and `channel_group` that it gives.
+
+    The rules stay data: each set is broadcast as one ordered array, so the plan does not grow with
+    them. A table of over `bytes_per_pass` is applied in several passes, each with its own share of
+    the rules, that keep the best match so far.
+    """
+    fields = F.col("match_mode").alias("mode"), usable_terms("terms").alias("terms"), "channel"
+    rules = channel_rules.select("rule_set", F.struct("priority", "rule_id", *fields).alias("rule"))
+    size = F.sum(F.octet_length(F.to_json("rule")))
+    passes = math.ceil((rules.agg(size).first()[0] or 1) / bytes_per_pass)
+
+    rows = sources.withColumn("rule_set", rules.agg(F.collect_set("rule_set")).scalar())
+    rows = rows.withColumn("rule_set", F.explode("rule_set")).withColumn("winner", F.lit(None))
+    for number in range(passes):
+        share = rules.where(F.pmod(F.xxhash64("rule.rule_id"), F.lit(passes)) == number)
+        lists = share.groupBy("rule_set").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+        rows = (
+            (stage(rows, "classified") if number else rows)
+            .join(F.broadcast(lists), "rule_set", "left")
+            .withColumn("winner", F.least("winner", first_matching("source_medium", "rules")))
+            .drop("rules")
+        )
+    channel = F.coalesce("winner.channel", F.lit(DEFAULT_CHANNEL)).alias("channel_group")
+    return rows.select(*sources.columns, "rule_set", "winner.rule_id", channel)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.analytics import rule_audits
 from channelmill.functions.text import fill_not_set
-from channelmill.operators.rule_sets import apply_rule_sets, classify_sources, load_rule_sets
+from channelmill.operators.rule_sets import apply_rule_sets, classify_sources
 from channelmill.operators.source_recovery import recover_sources
 from channelmill.plans import sql_parts as sql
 from channelmill.plans.inputs import read_facts, read_tables
@@ -48,7 +48,7 @@ def classify_with_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source/medium's channel under every rule set in the rules table."""
     rows, rules = read_tables(spark, data_dir, "report_rows", "channel_rules")
     sources = rows.select(fill_not_set("source_medium").alias("source_medium")).distinct()
-    classified = apply_rule_sets(sources, load_rule_sets(rules))
+    classified = apply_rule_sets(sources, rules)
     return classified.select("rule_set", "source_medium", "rule_id", "channel_group")
 
 
@@ -87,8 +87,8 @@ GROUP BY ALL
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much traffic and revenue each draft rule set would move between channels."""
-    rule_sets = load_rule_sets(read_table(spark, data_dir, "channel_rules"))
-    return rule_audits.change_impact(read_facts(spark, data_dir), rule_sets)
+    rules = read_table(spark, data_dir, "channel_rules")
+    return rule_audits.change_impact(read_facts(spark, data_dir), rules)
 
 
 RULE_CHANGE_IMPACT_SQL = f"""

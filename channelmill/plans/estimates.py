@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from channelmill.analytics import sketches
 from channelmill.models import channel_labels, forecast, lift, purchase
 from channelmill.operators.sessions import session_starts
-from channelmill.plans.inputs import FIRST_DAY, LAST_DAY, read_tables
+from channelmill.plans.inputs import FIRST_DAY, read_tables
 from channelmill.sources.scratch import scratch_path, stage
 from channelmill.sources.tables import read_table, replace_table
 
@@ -48,16 +48,29 @@ def predict_session_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase.score_sessions(read_table(spark, data_dir, "hits"), date(2025, 5, 1))
 
 
-def forecast_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the period's last two weeks from the days before, and report the errors."""
+def forecast_channel_sessions(
+    spark: SparkSession, data_dir: str, errors_path: str | None = None
+) -> DataFrame:
+    """Forecast the period's last two weeks from the days before, and report the errors.
+
+    They are logged, and stored at `errors_path` or else in a scratch table.
+    """
     daily = forecast.daily_sessions(session_starts(read_table(spark, data_dir, "hits")))
     predicted = forecast.forecast_sessions(stage(daily, "daily"), FIRST_DAY, date(2025, 6, 16))
-    stored = replace_table(predicted, scratch_path(spark, "forecast"))
-    errors = replace_table(forecast.forecast_errors(stored), scratch_path(spark, "forecast-errors"))
+    stored = stage(predicted, "forecast")
+    errors_path = errors_path or scratch_path(spark, "forecast-errors")
+    errors = replace_table(forecast.forecast_errors(stored), errors_path)
     log.info("of %d sessions, the forecast misses %.1f and the baseline %d", *errors.first())
     return stored.drop("baseline_sessions")
 
 
-def estimate_crm_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_crm_lift(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The revenue that CRM campaigns add beyond what similar visitors buy anyway."""
-    return lift.crm_lift(read_table(spark, data_dir, "hits"), FIRST_DAY, LAST_DAY)
+    return lift.crm_lift(read_table(spark, data_dir, "hits"), start, end)
+
+
+def measure_crm_holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that tested CRM sends add over their randomly held-out visitors."""
+    return lift.holdout_lift(*read_tables(spark, data_dir, "crm_assignments", "hits"))

@@ -49,11 +49,13 @@ FROM (
 """
 
 
-def export_dashboard_from_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_dashboard_from_hits(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """Export the reporting period straight from raw events, and read the CSV back."""
     hits_path, output = table_path(data_dir, "hits"), scratch_path(spark, "dashboard")
     registry = read_table(spark, data_dir, "registry")
-    dashboard.export_from_hits(spark, hits_path, registry, output, FIRST_DAY, LAST_DAY)
+    dashboard.export_from_hits(spark, hits_path, registry, output, start, end)
     return read_report_csv(spark, output, _NUMERIC_METRICS)
 
 
@@ -134,10 +136,12 @@ GROUP BY ALL
 """
 
 
-def fill_failed_properties_from_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_failed_properties_from_hits(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """The channel report from pages where the extraction finished, else from raw events."""
     tables = read_tables(spark, data_dir, "report_pages", "hits", "registry")
-    return report_with_fallback(*tables, FIRST_DAY, LAST_DAY)
+    return report_with_fallback(*tables, start, end)
 
 
 FILL_FAILED_PROPERTIES_FROM_HITS_SQL = f"""

@@ -5,7 +5,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmill.jobs import fact_load, ingest, resumable_load
+from channelmill.analytics import customers
+from channelmill.jobs import clean_hits, fact_load, ingest, resumable_load
 from channelmill.jobs.daily_report import DailyReport
 from channelmill.jobs.restated_report import RestatedReport
 from channelmill.operators.restatements import version_history
@@ -125,3 +126,54 @@ FROM changes
 WINDOW in_order AS (
     PARTITION BY property_id, raw_date, source_medium, campaign ORDER BY extracted_at)
 """
+
+
+def load_clean_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hits without redeliveries, crawlers, wrong clocks and placeholder visitors."""
+    path = scratch_path(spark, "clean-hits")
+    clean_hits.load_clean_hits(read_table(spark, data_dir, "hits"), path)
+    return clean_hits.stored_hits(spark, path)
+
+
+LOAD_CLEAN_HITS_SQL = """
+WITH crawlers AS (
+    SELECT property_id, session_id FROM hits WHERE session_id IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT hit_id) > 100 AND NOT bool_or(is_purchase)),
+placeholders AS (
+    SELECT visitor_id, true AS is_placeholder FROM hits
+    GROUP BY visitor_id HAVING count(DISTINCT account_id) > 20),
+judged AS (
+    SELECT DISTINCT hits.*,
+        epoch_us(received_ts) - epoch_us(event_ts) NOT BETWEEN -300000000 AND 2592000000000
+            AS clock_mended,
+        is_placeholder IS NOT NULL AS visitor_cleared
+    FROM hits ANTI JOIN crawlers USING (property_id, session_id)
+    LEFT JOIN placeholders USING (visitor_id))
+SELECT * REPLACE (
+    if(clock_mended, make_timestamp(epoch_us(received_ts) - 10800000000)::DATE, event_date)
+        AS event_date,
+    if(clock_mended, received_ts, event_ts) AS event_ts,
+    if(visitor_cleared, NULL, visitor_id) AS visitor_id)
+FROM judged
+"""
+
+
+def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each customer's first channel, totals and recency, frequency and value scores."""
+    scored = customers.score_customers(read_table(spark, data_dir, "hits"))
+    return replace_table(scored, scratch_path(spark, "customers"))
+
+
+SCORE_CUSTOMERS_SQL = f"""
+WITH {sql.UNIQUE_HITS},
+buyers AS (
+    SELECT account_id, first(channel_group ORDER BY event_ts, hit_id) AS first_channel,
+        max(event_date) AS last_date, {sql.PURCHASE_TOTALS},
+        coalesce(sum(amount) FILTER (channel_group = 'CRM'), 0)::DECIMAL(28,2) AS crm_revenue
+    FROM unique_hits WHERE is_purchase AND account_id IS NOT NULL GROUP BY account_id)
+SELECT *,
+    (1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER ())::INT AS recency_score,
+    least(transactions, 5)::INT AS frequency_score,
+    (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INT AS value_score
+FROM buyers
+"""

@@ -1,6 +1,6 @@
 """Checks on the data behind the dashboard."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,12 @@ from channelmill.sources.tables import read_table
 _EACH_DAY = "unnest(generate_series(DATE '2025-01-01', DATE '2025-06-30', INTERVAL 1 DAY))::DATE"
 
 
-def reconcile_report_with_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_report_with_hits(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """The service's figures beside those from raw events, per property, day and channel."""
     hits, registry = read_tables(spark, data_dir, "hits", "registry")
-    return quality.reconcile(read_facts(spark, data_dir), hits, registry, FIRST_DAY, LAST_DAY)
+    return quality.reconcile(read_facts(spark, data_dir), hits, registry, start, end)
 
 
 RECONCILE_REPORT_WITH_HITS_SQL = f"""
@@ -38,10 +40,12 @@ WHERE report_date {sql.IN_PERIOD}
 """
 
 
-def missing_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_report_days(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """The stretches of days for which a registered property has no usable data."""
     registry = read_table(spark, data_dir, "registry")
-    return quality.missing_days(read_facts(spark, data_dir), registry, FIRST_DAY, LAST_DAY)
+    return quality.missing_days(read_facts(spark, data_dir), registry, start, end)
 
 
 MISSING_REPORT_DAYS_SQL = f"""
@@ -93,10 +97,12 @@ QUALIFY row_number() OVER later = 1 AND extra_transactions > 0
 """
 
 
-def channel_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_anomaly_days(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """Days on which a property's channel spiked or collapsed, once four weeks are known."""
-    first_examined = FIRST_DAY + timedelta(weeks=4)
-    return quality.anomaly_days(read_facts(spark, data_dir), first_examined, LAST_DAY)
+    first_examined = start + timedelta(weeks=4)
+    return quality.anomaly_days(read_facts(spark, data_dir), first_examined, end)
 
 
 CHANNEL_ANOMALY_DAYS_SQL = f"""

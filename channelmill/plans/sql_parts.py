@@ -98,14 +98,20 @@ HIT_METRICS = f"count(DISTINCT session_id) AS sessions, {PURCHASE_TOTALS}"
 
 UNIQUE_HITS = f"unique_hits AS (SELECT DISTINCT *, {channel_of()} AS channel_group FROM hits)"
 
-DAILY_TRAFFIC = f"""{UNIQUE_HITS},
+
+def daily_traffic(days: str) -> str:
+    """The registered properties' daily report rows, for the days that meet a condition."""
+    return f"""{UNIQUE_HITS},
 daily_traffic AS (
     SELECT property_id, strftime(event_date, '%Y%m%d') AS raw_date, source_medium, campaign,
         {HIT_METRICS}
     FROM unique_hits SEMI JOIN registry USING (property_id)
-    WHERE event_date {IN_PERIOD}
+    WHERE event_date {days}
     GROUP BY ALL)"""
 
+
+DAILY_TRAFFIC = daily_traffic(IN_PERIOD)
+
 SESSIONS_SUM = "sum(sessions)::BIGINT AS sessions"
 REVENUE_SUM = "sum(revenue)::DECIMAL(28,6) AS revenue"
 FACT_SUMS = f"{SESSIONS_SUM}, sum(transactions)::BIGINT AS transactions, {REVENUE_SUM}"

@@ -1,9 +1,12 @@
 """Each step of the export by itself, over a whole table, to trace a figure back to its cause."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.functions import channels, dates, numbers, text
+from channelmill.functions.dates import TODAY, DateLike
 from channelmill.operators import extraction, pages, properties, report_rows, traffic
 from channelmill.plans import sql_parts as sql
 from channelmill.plans.inputs import FIRST_DAY, LAST_DAY, read_tables
@@ -97,10 +100,12 @@ def select_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 SELECT_PROPERTIES_SQL = f"SELECT {', '.join(_HIT)} FROM hits SEMI JOIN registry USING (property_id)"
 
 
-def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_date_range(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """The delivered hits of the reporting period."""
     hits = read_table(spark, data_dir, "hits").select(*_HIT)
-    return traffic.filter_date_range(hits, FIRST_DAY, LAST_DAY)
+    return traffic.filter_date_range(hits, start, end)
 
 
 FILTER_DATE_RANGE_SQL = f"SELECT {', '.join(_HIT)} FROM hits WHERE event_date {sql.IN_PERIOD}"
@@ -246,15 +251,17 @@ FROM report_rows JOIN registry USING (property_id)
 """
 
 
-def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_report(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: DateLike = TODAY
+) -> DataFrame:
     """Daily sessions, transactions and revenue by source, campaign and channel, from raw events."""
     hits, registry = read_tables(spark, data_dir, "hits", "registry")
-    daily = traffic.daily_report_rows(hits, registry, FIRST_DAY, LAST_DAY)
+    daily = traffic.daily_report_rows(hits, registry, start, end)
     return report_rows.channel_report(daily, registry)
 
 
 CHANNEL_REPORT_SQL = f"""
-WITH {sql.DAILY_TRAFFIC}
+WITH {sql.daily_traffic("BETWEEN DATE '2025-01-01' AND current_date")}
 SELECT {sql.REPORT_COLUMNS} FROM daily_traffic JOIN registry USING (property_id)
 WHERE sessions > 0 OR revenue > 0
 """

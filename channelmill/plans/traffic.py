@@ -1,5 +1,7 @@
 """Report requests answered from raw events."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,13 @@ from channelmill.sources.scratch import stage
 from channelmill.sources.tables import read_table
 
 
-def traffic_report_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_report_by_dimensions(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """The registered properties' traffic by week, device and campaign."""
     hits, registry = read_tables(spark, data_dir, "hits", "registry")
     filled = [fill_not_set(name).alias(name) for name in ("device", "campaign")]
-    return traffic.request_report(hits, registry, FIRST_DAY, LAST_DAY, ["week_start", *filled])
+    return traffic.request_report(hits, registry, start, end, ["week_start", *filled])
 
 
 TRAFFIC_REPORT_BY_DIMENSIONS_SQL = f"""
@@ -30,10 +34,12 @@ GROUP BY ALL
 """
 
 
-def traffic_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_report_slice(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """The page of the daily report that starts at offset 100, best rows first."""
     best_first = [-F.col("revenue"), -F.col("sessions"), "property_id", *DIMENSIONS]
-    return traffic.report_page(_daily_report(spark, data_dir), best_first, offset=100)
+    return traffic.report_page(_daily_report(spark, data_dir, start, end), best_first, offset=100)
 
 
 TRAFFIC_REPORT_SLICE_SQL = f"""
@@ -45,9 +51,11 @@ ORDER BY row_pos LIMIT 100000 OFFSET 100
 """
 
 
-def paginate_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def paginate_traffic_report(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """Each property's daily report, cut into stable pages."""
-    return traffic.paginate_report(_daily_report(spark, data_dir))
+    return traffic.paginate_report(_daily_report(spark, data_dir, start, end))
 
 
 PAGINATE_TRAFFIC_REPORT_SQL = f"""
@@ -80,6 +88,6 @@ GROUP BY property_id, grain, period_start, ROLLUP (graded.channel_group)
 """
 
 
-def _daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily_report(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     hits, registry = read_tables(spark, data_dir, "hits", "registry")
-    return stage(traffic.daily_report_rows(hits, registry, FIRST_DAY, LAST_DAY), "report")
+    return stage(traffic.daily_report_rows(hits, registry, start, end), "report")

@@ -41,6 +41,11 @@ CHANNEL_RULES = """
     channel string
 """
 
+CRM_ASSIGNMENTS = """
+    assignment_id bigint, campaign string, assigned_at timestamp, segment string, visitor_id bigint,
+    is_holdout boolean
+"""
+
 BY_TABLE = {
     "registry": REGISTRY,
     "hits": HITS,
@@ -50,4 +55,5 @@ BY_TABLE = {
     "report_updates": REPORT_UPDATES,
     "source_labels": SOURCE_LABELS,
     "channel_rules": CHANNEL_RULES,
+    "crm_assignments": CRM_ASSIGNMENTS,
 }

@@ -141,6 +141,12 @@ def test_stream_until_caught_up(spark, run, tmp_path):
     assert rows_of(ChannelReportStream(spark, f"{tmp_path}/live").read(), "row_id") == [(7,)]
 
 
+def test_a_named_query_takes_a_period_if_it_covers_one(spark, run, tmp_path):
+    assert run("query channel_report @ --start 2025-03-06 --end 2025-03-06 --output @day") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/day"), "report_date") == [("2025-03-06",)]
+    assert run("query classify_channels @ --end today") == EXIT_FAILED
+
+
 def test_a_named_query_is_shown_or_stored(spark, run, tmp_path, capsys):
     assert run("query classify_channels @") == 0
     assert "search / cpc" in capsys.readouterr().out

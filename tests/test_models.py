@@ -110,7 +110,8 @@ def test_a_steady_weekly_pattern_goes_on_whatever_really_happens(spark):
     ]
 
 
-def test_lift_finds_a_planted_effect_that_a_plain_comparison_overstates(spark):
+@pytest.mark.parametrize("earlier_sessions", [0, 2])
+def test_lift_finds_a_planted_effect_that_a_plain_comparison_overstates(spark, earlier_sessions):
     random, hits = Random(3), []
     for visitor in range(6000):
         loyal = random.random() < 0.5
@@ -119,21 +120,61 @@ def test_lift_finds_a_planted_effect_that_a_plain_comparison_overstates(spark):
         spend = random.randrange(20) + 100 * loyal + 10 * (exposed and campaign == "works")
         ids = {"visitor_id": visitor, "account_id": visitor if loyal else None}
         source = {"source_medium": CRM if exposed else PAID, "campaign": campaign}
-        hits.append(hit(2 * visitor, session_id=2 * visitor, **source, **ids))
-        hits.append(hit(2 * visitor + 1, 3 * DAY, str(spend), session_id=2 * visitor + 1, **ids))
+        earlier = [(-2 * DAY, {}), (-60, {})][:earlier_sessions]
+        for minutes, columns in [*earlier, (0, source), (3 * DAY, {"buys": str(spend)})]:
+            hits.append(hit(len(hits), 160 * DAY + minutes, session_id=len(hits), **columns, **ids))
 
-    result = lift.crm_lift(frame(spark, schemas.HITS, hits), date(2025, 3, 1), date(2025, 3, 31))
-    rows = {row.campaign: row for row in result.collect()}
+    rows = {row.campaign: row for row in lift.crm_lift(frame(spark, schemas.HITS, hits)).collect()}
     planted = 10 * rows["works"].exposed_cases
     for campaign, truth in {"works": planted, "useless": 0, "(all)": planted}.items():
         assert rows[campaign].added_revenue_low < truth < rows[campaign].added_revenue_high
         assert rows[campaign].added_revenue_high - rows[campaign].added_revenue_low < planted / 5
 
 
-def test_lift_leaves_out_late_revenue_and_does_not_guess_for_unmatched_cases(spark):
-    def session(number, visitor, days=0, buys=None, **columns):
-        return hit(number, days * DAY, buys, session_id=number, visitor_id=visitor, **columns)
+def session(number, visitor, days=0, buys=None, **columns):
+    return hit(number, days * DAY, buys, session_id=number, visitor_id=visitor, **columns)
 
+
+def test_lift_counts_every_exposure_and_credits_each_purchase_once(spark):
+    hits = [
+        session(1, 1, 0, source_medium=CRM, campaign="first"),
+        session(2, 1, 1, "30"),
+        session(3, 1, 2, source_medium=CRM, campaign="second"),
+        session(4, 1, 2.1, "100", source_medium=CRM, campaign="third"),
+        *(session(5, 2, 0, "4"), session(6, 2, 1), session(7, 2, 2), session(8, 2, 2.1, "20")),
+        session(9, 3, 0, "999"),
+        session(10, 3, 1, source_medium=CRM, campaign="late", device="tablet"),
+    ]
+    result = lift.crm_lift(frame(spark, schemas.HITS, hits))
+    assert_same_rows(
+        rows_of(result, "campaign", "exposed_cases", "observed_revenue", "expected_revenue"),
+        [
+            ("(all)", 3.0, 130.0, 24.0),
+            ("first", 1.0, 30.0, 4.0),
+            ("second", 0.5, 50.0, 10.0),
+            ("third", 0.5, 50.0, 10.0),
+            ("late", 1.0, None, None),
+        ],
+    )
+
+
+def test_holdouts_are_compared_within_their_send_and_segment(spark):
+    sides = [("buyer", False), ("buyer", True), ("buyer", True), (None, False), (None, False)]
+    sides += [(None, True), ("subscriber", False)]
+    entries = [(n, "sale", NOON, segment, n, held) for n, (segment, held) in enumerate(sides, 1)]
+    entries += [entries[0], (8, "sale", NOON, "buyer", 1, True)]
+    entries += [(9, "sale", NOON, None, None, False)]
+    hits = [session(1, 1, 0, "100"), session(2, 2, 13.9, "60"), session(3, 4, 1, "7")] * 2
+    hits += [session(4, 3, 14, "999"), session(5, 6, -0.1, "999"), session(6, 7, 1, "999")]
+    tables = frame(spark, schemas.CRM_ASSIGNMENTS, entries), frame(spark, schemas.HITS, hits)
+    figures = ("campaign", "exposed_cases", "matched_cases", "expected_revenue", "added_revenue")
+    assert rows_of(lift.holdout_lift(*tables), *figures) == [
+        ("(all)", 4, 3, 30, 77),
+        ("sale", 4, 3, 30, 77),
+    ]
+
+
+def test_lift_leaves_out_late_revenue_and_does_not_guess_for_unmatched_cases(spark):
     hits = [
         session(1, 1, source_medium=CRM, campaign="matched"),
         session(2, 1, 13, "30"),
