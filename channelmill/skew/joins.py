@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import ColumnOrName
-from channelmill.skew.sizes import fits_broadcast, fits_one_task, shuffle_width
+from channelmill.skew.sizes import fits_broadcast, shuffle_width
 
 # A key with fewer rows than this is never worth splitting.
 _MIN_PART_ROWS = 1000
@@ -72,12 +72,7 @@ def with_group_totals(
     A total is a pair such as `(F.sum, "revenue")`. The function is applied twice, to salted
     parts of the group and then to their results, so it must be one like sum, min or max.
     """
-    if fits_one_task(rows):
-        group = Window.partitionBy(*keys)
-        return rows.withColumns(
-            {name: combine(value).over(group) for name, (combine, value) in totals.items()}
-        )
-    part, salts = [_GROUP, _SALT], 4 * shuffle_width(rows)
+    part, salts = [_GROUP, _SALT], shuffle_width(rows)
     salted = rows.withColumns({_GROUP: F.struct(*keys), _SALT: _salt_of(rows, salts)})
     parts = salted.groupBy(*part).agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
