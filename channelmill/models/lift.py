@@ -2,8 +2,8 @@
 
 Both estimates compare *exposed* cases with the *controls* of the same stratum. `holdout_lift` uses
 the visitors that tested sends held out at random. `crm_lift` covers every campaign from the events
-alone, by coarsened exact matching (Iacus, King and Porro, 2012); it is observational, so intent that
-leaves no trace in the events can still bias it.
+alone, by coarsened exact matching (Iacus, King and Porro, 2012); it is observational, so intent
+that leaves no trace in the events can still bias it.
 
 A visitor may make many cases, which are not independent. So the intervals come from the spread
 between random groups of visitors, not between cases.

@@ -1,4 +1,4 @@
-"""A table that a stream keeps by appending each batch's changes, and that is resolved on reading."""
+"""A table to which a stream appends each batch's changes, and that is resolved on reading."""
 
 import json
 import uuid

@@ -2,8 +2,8 @@
 
 A job writes a draft beside its target, which takes the target's place only once it is whole. The
 earlier output is not deleted: it moves to `.replaced` in the same parent folder, where it can be
-restored from, and stays until its owner expires it. Each output names its kind in a marker file, and
-only an output of the same kind may replace it.
+restored from, and stays until its owner expires it. Each output names its kind in a marker file,
+and only an output of the same kind may replace it.
 """
 
 import uuid

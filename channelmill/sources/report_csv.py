@@ -54,7 +54,7 @@ def write_report_csv(table: DataFrame, path: str, single_file: bool = False) ->
 
 
 def write_ordered_csv(table: DataFrame, path: str) -> DataFrame:
-    """Write the table as one file, and return its `record_no` and `record_text`; 0 is the header."""
+    """Write the table as one file. Returns each `record_no` and `record_text`; 0 is the header."""
     header = table.sparkSession.range(1).select(csv_record(*map(F.lit, table.columns))).first()[0]
     written = write_single_file(_records(table), path, header, RECORD_END)
     return written.toDF("record_no", "record_text")

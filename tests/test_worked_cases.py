@@ -168,8 +168,9 @@ def test_lateness_counts_whole_days(result):
 
 
 def test_a_redelivery_is_no_duplicate_purchase(result):
-    hits = [hit(3, 0, "7", transaction_id="a"), hit(2, 0, "5", transaction_id="a", source_medium=CRM)]
-    hits += [hit(1, 1, "1", transaction_id="a"), hit(4, 0, "9", transaction_id="a", property_id="p2")]
+    order = {"transaction_id": "a"}
+    hits = [hit(3, 0, "7", **order), hit(2, 0, "5", source_medium=CRM, **order)]
+    hits += [hit(1, 1, "1", **order), hit(4, 0, "9", property_id="p2", **order)]
     hits += [hit(5, 0, "9", transaction_id="b")] * 2
     hits += [hit(n, 0, "9", transaction_id="") for n in (6, 7)]
     assert result("duplicate_purchase_audit", hits=hits) == [("p1", "a", 2, day(3, 5), "CRM", 2, 8)]
@@ -214,8 +215,8 @@ def test_tied_rule_priorities_go_to_the_lower_id(result):
 def test_twenty_thousand_rules(spark, bytes_per_pass):
     rules = [(n, "big", -n, "any", [f"<{n}>"], f"c{n}") for n in range(20_000)]
     sources = frame(spark, "source_medium string", [("<0>",), ("<5> <19999> <77>",), ("<20000>",)])
-    classified = apply_rule_sets(sources, frame(spark, schemas.CHANNEL_RULES, rules), bytes_per_pass)
-    assert rows_of(classified, "rule_id", "channel_group") == [
+    table = frame(spark, schemas.CHANNEL_RULES, rules)
+    assert rows_of(apply_rule_sets(sources, table, bytes_per_pass), "rule_id", "channel_group") == [
         (None, "Others"),
         (0, "c0"),
         (19_999, "c19999"),
