@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 
 _UNSEEN = math.log(1e-7)
 _WHOLE_WORD = 0
+# Longer words are known by their n-grams alone, which bounds the model's size in bytes.
+_LONGEST_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,8 @@ def learn_languages(
     with workspace(documents.sparkSession) as keep:
         words = labelled.mapInArrow(_count_words, "lang string, feature string, count bigint")
         words = keep(_add_up(words.withColumn("n", F.lit(_WHOLE_WORD))), "words")
-        counts = words.union(keep(_add_up(_ngrams_of(words, longest_ngram)), "ngrams"))
+        ngrams = keep(_add_up(_ngrams_of(words, longest_ngram)), "ngrams")
+        counts = words.where(F.length("feature") <= _LONGEST_WORD).union(ngrams)
         sizes = words.groupBy("lang").agg(F.sum("count").alias("size"))
         ranked = sizes.orderBy(F.desc("size"), "lang").limit(max_features).toArrow()
         languages = ranked["lang"].to_pylist()
