@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by inner product, with an adaptive dimension scan.
 
-Vectors are filed in inverted lists by direction, and a query probes its nearest lists. Within a list
-the scan follows Gao and Long, "High-dimensional approximate nearest neighbor search: with reliable
-and efficient distance comparison operations" (2023). After a random rotation, the share of a squared
-distance that falls on the first d of D dimensions is Beta(d/2, (D-d)/2). So the dimensions are read
-one column block at a time, and a candidate is abandoned once its partial distance rejects the
-hypothesis that it could beat the query's k-th best. Survivors are scored on the original vectors.
+Vectors are filed in inverted lists by direction, and a query probes its nearest lists. Within a
+list the scan follows Gao and Long, "High-dimensional approximate nearest neighbor search: with
+reliable and efficient distance comparison operations" (2023). After a random rotation, the share of
+a squared distance that falls on the first d of D dimensions is Beta(d/2, (D-d)/2). So dimensions
+are read one column block at a time, and a candidate is abandoned once its partial distance rejects
+the hypothesis that it could beat the query's k-th best. Survivors are scored on the originals.
 
 How many lists to probe is not guessed: it is read from the true neighbours of a sample of queries.
 """
@@ -85,9 +85,9 @@ def search(
 
     Queries have the columns and the exclusions of `build_index`, and are never their own
     neighbour. The score is the inner product in double precision, and ties go to the smaller id.
-    Enough lists are probed to reach `recall` on a sample of `calibration_queries`; each test wrongly
-    abandons a true neighbour with probability `significance` at most. A query gets fewer than `k`
-    rows only if the index holds no more.
+    Enough lists are probed to reach `recall` on a sample of `calibration_queries`; each test
+    wrongly abandons a true neighbour with probability `significance` at most. A query gets fewer
+    than `k` rows only if the index holds no more.
 
     The nearest lists are scanned first. The k-th best from them is what the others must beat.
     """

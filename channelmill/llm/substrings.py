@@ -1,8 +1,8 @@
 """Removing repeated passages, found through difference-cover anchors.
 
 A difference cover modulo a period has, for any two positions, a shift below the period that moves
-both onto the cover. So if short anchors are hashed only at cover positions, two equal windows always
-hold an equal anchor at the same offset. That makes three steps:
+both onto the cover. So if short anchors are hashed only at cover positions, two equal windows
+always hold an equal anchor at the same offset. That makes three steps:
 
 1. Count the anchors. One that occurs alone vouches for nothing.
 2. Extend every other anchor to the windows around it, and find each window's first occurrence.

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "a\x00b \x00 \x00\x00",
-    "no break here\x1cnor\x85here",
-    "İstanbul Kelvin ǅ ß 😀 日本語 é",
+    "no\xa0break\u2003here\x1cnor\x85here",
+    "İstanbul \N{KELVIN SIGN}elvin ǅ ß 😀 日本語 e\N{COMBINING ACUTE ACCENT}",
     "1 2 3 ... !!!",
     "w" * 70_000,
 ]

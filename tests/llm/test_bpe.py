@@ -16,7 +16,8 @@ from channelmill.llm.queries import encode_and_decode
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents_of, sample_texts
 from tests.support import frame, rows_of
 
-FRAGMENTS = [*" \n\t'sStdm1²é!.\x1c\x85 　😀語", "  ", "ll", "re", "the", "<|endoftext|>", "<|"]
+CHARACTERS = " \n\t'sStdm1²é!.\x1c\x85\xa0\u3000😀語"
+FRAGMENTS = [*CHARACTERS, "  ", "ll", "re", "the", "<|endoftext|>", "<|"]
 
 
 def assert_as_library(vocabulary, tokenizer, texts):

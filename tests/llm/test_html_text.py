@@ -15,6 +15,7 @@ from tests.support import frame, rows_of
 BODY = "The river rose through the night and the town woke to water in every street. " * 3 + "End."
 OTHER = "A reader thinks that the council should have seen all of this coming years ago. " * 9
 MENU = "".join(f'<a href="/{n}">Section number {n}</a> | ' for n in range(12))
+MARKUP = '< > </ /> <! <![ <!-- --> <? & &# ; = " a li p td svg article x'.split()
 
 
 def extract(page):
@@ -88,7 +89,7 @@ def test_small_pages(page, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ /> <! <![ <!-- --> <? & &# ; = \" a li p td svg article x".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_raises(pieces):
     text = extract("".join(pieces))
     assert text == " ".join(text.split())
@@ -97,7 +98,7 @@ def test_no_markup_raises(pieces):
 def test_null_huge_and_repeated_pages_and_clashing_columns(spark):
     schema = "page_id bigint, html string, text int"
     deep = "<div><b>" * 20_000 + "deep"
-    rows = [(None, None, 0), (1, "<p>😀", 0), (1, "<p>😀", 0), (2, "<p>word" * 50_000, 0), (3, deep, 0)]
-    extracted = extract_main_text(frame(spark, schema, rows))
-    assert rows_of(extracted, "page_id", "n_chars") == [(None, 0), (1, 1), (1, 1), (2, 249_999), (3, 4)]
+    rows = [(None, None, 0), (1, "<p>😀"), (1, "<p>😀"), (2, "<p>word" * 50_000), (3, deep)]
+    lengths = rows_of(extract_main_text(frame(spark, schema, rows)), "page_id", "n_chars")
+    assert lengths == [(None, 0), (1, 1), (1, 1), (2, 249_999), (3, 4)]
     assert extract_main_text(frame(spark, schema, [])).collect() == []

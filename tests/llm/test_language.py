@@ -55,7 +55,7 @@ def test_the_score_is_the_posterior_of_the_word_frequencies(spark):
 
 
 def test_texts_without_letters_or_in_an_unknown_script(spark, model):
-    texts = [None, "", "12 + 3", "́", "日本語"]
+    texts = [None, "", "12 + 3", "\N{COMBINING ACUTE ACCENT}", "日本語"]
     assert predictions(spark, model, texts) == [("und", 0.0)] * 4 + [("en", 0.0)]
 
 

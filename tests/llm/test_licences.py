@@ -29,12 +29,14 @@ def by_hand(doc_id, text):
 
 
 def matches_in(spark, texts, templates=DEFAULT_TEMPLATES):
-    return [row.matches for row in sorted(scan_licences(documents_of(spark, texts), templates).collect())]
+    scanned = scan_licences(documents_of(spark, texts), templates)
+    return [row.matches for row in sorted(scanned.collect())]
 
 
 def test_the_sample_has_its_base_phrases_and_further_labels(spark, sample_dir):
     found = find_licences(spark, sample_dir)
-    assert rows_of(found, *BASE) == [by_hand(*row) for row in sorted(sample_texts(sample_dir).items())]
+    texts = sorted(sample_texts(sample_dir).items())
+    assert rows_of(found, *BASE) == [by_hand(*row) for row in texts]
     rows = rows_of(found, "labels", "score")
     labels = {label for joined, _ in rows for label in joined.split(",")}
     assert labels == {"", "apache-2.0", "cc-by", "cc-by-nc", "gpl", "gpl-3.0", "mit", "reserved"}
@@ -44,7 +46,8 @@ def test_the_sample_has_its_base_phrases_and_further_labels(spark, sample_dir):
 
 def test_every_place_in_jumbled_and_odd_texts(spark, tmp_path):
     random = Random(1)
-    pieces = ["CC", "by", "cc-BY", "General\nPublic", "license", "LİCENSE", "all_rights", "reserved", "é"]
+    pieces = ["CC", "by", "cc-BY", "General\nPublic", "license", "LİCENSE", "é"]
+    pieces += ["all_rights", "reserved"]
     texts = [" ".join(random.choices(pieces, k=random.randrange(40))) for _ in range(300)]
     rows = list(enumerate([*texts, *ODD_TEXTS, "cc by " * 20_000, "cc by"]))
     pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")

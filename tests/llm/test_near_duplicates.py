@@ -22,7 +22,8 @@ def by_brute_force(texts, percent):
         own = sets[doc_id] = {tuple(words[at : at + 5]) for at in starts}
         group = {doc_id}
         for other in set().union(*(holders[shingle] for shingle in own)):
-            if other not in group and 100 * len(own & sets[other]) >= percent * len(own | sets[other]):
+            theirs = sets[other]
+            if other not in group and 100 * len(own & theirs) >= percent * len(own | theirs):
                 group |= groups[other]
         groups |= dict.fromkeys(group, group)
         for shingle in own:
@@ -53,7 +54,7 @@ def test_the_border_chains_short_texts_and_odd_ones(spark):
     at_border, below, chain, long = (random_words(random, n) for n in (104, 104, 400, 40_000))
     texts = [at_border, at_border[:89], below, below[:88], long, edited(random, long, 50)]
     texts += [chain[start : start + 100] for start in random.sample(range(0, 300, 6), 50)]
-    short = ["One two", "one\n TWO ", "one two three", "É", "é", "a a a a a", "a a a a a a", "a a a a"]
+    short = ["One two", "one\n TWO ", "one two three", "É", "é", "a " * 4, "a " * 5, "a " * 6]
     assert_as_brute_force(spark, [*map(" ".join, texts), *short, *ODD_TEXTS * 2], 85)
 
 

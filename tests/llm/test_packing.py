@@ -59,7 +59,8 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, tokenizer):
         ids = tokenizer.encode(text, add_special_tokens=False).ids + [2]
         for piece, end in enumerate(sorted(range(len(ids), 0, -1024))):
             start = max(end - 1024, 0)
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(pack_ids(ids[start:end]))))
+            digest = zlib.crc32(pack_ids(ids[start:end]))
+            expected.append((doc_id, piece, start, end - start, digest))
     rows = rows_of(pack_sequences(spark, sample_dir))
     assert [row[:5] for row in rows] == expected
     fills = gapless_fills((sequence, offset, length) for *_, length, _, sequence, offset in rows)

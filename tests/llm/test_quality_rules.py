@@ -64,7 +64,7 @@ def test_the_sample_loses_its_junk_and_keeps_the_rest(spark, large_sample_dir):
     texts = sample_texts(large_sample_dir)
     assert [row[:-1] for row in rows] == [(n, *by_hand(texts[n])) for n in sorted(texts)]
     assert not any(kept and failed for *_, failed, kept in rows)
-    labels = dict(rows_of(read_corpus_table(spark, large_sample_dir, "labels"), "doc_id", "quality"))
+    labels = dict(rows_of(read_corpus_table(spark, large_sample_dir, "labels").drop("toxic")))
     verdicts = Counter((labels.get(n), kept) for n, *_, failed, kept in rows if not failed)
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.05 * verdicts[0, False]
@@ -99,7 +99,7 @@ def test_odd_rows_and_labels_and_clashing_columns(spark):
     clean, junk = "one two three four five six seven eight nine ten", "#" * 30
     rows = [(n, clean, "en") for n in range(80)] + [(80, clean + junk, "en")] * 2
     rows += [(81, clean + junk, "unlabelled"), (None, clean, None), (82, None, "en")]
-    clashes = {name: F.lit("mine") for name in ("kept", "n_words", "words", "row", "cutoffs", "step")}
+    clashes = dict.fromkeys(("kept", "n_words", "words", "row", "cutoffs", "step"), F.lit("mine"))
     measured = measure_texts(frame(spark, DOCUMENTS, rows).withColumns(clashes))
     labels = [(n, 1) for n in range(80)] + [(0, 0), (80, 0), (81, None), (None, 1)]
     judged = apply_cutoffs(measured, calibrate_cutoffs(measured, frame(spark, LABELS, labels)))
