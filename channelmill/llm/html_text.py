@@ -52,7 +52,10 @@ _FURNITURE_NAMES = set(
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_CONTENT_NAMES = set("article entry post story".split())
 
+# Class names that tell what an element has or is about, not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -76,15 +79,25 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86) -> Dat
 
 
 def main_text(html: str, window: int, surge: int) -> str:
-    """The text from the foot of the page's first surge to the dive after its last."""
+    """The text from the foot of the page's first surge to the dive after its last.
+
+    A dive within the element that holds all surges, as at a closing table, ends nothing.
+    """
     lines = _LineReader(gap=max(window - 1, 1)).read(html)
-    lengths = list(map(len, lines))
+    lengths = [len(text) for text, _ in lines]
     blocks = [sum(lengths[at : at + window]) for at in range(len(lines) + 1)]
     if not (peak := max(blocks)):
         return ""
     surges = [at for at, size in enumerate(blocks) if size >= min(peak, max(surge, peak / 5))]
     foot = next((at for at in range(surges[0], -1, -1) if not blocks[at]), 0)
-    return " ".join(filter(None, lines[foot : blocks.index(0, surges[-1])]))
+    filled = [at for at in range(foot, blocks.index(0, surges[-1])) if lengths[at]]
+
+    holder = lines[filled[0]][1]
+    while holder and not (holder.tag in _LAYOUT and holder.holds(lines[filled[-1]][1])):
+        holder = holder.parent
+    if holder and holder.tag != "body":
+        filled = [at for at, (text, block) in enumerate(lines) if text and holder.holds(block)]
+    return " ".join(lines[at][0] for at in filled)
 
 
 @dataclass(slots=True)
@@ -100,6 +113,12 @@ class _Element:
     is_suspect: bool = False
     holds_landmark: bool = False
     size: int = 0
+    number: int = 0
+    descendants: int = 0
+
+    def holds(self, other: "_Element") -> bool:
+        """Whether the other element is this one or lies within it."""
+        return 0 <= other.number - self.number <= self.descendants
 
 
 @dataclass(slots=True)
@@ -123,7 +142,7 @@ class _LineReader(HTMLParser):
         self._lines: list[_Line] = []
         self._line: _Line | None = None
 
-    def read(self, html: str) -> list[str]:
+    def read(self, html: str) -> list[tuple[str, _Element]]:
         # Eight digits are beyond Unicode already, and Python refuses to parse thousands.
         self.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff")))
         # What is left unread is either text, or markup that was cut off.
@@ -138,12 +157,12 @@ class _LineReader(HTMLParser):
         texts, links = [], [False, *(is_links for *_, is_links in lines), False]
         for at, (line, (region, text, is_links)) in enumerate(zip(self._lines, lines)):
             stands_alone = not (links[at] or links[at + 2]) and line.links() == 1
-            follows_text = marked == "article" or (texts and texts[-1])
+            follows_text = marked == "article" or (texts and texts[-1][0])
             if region != marked or (is_links and not (stands_alone and follows_text)):
                 text = ""
             # Within the region that the page marks as its content, nothing makes a gap.
             if text or not marked or region != marked:
-                texts.append(text)
+                texts.append((text, line.block))
         return texts
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -186,12 +205,20 @@ class _LineReader(HTMLParser):
 
     def _settle_furniture(self) -> None:
         for element in reversed(self._elements):
-            element.parent.size += element.size
+            if element.holds_landmark or not element.is_suspect:
+                element.parent.size += element.size
             element.parent.holds_landmark |= element.holds_landmark
-        for element in self._elements:
+            element.parent.descendants += element.descendants + 1
+        # Beside the article with the page's title, the others are teasers or comments.
+        is_titled = any(e.tag == "article" and e.holds_landmark and e.size for e in self._elements)
+        for number, element in enumerate(self._elements, start=1):
             wraps_content = element.holds_landmark and 2 * element.size > self._page.size
-            element.is_furniture |= element.is_suspect and not wraps_content
-            element.is_furniture |= element.parent.is_furniture
+            element.number = number
+            element.is_furniture |= (
+                element.parent.is_furniture
+                or (element.is_suspect and not wraps_content)
+                or (element.tag == "article" and is_titled and not element.holds_landmark)
+            )
 
     @staticmethod
     def _text_of(line: _Line) -> tuple[str, bool]:
@@ -204,12 +231,12 @@ class _LineReader(HTMLParser):
 def _element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     role = (attributes.get("role") or "").lower()
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    named = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    words = set(map(str.lower, _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))))
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     is_main = "main" in (tag, role)
-    # Within an article a header holds its title, and another article is a reader's comment.
-    own_header = {"header"} & {tag, *named} if parent.region == "article" else set()
-    is_named = bool(named - own_header) and tag not in ("html", "body", "main")
+    # The content's own header holds its title. An article within another is a reader's comment.
+    own_header = {"header"} & {tag, *words} if parent.region or words & _CONTENT_NAMES else set()
+    is_named = bool((words & _FURNITURE_NAMES) - own_header) and tag not in ("html", "body", "main")
     return _Element(
         tag,
         parent,

@@ -43,6 +43,12 @@ def test_short_lines_between_two_surges_are_kept():
     assert extract(page) == f"{BODY} Pause. {BODY}"
 
 
+def test_short_blocks_at_the_ends_of_the_articles_own_element_are_kept():
+    article = f"<div>Flood</div><div>{BODY}</div><div>{BODY}</div><table><tr><td>Up<td>2 m</table>"
+    page = f"<body><div>Top</div><div>{article}</div><div>Bottom</div>"
+    assert extract(page) == f"Flood {BODY} {BODY} Up 2 m"
+
+
 def test_a_page_laid_out_as_a_table():
     page = f"""<table><tr><td>The Valley Times<tr><td>{MENU}<td><h2>Flood</h2>{BODY}<br>Bye.
         <td>Buy boots now<tr><td>All rights reserved</table>"""
@@ -81,7 +87,10 @@ def test_furniture_goes_even_from_the_middle_of_the_article(furniture, wrapper):
         (f"<p>&#{'9' * 5000};<![odd]>!", "�!"),
         ("<article><header><h1>T</h1>By us</header><p>b</p><footer>f</footer></article>", "T b"),
         ('<article><p>a</p><p><a href="/">a link</a></p></article>', "a a link"),
-        (f'<form><div class="with-sidebar"><h1>T</h1>{BODY}</div></form>', f"T {BODY}"),
+        (f'<div class="has-sidebar"><div class="post-header"><h1>T</h1></div>{BODY}', f"T {BODY}"),
+        (f'<article class="social"><h1>T</h1>b</article><div id="comments">{OTHER}</div>', "T b"),
+        (f"<article><h1>T</h1>b</article><article>{OTHER}</article>", "T b"),
+        (f'<form><div class="sidebar-wrap"><h1>T</h1>{BODY}</div></form>', f"T {BODY}"),
     ],
 )
 def test_small_pages(page, text):
