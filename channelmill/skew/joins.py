@@ -1,6 +1,5 @@
 """Joins that never send all rows of one key to the same task."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from channelmill.functions.columns import ColumnOrName
 from channelmill.skew.sizes import fits_broadcast, shuffle_width
 
+# Salts grow with the shuffle. With fewer than these, chance would put many into one partition.
+_MIN_LOOKUP_COPIES, _MIN_GROUP_SALTS = 32, 128
 # A key with fewer rows than this is never worth splitting.
 _MIN_PART_ROWS = 1000
 
@@ -30,7 +31,7 @@ def join_lookup(
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salts = math.ceil(shuffle_width(rows) / 3)
+    salts = max(shuffle_width(rows) // 3, _MIN_LOOKUP_COPIES)
     salted = rows.withColumn(_SALT, _salt_of(rows, salts))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
@@ -72,7 +73,7 @@ def with_group_totals(
     A total is a pair such as `(F.sum, "revenue")`. The function is applied twice, to salted
     parts of the group and then to their results, so it must be one like sum, min or max.
     """
-    part, salts = [_GROUP, _SALT], shuffle_width(rows)
+    part, salts = [_GROUP, _SALT], max(shuffle_width(rows), _MIN_GROUP_SALTS)
     salted = rows.withColumns({_GROUP: F.struct(*keys), _SALT: _salt_of(rows, salts)})
     parts = salted.groupBy(*part).agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
