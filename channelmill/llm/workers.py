@@ -25,22 +25,13 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
-@cache
 def prepare_workers(spark: SparkSession) -> None:
-    """Limit the size of batches unless the session does, and let executors import this library.
-
-    A library that was imported from an archive came with `--py-files`, so they have it already.
-    """
+    """Limit the size of batches unless the session does, and let executors import this library."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    # A library that was imported from an archive came with --py-files, so they have it already.
     if _PACKAGE.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        path = f"{scratch_path(spark, _PACKAGE.name)}.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        _ship_library(spark)
 
 
 def batch_columns(
@@ -62,3 +53,14 @@ def batch_columns(
     compute.__name__ = function.__name__
     result = F.arrow_udf(compute, row_type)(*inputs)
     return {name: result[name] for name in row_type.names}
+
+
+@cache
+def _ship_library(spark: SparkSession) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+    path = f"{scratch_path(spark, _PACKAGE.name)}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
