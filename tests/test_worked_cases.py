@@ -342,6 +342,14 @@ def test_a_campaign_closes_or_assists_a_journey_but_not_both(result):
     ]
 
 
+def test_a_long_chain_of_shared_logins_is_one_person(result):
+    accounts = [n * 37 % 101 for n in range(101)]
+    logins = [(visitor, account) for visitor in range(100) for account in accounts[visitor:][:2]]
+    hits = [hit(n, visitor_id=v, account_id=a) for n, (v, a) in enumerate([*logins, (200, 500)])]
+    people = result("stitch_site_app_visitors", "person_id", "visitor_count", hits=hits)
+    assert people == [(0, 100)] * 100 + [(200, 1)]
+
+
 def test_equal_customers_score_alike(result):
     spending = {1: ["10"], 2: ["4", "6"], 3: ["-1"], 4: ["5"] * 6, 5: ["99"]}
     hits = [
