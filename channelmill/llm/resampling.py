@@ -24,6 +24,9 @@ from channelmill.sources.scratch import workspace
 _SMOOTHING = 0.1
 # With fewer target n-grams a bucket, the model would learn the target's documents by heart.
 _NGRAMS_PER_BUCKET = 200
+# A document could pass for the target's if it reaches this weight once each of its log ratios is
+# raised by its standard error.
+_MIN_WEIGHT, _MODEL_ERROR = 0.001, _NGRAMS_PER_BUCKET**-0.5
 
 
 def fit_log_ratios(
@@ -63,39 +66,38 @@ def fit_log_ratios(
 
 
 def weigh_documents(documents: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add the `log_weight` of each row's whole `text`, replacing a column of that name.
+    """Add `n_ngrams` and `log_weight` for each row's whole `text`, replacing such columns.
 
-    It is null for a text that is null or has no word.
+    The weight is null for a text that is null or has no word.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(log_ratios)
 
     def weigh(texts: pa.Array) -> list[pa.Array]:
         text_of, bucket = _hashed_ngrams(texts, len(shared.value))
-        is_blank = np.bincount(text_of, minlength=len(texts)) == 0
-        return [pa.array(np.bincount(text_of, shared.value[bucket], len(texts)), mask=is_blank)]
+        counts = np.bincount(text_of, minlength=len(texts))
+        log_weights = np.bincount(text_of, shared.value[bucket], len(texts))
+        return [pa.array(counts), pa.array(log_weights, mask=counts == 0)]
 
-    return documents.withColumns(batch_columns(spark, weigh, ["text"], "log_weight double"))
+    schema = "n_ngrams bigint, log_weight double"
+    return documents.withColumns(batch_columns(spark, weigh, ["text"], schema))
 
 
-def gumbel_top_k(
-    weighted: DataFrame, k: int | None = None, seed: int = 0, min_weight: float = 0.001
-) -> DataFrame:
+def gumbel_top_k(weighted: DataFrame, k: int | Column, seed: int = 0) -> DataFrame:
     """Add `sample_key`, the `log_weight` with Gumbel noise, and `kept` for the `k` greatest keys.
 
-    By default `k` is the number of rows that could pass for the target's, those with a weight of
-    `min_weight` or more, so that a clean corpus loses nothing. The noise is a hash of `doc_id` and
-    `seed`, and the draw survives retries and repartitioning. Repeated rows tie, and all that tie
+    `k` may also be a condition, to draw as many rows as meet it. The noise is a hash of `doc_id`
+    and `seed`, so the draw survives retries and repartitioning. Repeated rows tie, and all that tie
     with the k-th are kept; a row with a null weight never is. Columns with the results' names are
     replaced. `weighted` is read twice, and only its keys are shuffled.
     """
     keyed = weighted.withColumn("sample_key", F.col("log_weight") + _gumbel_noise(seed))
-    plausible = F.count_if(F.col("log_weight") >= math.log(min_weight)).alias("plausible")
+    is_counted = k if isinstance(k, Column) else F.lit(False)
     with workspace(weighted.sparkSession) as keep:
-        keys = keyed.groupBy("sample_key").agg(F.count("*").alias("count"), plausible)
-        keys = keep(keys, "keys").dropna()
-        if k is None:
-            k = keys.agg(F.sum("plausible")).first()[0]
+        counts = F.count("*").alias("count"), F.count_if(is_counted).alias("counted")
+        keys = keep(keyed.groupBy("sample_key").agg(*counts), "keys").dropna()
+        if isinstance(k, Column):
+            k = keys.agg(F.sum("counted")).first()[0]
         ranked = sliced_window(keys, [], [-F.col("sample_key")], {"upto": running_sum("count")})
         drawn = ranked.where(F.col("upto") - F.col("count") < k)
         least = drawn.agg(F.min("sample_key")).first()[0]
@@ -105,11 +107,14 @@ def gumbel_top_k(
 def select_by_quality(documents: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
     """Resample `documents` towards those that `labels` gives a `quality` of 1.
 
-    Adds `log_weight`, `sample_key` and `kept` to every row. Other labels, null ones included, play
-    no part. Without any good document, all texts that have a word weigh the same.
+    By default `k` is the number of documents that could pass for good ones, so that a clean corpus
+    loses next to nothing. Adds `n_ngrams`, `log_weight`, `sample_key` and `kept` to every row.
+    Other labels, null ones included, play no part. Without any good document, all texts that have a
+    word weigh the same.
     """
     log_ratios = fit_log_ratios(documents, labels.where(F.col("quality") == 1))
-    return gumbel_top_k(weigh_documents(documents, log_ratios), k)
+    could_pass = F.col("log_weight") + _MODEL_ERROR * F.col("n_ngrams") >= math.log(_MIN_WEIGHT)
+    return gumbel_top_k(weigh_documents(documents, log_ratios), could_pass if k is None else k)
 
 
 def _gumbel_noise(seed: int) -> Column:

@@ -26,6 +26,13 @@ def test_held_out_labels_of_the_sample(spark, sample_dir):
     assert verdicts[0, True] <= 0.1 * verdicts[0, False]
 
 
+def test_a_clean_corpus_keeps_its_documents(spark, sample_dir):
+    documents, labels = (read_corpus_table(spark, sample_dir, t) for t in ("documents", "labels"))
+    clean = documents.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    verdicts = Counter(rows_of(select_by_quality(clean, labels.where("doc_id % 3 = 0")), "kept"))
+    assert verdicts[False,] <= 0.02 * verdicts[True,]
+
+
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
     documents = documents_of(spark, ["good"] * 15_000 + ["junk"] * 45_000)
     log_ratios = fit_log_ratios(documents, documents.where("text = 'good'"), max_target=10_000)
