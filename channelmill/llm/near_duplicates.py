@@ -11,8 +11,9 @@ pair all but certainly collides in some least number of them. The steps are:
 4. Members are checked against their leader: collisions are counted, and a pair above the match
    threshold is confirmed on the full sets. Confirmed members are connected already, so all pairs
    among them are skipped. A large group of near copies thus costs one check a member.
-5. Members that failed are checked against all others of the merged list, in blocks of bounded size
-   that emit a spanning forest. No candidate is dropped, and no list of pairs is made.
+5. Members that failed are joined exactly with the others of the merged list, on their differences
+   from the leader, in blocks of bounded size that emit a spanning forest. No candidate is dropped,
+   and no list of pairs is made.
 6. The links are contracted into components.
 """
 
@@ -32,9 +33,14 @@ from channelmill.llm.words import Words, mix, offsets_of, ranges, sums_by, windo
 from channelmill.llm.workers import batch_columns
 from channelmill.skew.components import connected_components
 from channelmill.skew.joins import with_group_totals
+from channelmill.skew.sizes import shuffle_width
 from channelmill.sources.scratch import Stager, stage, workspace
 
+# Keeps the matrix of coordinates by shingles within the processor's cache.
+_SHINGLES_AT_ONCE = 1024
+
 _SKETCH = "n_shingles bigint, set_hash binary, signature array<bigint>"
+_SET = "n_shingles bigint, shingles array<bigint>, signature array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,7 @@ class MinHash:
     shingle_words: int = 5
     coordinates: int = 128
     miss_chance: float = 1e-7
-    block_hashes: int = 250_000
+    block_hashes: int = 500_000
 
     @property
     def min_collisions(self) -> int:
@@ -68,8 +74,15 @@ class MinHash:
         ratio = Fraction(self.threshold).limit_denominator(1_000_000)
         return shared * ratio.denominator >= (sizes_added - shared) * ratio.numerator
 
-    def shingle_sets(self, texts: pa.Array) -> list[pa.Array]:
-        """The distinct 64-bit hashes of each text's shingles."""
+    def sketch(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
+        """Each text's set size, a 128-bit hash of the set, and the signature."""
+        sizes, sets, signatures = self.full_sets(texts)
+        shingles, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        set_hashes = np.stack([sums_by(shingles, offsets), sums_by(mix(shingles), offsets)], axis=1)
+        return [sizes, pa.array([row.tobytes() for row in set_hashes], pa.binary()), signatures]
+
+    def full_sets(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
+        """Each text's set size, the distinct 64-bit hashes of its shingles, and the signature."""
         words, width = Words.of(pc.ascii_lower(texts)), self.shingle_words
         # Padding a shorter text to the width makes its whole sequence one shingle.
         slots = np.maximum(words.counts, width)
@@ -79,51 +92,74 @@ class MinHash:
         hashes = window_hashes(padded, width).view(np.int64)
         counts = (slots - width + 1) * (words.counts > 0)
         sets = [_distinct(hashes[start : start + count]) for start, count in zip(starts, counts)]
-        return [pa.array(sets, pa.large_list(pa.int64()))]
 
-    def sketch(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
-        """Each text's set size, a 128-bit hash of the set, and the signature."""
-        [sets] = self.shingle_sets(texts)
-        shingles, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
-        sizes = np.diff(offsets)
-        set_hashes = np.stack([sums_by(shingles, offsets), sums_by(mix(shingles), offsets)], axis=1)
-        signatures = np.zeros((len(texts), self.coordinates), np.uint64)
-        multipliers = mix(np.arange(1, self.coordinates + 1, dtype=np.uint64))[:, None] | 1
-        for text in np.flatnonzero(sizes):
-            own = shingles[offsets[text] : offsets[text + 1]]
-            parts = (own[at : at + 1024] for at in range(0, len(own), 1024))
-            signatures[text] = np.minimum.reduce([(multipliers * p).min(axis=1) for p in parts])
-        values = signatures.view(np.int64).ravel()
+        multipliers = mix(np.arange(1, self.coordinates + 1, dtype=np.uint64)).view(np.int64) | 1
+        signatures = np.full((len(sets), self.coordinates), np.iinfo(np.int64).max)
+        for signature, shingles in zip(signatures, sets):
+            for at in range(0, len(shingles), _SHINGLES_AT_ONCE):
+                permuted = multipliers[:, None] * shingles[at : at + _SHINGLES_AT_ONCE]
+                np.minimum(signature, permuted.min(axis=1), out=signature)
         return [
-            sizes,
-            pa.array([row.tobytes() for row in set_hashes], pa.binary()),
-            pa.FixedSizeListArray.from_arrays(values, self.coordinates),
+            np.fromiter(map(len, sets), np.int64),
+            pa.array(sets, pa.large_list(pa.int64())),
+            pa.FixedSizeListArray.from_arrays(signatures.ravel(), self.coordinates),
         ]
 
     def link_blocks(self, members: pa.Table) -> pa.Table:
-        """A spanning forest of the links between two blocks, or within one."""
-        ids, blocks = members["doc_id"].to_numpy(), members["block"].to_numpy()
-        signatures = pc.list_flatten(members["signature"]).to_numpy().reshape(len(ids), -1)
-        sizes = members["n_shingles"].to_numpy()
-        starts = offsets_of(sizes)
-        shingles = pc.list_flatten(members["shingles"]).combine_chunks().dictionary_encode()
-        codes, is_own = shingles.indices.to_numpy(), np.zeros(len(shingles.dictionary), bool)
-
-        roots, unchecked = ids.copy(), blocks == blocks.max()
+        """A spanning forest of the links between two blocks, or within one.
+
+        As a vector of zeros and ones, a set is `rebased` × the leader's + `extra` − `missing`. So
+        an intersection follows from the product of two differences, which inverted lists give.
+        """
+        members = members.sort_by("doc_id")
+        ids, blocks, sizes, on_leader, rebased = (
+            members[name].to_numpy().astype(np.int64)
+            for name in ("doc_id", "block", "n_shingles", "shared", "rebased")
+        )
+        off_leader = on_leader - rebased * members["leader_size"][0].as_py()
+        unchecked = blocks == blocks.max()
+        differences = _Differences(members, indexed=unchecked)
+
+        roots = np.arange(len(ids))
         for probe in np.flatnonzero(blocks == blocks.min()):
             unchecked[probe] = False
             others = np.flatnonzero(unchecked & (roots != roots[probe]))
-            collisions = (signatures[others] == signatures[probe]).sum(axis=1)
-            others = others[collisions >= self.min_collisions]
-            own = codes[starts[probe] : starts[probe + 1]]
-            is_own[own] = True
-            found = is_own[codes[ranges(starts[others], sizes[others])]]
-            is_own[own] = False
-            shared = sums_by(found, offsets_of(sizes[others]))
-            linked = roots[[probe, *others[self.is_similar(shared, sizes[probe] + sizes[others])]]]
-            if len(linked) > 1:
-                roots[np.isin(roots, linked)] = linked.min()
-        return pa.table({"a": ids, "b": roots}).filter(ids != roots)
+            if not len(others):
+                continue
+            shared = differences.products_with(probe)[others]
+            shared += rebased[probe] * on_leader[others] + rebased[others] * off_leader[probe]
+            partners = others[self.is_similar(shared, sizes[probe] + sizes[others])]
+            if len(partners):
+                linked = roots[np.append(partners, probe)]
+                roots[np.isin(roots, linked, kind="table")] = linked.min()
+        return pa.table({"a": ids, "b": ids[roots]}).filter(ids != ids[roots])
+
+
+class _Differences:
+    """The members' `extra` and `missing` shingles as signed entries, some of them inverted."""
+
+    def __init__(self, members: pa.Table, indexed: np.ndarray) -> None:
+        extra, missing = (members[name].combine_chunks() for name in ("extra", "missing"))
+        shingles = pa.concat_arrays([extra.flatten(), missing.flatten()]).dictionary_encode()
+        owners = np.concatenate([extra.value_parent_indices(), missing.value_parent_indices()])
+        self._codes, self._members = shingles.indices.to_numpy(), len(members)
+        self._signs = np.where(np.arange(len(owners)) < len(extra.flatten()), 1, -1)
+        self._by_owner = np.argsort(owners)
+        self._owner_starts = offsets_of(np.bincount(owners, minlength=len(members)))
+
+        posted = np.flatnonzero(indexed[owners])
+        posted = posted[np.argsort(self._codes[posted])]
+        self._posted_owners, self._posted_signs = owners[posted], self._signs[posted]
+        self._list_sizes = np.bincount(self._codes[posted], minlength=len(shingles.dictionary))
+        self._list_starts = offsets_of(self._list_sizes)
+
+    def products_with(self, member: int) -> np.ndarray:
+        """The inner product of this member's difference with each indexed one's."""
+        own = self._by_owner[self._owner_starts[member] : self._owner_starts[member + 1]]
+        sizes = self._list_sizes[self._codes[own]]
+        met = ranges(self._list_starts[self._codes[own]], sizes)
+        signs = self._posted_signs[met] * np.repeat(self._signs[own], sizes)
+        return np.bincount(self._posted_owners[met], signs, self._members).astype(np.int64)
 
 
 def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -138,25 +174,24 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     spark = documents.sparkSession
     texts = one_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
     with workspace(spark) as keep:
-        sketched = texts.withColumns(batch_columns(spark, minhash.sketch, ["text"], _SKETCH))
-        sketches = keep(sketched.drop("text"), "sketches")
-        worded = sketches.where(F.col("n_shingles") > 0)
-        copies = keep(_copy_links(worded), "copies")
-        originals = worded.join(copies, F.col("doc_id") == F.col("a"), "left_anti")
-        originals = keep(originals.drop("set_hash"), "originals")
-
-        candidates = texts.join(_not_isolated(originals, minhash, keep), "doc_id")
-        shingles = batch_columns(spark, minhash.shingle_sets, ["text"], "shingles array<bigint>")
-        sets = keep(candidates.withColumns(shingles).drop("text"), "sets")
+        screened = _screen(texts, minhash, keep)
+        # Hashing the ids spares the sort of all texts that a merge join would need.
+        candidates = screened.where("is_candidate").select("doc_id").hint("shuffle_hash")
+        sets = texts.join(candidates, "doc_id")
+        sets = sets.withColumns(batch_columns(spark, minhash.full_sets, ["text"], _SET))
+        sets = keep(sets.drop("text"), "sets")
         members = keep(_merged_lists(sets, minhash, keep), "members")
         checked = keep(_check_leaders(members, sets, minhash), "checked")
-        links = copies.union(checked.where("is_attached").select("doc_id", "leader"))
-        components = connected_components(links.union(_check_rest(checked, sets, minhash, keep)))
+        components = connected_components(
+            screened.select(F.col("doc_id").alias("a"), F.col("original").alias("b"))
+            .union(checked.where("is_attached").select("doc_id", "leader"))
+            .union(_check_rest(checked, minhash))
+        )
 
         named = with_group_totals(components, ["component"], smallest=(F.min, "node"))
         component_id = F.coalesce("smallest", "doc_id")
         return stage(
-            sketches.join(named, F.col("doc_id") == F.col("node"), "left").select(
+            screened.join(named, F.col("doc_id") == F.col("node"), "left").select(
                 "doc_id",
                 "n_shingles",
                 component_id.alias("component_id"),
@@ -178,30 +213,42 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def _copy_links(sketches: DataFrame) -> DataFrame:
-    ids = sketches.select("doc_id", "set_hash")
-    linked = with_group_totals(ids, ["set_hash"], first=(F.min, "doc_id"))
-    return linked.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").toDF("a", "b")
-
-
 def _postings(sketches: DataFrame) -> DataFrame:
     """Each document under the `list` of each of its (coordinate, value) pairs."""
     pairs = sketches.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
     return pairs.select(F.xxhash64("coordinate", "value").alias("list"), "doc_id")
 
 
-def _not_isolated(sketches: DataFrame, minhash: MinHash, keep: Stager) -> DataFrame:
-    """Leave out the documents, usually most, that are alone in every list of their prefix."""
-    isolated = (
-        _postings(sketches)
-        .groupBy("list")
-        .agg(F.count("*").alias("size"), F.min("doc_id").alias("doc_id"))
-        .where(F.col("size") == 1)
-        .groupBy("doc_id")
-        .count()
-        .where(F.col("count") >= minhash.prefix)
-    )
-    return sketches.join(keep(isolated.select("doc_id"), "isolated"), "doc_id", "left_anti")
+def _screen(texts: DataFrame, minhash: MinHash, keep: Stager) -> DataFrame:
+    """Each document's `n_shingles`, the `original` of its set, and whether it `is_candidate`.
+
+    Copies are no candidates, nor are the documents, usually most, that are alone in every list of
+    their prefix.
+    """
+    with workspace(texts.sparkSession) as keep_briefly:
+        sketch = batch_columns(texts.sparkSession, minhash.sketch, ["text"], _SKETCH)
+        sketches = keep_briefly(texts.withColumns(sketch).drop("text"), "sketches")
+        has_words = F.col("n_shingles") > 0
+        lone_lists = (
+            _postings(sketches.where(has_words))
+            .groupBy("list")
+            .agg(F.count("*").alias("size"), F.min("doc_id").alias("doc_id"))
+            .where(F.col("size") == 1)
+            .groupBy("doc_id")
+            .count()
+        )
+        is_original = has_words & (F.col("first") == F.col("doc_id"))
+        screened = (
+            with_group_totals(sketches.drop("signature"), ["set_hash"], first=(F.min, "doc_id"))
+            .join(lone_lists, "doc_id", "left")
+            .select(
+                "doc_id",
+                "n_shingles",
+                F.when(has_words, F.col("first")).alias("original"),
+                (is_original & (F.zeroifnull("count") < minhash.prefix)).alias("is_candidate"),
+            )
+        )
+        return keep(screened, "screened")
 
 
 def _merged_lists(sketches: DataFrame, minhash: MinHash, keep: Stager) -> DataFrame:
@@ -225,31 +272,43 @@ def _merged_lists(sketches: DataFrame, minhash: MinHash, keep: Stager) -> DataFr
 
 
 def _check_leaders(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Whether each member `is_attached` to its leader. A long list gets many copies of that."""
-    followers = members.groupBy("leader").count()
-    parts = F.ceil(F.col("count") * 4 * minhash.coordinates / minhash.block_hashes)
-    leaders = followers.join(sets, F.col("leader") == F.col("doc_id")).select(
+    """Whether each member `is_attached` to its leader, and how its set differs from the leader's.
+
+    A list is spread over salts, each with a copy of the leader. A member is `rebased` on the leader
+    only if that is shorter; otherwise its whole set counts as `extra`.
+    """
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_width(members))))
+    salts = salted.groupBy("leader").agg(F.collect_set("salt").alias("salts")).hint("shuffle_hash")
+    leaders = sets.join(salts, F.col("leader") == F.col("doc_id")).select(
         "leader",
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-        F.struct("n_shingles", "signature", "shingles").alias("led_by"),
+        F.explode("salts").alias("salt"),
+        F.col("n_shingles").alias("leader_size"),
+        F.struct("signature", "shingles").alias("led_by"),
     )
-    spread = with_group_totals(members, ["leader"], count=(F.sum, F.lit(1)))
-    spread = spread.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
 
     agreements = F.zip_with("signature", "led_by.signature", lambda own, other: own == other)
     collides = F.size(F.array_remove(agreements, False)) >= minhash.min_collisions
-    shared = F.size(F.array_intersect("shingles", "led_by.shingles")).cast("bigint")
-    is_similar = minhash.is_similar(shared, F.col("n_shingles") + F.col("led_by.n_shingles"))
+    own, leading, shared = F.col("shingles"), F.col("led_by.shingles"), F.col("shared")
+    confirmed = minhash.is_similar(shared, F.col("n_shingles") + F.col("leader_size"))
+    rebased = 2 * shared > F.col("leader_size")
     return (
-        spread.join(sets, "doc_id")
-        .join(leaders, ["leader", "part"])
-        .select("leader", "doc_id", "n_shingles", (collides & is_similar).alias("is_attached"))
+        sets.join(salted.hint("shuffle_hash"), "doc_id")
+        .join(leaders, ["leader", "salt"])
+        .withColumn("shared", F.size(F.array_intersect(own, leading)).cast("bigint"))
+        .select(
+            *("leader", "doc_id", "n_shingles", "leader_size", "shared"),
+            (collides & confirmed).alias("is_attached"),
+            rebased.alias("rebased"),
+            F.when(rebased, F.array_except(own, leading)).otherwise(own).alias("extra"),
+            F.when(rebased, F.array_except(leading, own)).otherwise(F.array()).alias("missing"),
+        )
     )
 
 
-def _check_rest(checked: DataFrame, sets: DataFrame, minhash: MinHash, keep: Stager) -> DataFrame:
+def _check_rest(checked: DataFrame, minhash: MinHash) -> DataFrame:
     """The links of loose members. Their blocks are numbered first, and meet all of their list's."""
-    is_attached, hashes = F.col("is_attached"), F.col("n_shingles") + minhash.coordinates
+    is_attached = F.col("is_attached")
+    hashes = F.size("extra") + F.size("missing") + len(checked.columns)
     sized = with_group_totals(
         checked,
         ["leader"],
@@ -260,16 +319,11 @@ def _check_rest(checked: DataFrame, sets: DataFrame, minhash: MinHash, keep: Sta
     loose, attached = (F.ceil(F.col(c) / minhash.block_hashes) for c in ("loose", "attached"))
     draw = F.xxhash64("doc_id")
     block = F.when(is_attached, loose + F.pmod(draw, attached)).otherwise(F.pmod(draw, loose))
-    seats = sized.where((loose > 0) & (F.col("members") > 1)).select(
-        "leader",
-        "doc_id",
-        block.alias("block"),
-        F.when(is_attached, loose).otherwise(loose + attached).alias("partners"),
-    )
+    partners = F.when(is_attached, loose).otherwise(loose + attached)
     return (
-        keep(seats, "seats")
-        .join(sets, "doc_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        sized.where((loose > 0) & (F.col("members") > 1))
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("meeting", F.sort_array(F.array("block", "partner")))
         .groupBy("leader", "meeting")
         .applyInArrow(lambda members: minhash.link_blocks(members), "a bigint, b bigint")
