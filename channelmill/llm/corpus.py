@@ -21,15 +21,6 @@ def words_of(text: ColumnOrName, separators: str = r"[\x20\x09-\x0D]+") -> Colum
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
-def columns_with(rows: DataFrame, results: Mapping[str, Column]) -> list[Column]:
-    """The columns of `rows` and the results, which replace columns of the same name.
-
-    Selected from a join, they leave out the other side, whatever its columns are called.
-    """
-    own = {name.lower(): rows[f"`{name.replace('`', '``')}`"] for name in rows.columns}
-    return list((own | {name: value.alias(name) for name, value in results.items()}).values())
-
-
 def wrapped(rows: DataFrame, *beside: ColumnOrName) -> DataFrame:
     """Each row as one struct, `row`, so that no working column can clash with the caller's."""
     return rows.select(*beside, F.struct("*").alias("row"))

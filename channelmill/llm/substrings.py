@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.llm.corpus import columns_with, one_per_id
+from channelmill.llm.corpus import one_per_id, unwrapped, wrapped
 from channelmill.llm.words import Words, binary_array, offsets_of, sums_by, window_hashes
 from channelmill.llm.workers import batch_columns, prepare_workers
 from channelmill.sources.scratch import stage
@@ -39,6 +39,7 @@ DIFFERENCE_COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
+_PLACE = "doc_id bigint, position bigint"
 _RESULT = """text string, n_words bigint, n_removed bigint,
     removed_spans array<struct<start: bigint, end: bigint>>"""
 
@@ -57,39 +58,36 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     spark, cover = documents.sparkSession, _Cover.for_window(window)
     prepare_workers(spark)
     documents = one_per_id(documents, "doc_id", "text")
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    doc_id = F.col("doc_id").cast("bigint")
+    texts = documents.select(doc_id, "text")
 
-    lone = _stage_bitmaps(
-        texts.mapInArrow(cover.anchors, "anchor bigint, doc_id bigint, position bigint")
+    lone = (
+        texts.mapInArrow(cover.anchors, f"anchor bigint, {_PLACE}")
         .groupBy("anchor")
         .agg(F.count("*").alias("count"), *(F.min(c).alias(c) for c in ("doc_id", "position")))
-        .where(F.col("count") == 1),
-        "lone_anchors",
+        .where(F.col("count") == 1)
     )
-    first = _stage_bitmaps(
-        texts.join(lone, "doc_id", "left")
-        .mapInArrow(cover.windows, "high bigint, low bigint, doc_id bigint, position bigint")
+    # The last two steps are one plan, so that they share a single shuffle of the texts.
+    anchored = texts.join(stage(_bitmaps(lone, "lone_anchors"), "lone_anchors"), "doc_id", "left")
+    first = (
+        anchored.mapInArrow(cover.windows, f"high bigint, low bigint, {_PLACE}")
         .groupBy("high", "low")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("position", "doc_id").alias("position")),
-        "first_windows",
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("position", "doc_id").alias("position"))
     )
+    other_columns = wrapped(documents.withColumn("text", F.lit("")), doc_id)
+    marked = anchored.join(_bitmaps(first, "first_windows"), "doc_id", "left")
+    marked = marked.join(other_columns, "doc_id", "left")
+    inputs = [marked[name] for name in ("text", "lone_anchors", "first_windows")]
+    return unwrapped(marked, batch_columns(spark, cover.cut, inputs, _RESULT))
 
-    marked = documents
-    for marks in (lone, first):
-        marked = marked.join(marks, documents["doc_id"] == marks["doc_id"], "left")
-    inputs = [documents["text"], lone["lone_anchors"], first["first_windows"]]
-    results = batch_columns(spark, cover.cut, inputs, _RESULT)
-    return marked.select(columns_with(documents, results))
 
-
-def _stage_bitmaps(places: DataFrame, name: str) -> DataFrame:
+def _bitmaps(places: DataFrame, name: str) -> DataFrame:
     """Each document's positions, as 64-bit masks of the blocks that hold any."""
-    return stage(
+    return (
         places.groupBy("doc_id", F.expr("position div 64").alias("block"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(position % 64))")).alias("bits"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("block", "bits")).alias(name)),
-        name,
+        .agg(F.collect_list(F.struct("block", "bits")).alias(name))
     )
 
 
