@@ -4,7 +4,9 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the corpus tables. Its
 result is written as Parquet and read back as the next stage's `docs`, so that losing an executor
-never costs more than the stage under way. All but the last return the columns that they were given.
+never costs more than the stage under way. All but the last return the columns that they were given,
+whatever those are called, and an empty table stays empty. Repeated rows pass the two filters alike,
+and count once from then on.
 """
 
 import argparse
@@ -12,8 +14,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmill.functions.columns import compute_once
 from channelmill.llm import bpe, language, near_duplicates, packing, resampling, substrings
-from channelmill.llm.corpus import read_corpus_table, wrapped
+from channelmill.llm.corpus import read_corpus_table, unwrapped, wrapped
 from channelmill.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
 from channelmill.session import build_session
 from channelmill.sources.scratch import stage, workspace
@@ -24,10 +27,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not recognizably in one of the corpus's labelled languages.
 
-    Null and letterless texts go; a null `lang` alone does not. If no document has a `lang`, no
-    language is known and none stays.
+    Null and letterless texts go; a null `lang` alone does not. If no document has a `lang`, there
+    is nothing to judge by, and all texts with a letter stay.
     """
-    judged = language.identify_language(wrapped(docs, "text"), language.learn_languages(docs))
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\pL"))
+    judged = language.identify_language(wrapped(docs, "text"), model)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
@@ -45,16 +51,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that came before and recount `n_chars`; drop documents that lose every word."""
-    cut = substrings.remove_repeated_passages(wrapped(docs, "doc_id", "text"))
-    untouched = F.col("n_removed") == 0
-    row = F.col("row").withField("text", F.col("text"))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", others))
+    cut = compute_once(cut, "outcome", F.struct("text", "n_words", "n_removed"))
+    text, removed = cut["outcome"]["text"], cut["outcome"]["n_removed"]
+    results = {"text": text}
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (
-        cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
-        .select(F.when(untouched, F.col("row")).otherwise(row).alias("row"))
-        .select("row.*")
-    )
+        results["n_chars"] = F.when(removed == 0, cut["row"]["n_chars"]).otherwise(F.length(text))
+    return unwrapped(cut.where((removed == 0) | (removed < cut["outcome"]["n_words"])), results)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
