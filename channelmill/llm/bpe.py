@@ -14,26 +14,26 @@ import os
 import re
 import struct
 from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
-from itertools import pairwise
+from dataclasses import dataclass, fields
+from functools import cache, cached_property
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from channelmill.llm.words import binary_array, flat_bytes, offsets_of, ranges
+from channelmill.llm.words import binary_array, flat_bytes
 from channelmill.llm.workers import batch_columns
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# What one worker remembers; about 100 MB in all.
-_CACHED_PIECES, _CACHED_PIECE_BYTES, _CACHED_PAIRS = 500_000, 32, 200_000
+# How much one worker remembers of the pieces that it has encoded, and of the pairs it has tested.
+_KNOWN_BYTES, _KNOWN_PAIRS = 24 << 20, 500_000
 
+_ENCODED = "token_ids binary, n_tokens bigint"
 _BYTE_TOKENS = 256
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
@@ -48,10 +48,10 @@ def encode_texts(documents: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [shared.value.encoder.encode(texts)]
+        token_ids = shared.value.encoder.encode(texts)
+        return [token_ids, _count_ids(token_ids)]
 
-    encoded = documents.withColumns(batch_columns(spark, encode, ["text"], "token_ids binary"))
-    return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) div {ID_BYTES}"))
+    return documents.withColumns(batch_columns(spark, encode, ["text"], _ENCODED))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
@@ -60,20 +60,27 @@ def decode_tokens(encoded: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     Null ids give an empty text, unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
     spark = encoded.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary.offset_table())
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     def decode(token_ids: pa.Array) -> list[pa.Array]:
-        spellings, table = shared.value
-        data, offsets = flat_bytes(token_ids)
-        ids = np.minimum(data.view("<u4"), len(table) - 2)
-        lengths = np.diff(table)[ids]
-        spelled = spellings[ranges(table[ids], lengths)].tobytes()
-        spans = pairwise(offsets_of(lengths)[offsets // ID_BYTES].tolist())
-        return [pa.array([spelled[a:b].decode(errors="replace") for a, b in spans], pa.string())]
+        return [shared.value.decoder.decode(token_ids)]
 
     return encoded.withColumns(batch_columns(spark, decode, ["token_ids"], "decoded string"))
 
 
+def round_trip(documents: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, in one Python worker a task instead of two."""
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def encode_and_decode(texts: pa.Array) -> list[pa.Array]:
+        token_ids = shared.value.encoder.encode(texts)
+        return [token_ids, _count_ids(token_ids), shared.value.decoder.decode(token_ids)]
+
+    schema = f"{_ENCODED}, decoded string"
+    return documents.withColumns(batch_columns(spark, encode_and_decode, ["text"], schema))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens by rank: the 256 bytes, then one for each merge of two lower ranks."""
@@ -109,77 +116,117 @@ class Vocabulary:
         """The encoder's tables, which each worker builds once."""
         return _Encoder(self)
 
-    def offset_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """All tokens' bytes in order of id, and their offsets. An empty token comes last."""
-        by_id = dict(zip(self.ids, self.spellings))
-        by_id |= {token_id: text.encode() for text, token_id in self.added_tokens.items()}
-        return flat_bytes(pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 2)]))
+    @cached_property
+    def decoder(self) -> "_Decoder":
+        """The offset table, which each worker builds once."""
+        return _Decoder(self)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "encoder"}
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
+
+class _Decoder:
+    """All tokens' bytes in order of id, and their offsets. An empty token comes last."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        by_id = dict(zip(vocabulary.ids, vocabulary.spellings))
+        by_id |= {token_id: text.encode() for text, token_id in vocabulary.added_tokens.items()}
+        spellings = [by_id.get(token_id, b"") for token_id in range(max(by_id) + 2)]
+        self._table = pa.array(spellings, pa.large_binary())
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The text of each value's ids."""
+        data, offsets = flat_bytes(token_ids)
+        ids = np.minimum(data.view("<u4"), len(self._table) - 1)
+        spelled, token_offsets = flat_bytes(self._table.take(ids))
+        texts = binary_array(spelled, token_offsets[offsets // ID_BYTES]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._ids, self._parts = vocabulary.ids, [None] * _BYTE_TOKENS + vocabulary.merges
-        self._merged = {pair: rank for rank, pair in enumerate(vocabulary.merges, _BYTE_TOKENS)}
+        self._ids = np.array(vocabulary.ids, "<u4")
         self._lengths = [len(spelling) for spelling in vocabulary.spellings]
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
+        self._compatible = _PairTable(vocabulary.merges)
 
         # A token that other merges always forestall can occur in no encoding.
-        reachable = {}
-        for rank, (spelling, parts) in enumerate(zip(vocabulary.spellings, self._parts)):
-            if parts is None or (
-                all(vocabulary.spellings[part] in reachable for part in parts)
-                and self._stay_apart(*parts, below=rank)
-            ):
-                reachable[spelling] = rank
-        self._automaton = ahocorasick.Automaton()
-        self._shorter = {}
+        reachable = {bytes([byte]): byte for byte in range(_BYTE_TOKENS)}
+        for rank, parts in enumerate(vocabulary.merges, _BYTE_TOKENS):
+            parts_occur = all(vocabulary.spellings[part] in reachable for part in parts)
+            if parts_occur and self._compatible.stay_apart(*parts, below=rank):
+                reachable[vocabulary.spellings[rank]] = rank
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._shorter = [None] * len(self._lengths)
         for spelling, rank in reachable.items():
-            self._automaton.add_word(spelling.decode("latin-1"), (len(spelling) - 1, rank))
+            self._automaton.add_word(spelling.decode("latin-1"), rank)
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
             self._shorter[rank] = next((reachable[p] for p in prefixes if p in reachable), None)
         self._automaton.make_automaton()
 
         added = sorted(vocabulary.added_tokens, key=len, reverse=True)
         self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        self._known = {text.encode(): pack_ids([vocabulary.added_tokens[text]]) for text in added}
+        added_ids = [pack_ids([vocabulary.added_tokens[text]]) for text in added]
+        self._known = pa.array(added, pa.large_binary()), pa.array(added_ids, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. Every distinct piece of the batch is encoded once."""
+        """The packed ids of each text. Only pieces that are new to this worker are encoded."""
         data, offsets = flat_bytes(texts)
         cuts = _piece_offsets(data, offsets, self._added)
-        pieces = binary_array(data, cuts).dictionary_encode()
-        recall = self._known.get
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([recall(p) or self._encode_piece(p) for p in distinct], pa.large_binary())
-        ids, id_offsets = flat_bytes(packed.take(pieces.indices))
+        known, known_ids = self._known
+        # The known pieces come first, and so keep their numbers.
+        pieces = pa.concat_arrays([known, binary_array(data, cuts)]).dictionary_encode()
+        packed = pa.concat_arrays([known_ids, self._encode_pieces(pieces.dictionary[len(known) :])])
+        if pieces.dictionary.nbytes + packed.nbytes <= _KNOWN_BYTES:
+            self._known = pieces.dictionary, packed
+        ids, id_offsets = flat_bytes(packed.take(pieces.indices[len(known) :]))
         return binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        size, lengths, compatible = len(piece), self._lengths, self._compatible
-        longest = [None] * (size + 1)
-        for last, (reach, token) in self._automaton.iter(piece.decode("latin-1")):
-            longest[last - reach] = token
-
-        tokens, dead_ends, at, token = [], set(), 0, longest[0]
-        while at < size:
-            end = at + lengths[token]
-            if end not in dead_ends and (not tokens or compatible(tokens[-1], token)):
-                tokens.append(token)
-                at, token = end, longest[end]
-            elif (token := self._shorter[token]) is None:
-                dead_ends.add(at)
-                token = tokens.pop()
-                at -= lengths[token]
-
-        packed = pack_ids([self._ids[token] for token in tokens])
-        if size <= _CACHED_PIECE_BYTES and len(self._known) < _CACHED_PIECES:
-            self._known[piece] = packed
-        return packed
-
-    def _stay_apart(self, left: int, right: int, below: float = float("inf")) -> bool:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pieces)
+        longest = self._longest_tokens(data, offsets)
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+        size, is_dead = len(lengths), bytearray(len(data) + 1)
+        tokens, counts = [], [0]
+        for start, stop in pairwise(offsets.tolist()):
+            at, token = start, longest[start]
+            while at < stop:
+                end = at + lengths[token]
+                if not is_dead[end] and (at == start or compatible[tokens[-1] * size + token]):
+                    tokens.append(token)
+                    at, token = end, longest[end]
+                elif (token := shorter[token]) is None:
+                    is_dead[at] = True
+                    token = tokens.pop()
+                    at -= lengths[token]
+            counts.append(len(tokens))
+        return binary_array(self._ids[tokens], ID_BYTES * np.array(counts))
+
+    def _longest_tokens(self, data: np.ndarray, offsets: np.ndarray) -> memoryview:
+        """The longest token that starts at each byte and ends within its piece."""
+        found = self._automaton.iter(data.tobytes().decode("latin-1"))
+        lasts, tokens = np.fromiter(chain.from_iterable(found), np.int32).reshape(-1, 2).T
+        lengths = np.array(self._lengths, np.int64)[tokens]
+        starts = lasts + 1 - lengths
+        within = lasts < np.repeat(offsets[1:], np.diff(offsets))[starts]
+        best = np.zeros(len(data) + 1, np.int64)
+        np.maximum.at(best, starts, (lengths << 32 | tokens) * within)
+        return memoryview(best.astype(np.int32))
+
+
+class _PairTable(dict):
+    """Whether two tokens are compatible, by `left × tokens + right`. It fills as pairs come up."""
+
+    def __init__(self, merges: list[tuple[int, int]]) -> None:
+        self._parts = [None] * _BYTE_TOKENS + merges
+        self._merged = {pair: rank for rank, pair in enumerate(merges, _BYTE_TOKENS)}
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _KNOWN_PAIRS:
+            self.clear()
+        size = len(self._parts)
+        return self.setdefault(pair, self.stay_apart(*divmod(pair, size), below=size))
+
+    def stay_apart(self, left: int, right: int, below: int) -> bool:
         """Whether no merge below this rank joins the two across their border.
 
         Their merges are undone, the latest first. A pair that meets at the border is fatal if it
@@ -200,6 +247,10 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _count_ids(token_ids: pa.Array) -> pa.Array:
+    return pa.array(np.diff(flat_bytes(token_ids)[1]) // ID_BYTES)
+
+
 def _piece_offsets(data: np.ndarray, offsets: np.ndarray, added: re.Pattern) -> np.ndarray:
     """Where the byte-level pre-tokenizer cuts a batch of texts, worked out for all at once.
 

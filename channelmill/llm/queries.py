@@ -48,9 +48,8 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(documents, bpe.Vocabulary.load()).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
