@@ -32,6 +32,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How much one worker remembers of the pieces that it has encoded, and of the pairs it has tested.
 _KNOWN_BYTES, _KNOWN_PAIRS = 24 << 20, 500_000
+# The automaton's matches take over a hundred times the memory of the pieces that they are in.
+_PIECES_AT_ONCE = 8192
 
 _ENCODED = "token_ids binary, n_tokens bigint"
 _BYTE_TOKENS = 256
@@ -175,7 +177,9 @@ class _Encoder:
         known, known_ids = self._known
         # The known pieces come first, and so keep their numbers.
         pieces = pa.concat_arrays([known, binary_array(data, cuts)]).dictionary_encode()
-        packed = pa.concat_arrays([known_ids, self._encode_pieces(pieces.dictionary[len(known) :])])
+        starts = range(len(known), len(pieces.dictionary), _PIECES_AT_ONCE)
+        new = (pieces.dictionary.slice(start, _PIECES_AT_ONCE) for start in starts)
+        packed = pa.concat_arrays([known_ids, *map(self._encode_pieces, new)])
         if pieces.dictionary.nbytes + packed.nbytes <= _KNOWN_BYTES:
             self._known = pieces.dictionary, packed
         ids, id_offsets = flat_bytes(packed.take(pieces.indices[len(known) :]))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.llm.words import owners_of
-from channelmill.llm.workers import batch_columns, prepare_workers
+from channelmill.llm.workers import batch_columns, map_batches
 from channelmill.skew.joins import join_lookup
 from channelmill.sources.scratch import Stager, workspace
 
@@ -88,10 +88,9 @@ def learn_languages(
     nothing. The model keeps the most frequent features, `max_features` at most, shared equally
     among the languages and the kinds of feature.
     """
-    prepare_workers(documents.sparkSession)
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", "text")
     with workspace(documents.sparkSession) as keep:
-        words = labelled.mapInArrow(_count_words, "lang string, feature string, count bigint")
+        words = map_batches(labelled, _count_words, "lang string, feature string, count bigint")
         words = keep(_add_up(words.withColumn("n", F.lit(_WHOLE_WORD))), "words")
         ngrams = keep(_add_up(_ngrams_of(words, longest_ngram)), "ngrams")
         counts = words.where(F.length("feature") <= _LONGEST_WORD).union(ngrams)

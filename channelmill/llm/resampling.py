@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from channelmill.llm.corpus import bounded_sample
 from channelmill.llm.words import PUNCTUATION_APART, Words, window_hashes
-from channelmill.llm.workers import batch_columns, prepare_workers
+from channelmill.llm.workers import batch_columns, map_batches
 from channelmill.skew.windows import running_sum, sliced_window
 from channelmill.sources.scratch import workspace
 
@@ -40,7 +40,6 @@ def fit_log_ratios(
     the target is too small to fill them. Without any target text, the one ratio left is 0.
     """
     buckets = 1 << hash_bits
-    prepare_workers(documents.sparkSession)
     ids = target_ids.select("doc_id").dropna().distinct()
     sample = bounded_sample(ids, "doc_id", max_target).withColumn("is_target", F.lit(True))
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
@@ -55,7 +54,7 @@ def fit_log_ratios(
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    counts = texts.mapInArrow(count, "bucket bigint, raw bigint, target bigint")
+    counts = map_batches(texts, count, "bucket bigint, raw bigint, target bigint")
     bucket, raw, target = map(np.array, counts.groupBy("bucket").sum("raw", "target").toArrow())
     if not target.any():
         return np.zeros(1)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from channelmill.llm.corpus import one_per_id, unwrapped, wrapped
 from channelmill.llm.words import Words, binary_array, offsets_of, sums_by, window_hashes
-from channelmill.llm.workers import batch_columns, prepare_workers
+from channelmill.llm.workers import batch_columns, map_batches
 from channelmill.sources.scratch import stage
 
 # Perfect difference sets, the smallest covers there are, by their period.
@@ -56,13 +56,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     one count as one document, that with the greatest text.
     """
     spark, cover = documents.sparkSession, _Cover.for_window(window)
-    prepare_workers(spark)
     documents = one_per_id(documents, "doc_id", "text")
     doc_id = F.col("doc_id").cast("bigint")
     texts = documents.select(doc_id, "text")
 
     lone = (
-        texts.mapInArrow(cover.anchors, f"anchor bigint, {_PLACE}")
+        map_batches(texts, cover.anchors, f"anchor bigint, {_PLACE}")
         .groupBy("anchor")
         .agg(F.count("*").alias("count"), *(F.min(c).alias(c) for c in ("doc_id", "position")))
         .where(F.col("count") == 1)
@@ -70,7 +69,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     # The last two steps are one plan, so that they share a single shuffle of the texts.
     anchored = texts.join(stage(_bitmaps(lone, "lone_anchors"), "lone_anchors"), "doc_id", "left")
     first = (
-        anchored.mapInArrow(cover.windows, f"high bigint, low bigint, {_PLACE}")
+        map_batches(anchored, cover.windows, f"high bigint, low bigint, {_PLACE}")
         .groupBy("high", "low")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("position", "doc_id").alias("position"))
     )

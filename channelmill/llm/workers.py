@@ -1,15 +1,17 @@
 """Running NumPy code on Arrow batches inside Spark's tasks."""
 
+import ctypes
 import io
+import sys
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +21,7 @@ from channelmill.sources import files
 from channelmill.sources.scratch import scratch_path
 
 # A task's working memory is some tens of times its batch.
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -45,16 +47,53 @@ def batch_columns(
     row_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(row_type))
 
-    def compute(*arrays: pa.Array) -> pa.Array:
-        results = zip(function(*arrays), fields, strict=True)
-        typed = [pc.cast(values, field.type) for values, field in results]
+    def rows_for(batch: pa.Array | tuple[pa.Array, ...]) -> pa.Array:
+        results = function(*batch) if isinstance(batch, tuple) else function(batch)
+        typed = [pc.cast(values, field.type) for values, field in zip(results, fields, strict=True)]
         return pa.StructArray.from_arrays(typed, fields=fields)
 
+    def compute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        yield from map(rows_for, batches)
+        _release_memory()
+
     compute.__name__ = function.__name__
     result = F.arrow_udf(compute, row_type)(*inputs)
     return {name: result[name] for name in row_type.names}
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """The rows of `schema`, which one call of `function` yields for each partition's batches."""
+    prepare_workers(rows.sparkSession)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    compute.__name__ = function.__name__
+    return rows.mapInArrow(compute, schema)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps idle workers alive, and allocators keep what they once needed. An executor would
+    otherwise hold the peaks of all its earlier steps at the same time.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := _heap_trimmer():
+        trim(0)
+
+
+@cache
+def _heap_trimmer() -> Callable[[int], int] | None:
+    """The C library's `malloc_trim`, where it has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     content = io.BytesIO()
