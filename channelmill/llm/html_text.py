@@ -81,7 +81,9 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86) -> Dat
 def main_text(html: str, window: int, surge: int) -> str:
     """The text from the foot of the page's first surge to the dive after its last.
 
-    A dive within the element that holds all surges, as at a closing table, ends nothing.
+    Surges are sought over the whole page, since an `article` or `main` may hold a mere teaser.
+    Such an element only tells which title belongs to the first surge. A dive within the element
+    that holds the title and all surges, as at a closing table, ends nothing.
     """
     lines = _LineReader(gap=max(window - 1, 1)).read(html)
     lengths = [len(text) for text, _ in lines]
@@ -91,6 +93,7 @@ def main_text(html: str, window: int, surge: int) -> str:
     surges = [at for at, size in enumerate(blocks) if size >= min(peak, max(surge, peak / 5))]
     foot = next((at for at in range(surges[0], -1, -1) if not blocks[at]), 0)
     filled = [at for at in range(foot, blocks.index(0, surges[-1])) if lengths[at]]
+    filled = _title_lines(lines, filled[0]) + filled
 
     holder = lines[filled[0]][1]
     while holder and not (holder.tag in _LAYOUT and holder.holds(lines[filled[-1]][1])):
@@ -100,6 +103,17 @@ def main_text(html: str, window: int, surge: int) -> str:
     return " ".join(lines[at][0] for at in filled)
 
 
+def _title_lines(lines: list[tuple[str, "_Element"]], first: int) -> list[int]:
+    """The lines of an `h1` that come before line `first` in the same `article` or `main`."""
+    marked = lines[first][1]
+    if not marked.region:
+        return []
+    while marked.parent.region == marked.region:
+        marked = marked.parent
+    before = enumerate(lines[:first])
+    return [at for at, (text, block) in before if text and block.is_title and marked.holds(block)]
+
+
 @dataclass(slots=True)
 class _Element:
     """An element. Furniture by name is a suspicion, which is dropped if it wraps the content."""
@@ -108,6 +122,7 @@ class _Element:
     parent: "_Element | None" = None
     region: str = ""
     is_link: bool = False
+    is_title: bool = False
     is_furniture: bool = False
     is_byline: bool = False
     is_suspect: bool = False
@@ -149,20 +164,15 @@ class _LineReader(HTMLParser):
         if not self.rawdata.startswith("<"):
             self.close()
         self._settle_furniture()
-        lines = [(line.block.region, *self._text_of(line)) for line in self._lines]
-        regions = {region for region, text, is_links in lines if text and not is_links}
-        marked = next((name for name in ("article", "main") if name in regions), "")
+        lines = [self._text_of(line) for line in self._lines]
 
         # A line of links is a menu, unless it stands alone between lines of text.
-        texts, links = [], [False, *(is_links for *_, is_links in lines), False]
-        for at, (line, (region, text, is_links)) in enumerate(zip(self._lines, lines)):
+        texts, links = [], [False, *(is_links for _, is_links in lines), False]
+        for at, (line, (text, is_links)) in enumerate(zip(self._lines, lines)):
             stands_alone = not (links[at] or links[at + 2]) and line.links() == 1
-            follows_text = marked == "article" or (texts and texts[-1][0])
-            if region != marked or (is_links and not (stands_alone and follows_text)):
-                text = ""
-            # Within the region that the page marks as its content, nothing makes a gap.
-            if text or not marked or region != marked:
-                texts.append((text, line.block))
+            follows_text = line.block.region == "article" or (texts and texts[-1][0])
+            is_menu = is_links and not (stands_alone and follows_text)
+            texts.append(("" if is_menu else text, line.block))
         return texts
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -242,6 +252,7 @@ def _element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _
         parent,
         region="article" if is_article else parent.region or ("main" if is_main else ""),
         is_link=parent.is_link or (tag == "a" and "href" in attributes and parent.tag != "h1"),
+        is_title=parent.is_title or tag == "h1",
         is_furniture=(
             parent.is_furniture
             or tag in _UNSEEN

@@ -49,6 +49,31 @@ def test_short_blocks_at_the_ends_of_the_articles_own_element_are_kept():
     assert extract(page) == f"Flood {BODY} {BODY} Up 2 m"
 
 
+@pytest.mark.parametrize("wrapper", ["div", "section", "main"])
+@pytest.mark.parametrize("card", ["article", "main"])
+def test_a_marked_teaser_does_not_displace_the_story(wrapper, card):
+    story = f"<{wrapper}><h1>Flood</h1><p>{BODY}</p></{wrapper}>"
+    teaser = f"<{card}><p>Read on</p></{card}>"
+    assert extract(story + teaser) == extract(teaser + story) == f"Flood {BODY}"
+
+
+def test_a_story_goes_on_beyond_its_marked_element():
+    page = f"<article><h1>Flood</h1><p>{BODY}</p></article><div>{BODY}</div><div>Bottom</div>"
+    assert extract(page) == f"Flood {BODY} {BODY}"
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+def test_the_surge_sets_the_borders_within_any_element(wrapper):
+    page = f"<{wrapper}><div>Top</div><div>{BODY}</div><div>{OTHER}</div></{wrapper}>"
+    assert main_text(page, window=3, surge=86) == f"Top {BODY} {OTHER.strip()}"
+    assert main_text(page, window=3, surge=300) == OTHER.strip()
+
+
+def test_a_title_set_apart_stays_with_the_story_that_it_is_marked_with():
+    story = f"<article><header><h1><b>Flood</b></h1></header><div>{BODY}</div></article>"
+    assert extract(f"<div><h1>The Valley Times</h1></div>{story}") == f"Flood {BODY}"
+
+
 def test_a_page_laid_out_as_a_table():
     page = f"""<table><tr><td>The Valley Times<tr><td>{MENU}<td><h2>Flood</h2>{BODY}<br>Bye.
         <td>Buy boots now<tr><td>All rights reserved</table>"""
@@ -81,7 +106,7 @@ def test_furniture_goes_even_from_the_middle_of_the_article(furniture, wrapper):
         ("", ""),
         (f"<title>Only a menu</title><div>{MENU}</div>", ""),
         ("no markup &amp; a < b", "no markup & a < b"),
-        (f"<article>Hi.</article><div>{OTHER}</div>", "Hi."),
+        (f"<article>Hi.</article><div>{OTHER}</div>", OTHER.strip()),
         ("<p>un<b>believ</b>able<br>x&nbsp;\n &#233;&#x1F600;&lt;p&gt;", "unbelievable x é😀<p>"),
         ('<p title="a > b">text</p><p class="cut', "text"),
         (f"<p>&#{'9' * 5000};<![odd]>!", "�!"),
