@@ -3,80 +3,107 @@
 The method is that of Jauhiainen et al., "HeLI, a word-based backoff method for language
 identification" (2016). A word that some language knows scores its log frequency in each language.
 Any other word scores the mean over its known n-grams, of the greatest length at which it has any.
+
+Log frequencies are kept as gains over that of an unseen feature, so a language that lacks a feature
+needs no entry for it. The vocabulary grows with the corpus and stays in a table. Only its most
+frequent features, which would crowd a join, are broadcast; the rare ones are joined.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelmill.llm.corpus import unwrapped, wrapped
 from channelmill.llm.words import owners_of
 from channelmill.llm.workers import batch_columns, map_batches
 from channelmill.skew.joins import join_lookup
-from channelmill.sources.scratch import Stager, workspace
+from channelmill.sources.scratch import Stager, stage, workspace
 
 UNDETERMINED = "und"
 
-_UNSEEN = math.log(1e-7)
+_UNSEEN_FREQUENCY = 1e-7
 _WHOLE_WORD = 0
-# Longer words are known by their n-grams alone, which bounds the model's size in bytes.
+# Longer words are always joined, which bounds the broadcast's size in bytes.
 _LONGEST_WORD = 64
+# Multiples of this add up exactly, so the order in which they arrive cannot break a tie.
+_GAIN_STEP = 2.0**-32
+# How many features of a text or word were found, their gains by language, and those still to seek.
+_TALLY = "known bigint, gains array<double>, rare array<string>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Numbered words and n-grams, and for each language the numbers and log frequencies of its own.
+    """All words and n-grams with their gains, and the most frequent of them in memory.
 
-    The languages come in order of how much text they were learned from, the most first.
+    The table `features` lasts until the application ends; workers get the model without it.
+    `words` and `ngrams` number the frequent features, and `gains` has the numbers and gains of each
+    language's own. The languages come in order of how much text they were learned from, the most
+    first.
     """
 
     languages: list[str]
     words: dict[str, int]
     ngrams: dict[str, int]
     longest_ngram: int
-    log_frequencies: list[tuple[np.ndarray, np.ndarray]]
+    gains: list[tuple[np.ndarray, np.ndarray]]
+    features: DataFrame | None
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's most likely language and the confidence in it."""
-        if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+    def tally_words(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
+        """Whether each text has a letter, its number of words, and their tally."""
         text_of, words = _letter_words(texts)
-        words = words.dictionary_encode()
-        word_of = words.indices.to_numpy()
-        features = [self._features_of(word) for word in words.dictionary.to_pylist()]
-        feature_counts = np.fromiter(map(len, features), np.int64)
-        owners, features = owners_of(feature_counts), np.fromiter(chain(*features), np.int64)
-
-        likelihoods = np.empty((len(self.languages), len(texts)))
-        for language, (known, log_frequency) in enumerate(self.log_frequencies):
-            by_feature = np.full(len(self.words) + len(self.ngrams), _UNSEEN)
-            by_feature[known] = log_frequency
-            by_word = np.bincount(owners, by_feature[features], len(feature_counts))
-            by_word = by_word / np.maximum(feature_counts, 1)
-            likelihoods[language] = np.bincount(text_of, by_word[word_of], len(texts))
-
-        posterior = 1 / np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
-        recognized = np.bincount(text_of, feature_counts[word_of] > 0, len(texts))
-        coverage = recognized / np.maximum(np.bincount(text_of, minlength=len(texts)), 1)
-        has_letter = np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        best = pa.array(self.languages).take(likelihoods.argmax(axis=0))
-        return pc.if_else(has_letter, best, UNDETERMINED), posterior * coverage * has_letter
-
-    def _features_of(self, word: str) -> list[int]:
-        if (known := self.words.get(word)) is not None:
-            return [known]
-        padded, find = f" {word} ", self.ngrams.get
-        for n in range(self.longest_ngram, 0, -1):
-            starts = range(len(padded) - n + 1)
-            if known := [f for at in starts if (f := find(padded[at : at + n])) is not None]:
-                return known
-        return []
+        encoded = words.dictionary_encode()
+        numbers = [self.words.get(word, -1) for word in encoded.dictionary.to_pylist()]
+        numbers = np.array(numbers, np.int64)[encoded.indices.to_numpy()]
+        found = numbers >= 0
+        known, gains = self._sum_gains(text_of[found], numbers[found], len(texts))
+        n_words = np.bincount(text_of, minlength=len(texts))
+        offsets = np.append(0, np.cumsum(n_words - known)).astype(np.int32)
+        rare = pa.ListArray.from_arrays(offsets, words.filter(~found))
+        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        return [has_letter, n_words, known, gains, rare]
+
+    def tally_ngrams(self, words: pa.Array) -> pa.RecordBatch:
+        """Each word's tallies by n-gram length, down to the first that has a frequent n-gram."""
+        owners, lengths, found, rare = [], [], [], []
+        for word in words.to_pylist():
+            padded = f" {word} "
+            for n in range(self.longest_ngram, 0, -1):
+                ngrams = [padded[at : at + n] for at in range(len(padded) - n + 1)]
+                owners.append(word)
+                lengths.append(n)
+                found.append([self.ngrams[ngram] for ngram in ngrams if ngram in self.ngrams])
+                rare.append([ngram for ngram in ngrams if ngram not in self.ngrams])
+                if found[-1]:
+                    break
+        tally_of = owners_of(np.fromiter(map(len, found), np.int64))
+        known, gains = self._sum_gains(tally_of, np.fromiter(chain(*found), np.int64), len(found))
+        return pa.record_batch(
+            {
+                "word": pa.array(owners, pa.string()),
+                "n": pa.array(lengths, pa.int32()),
+                "known": known,
+                "gains": gains,
+                "rare": pa.array(rare, pa.list_(pa.string())),
+            }
+        )
+
+    def _sum_gains(
+        self, tally_of: np.ndarray, numbers: np.ndarray, tallies: int
+    ) -> tuple[np.ndarray, pa.Array]:
+        sums = np.empty((tallies, len(self.languages)))
+        for language, (own, gains) in enumerate(self.gains):
+            by_feature = np.zeros(len(self.words) + len(self.ngrams))
+            by_feature[own] = gains
+            sums[:, language] = np.bincount(tally_of, by_feature[numbers], tallies)
+        offsets = np.arange(tallies + 1, dtype=np.int32) * len(self.languages)
+        known = np.bincount(tally_of, minlength=tallies)
+        return known, pa.ListArray.from_arrays(offsets, sums.ravel())
 
 
 def learn_languages(
@@ -85,21 +112,21 @@ def learn_languages(
     """Count the words and n-grams of every `text` under its `lang`.
 
     All rows are counted, repeated ones as often as they come; a null text or language teaches
-    nothing. The model keeps the most frequent features, `max_features` at most, shared equally
-    among the languages and the kinds of feature.
+    nothing. The model keeps every feature. `max_features` changes no result: it bounds the entries
+    held in memory, shared equally among the languages and the kinds of feature.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", "text")
     with workspace(documents.sparkSession) as keep:
         words = map_batches(labelled, _count_words, "lang string, feature string, count bigint")
         words = keep(_add_up(words.withColumn("n", F.lit(_WHOLE_WORD))), "words")
-        ngrams = keep(_add_up(_ngrams_of(words, longest_ngram)), "ngrams")
-        counts = words.where(F.length("feature") <= _LONGEST_WORD).union(ngrams)
-        sizes = words.groupBy("lang").agg(F.sum("count").alias("size"))
-        ranked = sizes.orderBy(F.desc("size"), "lang").limit(max_features).toArrow()
-        languages = ranked["lang"].to_pylist()
+        counts = words.union(keep(_add_up(_ngrams_of(words, longest_ngram)), "ngrams"))
+        totals = keep(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")), "totals")
+        ranked = totals.where(F.col("n") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
+        languages = ranked.toArrow()["lang"].to_pylist()
+        features = stage(_gains_of(counts, totals, languages), "features")
         allowance = max_features // (max(len(languages), 1) * (longest_ngram + 1))
-        features = _most_frequent(counts, allowance, keep).toArrow()
-    return _model_of(features, languages, longest_ngram)
+        frequent = _most_frequent(features, allowance, keep).toArrow()
+    return _model_of(features, frequent, languages, longest_ngram)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -108,16 +135,77 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's posterior probability times the share of words of which the model
     knows anything. Ties go to the language with the most training text. A text that is null or has
     no letter gets `und` and 0, as do all texts if the model learned nothing. Columns with the
-    results' names are replaced.
+    results' names are replaced. The texts are scored at once and the result reads `documents`
+    again, so they must hold the same texts each time.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    if not model.languages:
+        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    with workspace(documents.sparkSession) as keep:
+        tallies = _tally_texts(documents.select(digest, "text"), model, keep)
+        verdicts = stage(tallies.select("digest", *_verdict(model.languages)), "languages")
+    judged = wrapped(documents, digest).join(verdicts, "digest", "left")
+    return unwrapped(judged, {name: judged[name] for name in ("lang_pred", "score")})
+
+
+def _tally_texts(texts: DataFrame, model: LanguageModel, keep: Stager) -> DataFrame:
+    """The complete tally of each distinct text."""
+    spark, width = texts.sparkSession, len(model.languages)
+    shared = spark.sparkContext.broadcast(replace(model, features=None))
+
+    def tally_words(batch: pa.Array) -> list[pa.Array | np.ndarray]:
+        return shared.value.tally_words(batch)
+
+    def tally_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (shared.value.tally_ngrams(batch["feature"]) for batch in batches)
+
+    def numbered(tallies: DataFrame) -> DataFrame:
+        return keep(tallies.withColumn("id", F.monotonically_increasing_id()), "tallies")
+
+    features = model.features.withColumn("gains", F.map_from_entries("gains"))
+    words = features.where(F.col("n") == _WHOLE_WORD).drop("n")
+    ngrams = features.where(F.col("n") != _WHOLE_WORD).drop("n")
+
+    schema = f"has_letter boolean, n_words bigint, {_TALLY}"
+    texts = texts.withColumns(batch_columns(spark, tally_words, ["text"], schema))
+    texts = numbered(texts.drop("text").dropDuplicates(["digest"]))
+
+    sought = texts.select(F.explode("rare").alias("feature")).distinct()
+    unknown = sought.join(words, "feature", "left_anti")
+    by_length = numbered(map_batches(unknown, tally_ngrams, f"word string, n int, {_TALLY}"))
+    means = F.transform("gains", lambda gain, at: F.struct(at, _rounded(gain / F.col("known"))))
+    backed_off = (
+        _add_rare(by_length, ngrams, width)
+        .where(F.col("known") > 0)
+        .groupBy(F.col("word").alias("feature"))
+        .agg(F.map_from_entries(F.max_by(means, "n")).alias("gains"))
+    )
+    return _add_rare(texts, words.union(keep(backed_off, "backed_off")), width)
 
-    def predict(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return shared.value.predict(texts)
 
-    return documents.withColumns(
-        batch_columns(spark, predict, ["text"], "lang_pred string, score double")
+def _add_rare(tallies: DataFrame, features: DataFrame, width: int) -> DataFrame:
+    """Complete the tallies of `width` languages by those of their rare features that are known."""
+    sums = F.array(*(F.sum(F.try_element_at("gains", F.lit(at))) for at in range(width)))
+    found = (
+        tallies.select("id", F.explode("rare").alias("feature"))
+        .join(features, "feature")
+        .groupBy("id")
+        .agg(F.count("*").alias("rare_known"), sums.alias("rare_gains"))
+    )
+    gains = F.transform("gains", lambda gain, at: gain + F.zeroifnull(F.get("rare_gains", at)))
+    complete = {"known": F.col("known") + F.zeroifnull("rare_known"), "gains": gains}
+    return tallies.drop("rare").join(found, "id", "left").withColumns(complete)
+
+
+def _verdict(languages: list[str]) -> tuple[Column, Column]:
+    """A tallied text's most likely language and the confidence in it."""
+    most = F.array_max("gains")
+    best = F.get(F.lit(languages), F.array_position("gains", most) - 1)
+    odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp(gain - most))
+    coverage = F.col("known") / F.greatest("n_words", F.lit(1))
+    return (
+        F.when(F.col("has_letter"), best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), coverage / odds).otherwise(0.0).alias("score"),
     )
 
 
@@ -155,40 +243,62 @@ def _ngrams_of(words: DataFrame, longest: int) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, allowance: int, keep: Stager) -> DataFrame:
-    """The log frequencies of each language's top features of each kind, found without a sort.
+def _rounded(gain: Column) -> Column:
+    return F.rint(gain / _GAIN_STEP) * _GAIN_STEP
+
 
-    The least count to keep is read from the counts of counts, of which there are at most
-    √(2 × total). Features that tie on the border are left out together.
+def _gains_of(counts: DataFrame, totals: DataFrame, languages: list[str]) -> DataFrame:
+    """One row per feature, with its gain in each language that has it.
+
+    An unseen feature counts as half an occurrence in the largest language at most, so that even in
+    a large corpus a single occurrence is evidence.
     """
-    counts = counts.withColumn("table", F.struct("lang", "n"))
-    table = Window.partitionBy("table")
-    taken = F.sum("features").over(table.orderBy(F.desc("count")))
+    largest = totals.groupBy("n").agg(F.max("total").alias("largest"))
+    unseen = F.least(F.lit(_UNSEEN_FREQUENCY), 0.5 / F.col("largest"))
+    gain = _rounded(F.log(F.col("count") / F.col("total") / unseen))
+    language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    entry = F.struct(language.cast("int").alias("language"), gain.alias("gain"))
+    return (
+        join_lookup(counts, totals, ["lang", "n"])
+        .join(F.broadcast(largest), "n")
+        .groupBy("n", "feature")
+        .agg(F.collect_list(entry).alias("gains"))
+    )
+
+
+def _most_frequent(features: DataFrame, allowance: int, keep: Stager) -> DataFrame:
+    """All entries of each language's top features of each kind, found without a sort.
+
+    The least gain to take is read from the counts of gains, of which there are at most
+    √(2 × total). Features that tie on the border are left to the join together.
+    """
+    entries = features.where(F.length("feature") <= _LONGEST_WORD).select("*", F.inline("gains"))
+    table = ["language", "n"]
+    taken = F.sum("entries").over(Window.partitionBy(*table).orderBy(F.desc("gain")))
     borders = (
-        counts.groupBy("table", "count")
-        .agg(F.count("*").alias("features"))
+        entries.groupBy(*table, "gain")
+        .agg(F.sum(F.size("gains")).alias("entries"))
         .withColumn("fits", taken <= allowance)
-        .groupBy("table")
-        .agg(
-            F.min(F.when(F.col("fits"), F.col("count"))).alias("least"),
-            F.sum(F.col("count") * F.col("features")).alias("total"),
-        )
+        .groupBy(*table)
+        .agg(F.min(F.when(F.col("fits"), F.col("gain"))).alias("least"))
     )
-    log_frequency = F.greatest(F.log(F.col("count") / F.col("total")), F.lit(_UNSEEN))
     return (
-        join_lookup(counts, keep(borders, "borders"), "table")
-        .where(F.col("count") >= F.col("least"))
-        .select("lang", "n", "feature", log_frequency.alias("log_frequency"))
+        join_lookup(entries, keep(borders, "borders"), table)
+        .where(F.col("gain") >= F.col("least"))
+        .select("n", "feature", F.inline("gains"))
+        .distinct()
     )
 
 
-def _model_of(features: pa.Table, languages: list[str], longest_ngram: int) -> LanguageModel:
-    words, ngrams, log_frequencies = {}, {}, []
-    for language in languages:
-        own = features.filter(pc.field("lang") == language)
+def _model_of(
+    features: DataFrame, frequent: pa.Table, languages: list[str], longest_ngram: int
+) -> LanguageModel:
+    words, ngrams, gains = {}, {}, []
+    for language in range(len(languages)):
+        own = frequent.filter(pc.field("language") == language)
         numbers = [
             (words if n == _WHOLE_WORD else ngrams).setdefault(feature, len(words) + len(ngrams))
             for n, feature in zip(own["n"].to_pylist(), own["feature"].to_pylist())
         ]
-        log_frequencies.append((np.array(numbers, np.int64), own["log_frequency"].to_numpy()))
-    return LanguageModel(languages, words, ngrams, longest_ngram, log_frequencies)
+        gains.append((np.array(numbers, np.int64), own["gain"].to_numpy()))
+    return LanguageModel(languages, words, ngrams, longest_ngram, gains, features)

@@ -65,6 +65,29 @@ def test_the_model_keeps_the_most_frequent_features_within_its_bound(spark):
     assert len(small.words) + len(small.ngrams) <= 20
 
 
+@pytest.mark.parametrize("max_features", [0, 60])
+def test_the_bound_on_memory_changes_no_result(spark, model, as_if_large, max_features):
+    texts = ["cat", "und", "Wohnung the", "die dog dog", "Rechnung", "singing", "tz", "語 end", None]
+    small = learn_languages(frame(spark, DOCUMENTS, TRAINING), max_features=max_features)
+    assert predictions(spark, small, texts) == predictions(spark, model, texts)
+
+
+def test_a_word_counts_in_every_language_however_rare_or_long(spark):
+    long = "z" * 70
+    training = [(1, f"a a a {long}", "x"), (2, f"a {long} {long} {long}", "y")]
+    model = learn_languages(frame(spark, DOCUMENTS, training), max_features=20)
+    likely = pytest.approx(3 / 4)
+    assert predictions(spark, model, ["a", long]) == [("x", likely), ("y", likely)]
+
+
+def test_a_single_occurrence_is_evidence_in_a_large_corpus(spark):
+    common = spark.range(23).selectExpr(
+        "if(id < 12, 'x', 'y') AS lang", "repeat('a ', 1000000) AS text"
+    )
+    model = learn_languages(common.union(frame(spark, "lang string, text string", [("y", "b")])))
+    assert predictions(spark, model, ["b"]) == [("y", pytest.approx(24 / 35))]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, model):
     rows = frame(spark, DOCUMENTS, [(None, "the cat", "de")] * 2).withColumn("score", F.lit("old"))
     judged = identify_language(rows, model)
