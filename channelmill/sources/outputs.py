@@ -19,31 +19,47 @@ KIND_MARKER = "_OUTPUT_KIND"
 
 
 @contextmanager
-def replacing(
-    spark: SparkSession, path: str, kind: str, extension: str | None = None
-) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, kind: str) -> Iterator[str]:
     """Yield a new path to write to, and publish it as `path` if the block succeeds.
 
-    Publishing is one rename of the folder. If the parts need another `extension`, each is instead
-    moved straight to its final name, and `_SUCCESS` appears after the last.
+    The old folder steps aside and the draft takes its place, each in one rename, so `path` never
+    holds a part of either. If the draft cannot be renamed, the old folder comes back.
     """
+    settle(spark, path)
     _check_kind(spark, path, kind)
-    target = files.locate(spark, path)[1]
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     with draft_beside(spark, path) as draft:
         yield draft
         files.write_text(spark, f"{draft}/{KIND_MARKER}", kind)
-        if files.exists(spark, path):
-            files.move(spark, path, f"{target.getParent()}/.replaced/{target.getName()}/{stamp}")
-        if extension is None:
+        try:
+            if files.exists(spark, path):
+                files.move(spark, path, _stepped_aside(spark, path))
             files.move(spark, draft, path)
-        else:
-            claim(spark, path, kind)
-            listed = files.list_folder(spark, draft)
-            parts = [name for name, size in listed if size and name.startswith("part-")]
-            final = {f"{draft}/{n}": f"{path}/{n.rpartition('.')[0]}.{extension}" for n in parts}
-            files.move_all(spark, final)
-            files.write_text(spark, f"{path}/_SUCCESS", "")
+        finally:
+            settle(spark, path)
+
+
+def settle(spark: SparkSession, path: str) -> None:
+    """End a replacement, even one whose job was killed: retire the old folder or bring it back."""
+    old = _stepped_aside(spark, path)
+    if not files.exists(spark, old):
+        return
+    if files.exists(spark, path):
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        files.move(spark, old, f"{_archive(spark, path)}/{stamp}")
+    else:
+        files.move(spark, old, path)
+
+
+def last_whole(spark: SparkSession, path: str) -> str:
+    """Where to read an output: at `path` or, between the two renames, where the old one waits."""
+    old = _stepped_aside(spark, path)
+    return old if files.exists(spark, old) and not files.exists(spark, path) else path
+
+
+def earlier_versions(spark: SparkSession, path: str) -> list[str]:
+    """The replaced outputs that their owner has not yet expired, the oldest first."""
+    archive = _archive(spark, path)
+    return sorted(f"{archive}/{entry.name}" for entry in files.list_folder(spark, archive))
 
 
 @contextmanager
@@ -71,6 +87,16 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
             raise ValueError(f"will not write to {output}: it overlaps the input {source}")
 
 
+def _stepped_aside(spark: SparkSession, path: str) -> str:
+    target = files.locate(spark, path)[1]
+    return f"{target.getParent()}/.outgoing-{target.getName()}"
+
+
+def _archive(spark: SparkSession, path: str) -> str:
+    target = files.locate(spark, path)[1]
+    return f"{target.getParent()}/.replaced/{target.getName()}"
+
+
 def _check_kind(spark: SparkSession, path: str, kind: str) -> bool:
     """Whether such an output is there already. Anything else but an empty folder is refused."""
     if not files.exists(spark, path):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.sources import files
-from channelmill.sources.outputs import replacing
+from channelmill.sources.outputs import last_whole, replacing
 from channelmill.sources.single_file import row_in_partition, write_parts, write_single_file
 
 # The report's columns in the dashboard's order, and the headings that it knows them by.
@@ -41,16 +41,19 @@ def write_report_csv(table: DataFrame, path: str, single_file: bool = False) ->
     """Replace the output at `path` with the table, headed by its column names even if empty.
 
     By default `path` is a folder of part files, each a complete CSV. With `single_file` it is
-    one file that keeps the table's order. The old output stays until the new one is whole.
+    one file that keeps the table's order. Either is finished out of sight and published by one
+    rename, so a failure at any point leaves the whole old output or the whole new one.
     """
     if single_file:
         write_ordered_csv(table, path)
         return
     spark, header = table.sparkSession, csv_record(*map(F.lit, table.columns))
-    with replacing(spark, path, f"CSV of {', '.join(table.columns)}", extension="csv") as draft:
+    with replacing(spark, path, f"CSV of {', '.join(table.columns)}") as draft:
         write_parts(_head_each_partition(_records(table), header), draft, RECORD_END)
         if not any(entry.size for entry in files.list_folder(spark, draft)):
             write_parts(spark.range(1, numPartitions=1).select(header), draft, RECORD_END)
+        _name_parts(spark, draft)
+        files.write_text(spark, f"{draft}/_SUCCESS", "")
 
 
 def write_ordered_csv(table: DataFrame, path: str) -> DataFrame:
@@ -68,7 +71,7 @@ def read_report_csv(
     Columns are text unless `types` says otherwise. An empty field becomes null.
     """
     return spark.read.csv(
-        path,
+        last_whole(spark, path),
         schema=", ".join(f"{name} {(types or {}).get(name, 'string')}" for name in HEADINGS),
         header=True,
         multiLine=True,
@@ -78,6 +81,16 @@ def read_report_csv(
     )
 
 
+def _name_parts(spark: SparkSession, folder: str) -> None:
+    """End the parts' names in `.csv`, and hide the empty file of a partition without rows."""
+    names = {
+        name: f"{name.removesuffix('.txt')}.csv" if size else f"_{name}"
+        for name, size in files.list_folder(spark, folder)
+        if name.startswith("part-")
+    }
+    files.move_all(spark, {f"{folder}/{old}": f"{folder}/{new}" for old, new in names.items()})
+
+
 def _records(table: DataFrame) -> DataFrame:
     fields = [f"field_{n}" for n in range(len(table.columns))]
     return table.toDF(*fields).select(csv_record(*map(F.col, fields)).alias("record"))
