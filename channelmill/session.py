@@ -11,6 +11,9 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Python code needs some tens of times a batch's size as working memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 # These give way to the cluster's own settings. No result depends on them, apart from the day that
 # "today" names.
 DEFAULTS = {
@@ -23,6 +26,7 @@ DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches start small, so a task can hold many before it has to sort its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    **SMALL_BATCHES,
 }
 
 

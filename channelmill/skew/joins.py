@@ -44,11 +44,7 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     Other keys are not copied. A side has at most four hot keys per shuffle partition, which bounds
     the broadcast.
     """
-    hot_keys = []
-    for side, name in zip((left, right), _PARTS):
-        part_rows = max(side.count() / (4 * shuffle_width(side)), _MIN_PART_ROWS)
-        parts = side.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias(name))
-        hot_keys.append(parts.where(F.col(name) > 1))
+    hot_keys = [crowded_keys(side, keys, name) for side, name in zip((left, right), _PARTS)]
     grid = F.broadcast(hot_keys[0].join(hot_keys[1], list(keys), "full"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -63,6 +59,16 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return joined.drop(*_PARTS)
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], name: str = "parts") -> DataFrame:
+    """The keys that are too large for one task, with the number of parts to cut each into.
+
+    There are at most four for each shuffle partition.
+    """
+    part_rows = max(rows.count() / (4 * shuffle_width(rows)), _MIN_PART_ROWS)
+    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias(name))
+    return parts.where(F.col(name) > 1)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -115,10 +115,7 @@ def sliced_window(
     """
     order = [as_column(key) for key in order_by]
     if fits_one_task(rows):
-        group = Window.partitionBy(_group_of(partition_by))
-        for step in steps:
-            rows = rows.withColumns({name: r.within(group, order) for name, r in step.items()})
-        return rows
+        return plain_window(rows, [_group_of(partition_by)], order, *steps)
 
     sliced = _assign_slices(rows, partition_by, order)
     for step in steps:
@@ -126,6 +123,19 @@ def sliced_window(
     return sliced.drop(_IS_CUT, _SLICE)
 
 
+def plain_window(
+    rows: DataFrame,
+    partition_by: Sequence[ColumnOrName],
+    order_by: Sequence[ColumnOrName],
+    *steps: Mapping[str, Running],
+) -> DataFrame:
+    """Like `sliced_window`, for groups that are known to fit a task. `rows` is read once."""
+    group, order = Window.partitionBy(*partition_by), [as_column(key) for key in order_by]
+    for step in steps:
+        rows = rows.withColumns({name: r.within(group, order) for name, r in step.items()})
+    return rows
+
+
 def leading_slices(rows: DataFrame, order_by: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The table's first `count` rows and the rest of their last slice, found without a sort."""
     if fits_one_task(rows):

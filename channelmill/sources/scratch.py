@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmill.session import settings
+from channelmill.session import SMALL_BATCHES, settings
 from channelmill.sources import files
 
 Stager = Callable[[DataFrame, str], DataFrame]
@@ -51,9 +51,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    with settings(rows.sparkSession, _FREE_SHUFFLES):
+    spark = rows.sparkSession
+    batches = {key: spark.conf.get(key, value) for key, value in SMALL_BATCHES.items()}
+    with settings(spark, _FREE_SHUFFLES | batches):
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
