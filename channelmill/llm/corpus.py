@@ -1,6 +1,6 @@
 """The corpus tables, and what the operators on them have in common."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ _DRAWS = 1 << 62
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `documents`, `labels`, `embeddings` or `pages` from a folder of Parquet tables."""
+    """Read `documents`, `labels`, `embeddings`, `pages` or `conversations` from their folder."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
@@ -21,9 +21,9 @@ def words_of(text: ColumnOrName, separators: str = r"[\x20\x09-\x0D]+") -> Colum
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
-def wrapped(rows: DataFrame, *beside: ColumnOrName) -> DataFrame:
-    """Each row as one struct, `row`, so that no working column can clash with the caller's."""
-    return rows.select(*beside, F.struct("*").alias("row"))
+def wrapped(rows: DataFrame, *beside: ColumnOrName, carry: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns to `carry` as one struct, `row`, so that no working column clashes with them."""
+    return rows.select(*beside, F.struct(*carry).alias("row"))
 
 
 def unwrapped(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

@@ -4,7 +4,7 @@ import ctypes
 import io
 import sys
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -20,17 +20,14 @@ from channelmill.functions.columns import ColumnOrName
 from channelmill.sources import files
 from channelmill.sources.scratch import scratch_path
 
-# A task's working memory is some tens of times its batch.
-BATCH_BYTES = "2m"
+# A task's working memory is some tens of times its batch, so larger batches are worked on in parts.
+BATCH_BYTES = 3 << 20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Limit the size of batches unless the session does, and let executors import this library."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    """Let executors import this library."""
     # A library that was imported from an archive came with --py-files, so they have it already.
     if _PACKAGE.is_dir():
         _ship_library(spark)
@@ -47,13 +44,14 @@ def batch_columns(
     row_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(row_type))
 
-    def rows_for(batch: pa.Array | tuple[pa.Array, ...]) -> pa.Array:
-        results = function(*batch) if isinstance(batch, tuple) else function(batch)
+    def rows_for(batch: pa.RecordBatch) -> pa.Array:
+        results = function(*batch.columns)
         typed = [pc.cast(values, field.type) for values, field in zip(results, fields, strict=True)]
         return pa.StructArray.from_arrays(typed, fields=fields)
 
     def compute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        yield from map(rows_for, batches)
+        columns = (list(batch) if isinstance(batch, tuple) else [batch] for batch in batches)
+        yield from map(rows_for, _bounded(pa.record_batch(c, [""] * len(c)) for c in columns))
         _release_memory()
 
     compute.__name__ = function.__name__
@@ -70,13 +68,22 @@ def map_batches(
     prepare_workers(rows.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
+        yield from function(_bounded(batches))
         _release_memory()
 
     compute.__name__ = function.__name__
     return rows.mapInArrow(compute, schema)
 
 
+def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, halved until each is within `BATCH_BYTES` or a single row."""
+    for batch in batches:
+        if batch.nbytes > BATCH_BYTES and (half := len(batch) // 2):
+            yield from _bounded([batch[:half], batch[half:]])
+        else:
+            yield batch
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system.
 
