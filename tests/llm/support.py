@@ -7,10 +7,11 @@ from random import Random
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import frame
+from tests.support import frame, in_order
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 ODD_TEXTS = [
     None,
@@ -44,3 +45,11 @@ def split(text: str | None) -> list[str]:
 def random_words(random: Random, count: int, vocabulary: int = 10**9) -> list[str]:
     """Invented words, by default from so many that none repeats."""
     return [f"w{random.randrange(vocabulary)}" for _ in range(count)]
+
+
+def in_turn_order(rows: Iterable[tuple]) -> dict[int, list[tuple]]:
+    """Each conversation's rows as turn, role and text, in that order. Null texts become empty."""
+    conversations = {}
+    for conv_id, turn, role, text in rows:
+        conversations.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    return {n: in_order(turns) for n, turns in conversations.items() if n is not None}
