@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.columns import compute_once
 from channelmill.llm import (
+    alignment,
     bpe,
     html_text,
     language,
@@ -21,7 +22,7 @@ from channelmill.llm import (
     substrings,
 )
 from channelmill.llm.corpus import read_corpus_table, words_of
-from channelmill.sources.scratch import stage
+from channelmill.sources.scratch import stage, workspace
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -129,3 +130,17 @@ def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     selected = resampling.select_by_quality(documents, read_corpus_table(spark, data_dir, "labels"))
     return selected.select("doc_id", "log_weight", "sample_key", "kept")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how common its links are."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(documents, alignment.TokenizerPair.load()).drop("text")
+    sizes, scores = ("doc_id", "n_a", "n_b", "n_groups"), ("n_links", "n_best", "count_sum")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    with workspace(spark) as keep:
+        aligned = keep(aligned, "aligned")
+        spelled = alignment.spell_groups(aligned).withColumn("groups_sha256", digest)
+        pairs = keep(alignment.count_pairs(aligned), "pairs")
+        scored = alignment.score_links(spelled, pairs, carry=[*sizes, "groups_sha256"])
+    return scored.select(*sizes, *scores, "groups_sha256")
