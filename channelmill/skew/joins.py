@@ -12,6 +12,8 @@ from channelmill.skew.sizes import fits_broadcast, shuffle_width
 _MIN_LOOKUP_COPIES, _MIN_GROUP_SALTS = 32, 128
 # A key with fewer rows than this is never worth splitting.
 _MIN_PART_ROWS = 1000
+# With so many buckets of keys for each shuffle partition, only a hot key makes its bucket crowded.
+_BUCKETS_PER_PARTITION = 64
 
 _SALT = "_salt"
 _GROUP = "_group"
@@ -37,6 +39,28 @@ def join_lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_large_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `join_lookup`, for a lookup that grows with the data and is too large to copy whole.
+
+    Rows are counted by a bucket of their key, which takes two more scans and next to no shuffle.
+    Only the rows of crowded buckets are salted, and only those buckets of the lookup are copied.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * shuffle_width(rows)))
+    crowded = F.broadcast(crowded_keys(rows.select(bucket.alias(_GROUP)), [_GROUP], _SALT))
+    salts = F.coalesce(_SALT, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn(_GROUP, bucket).join(crowded, _GROUP, "left").withColumn(_SALT, salt)
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    return dealt.join(copies, [*keys, _SALT], how).drop(_GROUP, _SALT)
+
+
 def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join two large tables, of which either may crowd on a few keys.
 

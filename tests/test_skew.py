@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from channelmill.session import settings
 from channelmill.skew import windows
 from channelmill.skew.components import connected_components
-from channelmill.skew.joins import join_lookup, with_group_totals
+from channelmill.skew.joins import join_large_lookup, join_lookup, with_group_totals
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 SCHEMA = "key string, tie string, id int, value bigint"
@@ -118,6 +118,15 @@ def test_a_large_lookup_is_salted_and_gives_the_plain_join(spark, as_if_large, h
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_growing_lookup_is_joined_with_only_its_hot_keys_salted(spark, as_if_large, how):
+    rows = frame(spark, SCHEMA, skewed_rows(30_000))
+    lookup = frame(spark, "key string, label string", [("hot", "a"), ("7", "b"), (None, "c")])
+    joined = join_large_lookup(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert largest_task_share(joined) < 0.35
+
+
 def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(spark):
     lookup = frame(spark, "key string", [("hot",)])
     plan = physical_plan(join_lookup(frame(spark, SCHEMA, skewed_rows()), lookup, "key"))
