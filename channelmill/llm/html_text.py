@@ -2,72 +2,38 @@
 
 The method is that of Chen, "General web page text extraction based on the line block distribution
 function" (2009). With its markup stripped, a page is a list of lines. Their lengths are summed over
-a sliding window; the sum surges where the article begins and dives to zero where it ends.
+a sliding window. The sum rises from zero and dives back to it many times over a page, and a rise
+that is high enough is a surge. The text runs from the first surge to the dive after the last.
 
-Served HTML has no meaningful line breaks, so lines are made from its elements. Every block starts a
-line, and layout elements add blank ones. Menus, and what the markup itself marks as page furniture,
-are blanked too, so that long comments and notices raise no surge.
+Long comments and notices surge too. So what the markup says about a rise helps to choose among
+them, but a rise is always taken or left whole.
 """
 
-import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
-from itertools import groupby
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelmill.llm.html_lines import Element, Line, read_lines
 from channelmill.llm.workers import batch_columns
 
-# HTML elements by their part in the layout.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_LAYOUT = set("article aside body dialog div footer form header main nav section td tr".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _LAYOUT | _HEADINGS | set(
-    """address blockquote caption center dd details dl dt fieldset figcaption figure hgroup hr li
-    menu ol p pre summary table tbody tfoot th thead ul""".split()
-)
-_UNSEEN = set(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
-)
-# Elements that end where the next of their kind starts, unless one of these lies in between.
-_ENDED_BY_SIBLING = {
-    "a": set(),
-    "li": {"ul", "ol", "menu"},
-    **dict.fromkeys(("dd", "dt"), {"dl"}),
-    **dict.fromkeys(("td", "th", "tr"), {"table"}),
-}
-
-# Page furniture: its elements, its ARIA roles, and the words in its usual class names and ids.
-_FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_CONTENT_NAMES = set("article entry post story".split())
-
-# Class names that tell what an element has or is about, not what it is.
-_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+# A surge reaches this share of the height of the main one.
+_SURGE_SHARE = 0.2
+# How the hints weigh in the choice of the main surge.
+_TITLE_WEIGHT, _CONTENT_WEIGHT, _FURNITURE_WEIGHT = 4, 4, 0.005
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86) -> DataFrame:
     """Add `text` and `n_chars` from each row's whole `html`, replacing columns of those names.
 
-    A surge is a window of lines that holds `surge` characters and a fifth of the page's fullest
-    window; on a page with less text, the fullest window counts. Character references are decoded,
-    white space becomes single spaces, and blocks are joined by a space. Null, empty or textless
-    pages give an empty text, and broken markup is read as far as it goes.
+    A surge has `surge` characters within some `window` of lines; on a page with less text, the
+    likeliest rise counts. Character references are decoded, white space becomes single spaces, and
+    blocks are joined by a space. Null, empty or textless pages give an empty text, and broken
+    markup is read as far as it goes. Repeated rows stay, and an empty table stays empty. A page
+    takes time in proportion to its size, and some tens of times its size of memory.
     """
 
     def extract(documents: pa.Array) -> list[pa.Array]:
@@ -79,190 +45,76 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86) -> Dat
 
 
 def main_text(html: str, window: int, surge: int) -> str:
-    """The text from the foot of the page's first surge to the dive after its last.
-
-    Surges are sought over the whole page, since an `article` or `main` may hold a mere teaser.
-    Such an element only tells which title belongs to the first surge. A dive within the element
-    that holds the title and all surges, as at a closing table, ends nothing.
-    """
-    lines = _LineReader(gap=max(window - 1, 1)).read(html)
-    lengths = [len(text) for text, _ in lines]
-    blocks = [sum(lengths[at : at + window]) for at in range(len(lines) + 1)]
-    if not (peak := max(blocks)):
+    """The text from the page's first surge, or that one's title, to the dive after its last."""
+    rises = list(_rises(read_lines(html), window))
+    main = max(rises, key=lambda rise: rise.claim(surge), default=None)
+    if not (main and main.claim(surge)[0]):
         return ""
-    surges = [at for at, size in enumerate(blocks) if size >= min(peak, max(surge, peak / 5))]
-    foot = next((at for at in range(surges[0], -1, -1) if not blocks[at]), 0)
-    filled = [at for at in range(foot, blocks.index(0, surges[-1])) if lengths[at]]
-    filled = _title_lines(lines, filled[0]) + filled
-
-    holder = lines[filled[0]][1]
-    while holder and not (holder.tag in _LAYOUT and holder.holds(lines[filled[-1]][1])):
-        holder = holder.parent
-    if holder and holder.tag != "body":
-        filled = [at for at, (text, block) in enumerate(lines) if text and holder.holds(block)]
-    return " ".join(lines[at][0] for at in filled)
-
-
-def _title_lines(lines: list[tuple[str, "_Element"]], first: int) -> list[int]:
-    """The lines of an `h1` that come before line `first` in the same `article` or `main`."""
-    marked = lines[first][1]
-    if not marked.region:
-        return []
-    while marked.parent.region == marked.region:
-        marked = marked.parent
-    before = enumerate(lines[:first])
-    return [at for at, (text, block) in before if text and block.is_title and marked.holds(block)]
-
-
-@dataclass(slots=True)
-class _Element:
-    """An element. Furniture by name is a suspicion, which is dropped if it wraps the content."""
-
-    tag: str
-    parent: "_Element | None" = None
-    region: str = ""
-    is_link: bool = False
-    is_title: bool = False
-    is_furniture: bool = False
-    is_byline: bool = False
-    is_suspect: bool = False
-    holds_landmark: bool = False
-    size: int = 0
-    number: int = 0
-    descendants: int = 0
-
-    def holds(self, other: "_Element") -> bool:
-        """Whether the other element is this one or lies within it."""
-        return 0 <= other.number - self.number <= self.descendants
-
-
-@dataclass(slots=True)
-class _Line:
-    block: _Element
-    runs: list[tuple[str, _Element]] = field(default_factory=list)
-
-    def links(self) -> int:
-        """How many links the line holds."""
-        return sum(is_link for is_link, _ in groupby(e.is_link for _, e in self.runs))
-
-
-class _LineReader(HTMLParser):
-    """Strips the markup from a page, and blanks the lines that are furniture or menus."""
-
-    def __init__(self, gap: int) -> None:
-        super().__init__()
-        self._gap, self._page = gap, _Element("")
-        self._elements: list[_Element] = []
-        self._open, self._open_tags = [self._page], Counter()
-        self._lines: list[_Line] = []
-        self._line: _Line | None = None
-
-    def read(self, html: str) -> list[tuple[str, _Element]]:
-        # Eight digits are beyond Unicode already, and Python refuses to parse thousands.
-        self.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff")))
-        # What is left unread is either text, or markup that was cut off.
-        if not self.rawdata.startswith("<"):
-            self.close()
-        self._settle_furniture()
-        lines = [self._text_of(line) for line in self._lines]
-
-        # A line of links is a menu, unless it stands alone between lines of text.
-        texts, links = [], [False, *(is_links for _, is_links in lines), False]
-        for at, (line, (text, is_links)) in enumerate(zip(self._lines, lines)):
-            stands_alone = not (links[at] or links[at + 2]) and line.links() == 1
-            follows_text = line.block.region == "article" or (texts and texts[-1][0])
-            is_menu = is_links and not (stands_alone and follows_text)
-            texts.append(("" if is_menu else text, line.block))
-        return texts
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self.handle_endtag("p")
-        if tag in _ENDED_BY_SIBLING and self._open_tags[tag]:
-            stops = {tag, *_ENDED_BY_SIBLING[tag]}
-            if next(e.tag for e in reversed(self._open) if e.tag in stops) == tag:
-                self.handle_endtag(tag)
-        self._break_line(tag)
-        if tag not in _VOID:
-            self._elements.append(_element(tag, dict(attrs), self._open[-1]))
-            self._open.append(self._elements[-1])
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if still_open := self._open_tags[tag]:
-            while self._open_tags[tag] == still_open:
-                self._open_tags[self._open.pop().tag] -= 1
-        self._break_line(tag)
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if element.is_furniture or element.is_byline or (self._line is None and data.isspace()):
-            return
-        if self._line is None:
-            self._line = _Line(element)
-            self._lines.append(self._line)
-        self._line.runs.append((data, element))
-        element.size += 0 if element.is_link else len(data.strip())
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        return self.parse_bogus_comment(i, report)
-
-    def _break_line(self, tag: str) -> None:
-        if tag in _BLOCKS or tag == "br":
-            self._line = None
-        if tag in _LAYOUT:
-            self._lines += [_Line(self._open[-1])] * self._gap
-
-    def _settle_furniture(self) -> None:
-        for element in reversed(self._elements):
-            if element.holds_landmark or not element.is_suspect:
-                element.parent.size += element.size
-            element.parent.holds_landmark |= element.holds_landmark
-            element.parent.descendants += element.descendants + 1
-        # Beside the article with the page's title, the others are teasers or comments.
-        is_titled = any(e.tag == "article" and e.holds_landmark and e.size for e in self._elements)
-        for number, element in enumerate(self._elements, start=1):
-            wraps_content = element.holds_landmark and 2 * element.size > self._page.size
-            element.number = number
-            element.is_furniture |= (
-                element.parent.is_furniture
-                or (element.is_suspect and not wraps_content)
-                or (element.tag == "article" and is_titled and not element.holds_landmark)
-            )
-
-    @staticmethod
-    def _text_of(line: _Line) -> tuple[str, bool]:
-        """The line's text, and whether most of it is links."""
-        runs = [(data, element.is_link) for data, element in line.runs if not element.is_furniture]
-        text = " ".join("".join(data for data, _ in runs).split())
-        return text, 2 * sum(len(data.strip()) for data, is_link in runs if is_link) > len(text)
-
-
-def _element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    role = (attributes.get("role") or "").lower()
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    words = set(map(str.lower, _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))))
-    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-    is_main = "main" in (tag, role)
-    # The content's own header holds its title. An article within another is a reader's comment.
-    own_header = {"header"} & {tag, *words} if parent.region or words & _CONTENT_NAMES else set()
-    is_named = bool((words & _FURNITURE_NAMES) - own_header) and tag not in ("html", "body", "main")
-    return _Element(
-        tag,
-        parent,
-        region="article" if is_article else parent.region or ("main" if is_main else ""),
-        is_link=parent.is_link or (tag == "a" and "href" in attributes and parent.tag != "h1"),
-        is_title=parent.is_title or tag == "h1",
-        is_furniture=(
-            parent.is_furniture
-            or tag in _UNSEEN
-            or (tag in _FURNITURE_TAGS and tag not in own_header)
-            or tag == parent.region == "article"
-            or role in _FURNITURE_ROLES
-            or "hidden" in attributes
-            or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        ),
-        is_byline=tag not in _HEADINGS and (parent.is_byline or bool(own_header)),
-        is_suspect=tag == "form" or is_named,
-        holds_landmark=is_main or tag == "h1",
-    )
+    # What looks like furniture but holds the main surge is only a frame around the page.
+    frames = main.furniture_around()
+    rises = [rise for rise in rises if rise.place.furniture in frames]
+
+    surges = [at for at, rise in enumerate(rises) if rise.surges_beside(main, surge)]
+    first, last = surges[0], surges[-1]
+    while first and rises[first - 1].flows_into(rises[first]):
+        first -= 1
+    while last + 1 < len(rises) and rises[last].flows_into(rises[last + 1]):
+        last += 1
+    if first and rises[first - 1].is_title_of(rises[first]):
+        first -= 1
+    return " ".join(line.text for rise in rises[first : last + 1] for line in rise.lines)
+
+
+@dataclass(frozen=True)
+class _Rise:
+    """The lines with text between two dives, and the greatest sum over a window of them."""
+
+    lines: list[Line]
+    height: int
+
+    @property
+    def place(self) -> Element:
+        return max(self.lines, key=lambda line: len(line.text)).element
+
+    def claim(self, surge: int) -> tuple[int, float]:
+        """Its claim to be the main surge: 2 if it could be a story, 0 if not; then its weight."""
+        place, levels = self.place, {line.element.heading for line in self.lines}
+        is_headed, is_high = 0 in levels and len(levels) > 1, self.height >= surge
+        weight = sum(len(line.text) for line in self.lines)
+        weight *= _TITLE_WEIGHT ** (1 in levels) * _CONTENT_WEIGHT**place.is_content
+        if place.furniture:
+            return 2 * (place.is_content or (is_headed and is_high)), weight * _FURNITURE_WEIGHT
+        return 1 + (place.is_content or is_headed or is_high), weight
+
+    def surges_beside(self, main: "_Rise", surge: int) -> bool:
+        """Beside a run of paragraphs, a line that stands alone must be twice as high."""
+        is_alone = len(self.lines) == 1 < len(main.lines)
+        enough = max(surge, _SURGE_SHARE * main.height) * (1 + is_alone)
+        return self is main or self.height >= enough
+
+    def flows_into(self, other: "_Rise") -> bool:
+        """Whether the dive between them is only an inset in an article's running text."""
+        end, start = self.lines[-1].element, other.lines[0].element
+        return end.article is not None and end.box is start.box
+
+    def furniture_around(self) -> set[Element | None]:
+        around, furniture = {None}, self.place.furniture
+        while furniture:
+            around.add(furniture)
+            furniture = furniture.parent.furniture
+        return around
+
+    def is_title_of(self, other: "_Rise") -> bool:
+        headings = [line.element.heading for line in self.lines]
+        if self.place.article:
+            return any(headings) and self.place.article is other.place.article
+        return all(headings) and not other.lines[0].element.heading
+
+
+def _rises(lines: list[Line], window: int) -> Iterator[_Rise]:
+    before = list(accumulate((len(line.text) for line in lines), initial=0))
+    sums = [before[min(at + window, len(lines))] - before[at] for at in range(len(lines))]
+    for is_up, stretch in groupby(zip(sums, lines), key=lambda block: block[0] > 0):
+        if is_up:
+            heights, covered = zip(*stretch)
+            yield _Rise([line for line in covered if line.text], max(heights))

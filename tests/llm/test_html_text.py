@@ -2,18 +2,22 @@
 
 import html
 import re
+import time
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from channelmill.llm.html_lines import read_lines
 from channelmill.llm.html_text import extract_main_text, main_text
 from channelmill.llm.queries import extract_articles
 from tests.support import frame, rows_of
 
 BODY = "The river rose through the night and the town woke to water in every street. " * 3 + "End."
 OTHER = "A reader thinks that the council should have seen all of this coming years ago. " * 9
+STORY = f"<h2>Flood</h2><p>{BODY}</p><p>{BODY}</p>"
 MENU = "".join(f'<a href="/{n}">Section number {n}</a> | ' for n in range(12))
 MARKUP = '< > </ /> <! <![ <!-- --> <? & &# ; = " a li p td svg article x'.split()
 
@@ -22,15 +26,69 @@ def extract(page):
     return main_text(page, window=3, surge=86)
 
 
-def test_the_sample_pages_give_their_articles(spark, sample_dir):
-    expected = []
-    for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
+def sample_pages(data_dir):
+    for page in pq.read_table(f"{data_dir}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page["page_id"], page["url"], text, len(text)))
+        yield page, " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def nameless(page):
+    """The page without class names, ids and elements that tell what they hold."""
+    page = re.sub(r"(?<=[</])(article|main|nav|aside|header|footer)(?=>)", "div", page)
+    return re.sub(r' (class|id)="[^"]*"', "", page).replace("h1>", "p>")
+
+
+def by_plain_line_blocks(page, window, surge):
+    """Surges and dives over lines that are made by search and replace. None without a surge."""
+    page = re.sub(r"<(script|style|title|a)\b.*?</\1>|<!--.*?-->", "", page)
+    lines = []
+    for piece in re.split(r"(</?div>)|</?(?:p|br)>", page):
+        text = " ".join(html.unescape(re.sub("<[^>]*>", "", piece or "")).split())
+        lines += ["", ""] if piece in ("<div>", "</div>") else [text] * bool(text)
+    sums = [sum(map(len, lines[at : at + window])) for at in range(len(lines) + 1)]
+    feet = [at for at, size in enumerate(sums) if size and not sums[at - 1]]
+    rises = [(foot, sums.index(0, foot)) for foot in feet]
+    high = [(foot, dive) for foot, dive in rises if max(sums[foot:dive]) >= surge]
+    if not high:
+        return None
+    main = max(high, key=lambda rise: len("".join(lines[slice(*rise)])))
+    counts = {rise: sum(map(bool, lines[slice(*rise)])) for rise in high}
+    enough = max(surge, 0.2 * max(sums[slice(*main)]))
+    needed = {rise: enough * (2 if counts[rise] == 1 < counts[main] else 1) for rise in high}
+    surges = [rise for rise in high if max(sums[slice(*rise)]) >= needed[rise]]
+    return " ".join(filter(None, lines[surges[0][0] : surges[-1][1]]))
+
+
+def test_the_sample_pages_give_their_articles(spark, sample_dir):
+    expected = [(p["page_id"], p["url"], text, len(text)) for p, text in sample_pages(sample_dir)]
     assert rows_of(extract_articles(spark, sample_dir)) == sorted(expected)
 
 
+def test_without_its_dives_no_sample_page_comes_out_right(sample_dir):
+    for page, article in sample_pages(sample_dir):
+        every_line = " ".join(line.text for line in read_lines(page["html"]) if line.text)
+        assert article != every_line == main_text(page["html"], window=100, surge=86)
+
+
+def test_nameless_sample_pages_as_by_plain_line_blocks(sample_dir):
+    pages = [(nameless(page["html"]), article) for page, article in sample_pages(sample_dir)]
+    assert all(by_plain_line_blocks(page, 3, 86) in (None, extract(page)) for page, _ in pages)
+    assert sum(extract(page) == article for page, article in pages) >= 0.95 * len(pages)
+
+
+@pytest.mark.parametrize(("window", "surge"), [(1, 50), (3, 86), (3, 300), (6, 150)])
+def test_random_boxes_as_by_plain_line_blocks(window, surge):
+    random = Random(window)
+
+    def box(depth):
+        if depth == 0 or random.random() < 0.4:
+            return f"<p>{'x' * int(random.lognormvariate(3.5, 1.3))}</p>"
+        return f"<div>{''.join(box(depth - 1) for _ in range(random.randrange(5)))}</div>"
+
+    for page in (box(4) + f"<p>{'y' * surge}</p>" + box(4) for _ in range(200)):
+        assert main_text(page, window, surge) == by_plain_line_blocks(page, window, surge)
+
+
 def test_the_distribution_alone_finds_an_article_in_nameless_markup():
     page = f"""<div><div>The Valley Times</div></div><div>{MENU}</div><div>Buy boots now</div>
         <div><h1>Flood</h1><p>{BODY}</p><p>Yes.</p><p>{BODY}</p><p>Short end.</p></div>
@@ -43,12 +101,55 @@ def test_short_lines_between_two_surges_are_kept():
     assert extract(page) == f"{BODY} Pause. {BODY}"
 
 
-def test_short_blocks_at_the_ends_of_the_articles_own_element_are_kept():
-    article = f"<div>Flood</div><div>{BODY}</div><div>{BODY}</div><table><tr><td>Up<td>2 m</table>"
-    page = f"<body><div>Top</div><div>{article}</div><div>Bottom</div>"
+def test_a_title_before_the_first_surge_and_a_table_before_the_last_dive_are_kept():
+    article = f"<div><h2>Flood</h2></div><div>{BODY}</div><div>{BODY}</div><table><tr><td>Up<td>2 m"
+    page = f"<body><div>Top</div><div>{article}</table></div><div>Bottom</div>"
     assert extract(page) == f"Flood {BODY} {BODY} Up 2 m"
 
 
+@pytest.mark.parametrize("comment", ["", "<div><p>I was there and saw it all.</p></div>"])
+def test_the_borders_are_not_widened_to_a_box_around_the_page(comment):
+    page = f"""<div><div>The Valley Times</div><div>Buy boots now</div><div>{STORY}</div>{comment}
+        <div>All rights reserved</div></div>"""
+    assert extract(page) == f"Flood {BODY} {BODY}"
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<div class="sidebar-wrap"><div>{}</div></div>',
+        '<div class="cookie-recipe">{}</div>',
+        "<form><div>{}</div></form>",
+        "<header><div>{}</div>",
+        "<article><article>{}</article></article>",
+        '<div itemprop="articleBody"><article>{}</article></div>',
+    ],
+)
+def test_a_story_is_found_in_what_looks_like_furniture(frame):
+    page = f"<div><h1>The Valley Times</h1></div>{frame.format(STORY)}<footer>{OTHER}</footer>"
+    assert extract(page) == f"Flood {BODY} {BODY}"
+
+
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<section id="social-impact"><h2>Impact</h2><p>Much.</p></section>', "Impact Much."),
+        ('<section id="related-work"><p>Little.</p></section>', "Little."),
+        ("<header><p>The lead.</p></header>", "The lead."),
+        ('<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>', "x = 1 # one"),
+        ('<p><a href="/a">The council</a> met <a href="/b">the mayor</a></p>', None),
+        ('<p><a href="/a">The council</a> <a href="/b">met the mayor</a>.</p>', None),
+        ('<p>Before.</p><div class="ad">Buy boots</div><p>After.</p>', "Before. After."),
+        ("<div><p>A box.</p></div><div><p>Another.</p></div>", "A box. Another."),
+    ],
+)
+def test_no_part_of_an_article_is_lost_wherever_it_stands(part, text):
+    text = text or re.sub("<[^>]*>", "", part)
+    page = f"<article>{part}<p>{BODY}</p>{part}<p>{BODY}</p>{part}</article><div>Bottom</div>"
+    assert extract(page) == f"{text} {BODY} {text} {BODY} {text}"
+
+
 @pytest.mark.parametrize("wrapper", ["div", "section", "main"])
 @pytest.mark.parametrize("card", ["article", "main"])
 def test_a_marked_teaser_does_not_displace_the_story(wrapper, card):
@@ -64,8 +165,10 @@ def test_a_story_goes_on_beyond_its_marked_element():
 
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
 def test_the_surge_sets_the_borders_within_any_element(wrapper):
-    page = f"<{wrapper}><div>Top</div><div>{BODY}</div><div>{OTHER}</div></{wrapper}>"
-    assert main_text(page, window=3, surge=86) == f"Top {BODY} {OTHER.strip()}"
+    boxes = "".join(f"<div><div>{text}</div></div>" for text in ("Top", BODY, OTHER))
+    page = f"<{wrapper}>{boxes}</{wrapper}>"
+    assert main_text(page, window=9, surge=86) == f"Top {BODY} {OTHER.strip()}"
+    assert main_text(page, window=3, surge=86) == f"{BODY} {OTHER.strip()}"
     assert main_text(page, window=3, surge=300) == OTHER.strip()
 
 
@@ -105,6 +208,7 @@ def test_furniture_goes_even_from_the_middle_of_the_article(furniture, wrapper):
     [
         ("", ""),
         (f"<title>Only a menu</title><div>{MENU}</div>", ""),
+        ('<div class="ad">Buy boots</div><article></article><footer>Ours</footer>', ""),
         ("no markup &amp; a < b", "no markup & a < b"),
         (f"<article>Hi.</article><div>{OTHER}</div>", OTHER.strip()),
         ("<p>un<b>believ</b>able<br>x&nbsp;\n &#233;&#x1F600;&lt;p&gt;", "unbelievable x é😀<p>"),
@@ -129,6 +233,15 @@ def test_no_markup_raises(pieces):
     assert text == " ".join(text.split())
 
 
+def test_deep_broken_markup_takes_linear_time():
+    def seconds(count):
+        started = time.process_time()
+        assert extract("<li><ul>" + "<b>" * count + "<li>x</li>" * count)
+        return time.process_time() - started
+
+    assert seconds(40_000) < 24 * seconds(5_000)
+
+
 def test_null_huge_and_repeated_pages_and_clashing_columns(spark):
     schema = "page_id bigint, html string, text int"
     deep = "<div><b>" * 20_000 + "deep"
