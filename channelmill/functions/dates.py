@@ -66,6 +66,11 @@ def whole_periods(micros: Column, period: timedelta) -> Column:
     return F.call_function("div", micros - F.pmod(micros, length), length)
 
 
+def utc_day(micros: Column) -> Column:
+    """The date in UTC at a time in microseconds since 1970, whatever the session's time zone."""
+    return F.date_from_unix_date(whole_periods(micros, timedelta(days=1)))
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds from one timestamp to another; negative if `end` is the earlier."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -10,7 +10,7 @@ from channelmill.functions.columns import compute_once
 from channelmill.functions.dates import parse_date
 from channelmill.functions.numbers import has_activity, parse_amount, parse_count
 from channelmill.functions.text import fill_not_set
-from channelmill.operators.properties import label_properties
+from channelmill.operators.properties import label_properties, select_properties
 from channelmill.skew.joins import join_lookup
 
 METRIC_LIMIT = 1_000_000_000
@@ -51,9 +51,18 @@ def channel_facts(
     return label_properties(unlabelled_facts(report_rows, rules), registry, LABELS)
 
 
-def unlabelled_facts(report_rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """The facts of all properties, registered or not."""
-    return _parse(report_rows).where(_reject_reason().isNull()).select(*fact_columns(rules))
+def unlabelled_facts(
+    report_rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The facts of all properties, registered or not, after any columns to `keep`."""
+    return _parse(report_rows).where(_reject_reason().isNull()).select(*keep, *fact_columns(rules))
+
+
+def numbered_facts(
+    report_rows: DataFrame, registry: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
+    """The registered properties' facts, each with its `row_id` and without labels."""
+    return select_properties(unlabelled_facts(report_rows, rules, ["row_id"]), registry)
 
 
 def summed_facts(

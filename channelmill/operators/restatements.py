@@ -22,9 +22,14 @@ def is_readable() -> Column:
     return text_activity("sessions", "revenue").isNotNull()
 
 
+def report_day() -> Column:
+    """The day that all versions of a row share, even if their date is none."""
+    return F.coalesce(parse_date("raw_date"), F.lit(_UNDATED))
+
+
 def report_week() -> Column:
     """The week under which all versions of a row are stored."""
-    return week_start(F.coalesce(parse_date("raw_date"), F.lit(_UNDATED))).alias("report_week")
+    return week_start(report_day()).alias("report_week")
 
 
 def newest_versions(versions: DataFrame, *age: str, per: tuple[str, ...] = IDENTITY) -> DataFrame:

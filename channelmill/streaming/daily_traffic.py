@@ -1,7 +1,5 @@
 """Daily traffic per property and channel, kept current as events arrive."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,20 +8,21 @@ from channelmill.functions.dates import REPORT_START, DateLike, resolve_date
 from channelmill.operators.metrics import MONEY, metric_units, money_sum, total_units
 from channelmill.operators.properties import label_properties, select_properties
 from channelmill.operators.traffic import dimension
-from channelmill.sources.change_log import ChangeLog
-from channelmill.streaming.running import StreamingJob, first_arrivals
-
-_SCHEMA = f"""
-    property_id string, point_of_sale string, event_date date, channel_group string,
-    sessions bigint, transactions bigint, revenue {MONEY}, batch_id bigint
-"""
+from channelmill.sources.batches import BATCH
+from channelmill.streaming.running import ChangeStream, first_arrivals
 
 
-class DailyTrafficStream(StreamingJob):
+class DailyTrafficStream(ChangeStream):
     """Exact sessions, transactions and revenue, however late or often an event is delivered.
 
     The stream remembers the registered properties' sessions and purchases, not the events. Each
-    batch appends what the new ones add to the days that they fall on.
+    batch appends what the new ones add to the days that they fall on. The traffic is the sum of
+    these per property, day and channel.
+    """
+
+    schema = f"""
+        property_id string, point_of_sale string, event_date date, channel_group string,
+        sessions bigint, transactions bigint, revenue {MONEY}
     """
 
     def start(
@@ -32,27 +31,19 @@ class DailyTrafficStream(StreamingJob):
         """Follow a stream of hits, reporting on the registered properties from `first_day` on."""
 
         def apply(units: DataFrame, batch_id: int) -> None:
-            gains = label_properties(total_units(units), registry)
-            self._traffic.append(gains.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            self._result.append(label_properties(total_units(units), registry), batch_id)
 
         reported = hits.where(F.col("event_date") >= resolve_date(self.spark, first_day))
         units = metric_units(reported, ["property_id", "event_date", dimension("channel_group")])
         return self._on_each_batch(first_arrivals(select_properties(units, registry)), apply)
 
-    def read(self) -> DataFrame:
-        """The traffic so far."""
-        return self._traffic.read().drop("batch_id")
-
-    @cached_property
-    def _traffic(self) -> ChangeLog:
-        return ChangeLog(self.spark, self.result_path, _SCHEMA, _add_up)
-
-
-def _add_up(gains: DataFrame) -> DataFrame:
-    return gains.groupBy("property_id", "event_date", "channel_group").agg(
-        F.max_by("point_of_sale", "batch_id").alias("point_of_sale"),
-        F.sum("sessions").alias("sessions"),
-        F.sum("transactions").alias("transactions"),
-        money_sum("revenue").alias("revenue"),
-        F.max("batch_id").alias("batch_id"),
-    )
+    @staticmethod
+    def fold(gains: DataFrame) -> DataFrame:
+        """The sums, each under the label that its property had last."""
+        sums = gains.groupBy("property_id", "event_date", "channel_group").agg(
+            F.max_by("point_of_sale", BATCH).alias("point_of_sale"),
+            F.sum("sessions").alias("sessions"),
+            F.sum("transactions").alias("transactions"),
+            money_sum("revenue").alias("revenue"),
+        )
+        return sums.select(gains.drop(BATCH).columns)

@@ -1,19 +1,18 @@
 """Purchases matched to their session's landing, as both stream in."""
 
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelmill.functions.dates import microseconds, whole_periods
+from channelmill.functions.dates import microseconds, utc_day, whole_periods
 from channelmill.operators.sessions import SESSION_KEY
 from channelmill.operators.traffic import dimension
 from channelmill.skew.joins import join_spread
-from channelmill.sources.change_log import ChangeLog
+from channelmill.sources.batches import BATCH, DayTable
 from channelmill.sources.scratch import workspace
-from channelmill.streaming.running import StreamingJob, within_range_of
+from channelmill.streaming.running import ChangeStream, within_range_of
 
 PURCHASE_WINDOW = timedelta(hours=2)
 
@@ -21,47 +20,45 @@ _STEPS = """
     hit_id bigint, session_id bigint, property_id string, event_micros bigint, is_landing boolean,
     is_purchase boolean, page_url string, channel_group string, amount decimal(18,2)
 """
-_MATCHES = """
-    purchase_hit_id bigint, landing_hit_id bigint, property_id string, page_url string,
-    channel_group string, amount decimal(18,2), seconds_to_purchase bigint
-"""
 
 
-class LandingPurchaseStream(StreamingJob):
+class LandingPurchaseStream(ChangeStream):
     """Shows which landing pages sell and how fast. Either hit may arrive first.
 
-    Landings and purchases lie in `<path>/steps`, not in stream state. A batch fetches the stored
-    ones of its own sessions and times, and appends the matches in which a new hit takes part.
+    Landings and purchases lie in `<path>/steps`, by their day, and not in stream state. A batch
+    fetches the stored ones of its own sessions and days, and appends the matches in which a new hit
+    takes part.
+    """
+
+    schema = """
+        purchase_hit_id bigint, landing_hit_id bigint, property_id string, page_url string,
+        channel_group string, amount decimal(18,2), seconds_to_purchase bigint
     """
 
     def start(self, hits: DataFrame, within: timedelta = PURCHASE_WINDOW) -> StreamingQuery:
         """Follow a stream of hits."""
+        history = DayTable(self.spark, f"{self.path}/steps", _STEPS)
+        time, margin = F.col("event_micros"), microseconds(within)
+        days_in_reach = F.explode(F.sequence(utc_day(time - margin), utc_day(time + margin)))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            stored = self._steps.changes_before(batch_id)
-            stored = within_range_of(batch, "event_micros", stored, microseconds(within))
+            stored = history.before(batch_id, batch.select(days_in_reach))
+            stored = within_range_of(batch, "event_micros", stored, margin)
             stored = stored.join(batch.select(*SESSION_KEY).distinct(), [*SESSION_KEY], "left_semi")
             both = batch.withColumn("is_new", F.lit(True))
             both = both.unionByName(stored.withColumn("is_new", F.lit(False)))
             with workspace(batch.sparkSession) as keep:
                 steps = both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
                 steps = keep(steps, "steps")
-                self._matches.append(new_matches(steps, within), batch_id)
-                self._steps.append(steps.where("is_new"), batch_id)
+                self._result.append(new_matches(steps, within), batch_id)
+                history.append(steps.where("is_new"), utc_day(time), batch_id)
 
         return self._on_each_batch(landings_and_purchases(hits), apply)
 
-    def read(self) -> DataFrame:
-        """The matches so far."""
-        return self._matches.read()
-
-    @cached_property
-    def _steps(self) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.path}/steps", _STEPS)
-
-    @cached_property
-    def _matches(self) -> ChangeLog:
-        return ChangeLog(self.spark, self.result_path, _MATCHES)
+    @staticmethod
+    def fold(matches: DataFrame) -> DataFrame:
+        """A match is appended once and never changes."""
+        return matches.drop(BATCH)
 
 
 def landings_and_purchases(hits: DataFrame) -> DataFrame:

@@ -1,28 +1,25 @@
 """The progress of an extraction, kept current while its pages land."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelmill.operators.pages import page_row_count
-from channelmill.sources.change_log import ChangeLog
-from channelmill.streaming.running import StreamingJob
-
-_TALLIES = """
-    property_id string, page_offset bigint, requests bigint, failed_requests bigint,
-    successful_id bigint, row_count bigint, last_fetched_at timestamp
-"""
+from channelmill.streaming.running import ChangeStream
 
 
-class PageProgressStream(StreamingJob):
+class PageProgressStream(ChangeStream):
     """Per property: its requests and failures, the rows received, and the pages still pending.
 
     Each batch appends one small tally per page. Tallies combine in any order, so the stream keeps
     no state.
     """
 
+    schema = """
+        property_id string, page_offset bigint, requests bigint, failed_requests bigint,
+        successful_id bigint, row_count bigint, last_fetched_at timestamp
+    """
+
     def start(self, pages: DataFrame) -> StreamingQuery:
         """Follow a stream of report pages."""
         tallies = pages.select(
@@ -35,13 +32,22 @@ class PageProgressStream(StreamingJob):
             F.col("fetched_at").alias("last_fetched_at"),
         )
         return self._on_each_batch(
-            tallies, lambda batch, batch_id: self._tallies.append(_combine(batch), batch_id)
+            tallies, lambda batch, batch_id: self._result.append(self.fold(batch), batch_id)
+        )
+
+    @staticmethod
+    def fold(tallies: DataFrame) -> DataFrame:
+        """One tally per page, with the rows of its first successful request."""
+        return tallies.groupBy("property_id", "page_offset").agg(
+            F.sum("requests").alias("requests"),
+            F.sum("failed_requests").alias("failed_requests"),
+            F.min_by("row_count", "successful_id").alias("row_count"),
+            F.min("successful_id").alias("successful_id"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
         )
 
-    def read(self) -> DataFrame:
-        """The progress so far."""
-        by_property = self._tallies.read().groupBy("property_id")
-        return by_property.agg(
+    def _present(self, current: DataFrame) -> DataFrame:
+        return current.groupBy("property_id").agg(
             F.sum("requests").alias("requests"),
             F.sum("failed_requests").alias("failed_requests"),
             F.count("successful_id").alias("pages_received"),
@@ -49,17 +55,3 @@ class PageProgressStream(StreamingJob):
             F.zeroifnull(F.sum("row_count")).alias("rows_received"),
             F.max("last_fetched_at").alias("last_fetched_at"),
         )
-
-    @cached_property
-    def _tallies(self) -> ChangeLog:
-        return ChangeLog(self.spark, self.result_path, _TALLIES, _combine)
-
-
-def _combine(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("property_id", "page_offset").agg(
-        F.sum("requests").alias("requests"),
-        F.sum("failed_requests").alias("failed_requests"),
-        F.min_by("row_count", "successful_id").alias("row_count"),
-        F.min("successful_id").alias("successful_id"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
-    )

@@ -1,71 +1,43 @@
 """Daily channel totals that stay right while restated rows stream in."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelmill.operators.facts import REVENUE_TOTAL, fact_sums, unlabelled_facts
 from channelmill.operators.properties import select_properties
-from channelmill.operators.restatements import IDENTITY, is_readable, newest_versions, report_week
-from channelmill.sources.change_log import ChangeLog
-from channelmill.sources.schemas import METRICS, REPORT_UPDATES
-from channelmill.streaming.running import StreamingJob, within_range_of
-
-_KEY = ("property_id", "report_date", "channel_group")
-_VERSIONS = f"{REPORT_UPDATES}, report_week date"
-_TOTALS = f"""
-    property_id string, report_date date, channel_group string, row_count bigint, sessions bigint,
-    transactions bigint, revenue {REVENUE_TOTAL}
-"""
+from channelmill.operators.restatements import IDENTITY, is_readable, newest_versions, report_day
+from channelmill.operators.total_changes import AGE, TOTALS, add_up, total_changes
+from channelmill.sources.batches import DayTable
+from channelmill.sources.schemas import REPORT_UPDATES
+from channelmill.streaming.running import ChangeStream
 
 
-class RestatedTotalsStream(StreamingJob):
+class RestatedTotalsStream(ChangeStream):
     """Totals over the current version of each row, whatever order the versions arrive in.
 
-    The versions lie in `<path>/versions`. A batch looks up the rows that it restates, takes their
-    old figures out of the totals and puts the current ones in. A group that is left without rows
-    disappears.
+    The versions lie in `<path>/versions`, by their report's day. A batch looks up the rows that it
+    restates, takes their old figures out of the totals and puts the current ones in. The totals are
+    the sums of these changes per property, day and channel, unless all of them are zero.
     """
 
+    schema = TOTALS
+    fold = staticmethod(add_up)
+
     def start(self, updates: DataFrame, registry: DataFrame) -> StreamingQuery:
         """Follow a stream of report updates."""
         readable = select_properties(updates.where(is_readable()), registry)
-        return self._on_each_batch(readable.select("*", report_week()), self._apply)
-
-    def read(self) -> DataFrame:
-        """The totals so far."""
-        return self._totals.read()
+        return self._on_each_batch(readable, self._apply)
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
-        stored = within_range_of(updates, "report_week", self._versions.changes_before(batch_id))
+        versions = DayTable(self.spark, f"{self.path}/versions", REPORT_UPDATES)
+        stored = versions.before(batch_id, updates.select(report_day()))
         restated = updates.select(F.struct(*IDENTITY).alias("identity")).distinct()
         old = _newest(stored.join(restated, F.struct(*IDENTITY) == F.col("identity"), "left_semi"))
         current = _newest(old.unionByName(updates))
-        self._totals.append(_add_up(_signed(current, 1).union(_signed(old, -1))), batch_id)
-        self._versions.append(_newest(updates), batch_id)
-
-    @cached_property
-    def _versions(self) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.path}/versions", _VERSIONS, _newest)
-
-    @cached_property
-    def _totals(self) -> ChangeLog:
-        return ChangeLog(self.spark, self.result_path, _TOTALS, _add_up)
+        swapped = current.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
+        self._result.append(total_changes(swapped), batch_id)
+        versions.append(_newest(updates), report_day(), batch_id)
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    return newest_versions(versions, "extracted_at", "update_id")
-
-
-def _signed(versions: DataFrame, sign: int) -> DataFrame:
-    figures = ((F.col(name) * sign).alias(name) for name in METRICS)
-    return unlabelled_facts(versions).select(*_KEY, F.lit(sign).alias("row_count"), *figures)
-
-
-def _add_up(differences: DataFrame) -> DataFrame:
-    """The sums, without those that cancel out altogether."""
-    figures = ("row_count", *METRICS)
-    sums = differences.groupBy(*_KEY).agg(*fact_sums(*figures))
-    return sums.where(F.greatest(*(F.col(name) != 0 for name in figures)))
+    return newest_versions(versions, *AGE)

@@ -1,11 +1,12 @@
 """What all streaming jobs share: their output folder, their trigger and the removal of copies.
 
 A job keeps its result in `<path>/result` and its progress in `<path>/checkpoint`. Started again
-with the same path, it goes on where it stopped. A batch writes only its own changes; read the
-result through the job's `read`, which resolves them.
+with the same path, it goes on where it stopped. The result is a plain Parquet table, to which a
+batch adds only its own rows or changes.
 """
 
 from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from channelmill.session import settings
+from channelmill.sources import files
+from channelmill.sources.batches import BATCH, BatchTable, Fold
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -68,13 +71,50 @@ class StreamingJob:
         return self._start(changes.writeStream.outputMode("update").foreachBatch(apply_cached))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        checkpointed = writer.option("checkpointLocation", f"{self.path}/checkpoint")
+        checkpoint = f"{self.path}/checkpoint"
+        if files.exists(self.spark, self.result_path) and not files.exists(self.spark, checkpoint):
+            raise ValueError(f"{self.path} holds a result, but not the checkpoint to go on from")
+        checkpointed = writer.option("checkpointLocation", checkpoint)
         state = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
         # A query takes its own copy of the settings as it starts.
         with settings(self.spark, state | self._settings):
             return checkpointed.trigger(**self._trigger).start()
 
 
+class ChangeStream(StreamingJob):
+    """A job whose result has each batch's changes, with the `schema`, under their `batch_id`.
+
+    `fold` is the aggregation that turns them into the current rows.
+    """
+
+    schema: ClassVar[str]
+    fold: ClassVar[Fold]
+
+    def read(self, compacted: str | None = None) -> DataFrame:
+        """The result so far. A table that `compact` wrote spares reading the batches in it."""
+        changes = self._result.read()
+        if compacted:
+            folded = BatchTable(self.spark, compacted, self.schema).read()
+            last = folded.agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+            changes = folded.union(changes.where(F.col(BATCH) > last))
+        return self._present(self.fold(changes))
+
+    def compact(self, path: str, up_to: int | None = None) -> None:
+        """Fold the batches `up_to` one, by default all, into a new table. The job may run on."""
+        if not files.exists(self.spark, self.result_path):
+            raise FileNotFoundError(f"there are no batches at {self.result_path}")
+        last = self._result.read().agg(F.least(F.max(BATCH), F.lit(up_to))).first()[0]
+        self._result.compact(path, last or 0, self.fold)
+
+    def _present(self, current: DataFrame) -> DataFrame:
+        """The folded changes as readers get them."""
+        return current
+
+    @property
+    def _result(self) -> BatchTable:
+        return BatchTable(self.spark, self.result_path, self.schema)
+
+
 def within_range_of(batch: DataFrame, column: str, stored: DataFrame, margin: int = 0) -> DataFrame:
     """The stored rows within the batch's range of a number or date. Other files are skipped."""
     low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()

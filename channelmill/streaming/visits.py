@@ -1,26 +1,20 @@
 """Visits formed from the event stream, and merged when a late event closes a gap."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from channelmill.functions.dates import utc_day
 from channelmill.operators.metrics import MONEY, purchase_amount
 from channelmill.operators.traffic import dimension
 from channelmill.operators.visits import VISITOR_KEY, merge_pieces, visit_pieces
-from channelmill.sources.change_log import ChangeLog
-from channelmill.streaming.running import StreamingJob, within_range_of
+from channelmill.sources.batches import BATCH, DayTable
+from channelmill.streaming.running import ChangeStream, within_range_of
 
 _SEEN = "hit_id bigint, received_micros bigint"
-_VISITS = f"""
-    property_id string, visitor_id bigint, started_at timestamp, ended_at timestamp,
-    channel_group string, hit_count bigint, transactions bigint, revenue {MONEY},
-    first_hit_id bigint
-"""
 
 
-class VisitStream(StreamingJob):
+class VisitStream(ChangeStream):
     """One row per visit, open ones included, current after every batch.
 
     A batch sums its new hits up into pieces of visits and appends them. Pieces merge in any order,
@@ -30,6 +24,12 @@ class VisitStream(StreamingJob):
     the ids lie in `<path>/seen`, with the time of receipt that a copy shares with its original.
     """
 
+    schema = f"""
+        property_id string, visitor_id bigint, started_at timestamp, ended_at timestamp,
+        channel_group string, hit_count bigint, transactions bigint, revenue {MONEY},
+        first_hit_id bigint
+    """
+
     def start(self, hits: DataFrame) -> StreamingQuery:
         """Follow a stream of hits. Those without a visitor are left out."""
         known = hits.where(F.col("visitor_id").isNotNull()).select(
@@ -43,20 +43,18 @@ class VisitStream(StreamingJob):
         )
         return self._on_each_batch(known, self._apply)
 
-    def read(self) -> DataFrame:
-        """The visits so far."""
-        return self._visits.read().drop("first_hit_id")
+    @staticmethod
+    def fold(pieces: DataFrame) -> DataFrame:
+        """A visitor's pieces that lie at most 30 minutes apart, merged."""
+        return merge_pieces(pieces.drop(BATCH))
+
+    def _present(self, current: DataFrame) -> DataFrame:
+        return current.drop("first_hit_id")
 
     def _apply(self, hits: DataFrame, batch_id: int) -> None:
-        seen = within_range_of(hits, "received_micros", self._seen.changes_before(batch_id))
+        seen = DayTable(self.spark, f"{self.path}/seen", _SEEN)
+        day = utc_day(F.col("received_micros"))
+        known = within_range_of(hits, "received_micros", seen.before(batch_id, hits.select(day)))
         unique = hits.distinct()
-        self._visits.append(visit_pieces(unique.join(seen, "hit_id", "left_anti")), batch_id)
-        self._seen.append(unique, batch_id)
-
-    @cached_property
-    def _visits(self) -> ChangeLog:
-        return ChangeLog(self.spark, self.result_path, _VISITS, merge_pieces)
-
-    @cached_property
-    def _seen(self) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.path}/seen", _SEEN)
+        self._result.append(visit_pieces(unique.join(known, "hit_id", "left_anti")), batch_id)
+        seen.append(unique, day, batch_id)

@@ -2,19 +2,21 @@
 
 import io
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from channelmill.session import settings
-from channelmill.sources import schemas
+from channelmill.sources import files, schemas
 
 # Makes every table count as too large to broadcast or to sort in one task.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -53,6 +55,26 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def failing_renames(fails: Callable[[int], bool]) -> Iterator[None]:
+    """Makes the renames fail whose number, from 0, meets the condition."""
+    move, numbers = files.move, count()
+
+    def move_or_fail(*arguments):
+        if fails(next(numbers)):
+            raise OSError("failed on purpose")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(files, "move", move_or_fail)
+        yield
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file under the folder was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     if columns:
