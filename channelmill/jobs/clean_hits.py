@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmill.functions.dates import micros_between, microseconds, whole_periods
+from channelmill.functions.dates import micros_between, microseconds, utc_day
 from channelmill.operators.sessions import SESSION_KEY
 from channelmill.skew.joins import join_lookup
 from channelmill.sources.outlets import QUARANTINE, read_outlet, write_outlets
@@ -14,6 +14,7 @@ from channelmill.sources.schemas import HITS
 from channelmill.sources.scratch import stage
 
 CLEAN = "clean"
+CLEAN_HITS = f"{HITS}, clock_mended boolean, visitor_cleared boolean"
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,34 @@ def load_clean_hits(hits: DataFrame, path: str, limits: Limits = Limits()) -> No
     and a visitor id that too many accounts share is a placeholder and becomes null
     (`visitor_cleared`). Any job over hits can read `<path>/outlet=clean`.
     """
+    routed = _judge(hits, limits)
+    write_outlets(routed, F.when(F.col("clock_mended").isNull(), QUARANTINE).otherwise(CLEAN), path)
+
+
+def clean_hits(hits: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The clean hits alone, as `load_clean_hits` would store them."""
+    return _judge(hits, limits).where(F.col("clock_mended").isNotNull())
+
+
+def stored_hits(spark: SparkSession, path: str) -> DataFrame:
+    """The clean hits."""
+    return read_outlet(spark, path, CLEAN, CLEAN_HITS)
+
+
+def quarantined_hits(spark: SparkSession, path: str) -> DataFrame:
+    """The crawlers' hits, with their raw values."""
+    return read_outlet(spark, path, QUARANTINE, HITS)
+
+
+def _judge(hits: DataFrame, limits: Limits) -> DataFrame:
+    """The distinct hits, mended. Those of crawlers are untouched, and their two flags are null."""
     marked = join_lookup(hits.distinct(), _crawlers(hits, limits), SESSION_KEY, "left")
     marked = join_lookup(marked, _placeholders(hits, limits), "visitor_id", "left")
 
     is_clean, delay = F.col("is_crawler").isNull(), micros_between("event_ts", "received_ts")
     on_time = delay.between(-microseconds(limits.clock_ahead), microseconds(limits.clock_behind))
     mended, cleared = is_clean & ~on_time, is_clean & F.col("is_placeholder").isNotNull()
-    local_micros = F.unix_micros("received_ts") + microseconds(limits.utc_offset)
-    received_on = F.date_from_unix_date(whole_periods(local_micros, timedelta(days=1)))
+    received_on = utc_day(F.unix_micros("received_ts") + microseconds(limits.utc_offset))
     changes = {
         "event_date": F.when(mended, received_on).otherwise(F.col("event_date")),
         "event_ts": F.when(mended, F.col("received_ts")).otherwise(F.col("event_ts")),
@@ -50,18 +71,7 @@ def load_clean_hits(hits: DataFrame, path: str, limits: Limits = Limits()) -> No
         "clock_mended": F.when(is_clean, mended),
         "visitor_cleared": F.when(is_clean, cleared),
     }
-    routed = marked.withColumns(changes).select(*dict.fromkeys([*hits.columns, *changes]))
-    write_outlets(routed, F.when(F.col("clock_mended").isNull(), QUARANTINE).otherwise(CLEAN), path)
-
-
-def stored_hits(spark: SparkSession, path: str) -> DataFrame:
-    """The clean hits."""
-    return read_outlet(spark, path, CLEAN, f"{HITS}, clock_mended boolean, visitor_cleared boolean")
-
-
-def quarantined_hits(spark: SparkSession, path: str) -> DataFrame:
-    """The crawlers' hits, with their raw values."""
-    return read_outlet(spark, path, QUARANTINE, HITS)
+    return marked.withColumns(changes).select(*dict.fromkeys([*hits.columns, *changes]))
 
 
 def _crawlers(hits: DataFrame, limits: Limits) -> DataFrame:
