@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -13,11 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.functions.channels import DEFAULT_RULES, Rule
 from channelmill.functions.dates import REPORT_START, TODAY, resolve_date
-from channelmill.jobs import dashboard, fact_load, ingest, resumable_load
+from channelmill.jobs import (
+    change_batches,
+    clean_hits,
+    dashboard,
+    fact_load,
+    ingest,
+    resumable_load,
+    retention,
+)
 from channelmill.jobs.daily_report import DailyReport
 from channelmill.jobs.fetch import Fetcher
 from channelmill.jobs.restated_report import RestatedReport
+from channelmill.jobs.star import DashboardStar
 from channelmill.operators.extraction import COMPLETE
+from channelmill.operators.facts import numbered_facts
 from channelmill.operators.properties import registry_of
 from channelmill.operators.rule_sets import load_rule_set
 from channelmill.operators.traffic import PAGE_SIZE
@@ -33,6 +43,7 @@ from channelmill.streaming.daily_traffic import DailyTrafficStream
 from channelmill.streaming.landings import LandingPurchaseStream
 from channelmill.streaming.page_progress import PageProgressStream
 from channelmill.streaming.restated_totals import RestatedTotalsStream
+from channelmill.streaming.running import ChangeStream
 from channelmill.streaming.visits import VisitStream
 
 log = logging.getLogger(__name__)
@@ -136,6 +147,30 @@ def _load_facts(spark: SparkSession, args: Arguments) -> None:
     fact_load.load_facts(rows, _registry(spark, args), args.output, _rules(spark, args))
 
 
+def _load_star(spark: SparkSession, args: Arguments) -> None:
+    """Add report rows to a star schema of facts, sources and campaigns."""
+    rows = read_input(spark, args.input, "report_rows")
+    facts = numbered_facts(rows, _registry(spark, args), _rules(spark, args))
+    DashboardStar(spark, args.output).load(facts, args.load_no)
+
+
+def _clean_hits(spark: SparkSession, args: Arguments) -> None:
+    """Load raw events into a clean table, and quarantine those of crawlers."""
+    clean_hits.load_clean_hits(read_input(spark, args.input, "hits"), args.output)
+
+
+def _expire_visitors(spark: SparkSession, args: Arguments) -> int:
+    """Store clean events without the identifiers of visitors who have not come back."""
+    if args.input:
+        hits = read_input(spark, args.input, "hits")
+        leftovers = retention.load_retained_hits(hits, args.output, args.cut_off)
+    else:
+        leftovers = retention.expire_stored_hits(spark, args.output, args.cut_off)
+    for folder in leftovers:
+        log.warning("the erasure is not complete until you delete the earlier table %s", folder)
+    return EXIT_PARTIAL if leftovers else 0
+
+
 def _daily_report(spark: SparkSession, args: Arguments) -> None:
     """Store the daily report from raw events, in full or for the last days only."""
     report = DailyReport(spark, args.output, _rules(spark, args))
@@ -158,6 +193,17 @@ def _merge_updates(spark: SparkSession, args: Arguments) -> None:
     RestatedReport(spark, args.output).merge(updates, args.load)
 
 
+def _store_changes(spark: SparkSession, args: Arguments) -> None:
+    """Store how restated rows changed the daily totals, in one batch for each hour."""
+    updates = read_input(spark, args.input, "report_updates")
+    change_batches.store_hourly_changes(updates, _registry(spark, args), args.output)
+
+
+def _compact_changes(spark: SparkSession, args: Arguments) -> None:
+    """Fold stored hourly changes up to a cut-off into a new table with the same totals."""
+    change_batches.compact_changes(spark, args.input, args.output, args.cut_off)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow a folder of Parquet files with a streaming job."""
     job_class, table, needs_registry = _STREAMS[args.job]
@@ -168,12 +214,16 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(*inputs).awaitTermination()
 
 
+def _compact_stream(spark: SparkSession, args: Arguments) -> None:
+    """Fold the batches in a streaming job's output into a new table with the same result."""
+    _STREAMS[args.job][0](spark, args.input).compact(args.output, args.up_to)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of tables, and show or store its result."""
     query, days = named_queries()[args.name], {"start": args.start, "end": args.end}
     options = {name: resolve_date(spark, day) for name, day in days.items() if day}
-    if args.errors_path:
-        options["errors_path"] = args.errors_path
+    options |= {name: vars(args)[name] for name in ("cut_off", "errors_path") if vars(args)[name]}
     if unknown := options.keys() - inspect.signature(query).parameters:
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     result = query(spark, args.data_dir, **options)
@@ -206,9 +256,14 @@ def _rules(spark: SparkSession, args: Arguments) -> Sequence[Rule]:
     return load_rule_set(read_input(spark, path, "channel_rules"), name)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
-    source, target, registry, dates, rules, csv = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    source, target, registry, dates, rules, csv, cut_off = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     source.add_argument("--input", required=True, help="file or folder to read")
     target.add_argument("--output", required=True, help="where the result goes")
@@ -223,6 +278,7 @@ def _parser() -> argparse.ArgumentParser:
         "--rules", nargs=2, metavar=("TABLE", "RULE_SET"), help="replaces the standard rules"
     )
     csv.add_argument("--single-file", action="store_true", help="one ordered file, not a folder")
+    cut_off.add_argument("--cut-off", type=_instant, required=True, help="a day or time, in UTC")
 
     parser = argparse.ArgumentParser(prog="channelmill", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
@@ -253,6 +309,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load-facts", _load_facts, source, target, registry, rules)
 
+    option = command("load-star", _load_star, source, target, registry, rules)
+    option("--load-no", type=int, required=True, help="from 1; a finished load is not repeated")
+
+    command("clean-hits", _clean_hits, source, target)
+
+    option = command("expire-visitors", _expire_visitors, target, cut_off)
+    option("--input", help="raw events to load; leave out to apply the cut-off to the stored ones")
+
     option = command("daily-report", _daily_report, source, target, registry, dates, rules)
     option("--last-days", type=int, help="refresh only this many days up to --end")
 
@@ -261,17 +325,25 @@ def _parser() -> argparse.ArgumentParser:
     option = command("merge-updates", _merge_updates, source, target)
     option("--load", required=True, help="a name for this load of updates")
 
+    command("store-changes", _store_changes, source, target, registry)
+    command("compact-changes", _compact_changes, source, target, cut_off)
+
     option = command("stream", _stream, source, target, registry)
     option("job", choices=_STREAMS)
     option("--interval", help='such as "1 minute"; without it the job ends once it has caught up')
     option("--files-per-batch", type=int)
     option("--state-partitions", type=int, help="cannot be changed after the first start")
 
+    option = command("compact-stream", _compact_stream, source, target)
+    option("job", choices=[n for n, (job, *_) in _STREAMS.items() if issubclass(job, ChangeStream)])
+    option("--up-to", type=int, help="the last batch to fold (default: all)")
+
     option = command("query", _query)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     option("data_dir", help="folder that holds <table>.parquet for each input")
     option("--output", help="store the result here as Parquet")
     option("--start", help="first day, for a query that covers a period")
     option("--end", help="last day, or today")
+    option("--cut-off", type=_instant, help="a day or time in UTC, for a query that takes one")
     option("--errors-path", help="where a forecast stores its errors")
     return parser

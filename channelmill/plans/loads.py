@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.analytics import customers
-from channelmill.jobs import clean_hits, fact_load, ingest, resumable_load
+from channelmill.jobs import (
+    change_batches,
+    clean_hits,
+    fact_load,
+    ingest,
+    resumable_load,
+    retention,
+)
 from channelmill.jobs.daily_report import DailyReport
 from channelmill.jobs.restated_report import RestatedReport
+from channelmill.jobs.star import DashboardStar
+from channelmill.operators.facts import numbered_facts
 from channelmill.operators.restatements import version_history
 from channelmill.operators.traffic import known_at
 from channelmill.plans import sql_parts as sql
@@ -177,3 +186,70 @@ SELECT *,
     (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INT AS value_score
 FROM buyers
 """
+
+
+def expire_visitor_data(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 5, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Store the clean hits without the identifiers of visitors last seen before the cut-off."""
+    path = scratch_path(spark, "retained-hits")
+    retention.load_retained_hits(read_table(spark, data_dir, "hits"), path, cut_off)
+    return retention.retained_hits(spark, path)
+
+
+EXPIRE_VISITOR_DATA_SQL = f"""
+SELECT * REPLACE (
+    {", ".join(f"if(expired, NULL, {name}) AS {name}" for name in retention.IDENTIFIERS)})
+FROM (
+    SELECT *, if(visitor_id IS NULL, received_ts, max(received_ts) OVER (PARTITION BY visitor_id))
+        < TIMESTAMPTZ '2025-05-01 00:00:00+00' AS expired
+    FROM ({LOAD_CLEAN_HITS_SQL}))
+"""
+
+
+def compact_change_batches(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 7, 5, tzinfo=UTC)
+) -> DataFrame:
+    """Store each hour's changes to the daily totals, then fold the hours up to the cut-off."""
+    hourly, compacted = scratch_path(spark, "hourly-changes"), scratch_path(spark, "compacted")
+    updates, registry = read_tables(spark, data_dir, "report_updates", "registry")
+    change_batches.store_hourly_changes(updates, registry, hourly)
+    change_batches.compact_changes(spark, hourly, compacted, cut_off)
+    return change_batches.stored_changes(spark, compacted)
+
+
+COMPACT_CHANGE_BATCHES_SQL = f"""
+WITH ends AS (
+    SELECT batch_end, lead(batch_end) OVER (ORDER BY batch_end) AS next_end
+    FROM (
+        SELECT DISTINCT greatest(TIMESTAMPTZ '2025-07-05 00:00:00+00',
+            date_trunc('hour', received_ts) + INTERVAL 1 HOUR) AS batch_end
+        FROM report_updates)),
+current_versions AS (
+    FROM ends JOIN report_updates ON received_ts < batch_end
+    WHERE {sql.verdict_of()} <> 'unreadable'
+    QUALIFY row_number() OVER (
+        PARTITION BY batch_end, property_id, raw_date, source_medium, campaign
+        ORDER BY extracted_at DESC, update_id DESC) = 1),
+{sql.facts_of("current_versions", "batch_end, next_end")},
+signed AS (
+    SELECT *, 1 AS sign FROM facts
+    UNION ALL
+    SELECT * REPLACE (next_end AS batch_end), -1 FROM facts WHERE next_end IS NOT NULL)
+FROM (
+    SELECT batch_end, property_id, report_date, channel_group, sum(sign)::BIGINT AS row_count,
+        sum(sign * sessions)::BIGINT AS sessions, sum(sign * transactions)::BIGINT AS transactions,
+        sum(sign * revenue)::DECIMAL(28,6) AS revenue
+    FROM signed GROUP BY ALL)
+WHERE row_count <> 0 OR sessions <> 0 OR transactions <> 0 OR revenue <> 0
+"""
+
+
+def load_dashboard_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the facts before June 2025 and then the rest into a star schema, and join it up."""
+    facts = numbered_facts(*read_tables(spark, data_dir, "report_rows", "registry"))
+    star = DashboardStar(spark, scratch_path(spark, "star"))
+    is_early = F.col("report_date") < date(2025, 6, 1)
+    star.load(facts.where(is_early), load_no=1)
+    star.load(facts.where(~is_early), load_no=2)
+    return star.report()

@@ -152,3 +152,29 @@ def test_a_named_query_is_shown_or_stored(spark, run, tmp_path, capsys):
     assert "search / cpc" in capsys.readouterr().out
     assert run("query classify_channels @ --output @classified") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/classified")) == [("search / cpc", 6, "Paid", 2)]
+
+
+def test_load_star(spark, run, tmp_path):
+    load = "load-star --input @report_rows.parquet --registry @registry.parquet --output @star"
+    assert [run(f"{load} --load-no {number}") for number in (2, 1)] == [EXIT_FAILED, 0]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/star/facts"), "row_id", "load_no") == [(1, 1)]
+
+
+def test_expiring_visitors_is_partial_while_an_earlier_table_is_left(spark, run, tmp_path):
+    assert run("clean-hits --input @hits.parquet --output @clean") == 0
+    expire = "expire-visitors --output @kept --cut-off"
+    assert run(f"{expire} 2025-03-07T12:00 --input @clean/outlet=clean") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/kept"), "visitor_id") == [(1,)] * 3
+    assert run(f"{expire} 2025-03-08") == EXIT_PARTIAL
+    assert rows_of(spark.read.parquet(f"{tmp_path}/kept"), "visitor_id") == [(None,)] * 3
+
+
+def test_stored_and_streamed_changes_compact_to_the_same_totals(spark, run, tmp_path):
+    updates = "--input @report_updates.parquet* --registry @registry.parquet"
+    assert run(f"store-changes {updates} --output @hourly") == 0
+    assert run("compact-changes --input @hourly --output @from-hours --cut-off 2025-03-06") == 0
+    assert run(f"stream restated-totals {updates} --output @stream") == 0
+    assert run("compact-stream restated-totals --input @stream --output @from-stream") == 0
+    for name in ("from-hours", "from-stream"):
+        totals = spark.read.parquet(f"{tmp_path}/{name}")
+        assert rows_of(totals, "report_date", "sessions") == [(date(2025, 1, 15), 8)]
