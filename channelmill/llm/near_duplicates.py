@@ -11,9 +11,8 @@ pair all but certainly collides in some least number of them. The steps are:
 4. Members are checked against their leader: collisions are counted, and a pair above the match
    threshold is confirmed on the full sets. Confirmed members are connected already, so all pairs
    among them are skipped. A large group of near copies thus costs one check a member.
-5. Members that failed are joined exactly with the others of the merged list, on their differences
-   from the leader, in blocks of bounded size that emit a spanning forest. No candidate is dropped,
-   and no list of pairs is made.
+5. Members that failed may still link with others of the merged list. `group_links` discards
+   candidates by exact bounds and by their collisions, and confirms the rest.
 6. The links are contracted into components.
 """
 
@@ -25,15 +24,16 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.llm.corpus import one_per_id
+from channelmill.llm.group_links import MEMBER, GroupLinker, symmetric_difference
 from channelmill.llm.words import Words, mix, offsets_of, ranges, sums_by, window_hashes
 from channelmill.llm.workers import batch_columns
 from channelmill.skew.components import connected_components
 from channelmill.skew.joins import with_group_totals
-from channelmill.skew.sizes import shuffle_width
+from channelmill.skew.sizes import fits_broadcast, shuffle_width
 from channelmill.sources.scratch import Stager, stage, workspace
 
 # Keeps the matrix of coordinates by shingles within the processor's cache.
@@ -69,10 +69,10 @@ class MinHash:
         """How many of a document's lists must be read to meet all its partners."""
         return self.coordinates - self.min_collisions + 1
 
-    def is_similar[T: (Column, np.ndarray)](self, shared: T, sizes_added: T) -> T:
-        """Whether the Jaccard similarity reaches the threshold, in integer arithmetic."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared * ratio.denominator >= (sizes_added - shared) * ratio.numerator
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold for integer arithmetic."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def sketch(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
         """Each text's set size, a 128-bit hash of the set, and the signature."""
@@ -105,62 +105,6 @@ class MinHash:
             pa.FixedSizeListArray.from_arrays(signatures.ravel(), self.coordinates),
         ]
 
-    def link_blocks(self, members: pa.Table) -> pa.Table:
-        """A spanning forest of the links between two blocks, or within one.
-
-        As a vector of zeros and ones, a set is `rebased` × the leader's + `extra` − `missing`. So
-        an intersection follows from the product of two differences, which inverted lists give.
-        """
-        members = members.sort_by("doc_id")
-        ids, blocks, sizes, on_leader, rebased = (
-            members[name].to_numpy().astype(np.int64)
-            for name in ("doc_id", "block", "n_shingles", "shared", "rebased")
-        )
-        off_leader = on_leader - rebased * members["leader_size"][0].as_py()
-        unchecked = blocks == blocks.max()
-        differences = _Differences(members, indexed=unchecked)
-
-        roots = np.arange(len(ids))
-        for probe in np.flatnonzero(blocks == blocks.min()):
-            unchecked[probe] = False
-            others = np.flatnonzero(unchecked & (roots != roots[probe]))
-            if not len(others):
-                continue
-            shared = differences.products_with(probe)[others]
-            shared += rebased[probe] * on_leader[others] + rebased[others] * off_leader[probe]
-            partners = others[self.is_similar(shared, sizes[probe] + sizes[others])]
-            if len(partners):
-                linked = roots[np.append(partners, probe)]
-                roots[np.isin(roots, linked, kind="table")] = linked.min()
-        return pa.table({"a": ids, "b": ids[roots]}).filter(ids != ids[roots])
-
-
-class _Differences:
-    """The members' `extra` and `missing` shingles as signed entries, some of them inverted."""
-
-    def __init__(self, members: pa.Table, indexed: np.ndarray) -> None:
-        extra, missing = (members[name].combine_chunks() for name in ("extra", "missing"))
-        shingles = pa.concat_arrays([extra.flatten(), missing.flatten()]).dictionary_encode()
-        owners = np.concatenate([extra.value_parent_indices(), missing.value_parent_indices()])
-        self._codes, self._members = shingles.indices.to_numpy(), len(members)
-        self._signs = np.where(np.arange(len(owners)) < len(extra.flatten()), 1, -1)
-        self._by_owner = np.argsort(owners)
-        self._owner_starts = offsets_of(np.bincount(owners, minlength=len(members)))
-
-        posted = np.flatnonzero(indexed[owners])
-        posted = posted[np.argsort(self._codes[posted])]
-        self._posted_owners, self._posted_signs = owners[posted], self._signs[posted]
-        self._list_sizes = np.bincount(self._codes[posted], minlength=len(shingles.dictionary))
-        self._list_starts = offsets_of(self._list_sizes)
-
-    def products_with(self, member: int) -> np.ndarray:
-        """The inner product of this member's difference with each indexed one's."""
-        own = self._by_owner[self._owner_starts[member] : self._owner_starts[member + 1]]
-        sizes = self._list_sizes[self._codes[own]]
-        met = ranges(self._list_starts[self._codes[own]], sizes)
-        signs = self._posted_signs[met] * np.repeat(self._signs[own], sizes)
-        return np.bincount(self._posted_owners[met], signs, self._members).astype(np.int64)
-
 
 def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Each document's `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -169,23 +113,26 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     shingle has its whole sequence as its only shingle; one that is null or has no word has none and
     is linked with nothing. The component is the smallest id reachable over links, and that document
     is the one kept. Rows without an id are left out, rows that share one count as one document,
-    that with the greatest text, and other columns are ignored.
+    that with the greatest text, and other columns are ignored. An empty table gives no rows. A very
+    long text is compared whole, as eight bytes a shingle.
     """
     spark = documents.sparkSession
     texts = one_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
     with workspace(spark) as keep:
         screened = _screen(texts, minhash, keep)
-        # Hashing the ids spares the sort of all texts that a merge join would need.
-        candidates = screened.where("is_candidate").select("doc_id").hint("shuffle_hash")
-        sets = texts.join(candidates, "doc_id")
+        candidates = keep(screened.where("is_candidate").select("doc_id"), "candidates")
+        sets = texts.join(_hashed(candidates), "doc_id")
         sets = sets.withColumns(batch_columns(spark, minhash.full_sets, ["text"], _SET))
-        sets = keep(sets.drop("text"), "sets")
+        # Seven bits of each value are enough to count collisions, and can only count too many.
+        coordinates = F.transform("signature", lambda value: value.bitwiseAND(127).cast("tinyint"))
+        sets = keep(sets.drop("text").withColumn("coordinates", coordinates), "sets")
         members = keep(_merged_lists(sets, minhash, keep), "members")
         checked = keep(_check_leaders(members, sets, minhash), "checked")
+        linker = GroupLinker(minhash.ratio, minhash.min_collisions, minhash.block_hashes)
         components = connected_components(
             screened.select(F.col("doc_id").alias("a"), F.col("original").alias("b"))
             .union(checked.where("is_attached").select("doc_id", "leader"))
-            .union(_check_rest(checked, minhash))
+            .union(linker.links(checked.select(MEMBER), keep))
         )
 
         named = with_group_totals(components, ["component"], smallest=(F.min, "node"))
@@ -205,9 +152,15 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     """The rows that `near_duplicate_groups` keeps, one for each group, with all their columns."""
     documents = one_per_id(documents, "doc_id", "text")
     surplus = near_duplicate_groups(documents, minhash).where(~F.col("kept")).select("doc_id")
+    surplus = _hashed(stage(surplus, "surplus"))
     return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
 
 
+def _hashed(ids: DataFrame) -> DataFrame:
+    """Ids to join with texts: broadcast if they fit, else hashed, so that no text is sorted."""
+    return ids.hint("broadcast" if fits_broadcast(ids) else "shuffle_hash")
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
@@ -272,59 +225,39 @@ def _merged_lists(sketches: DataFrame, minhash: MinHash, keep: Stager) -> DataFr
 
 
 def _check_leaders(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Whether each member `is_attached` to its leader, and how its set differs from the leader's.
+    """Whether each member `is_attached` to its leader, and what `GroupLinker` needs to know of it.
 
-    A list is spread over salts, each with a copy of the leader. A member is `rebased` on the leader
-    only if that is shorter; otherwise its whole set counts as `extra`.
+    A list is spread over salts, each with a copy of the leader. A member that has most of the
+    leader's shingles `is_near`, and is given by its differences from them. The others form a group
+    of their own, with their whole sets. Near members that could link with those are in both.
     """
     salted = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_width(members))))
     salts = salted.groupBy("leader").agg(F.collect_set("salt").alias("salts")).hint("shuffle_hash")
     leaders = sets.join(salts, F.col("leader") == F.col("doc_id")).select(
         "leader",
         F.explode("salts").alias("salt"),
-        F.col("n_shingles").alias("leader_size"),
-        F.struct("signature", "shingles").alias("led_by"),
+        F.struct("n_shingles", "coordinates", "shingles").alias("led_by"),
     )
 
-    agreements = F.zip_with("signature", "led_by.signature", lambda own, other: own == other)
+    part, whole = minhash.ratio.as_integer_ratio()
+    size, leader_size = F.col("n_shingles"), F.col("led_by.n_shingles")
+    shared = F.shiftright(size + leader_size - F.size("apart"), 1)
+    agreements = F.zip_with("coordinates", "led_by.coordinates", lambda own, other: own == other)
     collides = F.size(F.array_remove(agreements, False)) >= minhash.min_collisions
-    own, leading, shared = F.col("shingles"), F.col("led_by.shingles"), F.col("shared")
-    confirmed = minhash.is_similar(shared, F.col("n_shingles") + F.col("leader_size"))
-    rebased = 2 * shared > F.col("leader_size")
+    confirmed = whole * shared >= part * (size + leader_size - shared)
+    is_far = 2 * (whole * shared - (whole - part) * size) <= whole * leader_size
+    classes = F.array(F.when(2 * shared > leader_size, True), F.when(is_far, False))
+    attached_to = F.when(F.col("is_attached"), F.col("leader"))
+    # A document has a leader for each list of its prefix at most.
+    tree = F.coalesce(attached_to, F.min(attached_to).over(Window.partitionBy("doc_id")), "doc_id")
+    differences = F.when(F.col("is_near"), F.col("apart")).otherwise(F.col("shingles"))
     return (
         sets.join(salted.hint("shuffle_hash"), "doc_id")
         .join(leaders, ["leader", "salt"])
-        .withColumn("shared", F.size(F.array_intersect(own, leading)).cast("bigint"))
-        .select(
-            *("leader", "doc_id", "n_shingles", "leader_size", "shared"),
-            (collides & confirmed).alias("is_attached"),
-            rebased.alias("rebased"),
-            F.when(rebased, F.array_except(own, leading)).otherwise(own).alias("extra"),
-            F.when(rebased, F.array_except(leading, own)).otherwise(F.array()).alias("missing"),
-        )
-    )
-
-
-def _check_rest(checked: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links of loose members. Their blocks are numbered first, and meet all of their list's."""
-    is_attached = F.col("is_attached")
-    hashes = F.size("extra") + F.size("missing") + len(checked.columns)
-    sized = with_group_totals(
-        checked,
-        ["leader"],
-        members=(F.sum, F.lit(1)),
-        loose=(F.sum, F.when(~is_attached, hashes).otherwise(0)),
-        attached=(F.sum, F.when(is_attached, hashes).otherwise(0)),
-    )
-    loose, attached = (F.ceil(F.col(c) / minhash.block_hashes) for c in ("loose", "attached"))
-    draw = F.xxhash64("doc_id")
-    block = F.when(is_attached, loose + F.pmod(draw, attached)).otherwise(F.pmod(draw, loose))
-    partners = F.when(is_attached, loose).otherwise(loose + attached)
-    return (
-        sized.where((loose > 0) & (F.col("members") > 1))
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("meeting", F.sort_array(F.array("block", "partner")))
-        .groupBy("leader", "meeting")
-        .applyInArrow(lambda members: minhash.link_blocks(members), "a bigint, b bigint")
+        .withColumn("apart", symmetric_difference(F.col("shingles"), F.col("led_by.shingles")))
+        .withColumn("is_attached", collides & confirmed)
+        .withColumn("is_near", F.explode(F.array_compact(classes)))
+        .withColumn("differences", differences)
+        .withColumn("tree", tree)
+        .select(*MEMBER, "is_attached")
     )

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from channelmill.llm.group_links import GroupLinker
 from channelmill.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
 from channelmill.llm.queries import group_near_duplicates
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents_of, random_words, sample_texts
@@ -71,6 +72,23 @@ def test_large_groups_whose_members_link_only_in_part(spark, as_if_large, percen
     assert_as_brute_force(spark, list(map(" ".join, texts)), percent, block_hashes=15_000)
 
 
+def test_pages_that_share_a_template_are_never_compared_with_each_other(spark, monkeypatch):
+    def thin_and_note(*arguments):
+        links, left = thin(*arguments)
+        survivors.append(left.select("doc_id").distinct().count())
+        return links, left
+
+    thin, survivors, random = GroupLinker.thin, [], Random(3)
+    monkeypatch.setattr(GroupLinker, "thin", thin_and_note)
+    template = random_words(random, 200)
+    texts = [template + random_words(random, 25) for _ in range(2000)]
+    texts += [text[:-3] + ["another", "ending"] for text in texts[:10]]
+    groups = near_duplicate_groups(documents_of(spark, map(" ".join, texts)))
+    copies = rows_of(groups.where("NOT kept"), "doc_id", "component_id")
+    assert copies == [(2000 + n, n) for n in range(10)]
+    assert len(survivors) == 1 and survivors[0] <= 20
+
+
 def test_collisions_follow_the_binomial_law_that_the_match_threshold_assumes():
     random, minhash = Random(2), MinHash(0.85)
     pairs = [(words, words[:89]) for words in (random_words(random, 104) for _ in range(2000))]
