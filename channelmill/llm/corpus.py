@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import ColumnOrName
+from channelmill.skew.joins import join_large_lookup
+from channelmill.sources.scratch import stage
 from channelmill.sources.tables import table_path
 
 _DRAWS = 1 << 62
@@ -46,9 +48,25 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return ranked.where(F.col("place") == 1).select("row.*")
 
 
+def keyed(documents: DataFrame) -> DataFrame:
+    """Each row's `doc_id` and `text`, and a short `key` that stands for both."""
+    return documents.select("doc_id", "text", _key_of(documents).alias("key"))
+
+
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose `key` is not rejected. No text is shuffled while those fit a broadcast."""
+    keys = stage(rejected.select("key").distinct(), "rejected")
+    rows = wrapped(documents, _key_of(documents).alias("key"))
+    return join_large_lookup(rows, keys, ["key"], "left_anti").select("row.*")
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most `size` rows, drawn by a hash of their key; all rows if there are no more."""
     draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_DRAWS))
     # Thinning first keeps the merge of every partition's lowest draws small.
     share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
     return rows.where(draw < int(share * _DRAWS)).orderBy(draw).limit(size)
+
+
+def _key_of(documents: DataFrame) -> Column:
+    return F.struct(documents["doc_id"], F.xxhash64(documents["text"]).alias("text_hash"))

@@ -4,29 +4,37 @@ The method is that of Xie et al., "Data selection for language models via import
 (2023). The target and the raw corpus each get a bag-of-n-grams model over hashed unigrams and
 bigrams. A document's weight is the ratio of its probabilities under the two. Adding Gumbel noise to
 the log weights and taking the top k samples k documents without replacement in proportion to them.
+
+The models have the same buckets at every size. A small target fills them thinly, and would be
+learned by heart. So each bucket of its model is smoothed towards the raw one, and the less so the
+more its own counts prove.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.llm.corpus import bounded_sample
+from channelmill.llm.corpus import bounded_sample, unwrapped, wrapped
 from channelmill.llm.words import PUNCTUATION_APART, Words, window_hashes
 from channelmill.llm.workers import batch_columns, map_batches
 from channelmill.skew.windows import running_sum, sliced_window
-from channelmill.sources.scratch import workspace
+from channelmill.sources.scratch import stage, workspace
 
 # The share of the raw model that is mixed into the target's, which bounds one n-gram's penalty.
 _SMOOTHING = 0.1
-# With fewer target n-grams a bucket, the model would learn the target's documents by heart.
-_NGRAMS_PER_BUCKET = 200
+# A bucket's counts are half believed if the target would put so many n-grams there by chance.
+_PRIOR_NGRAMS = 200
+# Smaller counts are believed as far as their deviance from chance exceeds three standard errors.
+_CHANCE_DEVIANCE = 9
+# The median deviance if n-grams were independent, and for how many buckets that assumption counts.
+_MEDIAN_DEVIANCE, _PRIOR_BUCKETS = 0.455, 100
 # A document could pass for the target's if it reaches this weight once each of its log ratios is
 # raised by its standard error.
-_MIN_WEIGHT, _MODEL_ERROR = 0.001, _NGRAMS_PER_BUCKET**-0.5
+_MIN_WEIGHT, _MODEL_ERROR = 0.001, _PRIOR_NGRAMS**-0.5
 
 
 def fit_log_ratios(
@@ -36,8 +44,8 @@ def fit_log_ratios(
 
     The raw model counts every row of `documents`. The target model counts those whose `doc_id` is
     in a sample of at most `max_target` of the `target_ids`; the bound lets the sample be broadcast,
-    so no text is shuffled. There are 2 ** `hash_bits` buckets, of which neighbours are merged if
-    the target is too small to fill them. Without any target text, the one ratio left is 0.
+    so no text is shuffled. There are 2 ** `hash_bits` buckets. Without any target text, all their
+    log ratios are 0.
     """
     buckets = 1 << hash_bits
     ids = target_ids.select("doc_id").dropna().distinct()
@@ -57,11 +65,10 @@ def fit_log_ratios(
     counts = map_batches(texts, count, "bucket bigint, raw bigint, target bigint")
     bucket, raw, target = map(np.array, counts.groupBy("bucket").sum("raw", "target").toArrow())
     if not target.any():
-        return np.zeros(1)
-    bits = min(hash_bits, int(target.sum() // (2 * _NGRAMS_PER_BUCKET)).bit_length())
-    raw, target = (np.bincount(bucket >> (hash_bits - bits), n, 1 << bits) for n in (raw, target))
-    ratio = np.divide(target / target.sum(), raw / raw.sum(), out=np.ones(len(raw)), where=raw > 0)
-    return np.log((1 - _SMOOTHING) * ratio + _SMOOTHING)
+        return np.zeros(buckets)
+    ratios = np.ones(buckets)
+    ratios[bucket] = _smoothed_ratios(raw, target)
+    return np.log((1 - _SMOOTHING) * ratios + _SMOOTHING)
 
 
 def weigh_documents(documents: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -103,17 +110,40 @@ def gumbel_top_k(weighted: DataFrame, k: int | Column, seed: int = 0) -> DataFra
     return keyed.withColumn("kept", F.coalesce(F.col("sample_key") >= least, F.lit(False)))
 
 
-def select_by_quality(documents: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
+def select_by_quality(
+    documents: DataFrame, labels: DataFrame, k: int | None = None, carry: Sequence[str] = ("*",)
+) -> DataFrame:
     """Resample `documents` towards those that `labels` gives a `quality` of 1.
 
     By default `k` is the number of documents that could pass for good ones, so that a clean corpus
-    loses next to nothing. Adds `n_ngrams`, `log_weight`, `sample_key` and `kept` to every row.
-    Other labels, null ones included, play no part. Without any good document, all texts that have a
-    word weigh the same.
+    loses next to nothing. Returns every row's columns to `carry`, with `n_ngrams`, `log_weight`,
+    `sample_key` and `kept`. Each text is weighed once, whole, and the rows are then stored, so
+    carry no more than is needed. Other labels, null ones included, play no part. Without any good
+    document, all texts that have a word weigh the same. An empty table stays empty.
     """
     log_ratios = fit_log_ratios(documents, labels.where(F.col("quality") == 1))
+    weighted = weigh_documents(wrapped(documents, "doc_id", "text", carry=carry), log_ratios)
     could_pass = F.col("log_weight") + _MODEL_ERROR * F.col("n_ngrams") >= math.log(_MIN_WEIGHT)
-    return gumbel_top_k(weigh_documents(documents, log_ratios), could_pass if k is None else k)
+    drawn = gumbel_top_k(stage(weighted.drop("text"), "weights"), could_pass if k is None else k)
+    results = "n_ngrams", "log_weight", "sample_key", "kept"
+    return unwrapped(drawn, {name: drawn[name] for name in results})
+
+
+def _smoothed_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Each bucket's share of the target over its share of the raw corpus, drawn towards 1.
+
+    Copies and repeated words make counts stray further than independent draws would. The median
+    bucket shows by how much.
+    """
+    expected = raw * (target.sum() / raw.sum())
+    deviance = sum(
+        2 * seen * np.log(np.divide(seen, due, out=np.ones(len(raw)), where=seen > 0))
+        for seen, due in ((target, expected), (raw - target, raw - expected))
+    )
+    spreads = np.append(deviance[expected >= 1] / _MEDIAN_DEVIANCE, np.ones(_PRIOR_BUCKETS))
+    by_deviance = 1 - np.exp(1 - deviance / (_CHANCE_DEVIANCE * max(np.median(spreads), 1)))
+    belief = np.maximum(by_deviance, expected / (expected + _PRIOR_NGRAMS))
+    return 1 + belief * (target / expected - 1)
 
 
 def _gumbel_noise(seed: int) -> Column:

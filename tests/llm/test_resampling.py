@@ -1,20 +1,72 @@
 """Importance resampling."""
 
 import math
+import re
+import statistics
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from channelmill.llm.corpus import read_corpus_table
+from channelmill.llm.queries import resample_by_quality
 from channelmill.llm.resampling import (
     fit_log_ratios,
     gumbel_top_k,
     select_by_quality,
     weigh_documents,
 )
-from tests.llm.support import DOCUMENTS, LABELS, ODD_TEXTS, documents_of
-from tests.support import frame, rows_of
+from channelmill.llm.words import Words, window_hashes
+from tests.llm.support import DOCUMENTS, LABELS, ODD_TEXTS, documents_of, sample_texts
+from tests.support import frame, physical_plan, rows_of
+
+TOKEN = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+|[^\s0-9A-Za-z\x80-\U0010ffff]+", re.ASCII)
+
+
+def buckets_of(text):
+    tokens = TOKEN.findall(text)
+    hashes = Words.of(pa.array(tokens, pa.string())).hashes()
+    pairs = zip(window_hashes(hashes, 2).tolist(), pairwise(tokens))
+    return [value >> 48 for value in hashes.tolist() + [h * (a != b) for h, (a, b) in pairs]]
+
+
+def weights_by_brute_force(texts, good_ids):
+    buckets = {doc_id: buckets_of(text) for doc_id, text in texts.items()}
+    raw, target = (Counter(b for n in ids for b in buckets[n]) for ids in (texts, good_ids))
+    share, deviance, log_ratio = target.total() / raw.total(), {}, {}
+    for bucket, count in raw.items():
+        sides = (target[bucket], share * count), (count - target[bucket], (1 - share) * count)
+        deviance[bucket] = sum(2 * seen * math.log(seen / due) for seen, due in sides if seen)
+    spreads = [deviance[bucket] / 0.455 for bucket in raw if share * raw[bucket] >= 1]
+    chance = 9 * max(statistics.median(spreads + [1] * 100), 1)
+    for bucket, count in raw.items():
+        due = share * count
+        belief = max(1 - math.exp(1 - deviance[bucket] / chance), due / (due + 200))
+        log_ratio[bucket] = math.log(1 + 0.9 * belief * (target[bucket] / due - 1))
+    return {n: (sum(log_ratio[b] for b in own), len(own)) for n, own in buckets.items()}
+
+
+def test_the_sample_as_by_brute_force(spark, sample_dir):
+    labels = rows_of(read_corpus_table(spark, sample_dir, "labels"), "doc_id", "quality")
+    weights = weights_by_brute_force(sample_texts(sample_dir), [n for n, good in labels if good])
+    found = rows_of(resample_by_quality(spark, sample_dir))
+    expected = [(doc_id, pytest.approx(weight)) for doc_id, (weight, _) in sorted(weights.items())]
+    assert [row[:2] for row in found] == expected
+    k = sum(weight + count / 200**0.5 >= math.log(0.001) for weight, count in weights.values())
+    by_key = [kept for *_, kept in sorted(found, key=lambda row: -row[2])]
+    assert by_key == [True] * k + [False] * (len(found) - k)
+
+
+def test_a_tiny_target_gets_the_full_model_and_rejects_junk(spark):
+    good = [f"The river rose by {feet} feet." for feet in range(15)]
+    documents = documents_of(spark, good + ["$$$ BUY NOW ### !!!"] * 15)
+    labels = frame(spark, LABELS, [(n, 1) for n in range(15)])
+    assert len(fit_log_ratios(documents, labels)) == 2**16
+    selected = select_by_quality(documents, labels)
+    assert rows_of(selected.where("kept"), "doc_id", "text") == list(enumerate(good))
+    assert "Python" not in physical_plan(selected)
 
 
 def test_held_out_labels_of_the_sample(spark, sample_dir):
