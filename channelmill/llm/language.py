@@ -9,7 +9,8 @@ needs no entry for it. The vocabulary grows with the corpus and stays in a table
 frequent features, which would crowd a join, are broadcast; the rare ones are joined.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from channelmill.llm.corpus import unwrapped, wrapped
 from channelmill.llm.words import owners_of
 from channelmill.llm.workers import batch_columns, map_batches
-from channelmill.skew.joins import join_lookup
+from channelmill.skew.joins import join_large_lookup, join_lookup
 from channelmill.sources.scratch import Stager, stage, workspace
 
 UNDETERMINED = "und"
@@ -33,8 +34,9 @@ _WHOLE_WORD = 0
 _LONGEST_WORD = 64
 # Multiples of this add up exactly, so the order in which they arrive cannot break a tie.
 _GAIN_STEP = 2.0**-32
-# How many features of a text or word were found, their gains by language, and those still to seek.
-_TALLY = "known bigint, gains array<double>, rare array<string>"
+# How many features of a text or word were found, their gains by language, and how often it has
+# each of those still to seek.
+_TALLY = "known bigint, gains array<double>, rare map<string, int>"
 
 
 @dataclass(frozen=True)
@@ -59,12 +61,14 @@ class LanguageModel:
         text_of, words = _letter_words(texts)
         encoded = words.dictionary_encode()
         numbers = [self.words.get(word, -1) for word in encoded.dictionary.to_pylist()]
-        numbers = np.array(numbers, np.int64)[encoded.indices.to_numpy()]
+        codes, distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
+        numbers = np.array(numbers, np.int64)[codes]
         found = numbers >= 0
         known, gains = self._sum_gains(text_of[found], numbers[found], len(texts))
         n_words = np.bincount(text_of, minlength=len(texts))
-        offsets = np.append(0, np.cumsum(n_words - known)).astype(np.int32)
-        rare = pa.ListArray.from_arrays(offsets, words.filter(~found))
+        pairs, times = np.unique(text_of[~found] * distinct + codes[~found], return_counts=True)
+        offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * distinct).astype(np.int32)
+        rare = pa.MapArray.from_arrays(offsets, encoded.dictionary.take(pairs % distinct), times)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         return [has_letter, n_words, known, gains, rare]
 
@@ -78,7 +82,7 @@ class LanguageModel:
                 owners.append(word)
                 lengths.append(n)
                 found.append([self.ngrams[ngram] for ngram in ngrams if ngram in self.ngrams])
-                rare.append([ngram for ngram in ngrams if ngram not in self.ngrams])
+                rare.append(Counter(ngram for ngram in ngrams if ngram not in self.ngrams))
                 if found[-1]:
                     break
         tally_of = owners_of(np.fromiter(map(len, found), np.int64))
@@ -89,7 +93,7 @@ class LanguageModel:
                 "n": pa.array(lengths, pa.int32()),
                 "known": known,
                 "gains": gains,
-                "rare": pa.array(rare, pa.list_(pa.string())),
+                "rare": pa.array(rare, pa.map_(pa.string(), pa.int32())),
             }
         )
 
@@ -129,27 +133,29 @@ def learn_languages(
     return _model_of(features, frequent, languages, longest_ngram)
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and `score` to every row, from its whole `text` alone.
+def identify_language(
+    documents: DataFrame, model: LanguageModel, carry: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Every row's columns to `carry`, with `lang_pred` and `score` from its whole `text` alone.
 
     The score is the language's posterior probability times the share of words of which the model
     knows anything. Ties go to the language with the most training text. A text that is null or has
     no letter gets `und` and 0, as do all texts if the model learned nothing. Columns with the
-    results' names are replaced. The texts are scored at once and the result reads `documents`
-    again, so they must hold the same texts each time.
+    results' names are replaced, repeated rows stay, and an empty table stays empty. A very long
+    text is scored whole, in some tens of times its size of memory.
+
+    The carried columns are stored and shuffled once, under a number that no two rows share.
     """
+    rows = wrapped(documents, "text", carry=carry)
     if not model.languages:
-        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+        return unwrapped(rows, {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     with workspace(documents.sparkSession) as keep:
-        tallies = _tally_texts(documents.select(digest, "text"), model, keep)
-        verdicts = stage(tallies.select("digest", *_verdict(model.languages)), "languages")
-    judged = wrapped(documents, digest).join(verdicts, "digest", "left")
-    return unwrapped(judged, {name: judged[name] for name in ("lang_pred", "score")})
+        judged = unwrapped(_tally_texts(rows, model, keep), _verdict(model.languages))
+        return stage(judged, "languages")
 
 
 def _tally_texts(texts: DataFrame, model: LanguageModel, keep: Stager) -> DataFrame:
-    """The complete tally of each distinct text."""
+    """Each row with the complete tally of its text, in place of that."""
     spark, width = texts.sparkSession, len(model.languages)
     shared = spark.sparkContext.broadcast(replace(model, features=None))
 
@@ -168,9 +174,9 @@ def _tally_texts(texts: DataFrame, model: LanguageModel, keep: Stager) -> DataFr
 
     schema = f"has_letter boolean, n_words bigint, {_TALLY}"
     texts = texts.withColumns(batch_columns(spark, tally_words, ["text"], schema))
-    texts = numbered(texts.drop("text").dropDuplicates(["digest"]))
+    texts = numbered(texts.drop("text"))
 
-    sought = texts.select(F.explode("rare").alias("feature")).distinct()
+    sought = texts.select(F.explode(F.map_keys("rare")).alias("feature")).distinct()
     unknown = sought.join(words, "feature", "left_anti")
     by_length = numbered(map_batches(unknown, tally_ngrams, f"word string, n int, {_TALLY}"))
     means = F.transform("gains", lambda gain, at: F.struct(at, _rounded(gain / F.col("known"))))
@@ -185,28 +191,29 @@ def _tally_texts(texts: DataFrame, model: LanguageModel, keep: Stager) -> DataFr
 
 def _add_rare(tallies: DataFrame, features: DataFrame, width: int) -> DataFrame:
     """Complete the tallies of `width` languages by those of their rare features that are known."""
-    sums = F.array(*(F.sum(F.try_element_at("gains", F.lit(at))) for at in range(width)))
+    times = F.col("times")
+    sums = F.array(*(F.sum(times * F.try_element_at("gains", F.lit(at))) for at in range(width)))
+    sought = tallies.select("id", F.explode("rare").alias("feature", "times"))
     found = (
-        tallies.select("id", F.explode("rare").alias("feature"))
-        .join(features, "feature")
+        join_large_lookup(sought, features, ["feature"])
         .groupBy("id")
-        .agg(F.count("*").alias("rare_known"), sums.alias("rare_gains"))
+        .agg(F.sum(times).alias("rare_known"), sums.alias("rare_gains"))
     )
     gains = F.transform("gains", lambda gain, at: gain + F.zeroifnull(F.get("rare_gains", at)))
     complete = {"known": F.col("known") + F.zeroifnull("rare_known"), "gains": gains}
     return tallies.drop("rare").join(found, "id", "left").withColumns(complete)
 
 
-def _verdict(languages: list[str]) -> tuple[Column, Column]:
+def _verdict(languages: list[str]) -> dict[str, Column]:
     """A tallied text's most likely language and the confidence in it."""
     most = F.array_max("gains")
     best = F.get(F.lit(languages), F.array_position("gains", most) - 1)
     odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp(gain - most))
     coverage = F.col("known") / F.greatest("n_words", F.lit(1))
-    return (
-        F.when(F.col("has_letter"), best).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("has_letter"), coverage / odds).otherwise(0.0).alias("score"),
-    )
+    return {
+        "lang_pred": F.when(F.col("has_letter"), best).otherwise(UNDETERMINED),
+        "score": F.when(F.col("has_letter"), coverage / odds).otherwise(0.0),
+    }
 
 
 def _letter_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:

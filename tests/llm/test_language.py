@@ -1,13 +1,19 @@
 """Language identification."""
 
+import math
+import re
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
+from channelmill.llm import language
 from channelmill.llm.corpus import read_corpus_table
 from channelmill.llm.language import identify_language, learn_languages
 from channelmill.llm.queries import predict_languages
+from channelmill.session import settings
 from tests.llm.support import DOCUMENTS, documents_of
 from tests.support import frame, rows_of
 
@@ -29,6 +35,67 @@ def predictions(spark, model, texts):
     return [row[1:] for row in rows_of(judged, "doc_id", "lang_pred", "score")]
 
 
+def words_in(text):
+    return re.findall(r"[^\W\d_]+", text.lower())
+
+
+def features_of(word):
+    """The word, and then its n-grams from the longest to the shortest, each under its length."""
+    padded = f" {word} "
+    ngrams = {n: [padded[at : at + n] for at in range(len(padded) - n + 1)] for n in (4, 3, 2)}
+    return {0: [word], **ngrams, 1: list(word)}
+
+
+def by_brute_force(training, texts):
+    counts, totals = defaultdict(Counter), defaultdict(Counter)
+    words = Counter((word, lang) for text, lang in training for word in words_in(text))
+    for (word, lang), count in words.items():
+        for n, features in features_of(word).items():
+            totals[n][lang] += count * len(features)
+            for feature in features:
+                counts[n, feature][lang] += count
+
+    @cache
+    def gains_of(word):
+        gains = Counter()
+        for n, features in features_of(word).items():
+            known = [counts[n, feature] for feature in features if (n, feature) in counts]
+            unseen = min(1e-7, 0.5 / max(totals[n].values()))
+            for lang, count in (entry for entries in known for entry in entries.items()):
+                gains[lang] += math.log(count / totals[n][lang] / unseen) / len(known)
+            if known:
+                break
+        return gains
+
+    for text in texts:
+        gains = list(map(gains_of, words_in(text)))
+        sums = {lang: sum(own[lang] for own in gains) for lang, _ in totals[0].most_common()}
+        best = max(sums, key=sums.get)
+        odds = sum(math.exp(total - sums[best]) for total in sums.values())
+        yield best, pytest.approx(sum(map(bool, gains)) / len(gains) / odds)
+
+
+def test_short_texts_as_by_a_brute_force_backoff(spark, sample_dir):
+    documents = read_corpus_table(spark, sample_dir, "documents")
+    training = documents.where("doc_id < 300")
+    unseen = rows_of(documents.where("doc_id >= 300"), "text")
+    texts = [" ".join(words_in(text)[-count:]) for (text,) in unseen for count in (1, 3, 40)]
+    texts = [*filter(None, texts), "zq zq 語", "xßx"]
+    expected = list(by_brute_force(rows_of(training, "text", "lang"), texts))
+    assert predictions(spark, learn_languages(training, max_features=5000), texts) == expected
+
+
+def test_a_third_of_equal_texts_spreads_evenly(spark, model, as_if_large, monkeypatch):
+    def count_by_task(rows, name):
+        return rows.groupBy(F.spark_partition_id()).agg(F.count("score"), F.max("lang_pred"))
+
+    monkeypatch.setattr(language, "stage", count_by_task)
+    texts = spark.range(9000).selectExpr("if(id % 3 = 0, 'the zebra', concat('die ', id)) AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        by_task = [count for _, count, _ in rows_of(identify_language(texts, model))]
+    assert sum(by_task) == 9000 and len(by_task) == 8 and max(by_task) < 1.3 * min(by_task)
+
+
 def test_held_out_documents_of_the_sample(spark, sample_dir):
     truth = dict(rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "lang"))
     rows = rows_of(predict_languages(spark, sample_dir))
