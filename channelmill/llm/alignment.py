@@ -10,10 +10,12 @@ groups depend on its ids alone. So each distinct window is aligned once and then
 """
 
 import os
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields, replace
+import re
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, fields
 from functools import cached_property
-from itertools import accumulate
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
 from channelmill.llm.bpe import ID_BYTES, Vocabulary, pack_ids
 from channelmill.llm.corpus import unwrapped, wrapped
@@ -32,14 +35,24 @@ DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
 _TOKENS = "ids_a", "ends_a", "ids_b", "ends_b"
 _ALIGNED = f"{' binary, '.join(_TOKENS)} binary, n_a bigint, n_b bigint, n_groups bigint"
+_SCORED = "n_links bigint, n_best bigint, count_sum bigint, rare map<bigint, bigint>, groups string"
 
 # Two ids and a row's place in its batch share one 64-bit number.
 _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
-# No token has this id, so it can part a window's A ids from its B ids.
+# No token has this id, so it can part the A ids of a window or group from its B ids.
 _SEPARATOR = 1 << _ID_BITS
-# How much a worker remembers of the windows that it has aligned, and what an entry takes besides.
-_MEMO_BYTES, _ENTRY_BYTES = 48 << 20, 120
+# How much of the windows that it has aligned a worker remembers from one batch to the next.
+_MEMO_BYTES = 1 << 20
+
+# How a byte-level tokenizer splits a text before it merges.
+_BYTE_LEVEL_PATTERN = (
+    r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+)
+# That pattern's engine overflows on a long run of white space, unless the text ends there.
+_LONG_RUN = 100_000
+_SPACES = re.compile(r"[^\S\x1c-\x1f]{100,}")
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 @dataclass(frozen=True)
@@ -54,7 +67,7 @@ class TokenizerPair:
         """Read a `tokenizers` file and a SentencePiece model, by default from `$TOKENIZER_DIR`."""
         path_b = path_b or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL)
         with open(path_b, "rb") as file:
-            return cls(replace(Vocabulary.load(path_a), added_tokens={}), file.read())
+            return cls(Vocabulary.load(path_a), file.read())
 
     @cached_property
     def aligner(self) -> "_Aligner":
@@ -85,8 +98,11 @@ def align_tokens(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
 def spell_groups(aligned: DataFrame) -> DataFrame:
     """Add `groups`, each row's alignment in the form `a1,a2|b1;a3|b2,b3`; empty without tokens."""
-    groups = batch_columns(aligned.sparkSession, _spell, _TOKENS, "groups string")
-    return aligned.withColumns(groups)
+
+    def spell(*tokens: pa.Array) -> list[pa.Array]:
+        return [_Groups(*tokens).spelled()]
+
+    return aligned.withColumns(batch_columns(aligned.sparkSession, spell, _TOKENS, "groups string"))
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
@@ -98,7 +114,8 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, pairs, _ = _links(*batch.columns)
+            groups = _Groups(*batch.columns)
+            rows, pairs, _ = groups.by_row(groups.links())
             held, _ = np.unique(pairs << _ID_BITS | rows, return_counts=True)
             pairs, documents = np.unique(held >> _ID_BITS, return_counts=True)
             yield pa.record_batch({"pair": pairs, "documents": documents})
@@ -119,15 +136,17 @@ def score_links(
     pairs: DataFrame,
     carry: Sequence[str] = ("doc_id",),
     max_broadcast: int = 1_000_000,
+    summary: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Each row's columns to `carry`, with `n_links`, `n_best` and `count_sum`.
 
     `n_best` counts the links whose pair `is_best` in the stored table `pairs`, and `count_sum` adds
     up their pairs' documents over all links. A pair that the table lacks adds nothing.
     `max_broadcast` changes no result: up to so many of the most frequent pairs, which would crowd a
-    join, are broadcast, and the others are joined.
+    join, are broadcast, and the others are joined. With a `summary`, the same pass adds `groups`,
+    which is that function of what `spell_groups` gives.
     """
-    spark = aligned.sparkSession
+    spark, wants_groups = aligned.sparkSession, summary is not None
     pair = F.shiftleft(F.col("id_a").cast("bigint"), _ID_BITS) + F.col("id_b")
     pairs = pairs.select(pair.alias("pair"), F.col("is_best").cast("tinyint"), "documents")
     frequent = _most_frequent(pairs, max_broadcast).toArrow().sort_by("pair")
@@ -135,14 +154,19 @@ def score_links(
     shared = spark.sparkContext.broadcast([np.append(column, -1) for column in frequent.columns])
 
     def score(*tokens: pa.Array) -> list[pa.Array | np.ndarray]:
-        return _score(*_links(*tokens), len(tokens[0]), *shared.value)
+        groups = _Groups(*tokens)
+        spelled = groups.spelled() if wants_groups else pa.nulls(len(tokens[0]))
+        return [*groups.scores(*shared.value), spelled]
 
     def total(name: str) -> Column:
         return F.col(name) + F.zeroifnull(f"rare_{name}")
 
-    schema = "n_links bigint, n_best bigint, count_sum bigint, rare map<bigint, bigint>"
     scored = wrapped(aligned, *_TOKENS, carry=carry)
-    scored = scored.withColumns(batch_columns(spark, score, _TOKENS, schema)).drop(*_TOKENS)
+    scored = scored.withColumns(batch_columns(spark, score, _TOKENS, _SCORED)).drop(*_TOKENS)
+    results = {"n_links": F.col("n_links")} | {n: total(n) for n in ("n_best", "count_sum")}
+    if summary:
+        scored = scored.withColumn("groups", summary(F.col("groups")))
+        results["groups"] = F.col("groups")
     with workspace(spark) as keep:
         scored = keep(scored.withColumn("id", F.monotonically_increasing_id()), "scored")
         rare = (
@@ -154,8 +178,7 @@ def score_links(
                 F.sum(F.col("links") * F.col("documents")).alias("rare_count_sum"),
             )
         )
-        totals = {"n_links": F.col("n_links")} | {n: total(n) for n in ("n_best", "count_sum")}
-        return stage(unwrapped(scored.join(rare, "id", "left"), totals), "link_scores")
+        return stage(unwrapped(scored.join(rare, "id", "left"), results), "link_scores")
 
 
 def _most_frequent(pairs: DataFrame, limit: int) -> DataFrame:
@@ -168,146 +191,236 @@ def _most_frequent(pairs: DataFrame, limit: int) -> DataFrame:
 
 class _Aligner:
     def __init__(self, tokenizers: TokenizerPair) -> None:
-        vocabulary = tokenizers.vocabulary
-        self._encoder = vocabulary.encoder
-        self._pieces = SentencePieceProcessor(model_proto=tokenizers.piece_model)
-        by_id = dict(zip(vocabulary.ids, vocabulary.spellings))
-        spellings = (
-            [by_id.get(token_id, b"") for token_id in range(max(by_id) + 1)],
-            [self._piece_bytes(token_id) for token_id in range(self._pieces.vocab_size())],
-        )
-        if max(map(len, spellings)) > _SEPARATOR:
-            raise ValueError(f"a tokenizer has more than {_SEPARATOR} ids")
-        self._spellings = [pa.array(side, pa.large_binary()) for side in spellings]
-        self.memo = _WindowMemo(*(list(map(len, side)) for side in spellings))
+        self._sides = _ByteLevelSide(tokenizers.vocabulary), _PieceSide(tokenizers.piece_model)
+        self.memo = _WindowMemo(*(side.lengths for side in self._sides))
 
     def align(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
         """The columns that `align_tokens` adds."""
-        sides = self._encode(texts)
-        (data, starts_a, bounds_a), (_, starts_b, bounds_b) = map(_spelled, sides, self._spellings)
-        sharers = np.zeros(len(data) + 1, np.uint8)
-        sharers[starts_a] += 1
-        sharers[starts_b] += 1
-        is_anchor = (sharers == 2) & np.append(data == ord(" "), True)
-
-        windows = [
-            binary_array(flat_bytes(ids)[0], ID_BYTES * np.flatnonzero(is_anchor[starts]))
-            for ids, starts in zip(sides, (starts_a, starts_b))
-        ]
-        separator = pa.scalar(pack_ids([_SEPARATOR]), pa.large_binary())
-        keys = pc.binary_join_element_wise(*windows, separator).dictionary_encode()
-        marks = pa.array([self.memo[key] for key in keys.dictionary.to_pylist()], pa.large_binary())
-        marks = flat_bytes(marks.take(keys.indices))[0]
-        ends_a, ends_b = marks[marks < 2], marks[marks >= 2] - 2
+        spaced = pa.array([f" {t}" if t else "" for t in texts.to_pylist()], pa.large_string())
+        encoded = [side.encode(spaced) for side in self._sides]
+        is_sound = pc.and_(*(side.spells(ids, spaced) for side, ids in zip(self._sides, encoded)))
+        ids_a, ids_b = encoded = [pc.if_else(is_sound, ids, b"") for ids in encoded]
+
+        marks = self.memo.marks_of(self._windows(encoded))
+        ends_a, ends_b = marks[marks < 2], marks[marks >> 1 == 1] - 2
+        bounds_a, bounds_b = (flat_bytes(ids)[1] // ID_BYTES for ids in encoded)
         return [
-            *(sides[0], binary_array(ends_a, bounds_a), sides[1], binary_array(ends_b, bounds_b)),
+            *(ids_a, binary_array(ends_a, bounds_a), ids_b, binary_array(ends_b, bounds_b)),
             *(np.diff(bounds_a), np.diff(bounds_b), sums_by(ends_a, bounds_a)),
         ]
 
-    def _encode(self, texts: pa.Array) -> list[pa.Array]:
-        """Both sides' packed ids, or none for a text that either fails to spell."""
-        plain = [text or "" for text in texts.to_pylist()]
-        spaced = pa.array([text and f" {text}" for text in plain], pa.large_binary())
-        by_pieces = [pack_ids(self._pieces.encode(text)) for text in plain]
-        sides = [self._encoder.encode(spaced), pa.array(by_pieces, pa.large_binary())]
-        is_spelled = [
-            pc.equal(binary_array(data, starts[bounds]), spaced)
-            for data, starts, bounds in map(_spelled, sides, self._spellings)
-        ]
-        return [pc.if_else(pc.and_(*is_spelled), ids, b"") for ids in sides]
-
-    def _piece_bytes(self, token_id: int) -> bytes:
-        piece = self._pieces.id_to_piece(token_id)
-        if self._pieces.is_byte(token_id):
-            return bytes.fromhex(piece[3:5])
-        return piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
-
+    def _windows(self, encoded: list[pa.Array]) -> pa.Array:
+        """Cut both sides where each has a token that begins with the same space of the text."""
+        ids = [flat_bytes(packed)[0].view("<u4") for packed in encoded]
+        marked = [side.space_marked(own) for side, own in zip(self._sides, ids)]
+        halves = []
+        for own, (tokens, starts), (_, other_starts) in zip(ids, marked, reversed(marked)):
+            anchors = tokens[np.isin(starts, other_starts, kind="table")]
+            halves.append(binary_array(own, ID_BYTES * np.append(anchors, len(own))))
+        return _joined(*halves)
 
-class _WindowMemo(dict):
-    """By a window's packed ids, a mark for each token: 1 if it ends a group, and 2 more for B."""
 
-    def __init__(self, lengths_a: list[int], lengths_b: list[int]) -> None:
-        self._length_a, self._length_b = lengths_a.__getitem__, lengths_b.__getitem__
-        self._bytes = 0
+class _Side:
+    """What a tokenizer's ids spell."""
 
-    def __missing__(self, window: bytes) -> bytes:
-        ids = np.frombuffer(window, "<u4").tolist()
-        border = ids.index(_SEPARATOR)
-        ends_a = list(accumulate(map(self._length_a, ids[:border])))
-        ends_b = list(accumulate(map(self._length_b, ids[border + 1 :])))
-        shared = set(ends_a).intersection(ends_b)
-        marks = bytes([end in shared for end in ends_a] + [2 + (end in shared) for end in ends_b])
-        if self._bytes > _MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
-        self._bytes += len(window) + len(marks) + _ENTRY_BYTES
-        return self.setdefault(window, marks)
+    def __init__(self, spellings: list[bytes]) -> None:
+        if len(spellings) > _SEPARATOR:
+            raise ValueError(f"a tokenizer has more than {_SEPARATOR} ids")
+        self.lengths = np.array(list(map(len, spellings)))
+        self._spellings = pa.array(spellings, pa.large_binary())
+        self._has_space = np.array([spelling.startswith(b" ") for spelling in spellings])
 
+    def spells(self, ids: pa.Array, texts: pa.Array) -> pa.Array:
+        """Whether each value's tokens have just the bytes of its text."""
+        packed, bounds = flat_bytes(ids)
+        data, offsets = flat_bytes(self._spellings.take(packed.view("<u4")))
+        return pc.equal(binary_array(data, offsets[bounds // ID_BYTES]), texts)
 
-def _spelled(ids: pa.Array, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens' bytes end to end, the offsets between tokens, and each text's first token."""
-    packed, offsets = flat_bytes(ids)
-    return *flat_bytes(spellings.take(packed.view("<u4"))), offsets // ID_BYTES
+    def space_marked(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which tokens begin with a space, and at which byte offsets."""
+        tokens = np.flatnonzero(self._has_space.take(ids))
+        return tokens, offsets_of(self.lengths.take(ids))[tokens]
 
 
-def _unpack(ids: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's id and its group, numbered through the batch, and each row's first token."""
-    is_end, bounds = flat_bytes(ends)
-    return flat_bytes(ids)[0].view("<u4"), offsets_of(is_end)[:-1], bounds
+class _ByteLevelSide(_Side):
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        by_id = dict(zip(vocabulary.ids, vocabulary.spellings))
+        super().__init__([by_id.get(token_id, b"") for token_id in range(max(by_id) + 1)])
+        self._ids = np.array(vocabulary.ids, "<u4")
+        self._by_rank = Encoding(
+            "byte-level",
+            pat_str=_BYTE_LEVEL_PATTERN,
+            mergeable_ranks={spelling: rank for rank, spelling in enumerate(vocabulary.spellings)},
+            special_tokens={},
+        )
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        ranks, offsets = flat_bytes(pa.array(map(self._ranks, texts.to_pylist()), pa.binary()))
+        return binary_array(self._ids.take(ranks.view("<u4")), offsets)
+
+    def _ranks(self, text: str) -> bytes:
+        # The pattern itself splits before the last of several spaces that some text follows.
+        runs = _SPACES.finditer(text) if len(text) > _LONG_RUN else ()
+        cuts = [run.end() - 1 for run in runs if run.end() < len(text)]
+        parts = (text[start:end] for start, end in zip([0, *cuts], [*cuts, None]))
+        return b"".join(pack_ids(self._by_rank.encode_ordinary(part)) for part in parts)
+
+
+class _PieceSide(_Side):
+    def __init__(self, model: bytes) -> None:
+        self._processor = SentencePieceProcessor(model_proto=model)
+        spellings = list(map(self._piece_bytes, range(self._processor.vocab_size())))
+        super().__init__(spellings)
+        self._spans_words = any(b" " in spelling.lstrip(b" ") for spelling in spellings)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text, whose first space is the one that the model adds.
+
+        If no piece reaches from one word into the next, equal words get equal pieces. Each distinct
+        word is then encoded only once.
+        """
+        data, offsets = flat_bytes(texts)
+        is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
+        if not self._spans_words:
+            is_cut[1:-2] = is_space[1:-1] & ~(is_space[:-2] | is_space[2:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).dictionary_encode()
+        bare = pc.binary_slice(words.dictionary, 1, len(data)).to_pylist()
+        pieces = self._processor.encode(bare, num_threads=1)
+        sizes = ID_BYTES * np.fromiter(map(len, pieces), np.int64)
+        packed = binary_array(np.fromiter(chain.from_iterable(pieces), "<u4"), offsets_of(sizes))
+        ids, id_offsets = flat_bytes(packed.take(words.indices))
+        return binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
-def _spell(ids_a: pa.Array, ends_a: pa.Array, ids_b: pa.Array, ends_b: pa.Array) -> list[pa.Array]:
-    (a, group_a, bounds_a), (b, group_b, bounds_b) = _unpack(ids_a, ends_a), _unpack(ids_b, ends_b)
-    halves = np.concatenate([2 * group_a, 2 * group_b + 1])
-    order, bounds = np.argsort(halves, kind="stable"), bounds_a + bounds_b
-    marks = np.concatenate([flat_bytes(ends_a)[0], 2 * flat_bytes(ends_b)[0]])[order]
-    marks[bounds[bounds > 0] - 1] = 3
-    numbers = pc.cast(np.concatenate([a, b])[order], pa.string())
-    tokens = pc.binary_join_element_wise(numbers, pc.take([",", "|", ";", ""], marks), "")
-    data, offsets = flat_bytes(tokens)
-    return [binary_array(data, offsets[bounds])]
+    def _piece_bytes(self, token_id: int) -> bytes:
+        piece = self._processor.id_to_piece(token_id)
+        if self._processor.is_byte(token_id):
+            return bytes.fromhex(piece[3:5])
+        return piece.replace(_SPACE_MARK, " ").encode()
+
+
+class _WindowMemo:
+    """A mark for each id of a window: 1 if it ends a group, 2 more for B, 4 for the separator."""
+
+    def __init__(self, lengths_a: np.ndarray, lengths_b: np.ndarray) -> None:
+        self._lengths_a, self._lengths_b = lengths_a, lengths_b
+        self._windows = self._marks = pa.array([], pa.large_binary())
+
+    def __len__(self) -> int:
+        return len(self._windows)
+
+    def marks_of(self, windows: pa.Array) -> np.ndarray:
+        """The marks of all windows, end to end. Each new window is aligned once."""
+        # The known windows come first, and so keep their numbers.
+        coded, known = pa.concat_arrays([self._windows, windows]).dictionary_encode(), len(self)
+        marks = pa.concat_arrays([self._marks, self._align(coded.dictionary[known:])])
+        kept = np.flatnonzero(flat_bytes(coded.dictionary)[1][1:] <= _MEMO_BYTES)
+        self._windows, self._marks = coded.dictionary.take(kept), marks.take(kept)
+        return flat_bytes(marks.take(coded.indices[known:]))[0]
+
+    def _align(self, windows: pa.Array) -> pa.Array:
+        packed, offsets = flat_bytes(windows)
+        ids, bounds = packed.view("<u4"), offsets // ID_BYTES
+        border = np.repeat(np.flatnonzero(ids == _SEPARATOR), np.diff(bounds)) - np.arange(len(ids))
+        in_a, in_b = border > 0, border < 0
+        ends_a = np.cumsum(self._lengths_a.take(ids[in_a]))
+        ends_b = np.cumsum(self._lengths_b.take(ids[in_b]))
+        marks = np.full(len(ids), 4, np.uint8)
+        marks[in_a] = np.isin(ends_a, ends_b, kind="table")
+        marks[in_b] = 2 + np.isin(ends_b, ends_a, kind="table")
+        return binary_array(marks, bounds)
+
+
+class _Links(NamedTuple):
+    """Id pairs in order of the group or row that owns them, and how many links each stands for."""
+
+    owners: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+
+class _Groups:
+    """The groups of a batch of rows. Few are distinct, and most work is done once for each."""
+
+    def __init__(self, ids_a: pa.Array, ends_a: pa.Array, ids_b: pa.Array, ends_b: pa.Array):
+        (is_end_a, bounds_a), (is_end_b, _) = flat_bytes(ends_a), flat_bytes(ends_b)
+        cuts = [np.append(0, np.flatnonzero(ends.view(bool)) + 1) for ends in (is_end_a, is_end_b)]
+        packed = flat_bytes(ids_a)[0], flat_bytes(ids_b)[0]
+        halves = [binary_array(ids, ID_BYTES * own) for ids, own in zip(packed, cuts)]
+        coded = _joined(*halves).dictionary_encode()
+        self._codes, self._bounds = coded.indices.to_numpy(), np.searchsorted(cuts[0], bounds_a)
+        examples = np.empty(len(coded.dictionary), np.int64)
+        examples[self._codes] = np.arange(len(self._codes))
+        self._halves = [flat_bytes(half.take(examples)) for half in halves]
+        self._every_code = np.arange(len(examples) + 1)
+
+    def spelled(self) -> pa.Array:
+        """Each row's groups as text."""
+
+        def joined(bounds: np.ndarray, texts: pa.Array, mark: str) -> pa.Array:
+            return pc.binary_join(pa.LargeListArray.from_arrays(bounds, texts), mark)
+
+        halves = (
+            joined(offsets // ID_BYTES, pc.cast(packed.view("<u4"), pa.string()), ",")
+            for packed, offsets in self._halves
+        )
+        groups = pc.binary_join_element_wise(*halves, "|")
+        return joined(self._bounds, groups.take(self._codes), ";")
+
+    def links(self) -> _Links:
+        """The links of each distinct group.
+
+        Equal tokens of a group are taken together, since two tokenizers can stay out of step for as
+        long as a run of one character lasts.
+        """
+
+        def members(packed: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+            groups = owners_of(np.diff(offsets) // ID_BYTES)
+            keys, times = np.unique(groups << _ID_BITS | packed.view("<u4"), return_counts=True)
+            return keys >> _ID_BITS, keys & _ID_MASK, times
+
+        (group_a, a, times_a), (group_b, b, times_b) = (members(*half) for half in self._halves)
+        left, right = self._matches(group_a, group_b)
+        return _Links(group_a[left], a[left] << _ID_BITS | b[right], times_a[left] * times_b[right])
+
+    def by_row(self, links: _Links) -> _Links:
+        """These links of distinct groups, for each row that holds the group."""
+        is_linked = np.isin(self._codes, links.owners, kind="table")
+        keys = (owners_of(np.diff(self._bounds)) << 32 | self._codes)[is_linked]
+        keys, times = np.unique(keys, return_counts=True)
+        held, link = self._matches(keys & 0xFFFFFFFF, links.owners)
+        return _Links(keys[held] >> 32, links.pairs[link], times[held] * links.times[link])
+
+    def scores(
+        self, frequent: np.ndarray, is_best: np.ndarray, documents: np.ndarray
+    ) -> list[pa.Array | np.ndarray]:
+        """Each row's links, its two scores over the frequent pairs, and its links by other pair."""
+        links = self.links()
+        at = np.searchsorted(frequent[:-1], links.pairs)
+        is_rare = frequent[at] != links.pairs
+        by_group = np.searchsorted(links.owners, self._every_code)
+        sums = [
+            sums_by(sums_by(links.times * weights, by_group).take(self._codes), self._bounds)
+            for weights in (1, is_best[at] * ~is_rare, documents[at] * ~is_rare)
+        ]
 
+        rows, pairs, times = self.by_row(_Links(*(column[is_rare] for column in links)))
+        keys, key_of = np.unique(rows << 2 * _ID_BITS | pairs, return_inverse=True)
+        rows, pairs = np.divmod(keys, 1 << 2 * _ID_BITS)
+        totals = np.zeros(len(keys), np.int64)
+        np.add.at(totals, key_of, times)
+        bounds = np.searchsorted(rows, np.arange(len(self._bounds))).astype(np.int32)
+        return [*sums, pa.MapArray.from_arrays(bounds, pairs, totals)]
 
-def _links(
-    ids_a: pa.Array, ends_a: pa.Array, ids_b: pa.Array, ends_b: pa.Array
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each id pair in each group: its row, the pair, and how many links it stands for.
+    def _matches(self, codes: np.ndarray, in_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all pairs of equal codes in two arrays, of which the second is sorted."""
+        starts = np.searchsorted(in_order, self._every_code)
+        sizes = np.diff(starts)[codes]
+        return owners_of(sizes), ranges(starts[codes], sizes)
 
-    Equal tokens of a group are taken together, since two tokenizers can stay out of step for as
-    long as a run of one character lasts.
-    """
 
-    def members(ids: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, groups, _ = _unpack(ids, ends)
-        keys, times = np.unique(groups << _ID_BITS | ids, return_counts=True)
-        return keys & _ID_MASK, keys >> _ID_BITS, times
-
-    (a, group_a, times_a), (b, group_b, times_b) = members(ids_a, ends_a), members(ids_b, ends_b)
-    sizes = np.bincount(group_b)
-    left, right = owners_of(sizes[group_a]), ranges(offsets_of(sizes)[group_a], sizes[group_a])
-    rows = owners_of(sums_by(*flat_bytes(ends_a)))[group_a]
-    return rows[left], a[left] << _ID_BITS | b[right], times_a[left] * times_b[right]
-
-
-def _score(
-    rows: np.ndarray,
-    pairs: np.ndarray,
-    links: np.ndarray,
-    n_rows: int,
-    frequent: np.ndarray,
-    is_best: np.ndarray,
-    documents: np.ndarray,
-) -> list[pa.Array | np.ndarray]:
-    """Each row's links, its two scores over the frequent pairs, and its links by other pair."""
-    distinct = pa.array(pairs).dictionary_encode()
-    at = np.searchsorted(frequent[:-1], distinct.dictionary)[distinct.indices]
-    is_rare, every_row = frequent[at] != pairs, np.arange(n_rows + 1)
-    bounds, found = np.searchsorted(rows, every_row), links * ~is_rare
-
-    keys, key_of = np.unique(rows[is_rare] << 2 * _ID_BITS | pairs[is_rare], return_inverse=True)
-    rare_rows, rare_pairs = np.divmod(keys, 1 << 2 * _ID_BITS)
-    rare_links = np.zeros(len(keys), np.int64)
-    np.add.at(rare_links, key_of, links[is_rare])
-    rare_bounds = np.searchsorted(rare_rows, every_row).astype(np.int32)
-    sums = [sums_by(terms, bounds) for terms in (links, found * is_best[at], found * documents[at])]
-    return [*sums, pa.MapArray.from_arrays(rare_bounds, rare_pairs, rare_links)]
+def _joined(ids_a: pa.Array, ids_b: pa.Array) -> pa.Array:
+    separator = pa.scalar(pack_ids([_SEPARATOR]), pa.large_binary())
+    return pc.binary_join_element_wise(ids_a, ids_b, separator)

@@ -4,6 +4,8 @@ Where an operator returns texts or token ids, its query reports digests of them,
 can be compared without keeping either's output.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     documents = documents.withColumn("held_out", fold.eqNullSafe(2))
     model = language.learn_languages(documents.where(~F.col("held_out")))
-    predicted = language.identify_language(documents, model)
-    return predicted.select("doc_id", "held_out", "lang_pred", "score")
+    return language.identify_language(documents, model, carry=["doc_id", "held_out"])
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,8 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight, and whether the sample holds it."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    selected = resampling.select_by_quality(documents, read_corpus_table(spark, data_dir, "labels"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    selected = resampling.select_by_quality(documents, labels, carry=["doc_id"])
     return selected.select("doc_id", "log_weight", "sample_key", "kept")
 
 
@@ -137,10 +139,9 @@ def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     aligned = alignment.align_tokens(documents, alignment.TokenizerPair.load()).drop("text")
     sizes, scores = ("doc_id", "n_a", "n_b", "n_groups"), ("n_links", "n_best", "count_sum")
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     with workspace(spark) as keep:
         aligned = keep(aligned, "aligned")
-        spelled = alignment.spell_groups(aligned).withColumn("groups_sha256", digest)
         pairs = keep(alignment.count_pairs(aligned), "pairs")
-        scored = alignment.score_links(spelled, pairs, carry=[*sizes, "groups_sha256"])
-    return scored.select(*sizes, *scores, "groups_sha256")
+        scored = alignment.score_links(aligned, pairs, sizes, summary=partial(F.sha2, numBits=256))
+    digest = F.when(F.col("n_groups") > 0, F.col("groups")).otherwise("")
+    return scored.select(*sizes, *scores, digest.alias("groups_sha256"))

@@ -21,7 +21,7 @@ from channelmill.llm.alignment import (
     score_links,
     spell_groups,
 )
-from channelmill.llm.bpe import DEFAULT_VOCABULARY
+from channelmill.llm.bpe import DEFAULT_VOCABULARY, pack_ids
 from channelmill.llm.queries import align_tokenizers
 from channelmill.sources.scratch import stage
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents_of, sample_texts
@@ -114,6 +114,15 @@ def test_a_window_is_aligned_once_and_a_space_inside_a_token_is_no_anchor():
     assert len(aligner.memo) == 3
 
 
+@pytest.mark.parametrize("run", ["w", "\n", "7"])
+def test_a_run_of_over_a_million_characters(tokenizers, run):
+    text = f"a {run * 1_100_000} b"
+    ids_a, _, ids_b, *_ = tokenizers.aligner.align(pa.array([text]))
+    by_bytes, by_pieces = libraries()
+    assert ids_a[0].as_py() == pack_ids(by_bytes.encode(f" {text}").ids)
+    assert ids_b[0].as_py() == pack_ids(by_pieces.encode(text))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, tokenizers):
     clashes = {name: F.lit("mine") for name in ("id", "rare", "n_a", "n_best")}
     documents = frame(spark, DOCUMENTS, [(None, "the")] * 2 + [(1, None)]).withColumns(clashes)
