@@ -12,13 +12,14 @@ detection" (2008):
   one, rarest first, bounds what the two can share. A member's *reach* in a list is the greatest
   excess that a partner met there may have.
 
-Members that are known to be connected have the same `tree`, and are never compared. A large group
-is first rebased on the shingles that most of its members have, and thinned by the bounds with joins
-that spread over all tasks. That leaves nothing of pages that merely share a template. What is left
-goes to tasks in blocks of bounded size, which use the bounds again.
+Members that are known to be connected have the same `tree`, and are never compared. A group that is
+too large for one task is first rebased on the shingles that most of its members have, and thinned
+by the bounds with joins that spread over all tasks. That leaves nothing of pages that merely share
+a template. What is left goes to tasks in blocks of bounded size, which use the same bounds.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -36,8 +37,8 @@ from channelmill.sources.scratch import Stager
 GROUP = ["leader", "is_near"]
 MEMBER = [*GROUP, "doc_id", "tree", "n_shingles", "coordinates", "differences"]
 
-# A group with more members than this is spread over tasks.
-BLOCK_MEMBERS = 128
+# A block with fewer members than this is not worth a task.
+_MIN_BLOCK_MEMBERS = 128
 # Thinning is repeated while it leaves no more than this share of the large groups' members.
 _PROGRESS = 0.5
 
@@ -52,18 +53,21 @@ class GroupLinker:
 
     def links(self, members: DataFrame, keep: Stager) -> DataFrame:
         """Enough links to connect all similar members of a stored table with `MEMBER`'s columns."""
-        links, left, allowance = [], [], math.inf
+        links, left, count, allowance = [], [], 0, math.inf
+        is_large = F.col("hashes") > self.block_hashes
         while True:
             groups = keep(_open_groups(members), "groups")
-            members, is_large = join_large_lookup(members, groups, GROUP), F.col("is_large")
-            in_large = groups.where(is_large).agg(F.sum("size")).first()[0]
-            if not in_large or in_large > allowance:
+            members = join_large_lookup(members, groups, GROUP)
+            sizes = Counter(dict(groups.groupBy(is_large).sum("size").collect()))
+            count += sizes[False]
+            if not 0 < sizes[True] <= allowance:
                 break
             left.append(members.where(~is_large))
             anchored, members = self.thin(members.where(is_large), keep)
             links.append(anchored)
-            allowance = _PROGRESS * in_large
-        return reduce(DataFrame.union, links, self._meet(reduce(DataFrame.union, left, members)))
+            allowance = _PROGRESS * sizes[True]
+        met = self._meet(reduce(DataFrame.union, left, members), count + sizes[True])
+        return reduce(DataFrame.union, links, met)
 
     def thin(self, members: DataFrame, keep: Stager) -> tuple[DataFrame, DataFrame]:
         """The links to each group's anchor, and the members that may have any other."""
@@ -155,10 +159,11 @@ class GroupLinker:
         bounded = join_large_lookup(prefixes, keep(bounds.where("is_mixed"), "bounds"), ["list"])
         return bounded.where((reach >= partners["excess"]) & (excess <= partners["reach"]))
 
-    def _meet(self, members: DataFrame) -> DataFrame:
-        """Cut each group into blocks that fit in memory and occupy the tasks, and pair them up."""
-        enough = math.isqrt(2 * shuffle_width(members))
-        for_tasks = F.least(F.ceil(F.col("size") / BLOCK_MEMBERS), F.lit(enough))
+    def _meet(self, members: DataFrame, count: int) -> DataFrame:
+        """Cut groups beyond a task's memory or share of the members into blocks, which pair up."""
+        tasks = shuffle_width(members)
+        shares = F.ceil(F.col("size") / max(count / tasks, _MIN_BLOCK_MEMBERS))
+        for_tasks = F.least(shares, F.lit(math.isqrt(2 * tasks)))
         blocks = F.greatest(F.ceil(F.col("hashes") / self.block_hashes), for_tasks)
         return (
             members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
@@ -222,7 +227,6 @@ def _open_groups(members: DataFrame) -> DataFrame:
     overhead = len(MEMBER) + F.size("coordinates") / 8
     groups = members.groupBy(GROUP).agg(
         (F.min("tree") != F.max("tree")).alias("is_open"),
-        (F.count("*") > BLOCK_MEMBERS).alias("is_large"),
         F.count("*").alias("size"),
         F.sum(F.size("differences") + overhead).alias("hashes"),
     )

@@ -8,6 +8,7 @@ pair all but certainly collides in some least number of them. The steps are:
    meet within the *prefix* of each one's shortest lists, so the long lists that boilerplate makes
    are skipped.
 3. Every list names its most central member its leader, and lists with the same leader are merged.
+   A leader that mostly follows another hands its lists on, so a pair seldom meets under two.
 4. Members are checked against their leader: collisions are counted, and a pair above the match
    threshold is confirmed on the full sets. Confirmed members are connected already, so all pairs
    among them are skipped. A large group of near copies thus costs one check a member.
@@ -32,7 +33,7 @@ from channelmill.llm.group_links import MEMBER, GroupLinker, symmetric_differenc
 from channelmill.llm.words import Words, mix, offsets_of, ranges, sums_by, window_hashes
 from channelmill.llm.workers import batch_columns
 from channelmill.skew.components import connected_components
-from channelmill.skew.joins import with_group_totals
+from channelmill.skew.joins import join_large_lookup, with_group_totals
 from channelmill.skew.sizes import fits_broadcast, shuffle_width
 from channelmill.sources.scratch import Stager, stage, workspace
 
@@ -205,7 +206,7 @@ def _screen(texts: DataFrame, minhash: MinHash, keep: Stager) -> DataFrame:
 
 
 def _merged_lists(sketches: DataFrame, minhash: MinHash, keep: Stager) -> DataFrame:
-    """Each `doc_id` with every other document that is the `leader` of a list in its prefix."""
+    """Each `doc_id` with every other document that is the `leader` of a merged list it is in."""
     sized = with_group_totals(_postings(sketches), ["list"], size=(F.sum, F.lit(1)))
     shortest = F.slice(F.sort_array(F.collect_list(F.struct("size", "list"))), 1, minhash.prefix)
     prefixes = (
@@ -216,9 +217,20 @@ def _merged_lists(sketches: DataFrame, minhash: MinHash, keep: Stager) -> DataFr
         .drop("size")
     )
     most_central = (F.min, F.struct(-F.col("collisions"), "doc_id"))
+    led = with_group_totals(keep(prefixes, "prefixes"), ["list"], leader=most_central)
+    led = keep(led.groupBy(F.col("leader.doc_id").alias("leader"), "doc_id").count(), "led")
+
+    is_own = F.col("leader") == F.col("doc_id")
+    most_followed = F.max_by("leader", F.struct("count", is_own, "leader"))
+    successors = (
+        led.groupBy("doc_id")
+        .agg(most_followed.alias("successor"), F.bool_or(is_own).alias("leads"))
+        .where(F.col("leads") & (F.col("successor") != F.col("doc_id")))
+        .select(F.col("doc_id").alias("leader"), "successor")
+    )
     return (
-        with_group_totals(keep(prefixes, "prefixes"), ["list"], leader=most_central)
-        .select(F.col("leader.doc_id").alias("leader"), "doc_id")
+        join_large_lookup(led, keep(successors, "successors"), ["leader"], "left")
+        .select(F.coalesce("successor", "leader").alias("leader"), "doc_id")
         .where(F.col("leader") != F.col("doc_id"))
         .distinct()
     )

@@ -82,8 +82,9 @@ def test_pages_that_share_a_template_are_never_compared_with_each_other(spark, m
     monkeypatch.setattr(GroupLinker, "thin", thin_and_note)
     template = random_words(random, 200)
     texts = [template + random_words(random, 25) for _ in range(2000)]
-    texts += [text[:-3] + ["another", "ending"] for text in texts[:10]]
-    groups = near_duplicate_groups(documents_of(spark, map(" ".join, texts)))
+    texts += [text[:-2] + ["another", "ending"] for text in texts[:10]]
+    documents = documents_of(spark, map(" ".join, texts))
+    groups = near_duplicate_groups(documents, MinHash(block_hashes=15_000))
     copies = rows_of(groups.where("NOT kept"), "doc_id", "component_id")
     assert copies == [(2000 + n, n) for n in range(10)]
     assert len(survivors) == 1 and survivors[0] <= 20
