@@ -45,6 +45,8 @@ def encode_texts(documents: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     """Add `token_ids` and `n_tokens` for each row's whole `text`, replacing columns of those names.
 
     A null text counts as empty and has no tokens. Added tokens in a text become their own ids.
+    Repeated rows stay, and an empty table stays empty. A very long text is encoded whole, in linear
+    time and up to a hundred times its size of memory.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)

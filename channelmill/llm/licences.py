@@ -95,6 +95,8 @@ def scan_licences(
     `label`, and a `score`: the weighted share of the template's words that stand in their places.
     Matches come in the order of those fields, and may overlap. Words are runs of digits, letters
     and non-ASCII characters, and only A to Z are lower-cased. A null text has no words or matches.
+    Repeated rows stay and each counts towards the weights, and an empty table stays empty. A very
+    long text is scanned whole, as one array of its words.
     """
     if not templates or not all(any(is_key for _, is_key in t.words()) for t in templates):
         raise ValueError("there must be templates, and each needs a key phrase in brackets")

@@ -46,7 +46,8 @@ def cut_pieces(
 
     Only a document longer than `capacity` has several pieces, all full but the first. A null text
     counts as empty. Rows without an id are left out, and rows that share one count as one document,
-    that with the greatest text.
+    that with the greatest text. An empty table gives no pieces. A very long text is encoded whole
+    by one task, and its pieces then go their own ways.
     """
     texts = one_per_id(documents.select("doc_id", "text"), "doc_id", "text")
 

@@ -54,7 +54,8 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     They are `n_words`, `word_chars`, `n_symbols`, `n_capitals`, `n_lines` (those with a word),
     `n_dup_lines` (those equal to an earlier one), `n_repeat_words` (those in a five-word window
     that the text holds more than once) and `base_failed`: too short or too repetitive by the fixed
-    limits. A null text counts as empty, with all measures 0, and fails.
+    limits. A null text counts as empty, with all measures 0, and fails. Repeated rows stay, and an
+    empty table stays empty. A very long text is measured whole, at the cost of sorting its windows.
     """
     text = F.coalesce("row.text", F.lit(""))
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))

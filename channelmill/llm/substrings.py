@@ -53,7 +53,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     `removed_spans` (word positions from 0, end excluded), replacing columns of those names.
 
     A null text stays null and has no words. Rows without an id are left out, and rows that share
-    one count as one document, that with the greatest text.
+    one count as one document, that with the greatest text. An empty table stays empty. A very long
+    text is judged whole, in some tens of times its size of memory.
     """
     spark, cover = documents.sparkSession, _Cover.for_window(window)
     documents = one_per_id(documents, "doc_id", "text")

@@ -1,6 +1,8 @@
 """Licence scans."""
 
+import math
 import re
+from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,14 +12,18 @@ from pyspark.sql import functions as F
 from channelmill.llm.licences import DEFAULT_TEMPLATES, Template, scan_licences
 from channelmill.llm.queries import find_licences
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents_of, sample_texts
-from tests.support import arrow_table, frame, physical_plan, rows_of
+from tests.support import arrow_table, assert_same_rows, frame, physical_plan, rows_of
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 BASE = "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"
 
 
+def words_in(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def by_hand(doc_id, text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    words = words_in(text)
     found = {
         at: label
         for phrase, label in PHRASES.items()
@@ -89,3 +95,34 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
 def test_a_template_needs_a_key_phrase(spark):
     with pytest.raises(ValueError, match="key phrase"):
         matches_in(spark, ["text"], [Template("vague", "nothing mandatory")])
+
+
+def matches_by_brute_force(texts):
+    """Every template tried at every place of every text."""
+    holders = Counter(word for text in texts for word in set(words_in(text)))
+
+    def weight(some):
+        return sum(math.log(1 + (len(texts) + 1) / (holders[word] + 1)) for word, _ in some)
+
+    for doc_id, text in enumerate(texts):
+        words = dict(enumerate(words_in(text)))
+        for number, template in enumerate(DEFAULT_TEMPLATES):
+            expected = template.words()
+            keys = [at for at, (_, is_key) in enumerate(expected) if is_key]
+            for origin in range(-len(expected), len(words)):
+                if all(words.get(origin + at) == expected[at][0] for at in keys):
+                    found = [e for at, e in enumerate(expected, origin) if words.get(at) == e[0]]
+                    score = weight(found) / weight(expected)
+                    yield doc_id, origin + keys[0], number, template.label, score
+
+
+def test_labels_and_scores_of_garbled_notices_as_by_brute_force(spark):
+    random = Random(7)
+
+    def garbled(template):
+        return " ".join("x" if random.random() < 0.1 else word for word, _ in template.words())
+
+    texts = [" ".join(map(garbled, random.choices(DEFAULT_TEMPLATES, k=3))) for _ in range(200)]
+    found = rows_of(scan_licences(documents_of(spark, texts)).select("doc_id", F.inline("matches")))
+    assert_same_rows(found, matches_by_brute_force(texts))
+    assert len({score for *_, score in found}) > 20

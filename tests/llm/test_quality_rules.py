@@ -95,6 +95,30 @@ def test_the_guarantee_holds_where_junk_pulls_the_cutoff_down(spark):
     assert 0.95 <= min(cutoffs) < 1
 
 
+def cutoff_by_brute_force(good, bad, level):
+    errors = {}
+    for cutoff in (0.5 ** (step / 23) for step in range(24)):
+        lost, count = sum(noise > cutoff for noise in good), len(good)
+        terms = (math.comb(count, n) * 0.05**n * 0.95 ** (count - n) for n in range(lost + 1))
+        if sum(terms) > level:
+            break
+        errors[cutoff] = lost + sum(noise <= cutoff for noise in bad)
+    best = [cutoff for cutoff in errors if errors[cutoff] == min(errors.values())]
+    return best[(len(best) - 1) // 2] if best else None
+
+
+def test_the_cutoffs_as_by_brute_force(spark):
+    random, rows, expected = Random(3), [], {}
+    for stratum in map(str, range(40)):
+        good = [random.gauss(0.4, 0.15) for _ in range(random.randrange(60, 600))]
+        bad = [random.gauss(0.9, 0.15) for _ in range(random.randrange(100))]
+        rows += [(stratum, noise, 1) for noise in good] + [(stratum, noise, 0) for noise in bad]
+        if cutoff := cutoff_by_brute_force(good, bad, level=0.05 / 40):
+            expected[stratum] = cutoff
+    assert 5 < len(set(expected.values())) < len(expected) < 40
+    assert calibrated(spark, rows) == pytest.approx(expected)
+
+
 def test_odd_rows_and_labels_and_clashing_columns(spark):
     clean, junk = "one two three four five six seven eight nine ten", "#" * 30
     rows = [(n, clean, "en") for n in range(80)] + [(80, clean + junk, "en")] * 2
