@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,13 +46,19 @@ def join_large_lookup(
 ) -> DataFrame:
     """Like `join_lookup`, for a lookup that grows with the data and is too large to copy whole.
 
-    Rows are counted by a bucket of their key, which takes two more scans and next to no shuffle.
+    Rows are counted by a bucket of their key, which takes one more scan and next to no shuffle.
     Only the rows of crowded buckets are salted, and only those buckets of the lookup are copied.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * shuffle_width(rows)))
-    crowded = F.broadcast(crowded_keys(rows.select(bucket.alias(_GROUP)), [_GROUP], _SALT))
+    width = shuffle_width(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * width))
+    buckets, counts = map(np.array, rows.groupBy(bucket).count().toArrow())
+    parts = np.ceil(counts / _part_rows(counts.sum(), width)).astype(np.int64)
+    if not (parts > 1).any():
+        return rows.join(lookup, list(keys), how)
+    crowded = pa.table({_GROUP: buckets, _SALT: parts}).filter(parts > 1)
+    crowded = F.broadcast(rows.sparkSession.createDataFrame(crowded))
     salts = F.coalesce(_SALT, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -88,7 +96,7 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], name: str = "parts") -> D
 
     There are at most four for each shuffle partition.
     """
-    part_rows = max(rows.count() / (4 * shuffle_width(rows)), _MIN_PART_ROWS)
+    part_rows = _part_rows(rows.count(), shuffle_width(rows))
     parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias(name))
     return parts.where(F.col(name) > 1)
 
@@ -115,6 +123,10 @@ def with_group_totals(
     return salted.join(wholes, part).drop(*part)
 
 
+def _part_rows(rows: int, width: int) -> float:
+    return max(rows / (4 * width), _MIN_PART_ROWS)
+
+
 def _salt_of(rows: DataFrame, salts: int) -> Column:
     """A salt from the row's content, so that a retried task routes each row as before."""
     return F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
