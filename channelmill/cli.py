@@ -216,7 +216,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _compact_stream(spark: SparkSession, args: Arguments) -> None:
     """Fold the batches in a streaming job's output into a new table with the same result."""
-    _STREAMS[args.job][0](spark, args.input).compact(args.output, args.up_to)
+    _STREAMS[args.job][0](spark, args.input).compact(args.output, args.up_to, args.compacted)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -337,6 +337,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("compact-stream", _compact_stream, source, target)
     option("job", choices=[n for n, (job, *_) in _STREAMS.items() if issubclass(job, ChangeStream)])
     option("--up-to", type=int, help="the last batch to fold (default: all)")
+    option("--compacted", help="an earlier such table to build on; it may be the output")
 
     option = command("query", _query)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")

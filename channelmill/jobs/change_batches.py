@@ -13,7 +13,6 @@ from channelmill.functions.dates import microseconds, whole_periods
 from channelmill.operators.properties import select_properties
 from channelmill.operators.restatements import is_readable
 from channelmill.operators.total_changes import TOTALS, add_up, changes_by_batch
-from channelmill.sources import files
 from channelmill.sources.batches import BATCH, BatchTable
 
 _HOUR = timedelta(hours=1)
@@ -36,8 +35,6 @@ def store_hourly_changes(updates: DataFrame, registry: DataFrame, path: str) ->
 
 def compact_changes(spark: SparkSession, source: str, path: str, cut_off: datetime) -> None:
     """Write the batches at `source` to `path`, with those that end by `cut_off` summed into one."""
-    if not files.exists(spark, source):
-        raise FileNotFoundError(f"there are no change batches at {source}")
 
     def fold(changes: DataFrame) -> DataFrame:
         return add_up(changes).withColumn("batch_end", F.lit(cut_off))

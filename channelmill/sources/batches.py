@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmill.sources import files
-from channelmill.sources.outputs import draft_beside, refuse_overlap, replacing
+from channelmill.sources.outputs import draft_beside, last_whole, refuse_overlap, replacing, settle
 
 BATCH = "batch_id"
 
@@ -23,10 +23,18 @@ class BatchTable:
     path: str
     schema: str
 
-    def read(self) -> DataFrame:
-        """The rows of all batches so far, each with its `batch_id`."""
+    def read(self, compacted: str | None = None) -> DataFrame:
+        """The rows of all batches so far, each with its `batch_id`.
+
+        A table that `compact` wrote stands in for the batches that it covers.
+        """
         folders = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(self._with_batch()).parquet(*folders)
+        rows = self._scan(*folders)
+        if not compacted:
+            return rows
+        folded = self._scan(last_whole(self.spark, compacted))
+        last = folded.agg(F.max(BATCH)).first()[0]
+        return rows if last is None else folded.union(rows.where(F.col(BATCH) > last))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch in one rename, unless it was added before the job last stopped."""
@@ -43,16 +51,25 @@ class BatchTable:
             # Rebalancing gives a small batch one file and splits a large one over many tasks.
             batches.to(schema).hint("rebalance", BATCH).write.parquet(draft, partitionBy=BATCH)
             if check:
-                check(replace(self, path=draft).read())
+                check(self._scan(draft))
 
-    def compact(self, path: str, up_to: int, fold: Fold) -> "BatchTable":
-        """Write a new table in which the batches `up_to` one are folded into that one.
+    def compact(
+        self, path: str, up_to: int | None, fold: Fold, compacted: str | None = None
+    ) -> "BatchTable":
+        """Write a new table in which the batches `up_to` one, or else all, are folded into one.
 
         `fold` turns changes into current rows, and must accept its own results among the changes.
         Later batches are carried over. This table stays as it is, and the new one appears only if
-        it folds to the same rows.
+        it folds to the same rows. It may build on, and replace, an earlier `compacted` table.
         """
-        stored, is_early = self.read(), F.col(BATCH) <= up_to
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there are no batches at {self.path}")
+        refuse_overlap(self.spark, path, [self.path])
+        settle(self.spark, path)
+        stored = self.read(compacted)
+        if up_to is None:
+            up_to = stored.agg(F.max(BATCH)).first()[0] or 0
+        is_early = F.col(BATCH) <= up_to
         columns = StructType.fromDDL(self.schema).names
 
         def check(written: DataFrame) -> None:
@@ -63,10 +80,12 @@ class BatchTable:
                 raise ValueError(f"compacting {self.path} would change its totals")
 
         folded = fold(stored.where(is_early)).select(*columns, F.lit(up_to).alias(BATCH))
-        compacted = replace(self, path=path)
-        refuse_overlap(self.spark, path, [self.path])
-        compacted.publish(folded.unionByName(stored.where(~is_early)), check)
-        return compacted
+        table = replace(self, path=path)
+        table.publish(folded.unionByName(stored.where(~is_early)), check)
+        return table
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self._with_batch()).parquet(*folders)
 
     def _with_batch(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, {BATCH} bigint")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from channelmill.session import settings
 from channelmill.sources import files
-from channelmill.sources.batches import BATCH, BatchTable, Fold
+from channelmill.sources.batches import BatchTable, Fold
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -92,19 +92,14 @@ class ChangeStream(StreamingJob):
 
     def read(self, compacted: str | None = None) -> DataFrame:
         """The result so far. A table that `compact` wrote spares reading the batches in it."""
-        changes = self._result.read()
-        if compacted:
-            folded = BatchTable(self.spark, compacted, self.schema).read()
-            last = folded.agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
-            changes = folded.union(changes.where(F.col(BATCH) > last))
-        return self._present(self.fold(changes))
-
-    def compact(self, path: str, up_to: int | None = None) -> None:
-        """Fold the batches `up_to` one, by default all, into a new table. The job may run on."""
-        if not files.exists(self.spark, self.result_path):
-            raise FileNotFoundError(f"there are no batches at {self.result_path}")
-        last = self._result.read().agg(F.least(F.max(BATCH), F.lit(up_to))).first()[0]
-        self._result.compact(path, last or 0, self.fold)
+        return self._present(self.fold(self._result.read(compacted)))
+
+    def compact(self, path: str, up_to: int | None = None, compacted: str | None = None) -> None:
+        """Fold the batches `up_to` one, by default all, into a new table. The job may run on.
+
+        With an earlier `compacted` table, only the batches since then are read.
+        """
+        self._result.compact(path, up_to, self.fold, compacted)
 
     def _present(self, current: DataFrame) -> DataFrame:
         """The folded changes as readers get them."""

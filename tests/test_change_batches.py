@@ -93,3 +93,11 @@ def test_twenty_batches_and_their_replays_are_one_plain_table(spark, tmp_path):
     for path in (table.path, compacted.path):
         for rows in (spark.read.parquet(path), spark.read.parquet(path, recursiveFileLookup=True)):
             assert rows_of(add_up(rows)) == rows_of(add_up(table.read())) == [(1, 2**20 - 1)]
+
+
+def test_a_compaction_can_build_on_the_last_one_whose_batches_are_gone(spark, tmp_path):
+    early, late = (BatchTable(spark, str(tmp_path / name), COUNTERS) for name in ("early", "late"))
+    for table, batch_id in ((early, 0), (early, 1), (late, 1), (late, 2)):
+        table.append(frame(spark, COUNTERS, [(1, 10**batch_id)]), batch_id)
+    path = early.compact(str(tmp_path / "compacted"), None, add_up).path
+    assert rows_of(late.compact(path, None, add_up, compacted=path).read()) == [(1, 111, 2)]
