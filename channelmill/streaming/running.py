@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from channelmill.session import settings
 from channelmill.sources import files
@@ -92,7 +93,8 @@ class ChangeStream(StreamingJob):
 
     def read(self, compacted: str | None = None) -> DataFrame:
         """The result so far. A table that `compact` wrote spares reading the batches in it."""
-        return self._present(self.fold(self._result.read(compacted)))
+        current = self.fold(self._result.read(compacted))
+        return self._present(current.to(StructType.fromDDL(self.schema)))
 
     def compact(self, path: str, up_to: int | None = None, compacted: str | None = None) -> None:
         """Fold the batches `up_to` one, by default all, into a new table. The job may run on.

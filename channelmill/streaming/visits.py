@@ -8,7 +8,7 @@ from channelmill.functions.dates import utc_day
 from channelmill.operators.metrics import MONEY, purchase_amount
 from channelmill.operators.traffic import dimension
 from channelmill.operators.visits import VISITOR_KEY, merge_pieces, visit_pieces
-from channelmill.sources.batches import BATCH, DayTable
+from channelmill.sources.batches import DayTable
 from channelmill.streaming.running import ChangeStream, within_range_of
 
 _SEEN = "hit_id bigint, received_micros bigint"
@@ -29,6 +29,7 @@ class VisitStream(ChangeStream):
         channel_group string, hit_count bigint, transactions bigint, revenue {MONEY},
         first_hit_id bigint
     """
+    fold = staticmethod(merge_pieces)
 
     def start(self, hits: DataFrame) -> StreamingQuery:
         """Follow a stream of hits. Those without a visitor are left out."""
@@ -43,11 +44,6 @@ class VisitStream(ChangeStream):
         )
         return self._on_each_batch(known, self._apply)
 
-    @staticmethod
-    def fold(pieces: DataFrame) -> DataFrame:
-        """A visitor's pieces that lie at most 30 minutes apart, merged."""
-        return merge_pieces(pieces.drop(BATCH))
-
     def _present(self, current: DataFrame) -> DataFrame:
         return current.drop("first_hit_id")
 
