@@ -6,7 +6,8 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the co
 result is written as Parquet and read back as the next stage's `docs`, so that losing an executor
 never costs more than the stage under way. All but the last return the columns that they were given,
 whatever those are called, and an empty table stays empty. Repeated rows pass the two filters alike,
-and count once from then on.
+and count once from then on: of rows that share an id, that with the greatest text. Rows without an
+id go at the same point. Every stage takes texts whole, however long they are.
 """
 
 import argparse
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.columns import compute_once
 from channelmill.llm import bpe, language, near_duplicates, packing, resampling, substrings
-from channelmill.llm.corpus import read_corpus_table, unwrapped, wrapped
+from channelmill.llm.corpus import keyed, read_corpus_table, unwrapped, without
 from channelmill.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
 from channelmill.session import build_session
 from channelmill.sources.scratch import stage, workspace
@@ -33,24 +34,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\pL"))
-    judged = language.identify_language(wrapped(docs, "text"), model)
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    judged = language.identify_language(keyed(docs), model, carry=["key"])
+    return without(docs, judged.where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents labelled good. Null and wordless texts go."""
+    """Resample towards the documents labelled good. Null and wordless texts go, and ties stay."""
     labels = read_corpus_table(spark, sf_dir, "labels")
-    sampled = resampling.select_by_quality(wrapped(docs, "doc_id", "text"), labels)
-    return sampled.where("kept").select("row.*")
+    sampled = resampling.select_by_quality(keyed(docs), labels, carry=["key"])
+    return without(docs, sampled.where(~F.col("kept")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are 80% alike or more, keep the first. Rows without an id go."""
+    """Of documents that are 80% alike or more, keep the first. Null and wordless texts all stay."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that came before and recount `n_chars`; drop documents that lose every word."""
+    """Cut passages that came before and recount `n_chars`; drop documents that lose every word.
+
+    Of equal passages, the first in the document with the smallest id stays. Null and wordless texts
+    stay as they are.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", others))
     cut = compute_once(cut, "outcome", F.struct("text", "n_words", "n_removed"))
@@ -62,7 +67,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece, with its `token_ids`, `sequence_id` and `offset`."""
+    """Tokenize and pack: one row per piece, with its `token_ids`, `sequence_id` and `offset`.
+
+    A null or empty text is one piece, the end token. Pieces of equal length can take each other's
+    places, and get the same ones in every run.
+    """
     pieces = packing.cut_pieces(docs, bpe.Vocabulary.load(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
