@@ -14,6 +14,7 @@ from channelmill.llm.corpus import read_corpus_table
 from channelmill.llm.language import identify_language, learn_languages
 from channelmill.llm.queries import predict_languages
 from channelmill.session import settings
+from channelmill.sources.scratch import stage
 from tests.llm.support import DOCUMENTS, documents_of
 from tests.support import frame, rows_of
 
@@ -87,12 +88,13 @@ def test_short_texts_as_by_a_brute_force_backoff(spark, sample_dir):
 
 def test_a_third_of_equal_texts_spreads_evenly(spark, model, as_if_large, monkeypatch):
     def count_by_task(rows, name):
-        return rows.groupBy(F.spark_partition_id()).agg(F.count("score"), F.max("lang_pred"))
+        by_task = rows.groupBy(F.spark_partition_id().alias("task"))
+        return stage(by_task.agg(F.count_if(F.col("score") >= 0).alias("rows")), name)
 
     monkeypatch.setattr(language, "stage", count_by_task)
     texts = spark.range(9000).selectExpr("if(id % 3 = 0, 'the zebra', concat('die ', id)) AS text")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        by_task = [count for _, count, _ in rows_of(identify_language(texts, model))]
+        by_task = [count for _, count in rows_of(identify_language(texts, model))]
     assert sum(by_task) == 9000 and len(by_task) == 8 and max(by_task) < 1.3 * min(by_task)
 
 
