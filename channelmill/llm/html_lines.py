@@ -75,6 +75,7 @@ class Element:
     heading: int = 0
     is_link: bool = False
     is_unseen: bool = False
+    is_sectioned: bool = False
     is_content: bool = False
     looks_like_furniture: bool = False
     # How much had been read when it opened and, once it has closed, how much it holds.
@@ -93,6 +94,12 @@ def read_lines(html: str) -> list[Line]:
     return _LineReader().read(html)
 
 
+def names_furniture(name: str) -> bool:
+    """Whether a class name, id or heading says that it is page furniture, and nothing else."""
+    words = set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS
+    return bool(words) and words <= _FURNITURE_WORDS
+
+
 class _Tally(NamedTuple):
     lines: int = 0
     headings: int = 0
@@ -113,8 +120,12 @@ class _Runs:
     def bare_links(self) -> int:
         """How many links the line holds, if it is links and no sentence."""
         links = sum(is_link for is_link, _ in groupby(is_link for _, is_link in self.runs))
-        between = "".join(data for data, is_link in self.runs if not is_link)
-        is_list = links > 2 and 4 * len(between) < len(self.text()) and "." not in between
+        if not links:
+            return 0
+        text, between = self.text(), "".join(data for data, is_link in self.runs if not is_link)
+        if links > 1 and text.endswith((".", "!", "?")):
+            return 0
+        is_list = links > 2 and 4 * len(between) < len(text)
         return links * (is_list or not _PROSE.search(between))
 
 
@@ -213,7 +224,7 @@ class _LineReader(HTMLParser):
             held = element.tally
             if element.tag == "td" and held.lines > 1:
                 element.gap = _PART_GAP if element.article else _REGION_GAP
-            elif element.tag == "form" and held.headings:
+            elif element.tag == "form" and (held.headings or held.lines > 2):
                 element.looks_like_furniture = 2 * held.prose_chars <= self._prose_chars
             elif element.tag == "article" and is_titled and element.article is element:
                 element.looks_like_furniture = not held.titles
@@ -242,6 +253,7 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element, read:
             or "hidden" in attributes
             or _HIDING_STYLE.search(style)
         ),
+        is_sectioned=parent.is_sectioned or "main" in (tag, role) or tag == "section",
         tally=read,
     )
     if tag not in _BLOCKS:
@@ -255,16 +267,11 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element, read:
         element.looks_like_furniture = tag == "article" and story >= _STORY_CHARS
     elif "main" in (tag, role):
         element.is_content, element.gap = True, _REGION_GAP
-    elif tag != "body" and not (tag == "header" and parent.article):
+    elif tag != "body" and not (tag == "header" and (parent.article or parent.is_sectioned)):
         is_part = tag == "section" or (tag == "div" and parent.article)
         element.gap = _PART_GAP if is_part else _BOX_GAP * (tag in ("div", "form"))
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
         element.looks_like_furniture = (
-            tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(map(_names_furniture, names))
+            tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(map(names_furniture, names))
         )
     return element
-
-
-def _names_furniture(name: str) -> bool:
-    words = set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS
-    return bool(words) and words <= _FURNITURE_WORDS

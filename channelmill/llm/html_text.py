@@ -11,13 +11,14 @@ them, but a rise is always taken or left whole.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.llm.html_lines import Element, Line, read_lines
+from channelmill.llm.html_lines import Element, Line, names_furniture, read_lines
 from channelmill.llm.workers import batch_columns
 
 # A surge reaches this share of the height of the main one.
@@ -53,8 +54,10 @@ def main_text(html: str, window: int, surge: int) -> str:
     # What looks like furniture but holds the main surge is only a frame around the page.
     frames = main.furniture_around()
     rises = [rise for rise in rises if rise.place.furniture in frames]
+    later = range(rises.index(main) + 1, len(rises))
+    end = next((at for at in later if rises[at].announces_furniture()), len(rises))
 
-    surges = [at for at, rise in enumerate(rises) if rise.surges_beside(main, surge)]
+    surges = [at for at in range(end) if rises[at].surges_beside(main, surge)]
     first, last = surges[0], surges[-1]
     while first and rises[first - 1].flows_into(rises[first]):
         first -= 1
@@ -65,14 +68,14 @@ def main_text(html: str, window: int, surge: int) -> str:
     return " ".join(line.text for rise in rises[first : last + 1] for line in rise.lines)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _Rise:
     """The lines with text between two dives, and the greatest sum over a window of them."""
 
     lines: list[Line]
     height: int
 
-    @property
+    @cached_property
     def place(self) -> Element:
         return max(self.lines, key=lambda line: len(line.text)).element
 
@@ -87,11 +90,23 @@ class _Rise:
         return 1 + (place.is_content or is_headed or is_high), weight
 
     def surges_beside(self, main: "_Rise", surge: int) -> bool:
-        """Beside a run of paragraphs, a line that stands alone must be twice as high."""
+        """Whether it is high enough. A lone line beside a run of them must be twice as high.
+
+        Layouts that box every paragraph leave many low rises. In the main surge's article, those
+        that are marked as paragraphs count at any height.
+        """
+        place = self.place
+        if place.article and place.article is main.place.article and place.block.tag == "p":
+            return True
         is_alone = len(self.lines) == 1 < len(main.lines)
         enough = max(surge, _SURGE_SHARE * main.height) * (1 + is_alone)
         return self is main or self.height >= enough
 
+    def announces_furniture(self) -> bool:
+        """Whether it opens, outside any article, with a heading such as "Comments"."""
+        text, element = self.lines[0]
+        return bool(element.heading) and not element.article and names_furniture(text)
+
     def flows_into(self, other: "_Rise") -> bool:
         """Whether the dive between them is only an inset in an article's running text."""
         end, start = self.lines[-1].element, other.lines[0].element

@@ -140,7 +140,9 @@ def test_a_story_is_found_in_what_looks_like_furniture(frame):
         ('<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>', "x = 1 # one"),
         ('<p><a href="/a">The council</a> met <a href="/b">the mayor</a></p>', None),
         ('<p><a href="/a">The council</a> <a href="/b">met the mayor</a>.</p>', None),
+        ('<p><a href="/a">The council</a> <a href="/b">met the mayor.</a></p>', None),
         ('<p>Before.</p><div class="ad">Buy boots</div><p>After.</p>', "Before. After."),
+        ("<div><div><div><p>Deep down.</p></div></div></div>", "Deep down."),
         ("<div><p>A box.</p></div><div><p>Another.</p></div>", "A box. Another."),
     ],
 )
@@ -209,6 +211,9 @@ def test_furniture_goes_even_from_the_middle_of_the_article(furniture, wrapper):
         ("", ""),
         (f"<title>Only a menu</title><div>{MENU}</div>", ""),
         ('<div class="ad">Buy boots</div><article></article><footer>Ours</footer>', ""),
+        (f"<form><div>Top</div><div>{BODY}</div><div>Bottom</div></form>", BODY),
+        (f"<main><header><h1>T</h1><p>Lead.</p></header><p>{BODY}</main>", f"T Lead. {BODY}"),
+        (f"<div><h1>T</h1>{BODY}</div><div><h2>1 Comment</h2></div><div>{OTHER}", f"T {BODY}"),
         ("no markup &amp; a < b", "no markup & a < b"),
         (f"<article>Hi.</article><div>{OTHER}</div>", OTHER.strip()),
         ("<p>un<b>believ</b>able<br>x&nbsp;\n &#233;&#x1F600;&lt;p&gt;", "unbelievable x é😀<p>"),
