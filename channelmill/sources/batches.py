@@ -54,9 +54,9 @@ class BatchTable:
                 check(self._scan(draft))
 
     def compact(
-        self, path: str, up_to: int | None, fold: Fold, compacted: str | None = None
+        self, path: str, up_to: int, fold: Fold, compacted: str | None = None
     ) -> "BatchTable":
-        """Write a new table in which the batches `up_to` one, or else all, are folded into one.
+        """Write a new table in which the batches `up_to` one are folded into that one.
 
         `fold` turns changes into current rows, and must accept its own results among the changes.
         Later batches are carried over. This table stays as it is, and the new one appears only if
@@ -66,10 +66,7 @@ class BatchTable:
             raise FileNotFoundError(f"there are no batches at {self.path}")
         refuse_overlap(self.spark, path, [self.path])
         settle(self.spark, path)
-        stored = self.read(compacted)
-        if up_to is None:
-            up_to = stored.agg(F.max(BATCH)).first()[0] or 0
-        is_early = F.col(BATCH) <= up_to
+        stored, is_early = self.read(compacted), F.col(BATCH) <= up_to
         columns = StructType.fromDDL(self.schema).names
 
         def check(written: DataFrame) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from channelmill.session import settings
 from channelmill.sources import files
-from channelmill.sources.batches import BatchTable, Fold
+from channelmill.sources.batches import BATCH, BatchTable, Fold
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -101,6 +101,9 @@ class ChangeStream(StreamingJob):
 
         With an earlier `compacted` table, only the batches since then are read.
         """
+        # A table that claimed to cover batches still to come would hide them from its readers.
+        last = self._result.read(compacted).agg(F.max(BATCH)).fillna(-1).first()[0]
+        up_to = last if up_to is None else min(up_to, last)
         self._result.compact(path, up_to, self.fold, compacted)
 
     def _present(self, current: DataFrame) -> DataFrame:

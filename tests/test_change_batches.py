@@ -99,5 +99,5 @@ def test_a_compaction_can_build_on_the_last_one_whose_batches_are_gone(spark, tm
     early, late = (BatchTable(spark, str(tmp_path / name), COUNTERS) for name in ("early", "late"))
     for table, batch_id in ((early, 0), (early, 1), (late, 1), (late, 2)):
         table.append(frame(spark, COUNTERS, [(1, 10**batch_id)]), batch_id)
-    path = early.compact(str(tmp_path / "compacted"), None, add_up).path
-    assert rows_of(late.compact(path, None, add_up, compacted=path).read()) == [(1, 111, 2)]
+    path = early.compact(str(tmp_path / "compacted"), 1, add_up).path
+    assert rows_of(late.compact(path, 2, add_up, compacted=path).read()) == [(1, 111, 2)]
