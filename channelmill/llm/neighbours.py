@@ -5,7 +5,9 @@ list the scan follows Gao and Long, "High-dimensional approximate nearest neighb
 reliable and efficient distance comparison operations" (2023). After a random rotation, the share of
 a squared distance that falls on the first d of D dimensions is Beta(d/2, (D-d)/2). So dimensions
 are read one column block at a time, and a candidate is abandoned once its partial distance rejects
-the hypothesis that it could beat the query's k-th best. Survivors are scored on the originals.
+the hypothesis that it could beat the query's k-th best. After each block the surviving pairs are
+compacted, and only their dimensions are read from the next. The last survivors are scored on the
+original vectors, which raises the k-th best for the candidates that follow.
 
 How many lists to probe is not guessed: it is read from the true neighbours of a sample of queries.
 """
@@ -13,27 +15,26 @@ How many lists to probe is not guessed: it is read from the true neighbours of a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelmill.llm.corpus import bounded_sample, one_per_id
 from channelmill.llm.workers import batch_columns
 from channelmill.sources.scratch import stage
 
-# One scan holds about this many vectors and queries, and compares the queries a tile at a time.
+# One scan holds about this many vectors and queries, and compares them a tile of each at a time.
 SHARD_VECTORS, GROUP_QUERIES, _TILE = 2048, 4096, 256
 
-_COLUMN_BLOCKS = 4
+_MIN_COLUMN_BLOCKS, _MAX_BLOCK_WIDTH = 4, 32
 _TRAINING_ROUNDS = 8
 # Covers the rounding of single precision, in which unit vectors are compared.
 _SLACK = 1e-4
-# While more pairs than this survive, one matrix product is cheaper than picking them out.
-_DENSE_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -50,22 +51,31 @@ class VectorIndex:
 
     @property
     def dimensions(self) -> int:
-        """The length of the vectors."""
+        """The length of the longest vector."""
         return len(self.quantizer.value.rotation)
 
 
+class ScanWork:
+    """Counts the `pairs` of a query and a candidate in a search, and the `dimensions` read of them.
+
+    The counts are complete once the search's result has been computed. Retried tasks count again.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.pairs, self.dimensions = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+
 def build_index(vectors: DataFrame, sample_size: int = 20_000, seed: int = 0) -> VectorIndex:
     """File every `embedding` under its `vec_id`, in about √n / 2 lists.
 
     The lists' centroids are fitted on at most `sample_size` vectors, 16 or more to a list.
-    Vectors that are null, zero, hold a null or non-finite value, or lack the most common length
-    take no part, nor do rows without an id. Of rows that share an id the greatest vector counts.
-    Other columns are ignored.
+    Vectors that are null, zero or hold a null or non-finite value take no part, nor do rows without
+    an id. A vector shorter than the longest counts as filled up with zeros, and costs as much. Of
+    rows that share an id the greatest vector counts. Other columns are ignored, and an empty table
+    gives an index in which nothing is found.
     """
     usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimensions)
+    dimensions, count = usable.agg(F.max(F.size("vector")), F.count("*")).fillna(1).first()
     sample = _matrix(bounded_sample(usable, "vec_id", sample_size).toArrow()["vector"], dimensions)
     lists = max(1, min(math.isqrt(count) // 2, len(sample) // 16))
     quantizer = vectors.sparkSession.sparkContext.broadcast(_Quantizer.fit(sample, lists, seed))
@@ -80,6 +90,7 @@ def search(
     recall: float = 0.96,
     significance: float = 0.001,
     calibration_queries: int = 200,
+    work: ScanWork | None = None,
 ) -> DataFrame:
     """Each query's `k` nearest found, as `query_id`, `rank`, `vec_id` and `score`.
 
@@ -89,34 +100,27 @@ def search(
     wrongly abandons a true neighbour with probability `significance` at most. A query gets fewer
     than `k` rows only if the index holds no more.
 
-    The nearest lists are scanned first. The k-th best from them is what the others must beat.
+    The nearest lists are scanned first. The best scores from them are what the others must beat.
     """
-    queries = _usable(queries).where(F.size("vector") == index.dimensions)
+    queries = _usable(queries)
     sample = bounded_sample(queries, "vec_id", calibration_queries)
     probes = _probes_for(index, sample, k, recall)
-    first = math.ceil(probes / 16)
-    located = stage(_locate(queries, index.quantizer, probes), "queries")
-
-    near_lists = F.slice("nearest_lists", 1, first)
-    near = stage(_top(_scan(index, located, near_lists, k), k), "near_neighbours")
-    floors = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-    wanted = F.when(F.col("score").isNull(), _all_lists(index)).otherwise(F.col("nearest_lists"))
-    far = _scan(
-        index,
-        stage(located.join(floors, "vec_id", "left"), "queries"),
-        F.array_except(wanted, near_lists),
-        k,
-        F.col("score"),
-        significance,
-    )
+    located = stage(_locate(queries, index.quantizer, probes).drop("direction"), "queries")
+    scanner = _Scanner.of(index, k, significance, work)
+
+    near_lists = F.slice("nearest_lists", 1, math.ceil(probes / 16))
+    near = stage(_top(_scan(index, located, near_lists, scanner), k), "near_neighbours")
+    best = near.groupBy("query_id").agg(F.collect_list("score")).toDF("vec_id", "best")
+    located = stage(located.join(best, "vec_id", "left"), "queries")
+    wanted = F.when(F.size("best") == k, F.col("nearest_lists")).otherwise(_all_lists(index))
+    far = _scan(index, located, F.array_except(wanted, near_lists), scanner)
     return _top(near.drop("rank").union(far), k)
 
 
 def exact_search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """What `search` approximates: the queries against all vectors, in blocks, abandoning none."""
-    queries = _usable(queries).where(F.size("vector") == index.dimensions)
-    located = stage(_locate(queries, index.quantizer, 1), "queries")
-    return _top(_scan(index, located, _all_lists(index), k), k)
+    """What `search` approximates: the queries against all vectors, in blocks, taking no risk."""
+    queries = stage(_usable(queries), "queries")
+    return _top(_scan(index, queries, _all_lists(index), _Scanner.of(index, k)), k)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -126,8 +130,10 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>").alias("vector")
-    rows = vectors.select(F.col("vec_id").cast("bigint"), vector)
+    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
+    # Single precision widens exactly, so it is stored and shuffled at half the size.
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists("vector", lambda value: value != 0)
     return one_per_id(rows.where(is_finite & is_nonzero), "vec_id", "vector")
@@ -152,7 +158,7 @@ def _all_lists(index: VectorIndex) -> Column:
 def _probes_for(index: VectorIndex, sample: DataFrame, k: int, recall: float) -> int:
     """How far down their orders of lists the sample's queries find that share of neighbours."""
     located = stage(_locate(sample, index.quantizer, index.lists), "calibration")
-    truth = _top(_scan(index, located, _all_lists(index), k), k)
+    truth = _top(_scan(index, located, _all_lists(index), _Scanner.of(index, k)), k)
     orders = located.select(F.col("vec_id").alias("query_id"), "nearest_lists")
     depth = F.array_position("nearest_lists", F.col("list_id"))
     homes = index.entries.select("vec_id", "list_id")
@@ -160,23 +166,15 @@ def _probes_for(index: VectorIndex, sample: DataFrame, k: int, recall: float) ->
     return math.ceil(placed.agg(F.percentile(depth, recall)).first()[0] or 1)
 
 
-def _scan(
-    index: VectorIndex,
-    queries: DataFrame,
-    lists: Column,
-    k: int,
-    floor: Column | None = None,
-    significance: float = 0.0,
-) -> DataFrame:
-    """For each query, the `k` best that may reach its `floor` in each shard of its `lists`.
+def _scan(index: VectorIndex, queries: DataFrame, lists: Column, scanner: "_Scanner") -> DataFrame:
+    """For each query, those in each shard of its `lists` that may be among its `best` so far.
 
     A long list is cut into shards, and the queries of a popular one into groups. Every shard meets
     every group of its list. The broadcast has one row a list, fewer than the training sample.
     """
-    floor = F.lit(-math.inf) if floor is None else F.coalesce(floor, F.lit(-math.inf))
-    probes = queries.select(
-        "vec_id", "vector", "direction", floor.alias("floor"), F.explode(lists).alias("list_id")
-    )
+    best = F.col("best") if "best" in queries.columns else F.lit(None).cast("array<double>")
+    probes = queries.withColumn("list_id", F.explode(lists))
+    probes = probes.select("vec_id", "vector", best.alias("best"), "list_id")
 
     def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("list_id").agg(F.ceil(F.count("*") / size).alias(name))
@@ -192,7 +190,6 @@ def _scan(
             .groupBy("list_id", "shard", "group")
         )
 
-    scanner = _Scanner(k, index.dimensions, _rejection_shares(index.dimensions, significance))
     return (
         dealt(probes, "group", "shard")
         .cogroup(dealt(index.entries, "shard", "group"))
@@ -211,8 +208,8 @@ def _top(scored: DataFrame, k: int) -> DataFrame:
 
 def _rejection_shares(dimensions: int, significance: float) -> list[tuple[slice, float]]:
     """The column blocks, each with the share of a squared distance that is too much by its end."""
-    width, random = math.ceil(dimensions / _COLUMN_BLOCKS), np.random.default_rng(0)
-    blocks = []
+    width = min(math.ceil(dimensions / _MIN_COLUMN_BLOCKS), _MAX_BLOCK_WIDTH)
+    blocks, random = [], np.random.default_rng(0)
     for start in range(0, dimensions, width):
         read, share = start + width, 1.0
         if significance and read < dimensions:
@@ -254,79 +251,108 @@ class _Quantizer:
         return nearest
 
 
+class _Vectors(NamedTuple):
+    """Vectors as they are scanned: the originals by dimension, the directions in column blocks."""
+
+    ids: np.ndarray
+    by_dimension: np.ndarray
+    norms: np.ndarray
+    columns: list[np.ndarray]
+
+
 @dataclass(frozen=True)
 class _Scanner:
     """The scan of one shard for one group of queries."""
 
     k: int
-    dimensions: int
+    quantizer: "Broadcast[_Quantizer]"
     blocks: list[tuple[slice, float]]
+    work: ScanWork | None
+
+    @classmethod
+    def of(
+        cls, index: VectorIndex, k: int, significance: float = 0.0, work: ScanWork | None = None
+    ) -> "_Scanner":
+        return cls(k, index.quantizer, _rejection_shares(index.dimensions, significance), work)
 
     def scan(self, queries: pa.Table, entries: pa.Table) -> pa.Table:
-        query_ids, ids = queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
-        query_vectors, vectors = (_matrix(t["vector"], self.dimensions) for t in (queries, entries))
-        query_columns, columns = self._column_blocks(queries), self._column_blocks(entries)
-        norms = _norms(vectors)
-        floors = queries["floor"].to_numpy() / _norms(query_vectors)
-
-        found = [pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": norms[:0]})]
-        for tile in _tiles(len(query_ids) if len(ids) else 0):
-            # Beyond this squared distance between directions, the product is below the floor.
-            reach = np.clip(2 - 2 * floors[tile, None] / norms, -1, 1e9).astype(np.float32)
-            alive = query_ids[tile, None] != ids
-            distances = self._abandon([c[tile] for c in query_columns], columns, reach, alive)
-            rows, candidates = self._shortlist((1 - distances / 2) * norms, _SLACK * norms, alive)
-            rows += tile.start
-            scores = np.zeros(len(rows))
-            for of_queries, of_entries in zip(query_vectors.T, vectors.T):
-                scores += of_queries[rows] * of_entries[candidates]
-            order = np.lexsort((ids[candidates], -scores, rows))
-            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
-            pairs = {"query_id": query_ids[rows], "vec_id": ids[candidates], "score": scores}
-            found.append(pa.table(pairs).take(best))
+        dimensions, ids = len(self.quantizer.value.rotation), entries["vec_id"].to_numpy()
+        directions = _matrix(entries["direction"], dimensions)
+        shard = self._vectors(ids, _matrix(entries["vector"], dimensions), directions)
+        found = [pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": shard.norms[:0]})]
+        for tile in _tiles(len(queries) if len(ids) else 0):
+            some = queries[tile]
+            originals = _matrix(some["vector"], dimensions)
+            directions = self.quantizer.value.directions(originals)
+            probing = self._vectors(some["vec_id"].to_numpy(), originals, directions)
+            found.append(self._nearest(probing, shard, _matrix(some["best"], self.k, -np.inf)))
         return pa.concat_tables(found)
 
-    def _column_blocks(self, rows: pa.Table) -> list[np.ndarray]:
-        directions = _matrix(rows["direction"], self.dimensions)
-        return [np.ascontiguousarray(directions[:, block]) for block, _ in self.blocks]
-
-    def _abandon(
-        self,
-        queries: list[np.ndarray],
-        entries: list[np.ndarray],
-        reach: np.ndarray,
-        alive: np.ndarray,
-    ) -> np.ndarray:
-        """Clear `alive` where a test rejects the pair; return the survivors' squared distances."""
-        distances = np.zeros(alive.shape, np.float32)
-        for query, entry, (_, share) in zip(queries, entries, self.blocks):
-            if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
-                distances += (query**2).sum(1)[:, None] + (entry**2).sum(1) - 2 * query @ entry.T
-            else:
-                rows, candidates = np.nonzero(alive)
-                distances[rows, candidates] += ((query[rows] - entry[candidates]) ** 2).sum(1)
-            alive &= distances <= share * reach + _SLACK
-        return distances
-
-    def _shortlist(
-        self, estimates: np.ndarray, errors: np.ndarray, alive: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The survivors that could be among their query's best, given the estimates' errors."""
-        if alive.shape[1] > self.k:
-            at_least = np.where(alive, estimates - errors, -np.inf)
-            kth = np.partition(at_least, -self.k, axis=1)[:, [-self.k]]
-            alive = alive & (estimates + errors >= kth)
-        return np.nonzero(alive)
-
+    def _vectors(self, ids: np.ndarray, originals: np.ndarray, directions: np.ndarray) -> _Vectors:
+        columns = [directions[:, block].astype(np.float32, order="C") for block, _ in self.blocks]
+        return _Vectors(ids, originals.T.copy(), _norms(originals), columns)
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(-1, dimensions)
+    def _nearest(self, queries: _Vectors, shard: _Vectors, best: np.ndarray) -> pa.Table:
+        """Candidates come in growing runs, and each run must beat the `best` of those before."""
+        scored, start = [], 0
+        while start < len(shard.ids):
+            run = slice(start, start + min(max(start, self.k + 1), _TILE))
+            rows, candidates = self._survivors(queries, shard, run, best.min(axis=1))
+            scores = np.zeros(len(rows))
+            for of_queries, of_shard in zip(queries.by_dimension, shard.by_dimension):
+                scores += of_queries[rows] * of_shard[candidates]
+            new = np.full((len(best), run.stop - start), -np.inf)
+            new[rows, candidates - start] = scores
+            best = np.partition(np.hstack([best, new]), -self.k)[:, -self.k :]
+            scored.append((rows, shard.ids[candidates], scores))
+            start = run.stop
+
+        rows, ids, scores = map(np.concatenate, zip(*scored))
+        order = np.flatnonzero(scores >= best.min(axis=1)[rows])
+        order = order[np.lexsort((ids[order], -scores[order], rows[order]))]
+        order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < self.k]
+        return pa.table({"query_id": queries.ids[rows], "vec_id": ids, "score": scores}).take(order)
+
+    def _survivors(
+        self, queries: _Vectors, shard: _Vectors, run: slice, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that no test rejects. Only the first column block is read for all."""
+        # Beyond this squared distance between directions, the product is below the floor.
+        with np.errstate(over="ignore"):
+            reach = 2 - 2 * (floors / queries.norms)[:, None] / shard.norms[run]
+        reach = np.clip(reach, -1, 1e9).astype(np.float32)
+        own, theirs = queries.columns[0], shard.columns[0][run]
+        distances = (own**2).sum(1)[:, None] + (theirs**2).sum(1) - 2 * own @ theirs.T
+        alive = distances <= self.blocks[0][1] * reach + _SLACK
+        pairs = np.flatnonzero(alive & (queries.ids[:, None] != shard.ids[run]))
+        rows, candidates = np.divmod(pairs, len(theirs))
+        distances, reach, read = distances.take(pairs), reach.take(pairs), alive.size * own.shape[1]
+
+        for own, theirs, (_, share) in zip(queries.columns[1:], shard.columns[1:], self.blocks[1:]):
+            apart = own.take(rows, axis=0) - theirs[run].take(candidates, axis=0)
+            distances += np.einsum("ij,ij->i", apart, apart)
+            pairs = np.flatnonzero(distances <= share * reach + _SLACK)
+            rows, candidates = rows[pairs], candidates[pairs]
+            distances, reach, read = distances[pairs], reach[pairs], read + apart.size
+        if self.work:
+            self.work.pairs.add(alive.size)
+            self.work.dimensions.add(read)
+        return rows, candidates + run.start
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, filler: float = 0.0) -> np.ndarray:
+    """The lists as rows of doubles, cut or filled up to the width."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    matrix = np.full((len(lengths), lengths.max(initial=width)), filler)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
+    return matrix[:, :width]
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
-    """The lengths of non-zero vectors, scaled first so that no square overflows or vanishes."""
+    """The vectors' lengths, scaled first so that no square overflows or vanishes. Zero gives 1."""
     scale = np.abs(vectors).max(axis=1)
-    return scale * np.linalg.norm(vectors / scale[:, None], axis=1)
+    scale[scale == 0] = 1
+    return scale * np.maximum(np.linalg.norm(vectors / scale[:, None], axis=1), 1)
 
 
 def _tiles(count: int) -> Iterator[slice]:
