@@ -18,6 +18,7 @@ from channelmill.operators.traffic import daily_report_rows, known_at
 from channelmill.sources.page_files import read_report_pages
 from channelmill.sources.report_csv import export_columns, write_report_csv
 from channelmill.sources.schemas import DIMENSIONS
+from channelmill.sources.scratch import workspace
 from channelmill.sources.tables import read_input, replace_table
 
 log = logging.getLogger(__name__)
@@ -80,10 +81,12 @@ def export_from_pages(
     """
     with _opening(pages_path):
         pages = read_report_pages(spark, pages_path)
-    extraction = Extraction.of(pages, registry, use_retries)
-    statuses = _write_audit(extraction, audit_path or f"{output.rstrip('/')}_audit")
-    order_by = ("page_offset", "row_index") if single_file else ()
-    export_report(extraction.rows(), registry, output, order_by, rules)
+    with workspace(spark) as keep:
+        # The pages are read twice, for their ends and for their rows, but parsed only once.
+        extraction = Extraction.of(keep(pages, "pages"), registry, use_retries)
+        statuses = _write_audit(extraction, audit_path or f"{output.rstrip('/')}_audit")
+        order_by = ("page_offset", "row_index") if single_file else ()
+        export_report(extraction.rows(), registry, output, order_by, rules)
     return statuses
 
 
