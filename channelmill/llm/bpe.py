@@ -21,6 +21,7 @@ from itertools import chain, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -177,14 +178,19 @@ class _Encoder:
         data, offsets = flat_bytes(texts)
         cuts = _piece_offsets(data, offsets, self._added)
         known, known_ids = self._known
-        # The known pieces come first, and so keep their numbers.
-        pieces = pa.concat_arrays([known, binary_array(data, cuts)]).dictionary_encode()
-        starts = range(len(known), len(pieces.dictionary), _PIECES_AT_ONCE)
-        new = (pieces.dictionary.slice(start, _PIECES_AT_ONCE) for start in starts)
-        packed = pa.concat_arrays([known_ids, *map(self._encode_pieces, new)])
-        if pieces.dictionary.nbytes + packed.nbytes <= _KNOWN_BYTES:
-            self._known = pieces.dictionary, packed
-        ids, id_offsets = flat_bytes(packed.take(pieces.indices[len(known) :]))
+        pieces = binary_array(data, cuts).dictionary_encode()
+        # Seeking the known pieces among the batch's, not the other way, keeps the hash table small.
+        places = pc.index_in(known, pieces.dictionary)
+        numbers = np.full(len(pieces.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = pieces.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(new))
+
+        chunks = (new.slice(at, _PIECES_AT_ONCE) for at in range(0, len(new), _PIECES_AT_ONCE))
+        packed = pa.concat_arrays([known_ids, *map(self._encode_pieces, chunks)])
+        if known.nbytes + new.nbytes + packed.nbytes <= _KNOWN_BYTES:
+            self._known = pa.concat_arrays([known, new]), packed
+        ids, id_offsets = flat_bytes(packed.take(numbers).take(pieces.indices))
         return binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
