@@ -40,11 +40,12 @@ _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement advertising adverts".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    """banner breadcrumb breadcrumbs byline comment comments consent cookie cookies copyright disqus
+    footer gdpr header masthead menu meta modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sharedaddy sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Words that such a name may hold besides. Any other word makes it the name of a topic.
 _LAYOUT_WORDS = set(
@@ -52,10 +53,15 @@ _LAYOUT_WORDS = set(
     outer page posts primary reader right section site slot stories thread top unit user wrap
     wrapper""".split()
 )
+# These too, as in "post-comments", unless they name the story's own header.
+_STORY_WORDS = set("article body content entry post story text".split())
 # An article that follows so much of another's text within that one is a reader's comment.
 _STORY_CHARS = 80
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (responses?|thoughts? on)\b|(add|leave|post) an? (comment|reply)$", re.IGNORECASE
+)
 _PROSE = re.compile(r"[\w.!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -77,6 +83,9 @@ class Element:
     is_unseen: bool = False
     is_sectioned: bool = False
     is_content: bool = False
+    is_header: bool = False
+    # Whether it is the nearest box of some heading.
+    is_headed: bool = False
     looks_like_furniture: bool = False
     # How much had been read when it opened and, once it has closed, how much it holds.
     tally: "_Tally | None" = None
@@ -94,10 +103,17 @@ def read_lines(html: str) -> list[Line]:
     return _LineReader().read(html)
 
 
-def names_furniture(name: str) -> bool:
-    """Whether a class name, id or heading says that it is page furniture, and nothing else."""
+def heads_furniture(heading: str) -> bool:
+    """Whether a heading, such as "Related stories" or "Leave a reply", announces page furniture."""
+    return bool(_furniture_words(heading) or _COMMENTS_HEADING.match(heading))
+
+
+def _furniture_words(name: str) -> set[str]:
+    """The words by which a name says that it is page furniture; none if it says anything else."""
     words = set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS
-    return bool(words) and words <= _FURNITURE_WORDS
+    if "header" not in words:
+        words -= _STORY_WORDS
+    return words if words <= _FURNITURE_WORDS else set()
 
 
 class _Tally(NamedTuple):
@@ -154,7 +170,8 @@ class _LineReader(HTMLParser):
         links, texts = [0, *(line.bare_links() for line in lines), 0], [""]
         for line, before, own, after in zip(lines, links, links[1:], links[2:]):
             stands_alone = own == 1 and not (before or after)
-            is_menu = own and not (stands_alone and (texts[-1] or line.element.article))
+            is_in_story = texts[-1] or line.element.article or line.element.heading == 2
+            is_menu = own and not (stands_alone and is_in_story)
             texts.append("" if is_menu else line.text())
         return [Line(text, line.element) for text, line in zip(texts[1:], lines)]
 
@@ -235,18 +252,22 @@ class _LineReader(HTMLParser):
             else:
                 element.is_content |= element.parent.is_content
             element.box = element if element.gap else element.parent.box
+            if element.heading and element.box:
+                element.box.is_headed = True
 
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element, read: _Tally) -> Element:
     style, role = attributes.get("style") or "", (attributes.get("role") or "").lower()
     heading = _HEADINGS.get(tag, parent.heading)
+    is_permalink = heading and (attributes.get("href") or "").startswith("#")
+    is_link = parent.is_link or (tag == "a" and "href" in attributes and not is_permalink)
     element = Element(
         tag,
         parent,
         block=parent.block,
         article=parent.article,
         heading=heading,
-        is_link=heading != 1 and (parent.is_link or (tag == "a" and "href" in attributes)),
+        is_link=heading != 1 and is_link,
         is_unseen=bool(
             parent.is_unseen
             or tag in _UNSEEN
@@ -256,7 +277,10 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element, read:
         is_sectioned=parent.is_sectioned or "main" in (tag, role) or tag == "section",
         tally=read,
     )
-    if tag not in _BLOCKS:
+    # A heading's id only repeats its text.
+    names = f"{attributes.get('class') or ''} {'' if heading else attributes.get('id') or ''}"
+    words = set().union(*map(_furniture_words, names.split()))
+    if tag not in _BLOCKS and (tag == "html" or words.isdisjoint(_ADVERT_WORDS)):
         return element
 
     element.block = element
@@ -270,8 +294,8 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element, read:
     elif tag != "body" and not (tag == "header" and (parent.article or parent.is_sectioned)):
         is_part = tag == "section" or (tag == "div" and parent.article)
         element.gap = _PART_GAP if is_part else _BOX_GAP * (tag in ("div", "form"))
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+        element.is_header = tag == "header" or words == {"header"}
         element.looks_like_furniture = (
-            tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(map(names_furniture, names))
+            tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(words)
         )
     return element

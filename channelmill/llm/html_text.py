@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.llm.html_lines import Element, Line, names_furniture, read_lines
+from channelmill.llm.html_lines import Element, Line, heads_furniture, read_lines
 from channelmill.llm.workers import batch_columns
 
 # A surge reaches this share of the height of the main one.
@@ -47,25 +47,28 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86) -> Dat
 
 def main_text(html: str, window: int, surge: int) -> str:
     """The text from the page's first surge, or that one's title, to the dive after its last."""
-    rises = list(_rises(read_lines(html), window))
-    main = max(rises, key=lambda rise: rise.claim(surge), default=None)
+    every_rise = list(_rises(read_lines(html), window))
+    main = max(every_rise, key=lambda rise: rise.claim(surge), default=None)
     if not (main and main.claim(surge)[0]):
         return ""
     # What looks like furniture but holds the main surge is only a frame around the page.
     frames = main.furniture_around()
-    rises = [rise for rise in rises if rise.place.furniture in frames]
-    later = range(rises.index(main) + 1, len(rises))
-    end = next((at for at in later if rises[at].announces_furniture()), len(rises))
+    rises = _within_reach([rise for rise in every_rise if rise.place.furniture in frames], main)
 
-    surges = [at for at in range(end) if rises[at].surges_beside(main, surge)]
+    surges = [at for at, rise in enumerate(rises) if rise.surges_beside(main, surge)]
     first, last = surges[0], surges[-1]
-    while first and rises[first - 1].flows_into(rises[first]):
-        first -= 1
-    while last + 1 < len(rises) and rises[last].flows_into(rises[last + 1]):
-        last += 1
-    if first and rises[first - 1].is_title_of(rises[first]):
-        first -= 1
-    return " ".join(line.text for rise in rises[first : last + 1] for line in rise.lines)
+    for at in reversed(range(first)):
+        if rises[at].flows_into(rises[first]):
+            first = at
+    for at in range(last + 1, len(rises)):
+        if rises[last].flows_into(rises[at]):
+            last = at
+
+    story = rises[first : last + 1]
+    just_before = every_rise[: every_rise.index(story[0])][-1:]
+    title = [rise for rise in just_before if rise.is_header_of(story[0])]
+    title = title or [rise for rise in rises[:first][-1:] if rise.is_title_of(story[0])]
+    return " ".join(line.text for rise in title + story for line in rise.lines)
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,9 +82,14 @@ class _Rise:
     def place(self) -> Element:
         return max(self.lines, key=lambda line: len(line.text)).element
 
+    @cached_property
+    def levels(self) -> set[int]:
+        """The levels of its headings, and 0 if it has any other line."""
+        return {line.element.heading for line in self.lines}
+
     def claim(self, surge: int) -> tuple[int, float]:
         """Its claim to be the main surge: 2 if it could be a story, 0 if not; then its weight."""
-        place, levels = self.place, {line.element.heading for line in self.lines}
+        place, levels = self.place, self.levels
         is_headed, is_high = 0 in levels and len(levels) > 1, self.height >= surge
         weight = sum(len(line.text) for line in self.lines)
         weight *= _TITLE_WEIGHT ** (1 in levels) * _CONTENT_WEIGHT**place.is_content
@@ -105,12 +113,12 @@ class _Rise:
     def announces_furniture(self) -> bool:
         """Whether it opens, outside any article, with a heading such as "Comments"."""
         text, element = self.lines[0]
-        return bool(element.heading) and not element.article and names_furniture(text)
+        return bool(element.heading) and not element.article and heads_furniture(text)
 
     def flows_into(self, other: "_Rise") -> bool:
-        """Whether the dive between them is only an inset in an article's running text."""
-        end, start = self.lines[-1].element, other.lines[0].element
-        return end.article is not None and end.box is start.box
+        """Whether only insets part them, in the running text of an article or under a heading."""
+        box = self.lines[-1].element.box
+        return box is other.lines[0].element.box and bool(box and (box.article or box.is_headed))
 
     def furniture_around(self) -> set[Element | None]:
         around, furniture = {None}, self.place.furniture
@@ -120,10 +128,27 @@ class _Rise:
         return around
 
     def is_title_of(self, other: "_Rise") -> bool:
-        headings = [line.element.heading for line in self.lines]
         if self.place.article:
-            return any(headings) and self.place.article is other.place.article
-        return all(headings) and not other.lines[0].element.heading
+            return any(self.levels) and self.place.article is other.place.article
+        return all(self.levels) and not other.lines[0].element.heading
+
+    def is_header_of(self, other: "_Rise") -> bool:
+        """Whether it is the other's title, in a header within that one's box or the next around."""
+        header, box = self.place.furniture, other.lines[0].element.box
+        if not (header and header.is_header and header.parent.box and box):
+            return False
+        return header.parent.box in (box, box.parent.box) and self.is_title_of(other)
+
+
+def _within_reach(rises: list[_Rise], main: _Rise) -> list[_Rise]:
+    """The rises from the page's title, or its article's start, up to a heading of furniture."""
+    middle = rises.index(main)
+    start = next((at for at in range(middle + 1) if 1 in rises[at].levels), 0)
+    article = rises[start].place.article
+    while start and article and rises[start - 1].place.article is article:
+        start -= 1
+    later = range(middle + 1, len(rises))
+    return rises[start : next((at for at in later if rises[at].announces_furniture()), None)]
 
 
 def _rises(lines: list[Line], window: int) -> Iterator[_Rise]:

@@ -179,6 +179,66 @@ def test_a_title_set_apart_stays_with_the_story_that_it_is_marked_with():
     assert extract(f"<div><h1>The Valley Times</h1></div>{story}") == f"Flood {BODY}"
 
 
+@pytest.mark.parametrize(
+    ("inset", "text"),
+    [
+        ('<div class="ad">Buy boots</div>', ""),
+        ('<span class="ad">Buy boots</span>', ""),
+        ('<ins class="adsbygoogle">Advertisement</ins>', ""),
+        ("<aside>Did you know?</aside>", ""),
+        ('<div class="entry-meta">Posted on Monday</div>', ""),
+        ('<div class="sharedaddy"><h3>Share this:</h3></div>', ""),
+        ("<div><img src=river.png></div>", ""),
+        ("<div><div><pre>depth = 2</pre></div></div>", "depth = 2 "),
+        ('<h2 id="cookies">Cookies for all</h2>', "Cookies for all "),
+        ('<h2><a href="#a">North</a></h2><h3><a href="#b">Bank</a></h3>', "North Bank "),
+    ],
+)
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_an_inset_cuts_off_neither_end_of_the_running_text(inset, text, wrapper):
+    story = f"<h1>Flood</h1><p>It began.</p>{inset}<p>{BODY}</p>{inset}<p>It ended.</p>"
+    page = f"<div><div>Top</div><{wrapper}>{story}</{wrapper}><div>Bottom</div></div>"
+    assert extract(page) == f"Flood It began. {text}{BODY} {text}It ended."
+
+
+@pytest.mark.parametrize(
+    "title",
+    [
+        "<header><h1>Flood</h1></header>",
+        '<div class="page-header"><h1>Flood</h1></div>',
+        '<h1 class="header">Flood</h1>',
+        '<h2><a href="/flood">Flood</a></h2>',
+    ],
+)
+def test_a_title_stays_however_it_is_dressed(title):
+    page = f"<header><h1>The Valley Times</h1></header><div>{title}<p>{BODY}</p></div>"
+    assert extract(page) == f"Flood {BODY}"
+
+
+def test_the_name_of_the_site_is_no_title():
+    assert extract(f"<header><h1>The Valley Times</h1></header><div><p>{BODY}</p></div>") == BODY
+
+
+def test_a_nameless_notice_before_the_title_goes():
+    notice = f"<div><p>{OTHER[:160]}</p><p>Accept</p></div><div>The Valley Times</div>"
+    assert extract(f"{notice}<div><h1>Flood</h1><p>{BODY}</p></div>") == f"Flood {BODY}"
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="comment-body">',
+        '<div class="post-comments">',
+        "<div><h3>3 Responses</h3>",
+        "<div><h3>2 thoughts on Flood</h3>",
+        "<div><h3>Leave a Reply</h3>",
+    ],
+)
+def test_comments_go_under_their_usual_names(opening):
+    page = f"<div>{STORY}</div>{opening}<p>{OTHER[:160]}</p><p>{OTHER[:160]}</p></div>"
+    assert extract(page) == f"Flood {BODY} {BODY}"
+
+
 def test_a_page_laid_out_as_a_table():
     page = f"""<table><tr><td>The Valley Times<tr><td>{MENU}<td><h2>Flood</h2>{BODY}<br>Bye.
         <td>Buy boots now<tr><td>All rights reserved</table>"""
