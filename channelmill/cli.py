@@ -33,7 +33,7 @@ from channelmill.operators.rule_sets import load_rule_set
 from channelmill.operators.traffic import PAGE_SIZE
 from channelmill.plans.catalog import named_queries
 from channelmill.session import build_session
-from channelmill.sources.outputs import refuse_overlap
+from channelmill.sources.outputs import refuse_overlap, restorable_versions, restore
 from channelmill.sources.page_files import read_page_lines, read_report_pages
 from channelmill.sources.report_service import HttpReportService
 from channelmill.sources.schemas import BY_TABLE
@@ -219,6 +219,17 @@ def _compact_stream(spark: SparkSession, args: Arguments) -> None:
     _STREAMS[args.job][0](spark, args.input).compact(args.output, args.up_to, args.compacted)
 
 
+def _versions(spark: SparkSession, args: Arguments) -> None:
+    """List the earlier versions of an output folder, the oldest first."""
+    for name in restorable_versions(spark, args.output):
+        print(name)
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Roll an output folder back to an earlier version, and keep the present one."""
+    log.info("restored version %s", restore(spark, args.output, args.version))
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of tables, and show or store its result."""
     query, days = named_queries()[args.name], {"start": args.start, "end": args.end}
@@ -339,6 +350,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--up-to", type=int, help="the last batch to fold (default: all)")
     option("--compacted", help="an earlier such table to build on; it may be the output")
 
+    command("versions", _versions, target)
+
+    option = command("restore", _restore, target)
+    option("--version", help="a name that `versions` lists (default: the last)")
+
     option = command("query", _query)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     option("data_dir", help="folder that holds <table>.parquet for each input")

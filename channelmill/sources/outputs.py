@@ -1,9 +1,9 @@
 """Replacing an output folder without ever losing the last good one, or anybody else's data.
 
 A job writes a draft beside its target, which takes the target's place only once it is whole. The
-earlier output is not deleted: it moves to `.replaced` in the same parent folder, where it can be
-restored from, and stays until its owner expires it. Each output names its kind in a marker file,
-and only an output of the same kind may replace it.
+earlier output is not deleted: it moves to `.replaced` in the same parent folder, from where
+`restore` brings it back, and stays until its owner expires it. Each output names its kind in a
+marker file, and only an output of the same kind may replace it.
 """
 
 import uuid
@@ -30,12 +30,33 @@ def replacing(spark: SparkSession, path: str, kind: str) -> Iterator[str]:
     with draft_beside(spark, path) as draft:
         yield draft
         files.write_text(spark, f"{draft}/{KIND_MARKER}", kind)
-        try:
-            if files.exists(spark, path):
-                files.move(spark, path, _stepped_aside(spark, path))
-            files.move(spark, draft, path)
-        finally:
-            settle(spark, path)
+        _swap_in(spark, draft, path)
+
+
+def restore(spark: SparkSession, path: str, version: str | None = None) -> str:
+    """Roll an output back to the earlier version of this name, or else to the last one replaced.
+
+    The version is published as a draft is, so a failure leaves one whole output. The output that
+    it displaces becomes an earlier version itself, and restoring again undoes the rollback.
+    Returns the version's name.
+    """
+    settle(spark, path)
+    kinds = restorable_versions(spark, path)
+    version = version or max(kinds, default=None)
+    if version not in kinds:
+        raise ValueError(f"{path} has no such earlier version; it has {', '.join(kinds) or 'none'}")
+    _check_kind(spark, path, kinds[version])
+    _swap_in(spark, f"{_archive(spark, path)}/{version}", path)
+    return version
+
+
+def restorable_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The kind of each earlier output by its name, which begins with when it was replaced."""
+    kinds = {
+        folder.rpartition("/")[2]: files.read_text(spark, f"{folder}/{KIND_MARKER}")
+        for folder in earlier_versions(spark, path)
+    }
+    return {name: kind for name, kind in kinds.items() if kind}
 
 
 def settle(spark: SparkSession, path: str) -> None:
@@ -44,7 +65,7 @@ def settle(spark: SparkSession, path: str) -> None:
     if not files.exists(spark, old):
         return
     if files.exists(spark, path):
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
         files.move(spark, old, f"{_archive(spark, path)}/{stamp}")
     else:
         files.move(spark, old, path)
@@ -87,6 +108,15 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
             raise ValueError(f"will not write to {output}: it overlaps the input {source}")
 
 
+def _swap_in(spark: SparkSession, folder: str, path: str) -> None:
+    try:
+        if files.exists(spark, path):
+            files.move(spark, path, _stepped_aside(spark, path))
+        files.move(spark, folder, path)
+    finally:
+        settle(spark, path)
+
+
 def _stepped_aside(spark: SparkSession, path: str) -> str:
     target = files.locate(spark, path)[1]
     return f"{target.getParent()}/.outgoing-{target.getName()}"

@@ -48,6 +48,17 @@ def test_export_hits_with_named_properties_and_dates(run, tmp_path):
     ]
 
 
+def test_a_bad_export_is_rolled_back(run, tmp_path, capsys):
+    export = "export-hits --input @hits.parquet --output @out --end 2025-03-05 --property"
+    assert run(f"{export} Site p1") == 0
+    assert run("restore --output @out") == EXIT_FAILED
+    assert run(f"{export} Mistyped p1") == 0 and run("versions --output @out") == 0
+    (version,) = capsys.readouterr().out.split()
+    assert run(f"restore --output @out --version {version}") == 0
+    (part,) = tmp_path.glob("out/*.csv")
+    assert records(part) == ["Site,2025-03-05,search / cpc,(not set),1,1,5.00,Paid"]
+
+
 def test_export_rows_with_a_stored_rule_set(run, tmp_path):
     export = "export-rows --input @report_rows.parquet --output @out.csv --single-file"
     assert run(export) == EXIT_FAILED
