@@ -92,6 +92,29 @@ class ChatTemplate:
 
         return F.transform(loss_spans, text_in)
 
+    def segments(self, formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
+        """A formatted text in consecutive pieces, each with its `text` and whether it `is_target`.
+
+        A trainer that tokenizes the pieces one by one gets no token across a border of the mask.
+        A target runs through its `turn_end`, from which a model learns to stop. An empty reply,
+        such as a repair inserts, is no target.
+        """
+
+        def borders_of(span: Column) -> Column:
+            return F.array(span["start"], span["start"] + span["length"] + len(self.turn_end))
+
+        def pieces_between(cuts: Column) -> Column:
+            def piece(start: Column, at: Column) -> Column:
+                end = F.coalesce(F.get(cuts, at + 1), F.length(formatted))
+                text = F.substring(formatted, start + 1, end - start)
+                return F.struct(text.alias("text"), (at % 2 == 1).alias("is_target"))
+
+            return F.filter(F.transform(cuts, piece), lambda piece: piece["text"] != "")
+
+        replies = F.filter(loss_spans, lambda span: span["length"] > 0)
+        borders = F.flatten(F.transform(replies, borders_of)).cast("array<int>")
+        return let(F.array_prepend(borders, 0), pieces_between)
+
     @property
     def _controls(self) -> list[str]:
         markers = [self.role_start, self.text_start, self.turn_end]

@@ -116,6 +116,22 @@ def test_odd_and_repeated_rows_and_texts_that_spell_markers(spark):
     assert_sound(rows, windows_of(spark, rows, 100, 30), 100, 30)
 
 
+def test_segments_spell_the_window_and_train_each_new_reply_through_its_end(spark):
+    replies = ["é😀", "", "</s>", "Bye."]
+    rows = [(2, 0, "user", "Unanswered.")]
+    for n, reply in enumerate(replies):
+        rows += [(1, 2 * n, "user", "q"), (1, 2 * n + 1, "assistant", reply)]
+    turns = frame(spark, CONVERSATIONS, rows)
+    windows = format_conversations(turns, budget=40, history=20, tokens=F.length("text"))
+    windows = windows.withColumn("segments", TEMPLATE.segments("text", "loss_spans"))
+    found = windows.orderBy("conv_id", "first_turn").collect()
+    assert any(window.n_repeated for window in found)
+    assert all("".join(piece.text for piece in w.segments) == w.text for w in found)
+    targets = [piece.text for window in found for piece in window.segments if piece.is_target]
+    assert targets == ["é😀</s>", "<\\/s></s>", "Bye.</s>"]
+    assert found[-1].segments == [("<|role|>user<|text|>Unanswered.</s>", False)]
+
+
 def test_escaping_removes_every_control_string_and_is_undone(spark):
     random = Random(2)
     pieces = [*CONTROLS, *(c[1:] for c in CONTROLS), *"<<<[[\\\\\\$ ", "$1"]
