@@ -4,7 +4,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, product
+from itertools import accumulate, batched, product
 from random import Random
 
 import pyarrow as pa
@@ -123,6 +123,28 @@ def test_a_run_of_over_a_million_characters(tokenizers, run):
     assert ids_b[0].as_py() == pack_ids(by_pieces.encode(text))
 
 
+def differently_encoded(tokenizers, texts):
+    ids_a, _, ids_b, *_ = tokenizers.aligner.align(pa.array(texts))
+    by_bytes, by_pieces = libraries()
+    expected_a = by_bytes.encode_batch([f" {text}" for text in texts], add_special_tokens=False)
+    expected = zip((pack_ids(e.ids) for e in expected_a), map(pack_ids, by_pieces.encode(texts)))
+    found = zip(ids_a.to_pylist(), ids_b.to_pylist())
+    return [text for text, got, wanted in zip(texts, found, expected) if got != wanted]
+
+
+def test_every_token_of_the_vocabulary_is_encoded_as_by_the_libraries(tokenizers):
+    spelled = {spelling.decode(errors="ignore") for spelling in tokenizers.vocabulary.spellings}
+    texts = [f"7{text}" for text in sorted(spelled) if SPACE_MARK not in text]
+    assert differently_encoded(tokenizers, texts) == []
+
+
+def test_every_character_of_the_first_planes_is_split_as_by_the_libraries(tokenizers):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    probes = (f"{c}'s\n\n{c}" for c in characters if c != SPACE_MARK)
+    texts = [" ".join(some) for some in batched(probes, 16)]
+    assert [hex(ord(text[0])) for text in differently_encoded(tokenizers, texts)] == []
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, tokenizers):
     clashes = {name: F.lit("mine") for name in ("id", "rare", "n_a", "n_best")}
     documents = frame(spark, DOCUMENTS, [(None, "the")] * 2 + [(1, None)]).withColumns(clashes)
